@@ -17,6 +17,8 @@ _STRICT_JSON = {
     "columnNameOfCorruptRecord": CORRUPT,
 }
 
+_KIND_OF_TYPE = {"STRING": "string", "VOID": "json_null", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
+
 
 def parse_object(text: Column, schema: T.StructType) -> Column:
     """A struct of the fields of ``schema``, plus ``CORRUPT``, which is set if anything did not parse."""
@@ -34,18 +36,15 @@ def is_json_parseable(text: Column) -> Column:
     return unless_null(text, F.isnotnull(F.get_json_object(text, "$")))
 
 
-def json_kind(value: Column) -> Column:
-    """The JSON kind of a variant: ``absent`` for SQL null, and ``integer`` only for 32-bit whole literals."""
-    stored_as = F.substring(F.schema_of_variant(value), 1, 4)
-    kinds = {
-        "VOID": "json_null",
-        "STRI": "string",
-        "BOOL": "boolean",
-        "ARRA": "array",
-        "OBJE": "object",
-        "BIGI": "integer",
-    }
-    lookup = F.create_map(*(F.lit(text) for pair in kinds.items() for text in pair))
-    kind = F.try_element_at(lookup, stored_as)
-    fitting = F.when(F.isnotnull(value.try_cast("int")), kind).otherwise(F.nullif(kind, F.lit("integer")))
-    return F.when(F.isnull(value), "absent").otherwise(F.coalesce(fitting, F.lit("other_number")))
+def stored_type(value: Column) -> Column:
+    """The first letters of the type that a variant is stored as, which is all that ``json_kind`` needs of it."""
+    return F.substring(F.schema_of_variant(value), 1, 4)
+
+
+def json_kind(value: Column, stored_as: Column) -> Column:
+    """The JSON kind of a variant with this ``stored_type``: ``absent`` for SQL null, ``integer`` only within 32 bits."""
+    kind = F.when(F.isnull(stored_as), "absent")
+    for type_name, name in _KIND_OF_TYPE.items():
+        kind = kind.when(stored_as == type_name[:4], name)
+    is_integer = F.when(stored_as == "BIGI", F.isnotnull(value.cast("bigint").try_cast("int")))
+    return kind.when(is_integer, "integer").otherwise("other_number")

@@ -30,6 +30,11 @@ def not_nan(number: Column) -> Column:
     return F.nanvl(number.cast("double"), F.lit(None))
 
 
+def count_where(condition: Column) -> Column:
+    """Like ``count_if``, which however expands into an expression that evaluates a costly condition twice."""
+    return F.count(F.when(condition, True))
+
+
 def total(number: Column, data_type: T.DataType) -> Column:
     """The sum as a double. Decimals are added exactly unless the sum outgrows 38 digits."""
     inexact = F.sum(number.cast("double"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.functions.columns import column, columns
-from rowgate.functions.json_text import CORRUPT, is_json_object, json_kind, parse_object
+from rowgate.functions.json_text import CORRUPT, is_json_object, json_kind, parse_object, stored_type
 from rowgate.functions.predicates import any_of
 from rowgate.functions.text import parse_as
 
@@ -60,13 +60,16 @@ def decode_faults(messages: DataFrame, schema: T.StructType) -> DataFrame:
 
 def field_kinds(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """How many messages send each field as each JSON kind, and whether that kind is wrong for the field."""
-    raw = F.col("_raw")
-    kinds = [F.when(F.isnull(raw), "unreadable").otherwise(json_kind(raw[name])) for name in schema.names]
+    values = {f"_stored_as_{i}": F.col("_raw")[name] for i, name in enumerate(schema.names)}
+    typed = _with_raw_values(messages, schema).withColumns({name: stored_type(value) for name, value in values.items()})
+    kinds = [F.when(F.isnull("_raw"), "unreadable").otherwise(json_kind(value, F.col(name))) for name, value in values.items()]
+    # Most messages share one of a few combinations of kinds, so those are counted before they are taken apart.
     counts = (
-        _with_raw_values(messages, schema)
-        .select(F.posexplode(F.array(*kinds)).alias("field_no", "json_kind"))
+        typed.groupBy(F.array(*kinds).alias("kinds"))
+        .count()
+        .select("count", F.posexplode("kinds").alias("field_no", "json_kind"))
         .groupBy("field_no", "json_kind")
-        .agg(F.count("*").alias("message_count"))
+        .agg(F.sum("count").alias("message_count"))
     )
     misfits = []
     for field_no, field in enumerate(schema):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -108,21 +109,25 @@ class Measures:
         ``expected_groups`` lists groups that get a row even if the table has none of them.
         """
         keys = columns(self._by)
-        first = (self._rows if aggregate_over is None else aggregate_over).groupBy(*keys).agg(*self._aggregates)
-        others = [counted for _, counted, _ in self._overlaps.values()]
-        others += [check_trends(self._rows, order, trends, self._by) for order, trends in self._trends.values()]
+        passes = [(self._rows if aggregate_over is None else aggregate_over).groupBy(*keys).agg(*self._aggregates)]
+        passes += [counted for _, counted, _ in self._overlaps.values()]
+        passes += [check_trends(self._rows, order, trends, self._by) for order, trends in self._trends.values()]
         if self._over_values:
-            others.append(self._stack.counted(self._rows, self._by).groupBy(*keys).agg(*self._over_values))
+            passes.append(self._stack.counted(self._rows, self._by).groupBy(*keys).agg(*self._over_values))
         if self._quantiles:
-            others.append(self._quantile_pass())
+            passes.append(self._quantile_pass())
+        return passes[0] if len(passes) == 1 and expected_groups is None else self._side_by_side(passes, expected_groups)
+
+    def _side_by_side(self, passes: Sequence[DataFrame], expected_groups: DataFrame | None) -> DataFrame:
+        """Put the results of the passes on one row per group. Grouping, unlike a chain of joins, takes one shuffle."""
+        keys = columns(self._by)
+        names = [f"_pass_{i}" for i in range(len(passes))]
+        packed = [rows.select(*keys, F.struct(*rows.columns[len(keys) :]).alias(name)) for rows, name in zip(passes, names)]
         if expected_groups is not None:
-            others.append(expected_groups.select(*keys))
-        if not others:
-            return first
-        for other in others:
-            first = first.unionByName(other, allowMissingColumns=True)
-        # Each statistic is set in one pass and null in the others. Grouping, unlike a join, keeps null keys together.
-        return first.groupBy(*keys).agg(*(F.expr(f"first({name}, true) AS {name}") for name in self._names))
+            packed.append(expected_groups.select(*keys))
+        together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)
+        merged = together.groupBy(*keys).agg(*(F.first(name, ignorenulls=True).alias(name) for name in names))
+        return merged.select(*keys, *(f"{name}.*" for name in names))
 
     def _quantile_pass(self) -> DataFrame:
         found = exact_quantiles(self._rows, list(self._series.values()), list(self._quantiles), self._by)

@@ -129,8 +129,10 @@ def _passes(rules: RuleSet, null_policy: NullPolicy) -> list[str]:
 
 
 def _count(conditions: Sequence[str]) -> Column:
+    """How many of the SQL ``conditions`` hold. They are added as doubles, which need no overflow check per term."""
+
     def balanced_sum(terms: Sequence[str]) -> str:
         middle = len(terms) // 2
-        return f"({balanced_sum(terms[:middle])} + {balanced_sum(terms[middle:])})" if middle else f"int({terms[0]})"
+        return f"({balanced_sum(terms[:middle])} + {balanced_sum(terms[middle:])})" if middle else f"double({terms[0]})"
 
-    return F.expr(balanced_sum(conditions or ["false"]))
+    return F.expr(f"int({balanced_sum(conditions or ['false'])})")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import column, columns, quoted
+from rowgate.functions.statistics import count_where
 from rowgate.operators.binding import BoundRule, Tables
 from rowgate.operators.lookup import Lookups
 from rowgate.operators.measures import Measures
@@ -131,7 +132,7 @@ def _measure_row_rule(
     bound = BoundRule(rule, lookups.rows.schema)
     mostly = bound.share("mostly", 1)
     checked = measures.count(F.count(bound.operand().value)) if bound.flag("ignore_nulls") else measures.row_count
-    met = measures.count(F.count_if(column(rule.label) if scored else verdict))
+    met = measures.count(count_where(column(rule.label) if scored else verdict))
     nothing = F.lit(None)
     return mostly, F.struct(checked, met, nothing, nothing, nothing)
 

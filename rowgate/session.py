@@ -18,6 +18,8 @@ SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording a call site for every column expression takes seconds for sets of hundreds of rules.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM does not compile methods above this size, which a few dozen rules in one stage reach.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 
