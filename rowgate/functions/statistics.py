@@ -15,8 +15,8 @@ from rowgate.functions.predicates import unless_null, within
 # 2^14 registers: about 8 KiB per sketch and a standard error below 1%.
 SKETCH_PRECISION = 14
 
-# The largest number of different values that ``distinct_at_least`` can vouch for.
-DISTINCT_FLOOR_LIMIT = 64
+# The KLL parameter k. At this size the rank error stays near half a percent.
+MEDIAN_SKETCH_SIZE = 800
 
 
 def finite(number: Column) -> Column:
@@ -30,11 +30,6 @@ def not_nan(number: Column) -> Column:
     return F.nanvl(number.cast("double"), F.lit(None))
 
 
-def count_where(condition: Column) -> Column:
-    """Like ``count_if``, which however expands into an expression that evaluates a costly condition twice."""
-    return F.count(F.when(condition, True))
-
-
 def total(number: Column, data_type: T.DataType) -> Column:
     """The sum as a double. Decimals are added exactly unless the sum outgrows 38 digits."""
     inexact = F.sum(number.cast("double"))
@@ -64,10 +59,20 @@ def distinct_estimate(value: Column) -> Column:
     return F.hll_sketch_estimate(distinct_sketch(value))
 
 
-def distinct_at_least(value: Column) -> Column:
-    """A sure lower bound on the number of different non-null values, held in a single 64-bit word."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(F.hash(value), F.lit(DISTINCT_FLOOR_LIMIT)))
-    return F.coalesce(F.bit_count(F.bit_or(unless_null(value, bit))), F.lit(0))
+def median_estimate(number: Column) -> Column:
+    """One of the non-null doubles that lies near their middle, from a KLL sketch of a few thousand of them."""
+    sketch = F.kll_sketch_agg_double(number, F.lit(MEDIAN_SKETCH_SIZE))
+    return F.when(F.count(number) > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(0.5)))
+
+
+def value_bit(value: Column) -> Column:
+    """One of 64 bits, the same for equal values; null for null."""
+    return unless_null(value, F.call_function("shiftleft", F.expr("1L"), F.pmod(F.hash(value), F.lit(64))))
+
+
+def distinct_at_least(bit: Column) -> Column:
+    """A sure lower bound, up to 64, on the number of different values, from the ``value_bit`` of each."""
+    return F.coalesce(F.bit_count(F.bit_or(bit)), F.lit(0))
 
 
 def in_bins(number: Column, edges: Sequence[float]) -> list[Column]:

@@ -17,6 +17,9 @@ _READS_AS_FLOATING = r"\A\s*(?:[+-]?(?:(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?
 _PLAIN_INTEGER = r"\A *([+-]?[0-9]+)(?:\.[0-9]+)? *\z"
 _PLAIN_NUMBER = r"\A *([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?) *\z"
 
+# The plain characters after a leading ^, up to the first one that a quantifier makes optional.
+_LITERAL_START = re.compile(r"\^([A-Za-z0-9 _@-]+)(?![?*{])")
+
 # strftime directive: (Spark datetime pattern, regular expression for the text it stands for).
 _STRFTIME_DIRECTIVES = {
     "%Y": ("yyyy", "[0-9]{4}"),
@@ -95,12 +98,14 @@ def matches_regex(text: Column, pattern: str) -> Column:
     """Whether the Java regular expression is found in ``text``.
 
     The pattern is compiled here first, so that a bad one raises ``ValueError`` and not a task failure.
+    Where a match must begin with fixed characters, comparing those spares most values the matcher.
     """
     try:
         SparkSession.active()._jvm.java.util.regex.Pattern.compile(pattern)
     except IllegalArgumentException as error:
         raise ValueError(f"invalid regular expression {pattern!r}: {str(error).splitlines()[0]}") from None
-    return text.rlike(pattern)
+    start = None if re.search(r"\||\(\?|\\Q", pattern) else _LITERAL_START.match(pattern)
+    return F.startswith(text, F.lit(start[1])) & text.rlike(pattern) if start else text.rlike(pattern)
 
 
 def _captured(text: Column, pattern: str) -> Column:

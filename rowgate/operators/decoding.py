@@ -64,10 +64,11 @@ def field_kinds(messages: DataFrame, schema: T.StructType) -> DataFrame:
     typed = _with_raw_values(messages, schema).withColumns({name: stored_type(value) for name, value in values.items()})
     kinds = [F.when(F.isnull("_raw"), "unreadable").otherwise(json_kind(value, F.col(name))) for name, value in values.items()]
     # Most messages share one of a few combinations of kinds, so those are counted before they are taken apart.
+    # From a plain explode Spark would infer a filter on the scan that parses each message dozens of times.
     counts = (
         typed.groupBy(F.array(*kinds).alias("kinds"))
         .count()
-        .select("count", F.posexplode("kinds").alias("field_no", "json_kind"))
+        .select("count", F.posexplode_outer("kinds").alias("field_no", "json_kind"))
         .groupBy("field_no", "json_kind")
         .agg(F.sum("count").alias("message_count"))
     )

@@ -28,13 +28,15 @@ class Measures:
         self._by = list(by)
         self._names: list[str] = []
         self._aggregates: list[Column] = []
+        self._conditions: dict[str, Column] = {}
+        self._own_passes: list[DataFrame] = []
         self._stack = ValueStack()
         self._tags: dict[str, int] = {}
         self._over_values: list[Column] = []
         self._series: dict[str, Column] = {}
         self._quantiles: dict[QuantileRequest, str] = {}
         self._trends: dict[str, tuple[Column, list[Trend]]] = {}
-        self._overlaps: dict[str, tuple[str, DataFrame, Column]] = {}
+        self._overlaps: dict[str, tuple[str, Column]] = {}
         self.row_count = self.count(F.count("*"))
 
     def aggregate(self, expression: Column) -> Column:
@@ -47,6 +49,21 @@ class Measures:
         """A counting aggregate, which is 0 for a group without rows."""
         return _or_zero(self.aggregate(expression))
 
+    def true_counts(self, conditions: Sequence[Column], over: DataFrame | None = None) -> Column:
+        """An array with the number of rows on which each of the ``conditions`` is true.
+
+        ``over`` is the same rows with other tables joined on. They get a pass of their own, so that
+        only the columns which these conditions need go through the joins.
+        """
+        named = {self._new_name(): condition for condition in conditions}
+        counts = F.expr(f"CAST(array({', '.join(f'count(if({name}, 1, NULL))' for name in named)}) AS array<bigint>)")
+        if over is None or not named:
+            self._conditions.update(named)
+            return self.aggregate(counts)
+        name = self._new_name()
+        self._own_passes.append(over.withColumns(named).groupBy(*columns(self._by)).agg(counts.alias(name)))
+        return F.col(name)
+
     def values_of(self, operand: Operand) -> tuple[Column, Column]:
         """A column's different values and how often each occurs, to be summed up with ``over_values``.
 
@@ -97,26 +114,26 @@ class Measures:
             actual = self._rows.select(*columns(self._by), key.alias("_actual")).distinct()
             matched = actual.join(expected, F.col("_actual") == F.col("_member"), "left")
             sizes = record(actual=F.count("*" if with_null else "_actual"), common=F.count("_member"))
-            counted = matched.groupBy(*columns(self._by)).agg(sizes.alias(name))
-            self._overlaps[identity] = name, counted, expected.agg(F.count("_member")).scalar()
-        name, _, expected_count = self._overlaps[identity]
+            self._own_passes.append(matched.groupBy(*columns(self._by)).agg(sizes.alias(name)))
+            self._overlaps[identity] = name, expected.agg(F.count("_member")).scalar()
+        name, expected_count = self._overlaps[identity]
         return _or_zero(F.col(f"{name}.actual")), expected_count, _or_zero(F.col(f"{name}.common"))
 
-    def frame(self, *, aggregate_over: DataFrame | None = None, expected_groups: DataFrame | None = None) -> DataFrame:
+    def frame(self, expected_groups: DataFrame | None = None) -> DataFrame:
         """One row per group with every statistic asked for.
 
-        ``aggregate_over`` is the same rows with added columns that plain aggregates refer to.
         ``expected_groups`` lists groups that get a row even if the table has none of them.
         """
         keys = columns(self._by)
-        passes = [(self._rows if aggregate_over is None else aggregate_over).groupBy(*keys).agg(*self._aggregates)]
-        passes += [counted for _, counted, _ in self._overlaps.values()]
+        passes = [self._rows.withColumns(self._conditions).groupBy(*keys).agg(*self._aggregates), *self._own_passes]
         passes += [check_trends(self._rows, order, trends, self._by) for order, trends in self._trends.values()]
         if self._over_values:
             passes.append(self._stack.counted(self._rows, self._by).groupBy(*keys).agg(*self._over_values))
         if self._quantiles:
             passes.append(self._quantile_pass())
-        return passes[0] if len(passes) == 1 and expected_groups is None else self._side_by_side(passes, expected_groups)
+        if len(passes) == 1 and expected_groups is None:
+            return passes[0]
+        return self._side_by_side(passes, expected_groups)
 
     def _side_by_side(self, passes: Sequence[DataFrame], expected_groups: DataFrame | None) -> DataFrame:
         """Put the results of the passes on one row per group. Grouping, unlike a chain of joins, takes one shuffle."""

@@ -66,6 +66,19 @@ def add_verdicts(rows: DataFrame, rules: RuleSet, tables: Tables | None = None,
     return lookups.joined().select(*columns(rows.columns), *verdicts)
 
 
+def add_sound_verdicts(rows: DataFrame, rules: RuleSet, tables: Tables | None = None) -> tuple[DataFrame, RuleSet]:
+    """Like ``add_verdicts``, but faulty rules are warned about and left out. Also returns the rules applied."""
+    require_unused(rows, rules.row_rules.labels)
+    lookups, verdicts, sound = Lookups(rows), [], []
+    for rule in rules.row_rules:
+        try:
+            verdicts.append(row_verdict(rule, lookups, tables).alias(rule.label))
+            sound.append(rule)
+        except RuleError as error:
+            log.warning("%s of %s is left out: %s", rule.label, rules.name, error)
+    return lookups.joined().select(*columns(rows.columns), *verdicts), RuleSet(tuple(sound), rules.name)
+
+
 def score_rows(
     rows: DataFrame,
     rules: RuleSet,
@@ -96,10 +109,25 @@ def status(rules: RuleSet, null_policy: NullPolicy = NullPolicy.PROPAGATE) -> Co
     return F.when(is_valid(rules, null_policy), VALID).otherwise(INVALID)
 
 
-def count_verdicts(rules: RuleSet, verdict: bool | None) -> Column:
-    """How many of a row's verdicts are true, false or (for ``None``) undecided."""
-    word = {True: "TRUE", False: "FALSE", None: "NULL"}[verdict]
-    return _count([f"{quoted(label)} IS {word}" for label in rules.row_rules.labels])
+def tally_verdicts(judged: DataFrame, rules: RuleSet) -> DataFrame:
+    """Sum up the verdict columns of a long rule set, where they are too many to keep.
+
+    They are replaced by the counts ``passed``, ``failed`` and ``undecided``, the ``score`` (null if
+    a verdict is undecided or there is none), the ``status``, and the number of the ``first_failed`` rule.
+    """
+    labels = rules.row_rules.labels
+    require_unused(judged, ["passed", "failed", "undecided", SCORE, STATUS, "first_failed"])
+    counts = {
+        "passed": _count([f"{quoted(label)} IS TRUE" for label in labels]),
+        "undecided": _count([f"{quoted(label)} IS NULL" for label in labels]),
+        "first_failed": _first_unmet_rule(rules),
+    }
+    derived = {
+        "failed": f"{len(labels)} - passed - undecided",
+        SCORE: f"if(undecided = 0, try_divide(passed, {len(labels)}), NULL)",
+        STATUS: f"if(passed = {len(labels)}, '{VALID}', '{INVALID}')",
+    }
+    return judged.withColumns(counts).drop(*labels).withColumns({name: F.expr(sql) for name, sql in derived.items()})
 
 
 def unmet_rules(rules: RuleSet) -> Column:
@@ -109,13 +137,6 @@ def unmet_rules(rules: RuleSet) -> Column:
     return F.expr(f"array_compact(CAST(array({numbers}) AS array<int>))")
 
 
-def first_unmet_rule(rules: RuleSet) -> Column:
-    """The lowest number of a rule whose verdict is not true, or null."""
-    ordered = sorted(rules.row_rules, key=lambda rule: rule.number)
-    cases = " ".join(f"WHEN {quoted(rule.label)} IS NOT TRUE THEN {rule.number}" for rule in ordered)
-    return F.expr(f"CASE {cases} END" if cases else "CAST(NULL AS int)")
-
-
 def require_unused(rows: DataFrame, names: Iterable[str]) -> None:
     """Refuse to add result columns that would hide columns of the data."""
     taken = {name.lower() for name in rows.columns}
@@ -124,6 +145,12 @@ def require_unused(rows: DataFrame, names: Iterable[str]) -> None:
         raise RuleError(f"the table already has the result column(s) {', '.join(clashes)}; rename them first")
 
 
+def _first_unmet_rule(rules: RuleSet) -> Column:
+    ordered = sorted(rules.row_rules, key=lambda rule: rule.number)
+    cases = " ".join(f"WHEN {quoted(rule.label)} IS NOT TRUE THEN {rule.number}" for rule in ordered)
+    return F.expr(f"CASE {cases} END" if cases else "CAST(NULL AS int)")
+
+
 def _passes(rules: RuleSet, null_policy: NullPolicy) -> list[str]:
     return [_COUNTS_AS_PASSED[NullPolicy(null_policy)].format(quoted(label)) for label in rules.row_rules.labels]
 

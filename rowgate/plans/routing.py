@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import column, columns
@@ -18,7 +18,7 @@ from rowgate.operators.lookup import Lookups
 from rowgate.operators.scoring import STATUS, VALID, NullPolicy, require_unused, score_rows, verdict_columns
 from rowgate.plans.validation import validate
 from rowgate.rules import RuleSet
-from rowgate.session import run_together
+from rowgate.session import cached, run_together
 from rowgate.sources.layers import BATCH_KEY, PROCESS_DATE, Lake, Layer, new_batch_key
 from rowgate.sources.rule_files import load_rules
 
@@ -73,16 +73,19 @@ class Router:
         """
         batch_key = batch_key or new_batch_key()
         with self.scoring(rows, cache) as scored:
-            counts, writes = self.count(scored), []
-            if counts.valid:
-                writes.append(partial(self.lake.silver.append, self.silver_rows(scored), batch_key))
-            if counts.invalid:
-                writes.append(partial(self.lake.quarantine.append, self.quarantine_rows(scored), batch_key))
-            if writes and self.rules:
-                writes.append(lambda: self.write_report(self.report(scored, rows.columns), batch_key, batch_id))
-            run_together(rows.sparkSession, *writes)
-        log.info("%s: %d valid, %d invalid", batch_key, counts.valid, counts.invalid)
-        return counts
+
+            def write_report() -> None:
+                if self.rules and not scored.isEmpty():
+                    self.write_report(self.report(scored, rows.columns), batch_key, batch_id)
+
+            valid, invalid, _ = run_together(
+                rows.sparkSession,
+                partial(_append_if_any, self.lake.silver, self.silver_rows(scored), batch_key),
+                partial(_append_if_any, self.lake.quarantine, self.quarantine_rows(scored), batch_key),
+                write_report,
+            )
+        log.info("%s: %d valid, %d invalid", batch_key, valid, invalid)
+        return RoutedCounts(valid, invalid)
 
     def route_through_gate(self, rows: DataFrame, holding: Layer, batch_key: str | None = None) -> DataFrame:
         """Route ``rows``, but send the valid rows of a date to ``holding`` unless all table rules hold for that date.
@@ -108,18 +111,16 @@ class Router:
     @contextmanager
     def scoring(self, rows: DataFrame, cache: bool = False, by: Sequence[str] = ()) -> Iterator[DataFrame]:
         """The scored rows, cached for the length of the block if asked for or if the rules need joins."""
-        cache = cache or bool(self.check(rows))
-        scored = score_rows(rows, self.rules, self.tables, self.null_policy, by)
-        evidence = {name: F.when(~_is_valid(), column(name)) for name in self.quarantine_only}
-        scored = scored.withColumns({**evidence, RULES_VERSION: F.lit(self.rules.version)})
-        try:
-            yield scored.persist() if cache else scored
-        finally:
-            if cache:
-                scored.unpersist()
-
-    def count(self, scored: DataFrame) -> RoutedCounts:
-        return RoutedCounts(*scored.agg(F.count_if(_is_valid()), F.count_if(~_is_valid())).first())
+        needs_joins = bool(self.check(rows))
+        with ExitStack() as held:
+            # Joins look at their keys first, which would produce costly rows once more for each of them.
+            with cached(rows) if cache and needs_joins else nullcontext():
+                scored = score_rows(rows, self.rules, self.tables, self.null_policy, by)
+                evidence = {name: F.when(~_is_valid(), column(name)) for name in self.quarantine_only}
+                scored = scored.withColumns({**evidence, RULES_VERSION: F.lit(self.rules.version)})
+                if cache or needs_joins:
+                    held.enter_context(cached(scored))
+            yield scored
 
     def silver_rows(self, scored: DataFrame) -> DataFrame:
         return scored.where(_is_valid()).drop(*self.rules.row_rules.labels, *self.quarantine_only)
@@ -174,5 +175,14 @@ def daily_row_rule_totals(report: DataFrame) -> DataFrame:
     )
 
 
+def _append_if_any(layer: Layer, rows: DataFrame, batch_key: str) -> int:
+    """Append ``rows`` unless there are none, and return how many they were, counted on their way to the files."""
+    if rows.isEmpty():
+        return 0
+    written = Observation()
+    layer.append(rows.observe(written, F.count("*").alias("rows")), batch_key)
+    return written.get["rows"]
+
+
 def _is_valid() -> Column:
     return F.col(STATUS) == VALID

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.functions.columns import FLOATING_TYPES, SCALAR_TYPES, column
-from rowgate.functions.statistics import distinct_at_least
+from rowgate.functions.statistics import distinct_at_least, value_bit
 from rowgate.operators import profiling
 from rowgate.operators.ranges import usual_range
 from rowgate.rules import Rule, RuleSet
@@ -80,7 +80,8 @@ def suggest_rules(
 def text_value_sets(rows: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """``column_name``, ``value`` and ``row_count`` for every value of every categorical text column."""
     fields = profiling.fields_of(rows, T.StringType)
-    row_count, *floors = rows.agg(F.count("*"), *(distinct_at_least(column(field.name)) for field in fields)).first()
+    screens = (distinct_at_least(value_bit(column(field.name))) for field in fields)
+    row_count, *floors = rows.agg(F.count("*"), *screens).first()
     candidates = [field for field, floor in zip(fields, floors) if 0 < floor < thresholds.max_categories]
     return _value_sets(rows, candidates, row_count, thresholds)
 

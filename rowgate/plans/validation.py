@@ -4,28 +4,28 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.columns import column, columns, quoted
-from rowgate.functions.statistics import count_where
+from rowgate.functions.columns import column, columns, quoted, record
 from rowgate.operators.binding import BoundRule, Tables
 from rowgate.operators.lookup import Lookups
 from rowgate.operators.measures import Measures
 from rowgate.operators.row_rules import row_verdict
-from rowgate.operators.table_rules import Table, table_finding
+from rowgate.operators.table_rules import Finding, Table, table_finding
 from rowgate.rules import ROW, Rule, RuleError, RuleSet, UnknownRuleType
 from rowgate.sources.tables import constant_records
 
 log = logging.getLogger(__name__)
 
+# What is known of a rule before any data is read, and where in the measured arrays its results lie.
 _DECLARED_FIELDS = (
     "rule_no int, rule_name string, fingerprint string, kind string, rule_type string, column_name string, "
-    "mostly double, problem string"
+    "mostly double, problem string, harmless boolean, joined boolean, met_at int, checked_at int, finding_at int"
 )
-_RESULT_TYPE = "struct<checked: bigint, met: bigint, observed: double, holds: boolean, details: string>"
+_FINDINGS_TYPE = "array<struct<observed: double, success: boolean, details: string>>"
 
 
 def validate(
@@ -56,29 +56,29 @@ def validate(
     A faulty rule gets the outcome ERROR and does not stop the others. It has not succeeded, unless
     it is a row rule of unknown type, which rejects no row.
     """
-    lookups = Lookups(rows, by)
     table = Table(Measures(rows, by), rows.columns if fields is None else fields)
-    declared, measured = [], []
+    tally = _Tally(Lookups(rows, by), tables, scored)
+    declared, findings = [], []
     for rule in rules:
-        mostly = problem = None
         try:
             if rule.kind == ROW:
-                mostly, result = _measure_row_rule(rule, lookups, table.measures, tables, scored)
+                placement = tally.add(rule)
             else:
-                result = _measure_table_rule(rule, table, rows, tables)
+                findings.append(_as_reported(table_finding(rule, table, rows.schema, tables)))
+                placement = {"finding_at": len(findings) - 1}
         except RuleError as error:
             log.warning("%s of %s was not applied: %s", rule.label, rules.name, error)
-            problem = str(error)
-            result = F.expr(f"struct(NULL, NULL, NULL, {rule.kind == ROW and isinstance(error, UnknownRuleType)}, NULL)")
-        declared.append({**_describe(rule), "mostly": mostly, "problem": problem})
-        measured.append(result.cast(_RESULT_TYPE))
+            placement = {"problem": str(error), "harmless": rule.kind == ROW and isinstance(error, UnknownRuleType)}
+        declared.append({**_describe(rule), **placement})
 
-    results = table.measures.frame(aggregate_over=rows if scored else lookups.joined()).select(
-        *columns(by),
+    measured = (
         table.measures.row_count.alias("_total"),
-        F.posexplode(F.array(*measured).cast(f"array<{_RESULT_TYPE}>")).alias("_index", "_result"),
+        table.measures.true_counts(tally.plain).alias("_counts"),
+        table.measures.true_counts(tally.joined, over=tally.joined_rows()).alias("_joined_counts"),
+        F.array(*findings).cast(_FINDINGS_TYPE).alias("_findings"),
     )
-    return _report(results.withColumn("_rule", F.get(constant_records(declared, _DECLARED_FIELDS), "_index")), by)
+    each_rule = F.explode(constant_records(declared, _DECLARED_FIELDS)).alias("_rule")
+    return _report(table.measures.frame().select(*columns(by), *measured).select("*", each_rule), by)
 
 
 def judge_table(
@@ -97,8 +97,10 @@ def judge_table(
     are judged even without rows. A faulty rule raises ``RuleError``.
     """
     table = Table(Measures(rows, by), rows.columns if fields is None else fields)
-    findings = [table_finding(rule, table, rows.schema, tables).as_struct().alias(rule.label) for rule in rules.table_rules]
-    measured = table.measures.frame(expected_groups=expected_groups)
+    findings = [
+        table_finding(rule, table, rows.schema, tables).as_struct().alias(rule.label) for rule in rules.table_rules
+    ]
+    measured = table.measures.frame(expected_groups)
     return measured.select(*columns(by), table.measures.row_count.alias("row_count"), *findings)
 
 
@@ -117,32 +119,37 @@ def find_faults(rows: DataFrame, rules: RuleSet, tables: Tables | None = None) -
     return faults
 
 
-def without_faulty(rows: DataFrame, rules: RuleSet, tables: Tables | None = None) -> RuleSet:
-    """The rules that can be applied to ``rows``. The others are warned about."""
-    faults = find_faults(rows, rules, tables)
-    for label, error in faults.items():
-        log.warning("%s of %s is left out: %s", label, rules.name, error)
-    return replace(rules, rules=tuple(rule for rule in rules if rule.label not in faults))
+@dataclass
+class _Tally:
+    """The conditions whose true rows the row rules need counted, apart by whether they take a join."""
 
+    lookups: Lookups
+    tables: Tables | None
+    scored: bool
+    plain: list[Column] = field(default_factory=list)
+    joined: list[Column] = field(default_factory=list)
 
-def _measure_row_rule(
-    rule: Rule, lookups: Lookups, measures: Measures, tables: Tables | None, scored: bool
-) -> tuple[float, Column]:
-    verdict = row_verdict(rule, lookups, tables)
-    bound = BoundRule(rule, lookups.rows.schema)
-    mostly = bound.share("mostly", 1)
-    checked = measures.count(F.count(bound.operand().value)) if bound.flag("ignore_nulls") else measures.row_count
-    met = measures.count(count_where(column(rule.label) if scored else verdict))
-    nothing = F.lit(None)
-    return mostly, F.struct(checked, met, nothing, nothing, nothing)
+    def add(self, rule: Rule) -> dict[str, object]:
+        """Take in one rule, and return its threshold and the places of its counts."""
+        earlier_lookups = len(self.lookups)
+        verdict = row_verdict(rule, self.lookups, self.tables)
+        bound = BoundRule(rule, self.lookups.rows.schema)
+        is_joined = len(self.lookups) > earlier_lookups and not self.scored
+        counted = self.joined if is_joined else self.plain
+        placement = {"mostly": bound.share("mostly", 1), "joined": is_joined, "met_at": len(counted)}
+        counted.append(column(rule.label) if self.scored else verdict)
+        if bound.flag("ignore_nulls"):
+            placement["checked_at"] = len(self.plain)
+            self.plain.append(F.isnotnull(bound.operand().value))
+        return placement
 
+    def joined_rows(self) -> DataFrame | None:
+        return self.lookups.joined() if self.joined else None
 
-def _measure_table_rule(rule: Rule, table: Table, rows: DataFrame, tables: Tables | None) -> Column:
-    finding = table_finding(rule, table, rows.schema, tables)
-    nothing = F.lit(None)
-    evidence = [value.alias(name) for name, value in finding.evidence.items()]
-    details = F.to_json(F.struct(*evidence), {"ignoreNullFields": "false"}) if evidence else nothing
-    return F.struct(nothing, nothing, finding.observed_number, finding.decided, details)
+
+def _as_reported(finding: Finding) -> Column:
+    evidence = F.to_json(record(**finding.evidence), {"ignoreNullFields": "false"}) if finding.evidence else None
+    return record(observed=finding.observed_number, success=finding.decided, details=evidence)
 
 
 def _describe(rule: Rule) -> dict[str, object]:
@@ -156,20 +163,28 @@ def _describe(rule: Rule) -> dict[str, object]:
     }
 
 
-def _report(results: DataFrame, by: Sequence[str]) -> DataFrame:
-    counted = results.selectExpr("*", "_total - _result.met AS _failed")
-    share_is_enough = "_failed = 0 OR try_divide(_result.checked - _failed, _result.checked) >= _rule.mostly"
-    return counted.selectExpr("*", f"coalesce(_result.holds, {share_is_enough}) AS _success").selectExpr(
+def _report(measured: DataFrame, by: Sequence[str]) -> DataFrame:
+    picked = measured.selectExpr(
+        *map(quoted, by),
+        "_rule",
+        "_total",
+        "_total - get(if(_rule.joined, _joined_counts, _counts), _rule.met_at) AS _failed",
+        "if(_rule.met_at IS NULL, NULL, coalesce(get(_counts, _rule.checked_at), _total)) AS _checked",
+        "get(_findings, _rule.finding_at) AS _finding",
+    )
+    share_is_enough = "_failed = 0 OR try_divide(_checked - _failed, _checked) >= _rule.mostly"
+    success = f"coalesce(_rule.harmless, _finding.success, {share_is_enough})"
+    return picked.selectExpr(
         *map(quoted, by),
         *(f"_rule.{name}" for name in ("rule_no", "rule_name", "fingerprint", "kind", "rule_type", "column_name")),
         "_total AS total",
-        "_result.checked",
-        "_result.checked - _failed AS passed",
+        "_checked AS checked",
+        "_checked - _failed AS passed",
         "_failed AS failed",
         "_rule.mostly",
-        "coalesce(_result.observed, try_divide(100 * _failed, _result.checked)) AS observed",
-        "_success AS success",
-        "CASE WHEN _rule.problem IS NOT NULL THEN 'ERROR' WHEN _success THEN 'PASSED' ELSE 'FAILED' END AS outcome",
-        "_result.details",
+        "coalesce(_finding.observed, try_divide(100 * _failed, _checked)) AS observed",
+        f"{success} AS success",
+        f"CASE WHEN _rule.problem IS NOT NULL THEN 'ERROR' WHEN {success} THEN 'PASSED' ELSE 'FAILED' END AS outcome",
+        "_finding.details",
         "_rule.problem",
     )

@@ -1,4 +1,4 @@
-"""Spark session defaults and the shared folder for intermediate output."""
+"""Spark session defaults, the shared folder for intermediate output, and helpers for running actions."""
 
 from __future__ import annotations
 
@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -67,6 +67,21 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[int]:
+    """Keep ``rows`` on the executors for the length of a block, which is given their number.
+
+    The lineage stays, so the share of a lost executor is computed again.
+    """
+    try:
+        # Compressing rows that are read only a few times takes longer than decoding them from JSON did.
+        with session_settings(rows.sparkSession, {"spark.sql.inMemoryColumnarStorage.compressed": "false"}):
+            row_count = rows.persist().count()
+        yield row_count
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -19,6 +19,8 @@ MESSAGE_LOG_SCHEMA = (
     "sent_at timestamp_ntz, sender string, message_key string, payload binary"
 )
 
+_BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 class MessageSource(Protocol):
     def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
@@ -54,28 +56,28 @@ class TopicSource:
 class FileSource:
     """A message log in Parquet: a folder that files are delivered to, or a single file.
 
-    A backlog is worked off ``max_files_per_batch`` at a time, since each micro-batch is cached while it is judged.
+    A backlog is worked off ``max_files_per_batch`` at a time or, by default, ``batch_size_limit`` at a time.
     """
 
     path: str
     from_latest: bool = False
-    max_files_per_batch: int = 2000
+    max_files_per_batch: int | None = None
     schema: str = MESSAGE_LOG_SCHEMA
 
     def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
         if self.from_latest and not files.exists(spark, f"{checkpoint}/metadata"):
             self._skip_backlog(spark, checkpoint)
-        return self._stream(spark, self.max_files_per_batch)
+        if self.max_files_per_batch:
+            return self._stream(spark, maxFilesPerTrigger=self.max_files_per_batch)
+        return self._stream(spark, maxBytesPerTrigger=batch_size_limit(spark))
 
     def _skip_backlog(self, spark: SparkSession, checkpoint: str) -> None:
         """Record the files present at the first start as done, without reading them."""
-        writer = self._stream(spark, None).writeStream.foreachBatch(lambda backlog, batch_id: None)
+        writer = self._stream(spark).writeStream.foreachBatch(lambda backlog, batch_id: None)
         writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
 
-    def _stream(self, spark: SparkSession, max_files: int | None) -> DataFrame:
-        reader = spark.readStream.schema(self.schema)
-        if max_files:
-            reader = reader.option("maxFilesPerTrigger", max_files)
+    def _stream(self, spark: SparkSession, **limits: int) -> DataFrame:
+        reader = spark.readStream.schema(self.schema).options(**limits)
         if files.exists(spark, self.path) and not files.is_folder(spark, self.path):
             # Spark streams from folders and patterns only, so one file is named by a pattern.
             folder, separator, name = self.path.rpartition("/")
@@ -83,6 +85,11 @@ class FileSource:
         return reader.parquet(self.path)
 
 
+def batch_size_limit(spark: SparkSession) -> int:
+    """How many bytes of files a micro-batch may take. It is cached while it is judged, so this follows the cluster."""
+    return _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+
+
 def topic_records_as_messages(records: DataFrame) -> DataFrame:
     """Give Kafka records the column names of the message log, with the broker's time in UTC."""
     return records.select(

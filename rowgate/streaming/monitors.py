@@ -18,7 +18,7 @@ from rowgate.operators.binding import Tables
 from rowgate.operators.scoring import add_verdicts, is_valid
 from rowgate.plans.validation import validate
 from rowgate.rules import RuleSet
-from rowgate.session import session_settings
+from rowgate.session import cached, session_settings
 from rowgate.sources.keyed_table import KeyedTable
 from rowgate.sources.layers import BatchTable
 from rowgate.streaming.batches import MessageStream, MicroBatch
@@ -46,13 +46,10 @@ def start_micro_batch_checks(
     """
 
     def check(batch: MicroBatch) -> None:
-        rows = batch.rows.persist()
-        try:
-            if rows.count():
-                findings = validate(rows, rules, by=by, fields=stream.schema.names, tables=tables)
+        with cached(batch.rows) as row_count:
+            if row_count:
+                findings = validate(batch.rows, rules, by=by, fields=stream.schema.names, tables=tables)
                 report.append(findings.withColumn("batch_id", F.lit(batch.id).cast("bigint")), batch.key)
-        finally:
-            rows.unpersist()
 
     return stream.start(stream.decoded(spark).drop("payload"), check)
 

@@ -61,13 +61,16 @@ def start_upserting(spark: SparkSession, stream: MessageStream, router: Router,
     messages, router = _prepare(spark, stream, router)
 
     def upsert(batch: MicroBatch) -> None:
+        def store_if_any(store: Callable[[DataFrame, str], object], rows: DataFrame) -> None:
+            if not rows.isEmpty():
+                store(rows, batch.key)
+
         with router.scoring(batch.rows, cache=True) as scored:
-            counts, writes = router.count(scored), []
-            if counts.valid:
-                writes.append(partial(current.merge, router.silver_rows(scored), batch.key))
-            if counts.invalid:
-                writes.append(partial(router.lake.quarantine.append, router.quarantine_rows(scored), batch.key))
-            run_together(batch.rows.sparkSession, *writes)
+            run_together(
+                batch.rows.sparkSession,
+                partial(store_if_any, current.merge, router.silver_rows(scored)),
+                partial(store_if_any, router.lake.quarantine.append, router.quarantine_rows(scored)),
+            )
 
     return stream.start(messages, upsert)
 
