@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from rowgate.jobs.batch_routing import daily_layer_counts, routed_profiles
 from rowgate.jobs.inputs import BLOCKED_EMAILS, GRANTS, MESSAGES, message_log, profile_stream
+from rowgate.operators.reconciliation import offset_coverage
 from rowgate.plans.routing import Router
 from rowgate.profiles import STANDARD_RULE_FILE, profile_schema, standard_rules, with_working_age
 from rowgate.session import new_run_folder
@@ -109,17 +110,7 @@ def stream_start_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     for messages in _split_log(spark, data_dir, ATTACH_DATE):
         deliver(messages, inbox)
         route_messages(spark, STANDARD_RULE_FILE, stream, lake).awaitTermination()
-    return (
-        lake.read(spark, "log_partition int, log_offset bigint")
-        .groupBy("log_partition")
-        .agg(
-            F.expr("count(*) AS processed"),
-            F.expr("count_if(layer = 'silver') AS valid_rows"),
-            F.expr("min(log_offset) AS first_offset"),
-            F.expr("max(log_offset) AS last_offset"),
-            F.expr("max(log_offset) - min(log_offset) - count(DISTINCT log_offset) + 1 AS lost_offsets"),
-        )
-    )
+    return offset_coverage(lake.read(spark, "log_partition int, log_offset bigint, status string"))
 
 
 def _route_log(spark: SparkSession, data_dir: str, rule_file: str) -> Lake:

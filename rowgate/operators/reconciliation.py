@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import column
+from rowgate.operators.scoring import STATUS, VALID
 
 
 def reconcile(source: DataFrame, layers: Mapping[str, DataFrame], key: str, date_column: str) -> DataFrame:
@@ -24,10 +26,7 @@ def reconcile(source: DataFrame, layers: Mapping[str, DataFrame], key: str, date
         rows.select(column(key).alias("key"), column(date_column).alias("day"), F.lit(side).alias("side"))
         for side, rows in enumerate(sides.values())
     ]
-    together = tagged[0]
-    for rows in tagged[1:]:
-        together = together.union(rows)
-    per_key = together.groupBy("key").agg(
+    per_key = reduce(DataFrame.union, tagged).groupBy("key").agg(
         F.expr("coalesce(min(day) FILTER (WHERE side = 0), min(day))").alias(date_column),
         F.expr("count_if(side > 0) AS stored"),
         *(F.expr(f"count_if(side = {side})").alias(f"{name}_rows") for side, name in enumerate(sides)),
@@ -39,3 +38,19 @@ def reconcile(source: DataFrame, layers: Mapping[str, DataFrame], key: str, date
         F.expr("count_if(source_rows = 0) AS unknown"),
     )
     return per_date.withColumn("balanced", F.expr("lost = 0 AND doubled = 0 AND `unknown` = 0"))
+
+
+def offset_coverage(stored: DataFrame) -> DataFrame:
+    """What the stored messages cover of each ``log_partition``, to show how much the log lost before it was read.
+
+    Returns ``processed``, ``valid_rows``, ``first_offset``, ``last_offset`` and ``lost_offsets``:
+    the offsets between the first and the last that no stored message has.
+    """
+    first, last = F.min("log_offset"), F.max("log_offset")
+    return stored.groupBy("log_partition").agg(
+        F.count("*").alias("processed"),
+        F.count_if(F.col(STATUS) == VALID).alias("valid_rows"),
+        first.alias("first_offset"),
+        last.alias("last_offset"),
+        (last - first - F.count_distinct("log_offset") + 1).alias("lost_offsets"),
+    )

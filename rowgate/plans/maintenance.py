@@ -57,6 +57,9 @@ def rerun_date(router: Router, rows: DataFrame, day: dt.date) -> None:
 
     The date is rebuilt from ``rows`` alone, so a rerun that is cut short is made good by running it again.
     """
+    # Replacing one layer and then being refused by the other would lose the rows that change sides.
+    for layer in router.lake.layers:
+        layer.require_only_batches(rows.sparkSession, day)
     batch_key = f"rerun-{day.isoformat()}"
     of_the_day = rows.where(F.col(PROCESS_DATE) == day)
     with router.scoring(of_the_day) as scored:

@@ -19,7 +19,7 @@ from rowgate.operators.scoring import STATUS, VALID, NullPolicy, require_unused,
 from rowgate.plans.validation import validate
 from rowgate.rules import RuleSet
 from rowgate.session import cached, run_together
-from rowgate.sources.layers import BATCH_KEY, PROCESS_DATE, Lake, Layer, new_batch_key
+from rowgate.sources.layers import PROCESS_DATE, Lake, Layer, new_batch_key
 from rowgate.sources.rule_files import load_rules
 
 log = logging.getLogger(__name__)
@@ -64,25 +64,38 @@ class Router:
         return lookups
 
     def route(
-        self, rows: DataFrame, batch_key: str | None = None, *, batch_id: int | None = None, cache: bool = False
+        self,
+        rows: DataFrame,
+        batch_key: str | None = None,
+        *,
+        batch_id: int | None = None,
+        cache: bool = False,
+        first_attempt: bool = False,
     ) -> RoutedCounts:
-        """Route one batch. Doing so again under the same ``batch_key`` replaces its output instead of adding to it.
+        """Route one batch. Doing so again under the same ``batch_key`` replaces its output, even under other rules.
 
         An empty batch, or an empty layer, writes nothing. ``cache`` suits rows that are costly to
         produce. A stored table is better read again for each layer than copied into executor storage.
+        ``first_attempt`` promises that the key is new, which saves looking for earlier output.
         """
+        may_exist = batch_key is not None and not first_attempt
         batch_key = batch_key or new_batch_key()
-        with self.scoring(rows, cache) as scored:
 
-            def write_report() -> None:
-                if self.rules and not scored.isEmpty():
-                    self.write_report(self.report(scored, rows.columns), batch_key, batch_id)
+        def write_layer(layer: Layer, layer_rows: DataFrame) -> int:
+            if may_exist:
+                _vacate_unused_dates(layer, layer_rows, batch_key)
+            return _append_if_any(layer, layer_rows, batch_key)
+
+        def write_report(scored: DataFrame) -> None:
+            if self.rules and not scored.isEmpty():
+                self.write_report(self.report(scored, rows.columns), batch_key, batch_id)
 
+        with self.scoring(rows, cache) as scored:
             valid, invalid, _ = run_together(
                 rows.sparkSession,
-                partial(_append_if_any, self.lake.silver, self.silver_rows(scored), batch_key),
-                partial(_append_if_any, self.lake.quarantine, self.quarantine_rows(scored), batch_key),
-                write_report,
+                partial(write_layer, self.lake.silver, self.silver_rows(scored)),
+                partial(write_layer, self.lake.quarantine, self.quarantine_rows(scored)),
+                partial(write_report, scored),
             )
         log.info("%s: %d valid, %d invalid", batch_key, valid, invalid)
         return RoutedCounts(valid, invalid)
@@ -95,7 +108,7 @@ class Router:
         spark, batch_key = rows.sparkSession, batch_key or new_batch_key()
         shape = {"fields": self._fields(rows.columns), "tables": self.tables}
         self.write_report(validate(rows, self.rules.table_rules, by=[PROCESS_DATE], **shape), batch_key)
-        findings = self.lake.report.read(spark, REPORT_SCHEMA).where(F.col(BATCH_KEY) == batch_key)
+        findings = self.lake.report.read_batch(spark, batch_key, REPORT_SCHEMA)
         suspicious = findings.where("NOT success").select(PROCESS_DATE).distinct().collect()
         is_held = F.col(PROCESS_DATE).isin([day for (day,) in suspicious])
         with self.scoring(rows) as scored:
@@ -175,6 +188,14 @@ def daily_row_rule_totals(report: DataFrame) -> DataFrame:
     )
 
 
+def _vacate_unused_dates(layer: Layer, rows: DataFrame, batch_key: str) -> None:
+    """Empty the partitions that an earlier attempt at the batch wrote and that ``rows`` would not overwrite."""
+    earlier = layer.dates_of(rows.sparkSession, batch_key)
+    if earlier:
+        current = {day for (day,) in rows.select(PROCESS_DATE).distinct().collect()}
+        layer.write_empty_partitions(rows, [(day, batch_key) for day in earlier - current])
+
+
 def _append_if_any(layer: Layer, rows: DataFrame, batch_key: str) -> int:
     """Append ``rows`` unless there are none, and return how many they were, counted on their way to the files."""
     if rows.isEmpty():

@@ -107,11 +107,11 @@ def judge_table(
 def find_faults(rows: DataFrame, rules: RuleSet, tables: Tables | None = None) -> dict[str, RuleError]:
     """The fault of every rule that cannot be applied to ``rows``, by rule label. Reads no data."""
     faults = {}
-    table = Table(Measures(rows), rows.columns)
+    table, tally = Table(Measures(rows), rows.columns), _Tally(Lookups(rows), tables, scored=False)
     for rule in rules:
         try:
             if rule.kind == ROW:
-                row_verdict(rule, Lookups(rows), tables)
+                tally.add(rule)
             else:
                 table_finding(rule, table, rows.schema, tables)
         except RuleError as error:

@@ -22,11 +22,6 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def make_folder(spark: SparkSession, path: str) -> None:
-    system, location = _locate(spark, path)
-    system.mkdirs(location)
-
-
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of ``folder`` that Spark would read; none if the folder does not exist."""
     system, location = _locate(spark, folder)

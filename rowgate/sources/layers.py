@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.sources import files
-from rowgate.sources.tables import empty_table
+from rowgate.sources.tables import as_schema, empty_table
 
 PROCESS_DATE = "process_date"
 BATCH_KEY = "batch_key"
 
+_DATE_FOLDER = re.compile(rf"{PROCESS_DATE}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})")
+
 
 def new_batch_key() -> str:
     return f"run-{uuid.uuid4().hex[:12]}"
@@ -62,8 +64,20 @@ class BatchTable:
             return empty_table(spark, schema or f"{PROCESS_DATE} date, {BATCH_KEY} string")
         if schema is None:
             return spark.read.option("mergeSchema", True).parquet(self.path)
-        fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        return spark.read.schema(fields).parquet(self.path).to(fields.toNullable())
+        return self._read_folders(spark, [self.path], schema)
+
+    def read_batch(self, spark: SparkSession, batch_key: str, schema: T.StructType | str) -> DataFrame:
+        """Read one batch without listing the others; one that was never written is empty."""
+        folders = self._batch_folders(spark, checked_batch_key(batch_key))
+        return self._read_folders(spark, folders, schema) if folders else empty_table(spark, schema)
+
+    def _batch_folders(self, spark: SparkSession, batch_key: str) -> list[str]:
+        folder = f"{self.path.rstrip('/')}/{BATCH_KEY}={batch_key}"
+        return [folder] if files.exists(spark, folder) else []
+
+    def _read_folders(self, spark: SparkSession, folders: list[str], schema: T.StructType | str) -> DataFrame:
+        fields = as_schema(schema)
+        return spark.read.schema(fields).option("basePath", self.path).parquet(*folders).to(fields.toNullable())
 
 
 @dataclass(frozen=True)
@@ -74,27 +88,43 @@ class Layer(BatchTable):
 
     partition_columns = (PROCESS_DATE, BATCH_KEY)
 
-    def replace_date(self, rows: DataFrame, day: dt.date, batch_key: str) -> None:
-        """Make ``rows`` the whole content of one date, even if there are none."""
+    def require_only_batches(self, spark: SparkSession, day: dt.date) -> None:
+        """Raise ``FileExistsError`` if the folder of a date holds anything but batches of this layer."""
         folder = self._date_folder(day)
-        foreign = [name for name in files.visible_names(rows.sparkSession, folder) if not name.startswith(BATCH_KEY)]
+        foreign = [name for name in files.visible_names(spark, folder) if not name.startswith(f"{BATCH_KEY}=")]
         if foreign:
             raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not a batch of this layer")
+
+    def replace_date(self, rows: DataFrame, day: dt.date, batch_key: str) -> None:
+        """Make ``rows`` the whole content of one date, even if there are none."""
+        self.require_only_batches(rows.sparkSession, day)
         keyed = rows.drop(PROCESS_DATE).withColumn(BATCH_KEY, F.lit(checked_batch_key(batch_key)))
         writer = keyed.write.partitionBy(BATCH_KEY).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(folder)
+        writer.mode("overwrite").parquet(self._date_folder(day))
+
+    def dates_of(self, spark: SparkSession, batch_key: str) -> set[dt.date]:
+        """The dates under which a batch is stored."""
+        folders = (_DATE_FOLDER.fullmatch(name) for name in files.visible_names(spark, self.path))
+        days = (dt.date.fromisoformat(found[1]) for found in folders if found)
+        return {day for day in days if files.exists(spark, self._batch_folder(day, batch_key))}
 
     def write_empty_partitions(self, template: DataFrame, partitions: Iterable[tuple[dt.date, str]]) -> None:
         """Store that these batches now have no rows here, which a partitioned write cannot express."""
         nothing = template.drop(*self.partition_columns).limit(0)
         for day, batch_key in partitions:
-            folder = f"{self._date_folder(day)}/{BATCH_KEY}={checked_batch_key(batch_key)}"
+            folder = self._batch_folder(day, batch_key)
             if files.exists(template.sparkSession, folder):
                 nothing.write.mode("overwrite").parquet(folder)
 
+    def _batch_folders(self, spark: SparkSession, batch_key: str) -> list[str]:
+        return [self._batch_folder(day, batch_key) for day in sorted(self.dates_of(spark, batch_key))]
+
     def _date_folder(self, day: dt.date) -> str:
         return f"{self.path.rstrip('/')}/{PROCESS_DATE}={day.isoformat()}"
 
+    def _batch_folder(self, day: dt.date, batch_key: str) -> str:
+        return f"{self._date_folder(day)}/{BATCH_KEY}={checked_batch_key(batch_key)}"
+
 
 @dataclass(frozen=True)
 class Lake:

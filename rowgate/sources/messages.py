@@ -65,16 +65,21 @@ class FileSource:
     schema: str = MESSAGE_LOG_SCHEMA
 
     def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        if self.from_latest and not files.exists(spark, f"{checkpoint}/metadata"):
+        if self.from_latest:
             self._skip_backlog(spark, checkpoint)
         if self.max_files_per_batch:
             return self._stream(spark, maxFilesPerTrigger=self.max_files_per_batch)
         return self._stream(spark, maxBytesPerTrigger=batch_size_limit(spark))
 
     def _skip_backlog(self, spark: SparkSession, checkpoint: str) -> None:
-        """Record the files present at the first start as done, without reading them."""
+        """Record the files present at the first start as done, without reading them. Later starts skip nothing."""
+        # An empty backlog leaves no commit behind, so a marker tells that the first start is over.
+        marker = f"{checkpoint}/_BACKLOG_SKIPPED"
+        if files.exists(spark, marker) or files.visible_names(spark, f"{checkpoint}/commits"):
+            return
         writer = self._stream(spark).writeStream.foreachBatch(lambda backlog, batch_id: None)
         writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+        files.write_text(spark, marker, "")
 
     def _stream(self, spark: SparkSession, **limits: int) -> DataFrame:
         reader = spark.readStream.schema(self.schema).options(**limits)

@@ -47,9 +47,12 @@ class TableFolder(Mapping[str, DataFrame]):
         return len(self._tables)
 
 
+def as_schema(schema: T.StructType | str) -> T.StructType:
+    return T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
+
+
 def empty_table(spark: SparkSession, schema: T.StructType | str) -> DataFrame:
-    fields = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in fields)).limit(0)
+    return spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in as_schema(schema))).limit(0)
 
 
 def constant_records(records: Iterable[Mapping[str, Any]], fields: str) -> Column:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -17,11 +18,15 @@ from rowgate.sources.messages import MessageSource
 
 @dataclass(frozen=True)
 class MicroBatch:
-    """``key`` is the same when a batch is replayed, and differs between streams even where their ids are equal."""
+    """``key`` is the same when a batch is replayed, and differs between streams even where their ids are equal.
+
+    Only the first batch after a start ``may_be_replay``.
+    """
 
     rows: DataFrame
     id: int
     key: str
+    may_be_replay: bool
 
 
 @dataclass(frozen=True)
@@ -42,10 +47,12 @@ class MessageStream:
 
     def start(self, result: DataFrame, handle: Callable[[MicroBatch], object]) -> StreamingQuery:
         """Call ``handle`` with the rows of ``result`` that each micro-batch adds or changes."""
+        batches_handled = itertools.count()
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
             stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-            handle(MicroBatch(rows, batch_id, f"stream-{stream_id[:13]}-{batch_id:08d}"))
+            key = f"stream-{stream_id[:13]}-{batch_id:08d}"
+            handle(MicroBatch(rows, batch_id, key, may_be_replay=next(batches_handled) == 0))
 
         writer = result.writeStream.outputMode("update").foreachBatch(on_batch)
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,8 +87,13 @@ def start_hourly_fail_rates(
     return _keep_current(stream, hours, report)
 
 
-def start_repeat_watch(spark: SparkSession, stream: MessageStream, repeated: KeyedTable) -> StreamingQuery:
-    """Keep a table of the values of a field, the key of ``repeated``, that more than one message carries."""
+def start_repeat_watch(
+    spark: SparkSession, stream: MessageStream, repeated: KeyedTable, message_id: Column | str = "message_id"
+) -> StreamingQuery:
+    """Keep a table of the values of a field, the key of ``repeated``, that more than one message carries.
+
+    ``message_id`` is what identifies a message; for a topic, a struct of its partition and offset.
+    """
     (key,) = map(column, repeated.keys)
     seen = (
         stream.decoded(spark)
@@ -96,7 +101,7 @@ def start_repeat_watch(spark: SparkSession, stream: MessageStream, repeated: Key
         .groupBy(key)
         .agg(
             F.count("*").alias("occurrences"),
-            F.min("message_id").alias("first_message_id"),
+            F.min(message_id).alias("first_message_id"),
             F.min("process_date").alias("first_date"),
             F.max("process_date").alias("last_date"),
         )

@@ -49,7 +49,7 @@ def start_routing(
     messages, router = _prepare(spark, stream, router)
 
     def route(batch: MicroBatch) -> None:
-        router.route(batch.rows, batch.key, batch_id=batch.id, cache=True)
+        router.route(batch.rows, batch.key, batch_id=batch.id, cache=True, first_attempt=not batch.may_be_replay)
         if after_batch:
             after_batch(batch)
 
