@@ -153,7 +153,8 @@ def _tables(spark: SparkSession, args: Namespace) -> TableFolder | None:
 
 def _lake(args: Namespace) -> Lake:
     usual = Lake.under(args.lake)
-    return Lake.at(args.silver or usual.silver.path, args.quarantine or usual.quarantine.path, usual.report.path)
+    silver, quarantine = args.silver or usual.silver.path, args.quarantine or usual.quarantine.path
+    return Lake.at(silver, quarantine, usual.report.path, rebalance=args.rebalance)
 
 
 def _router(spark: SparkSession, args: Namespace) -> Router:
@@ -179,7 +180,7 @@ def _show_report(report: DataFrame, by: Sequence[str]) -> None:
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="rowgate", description="Rule-driven data quality for Spark tables and streams.")
     parser.add_argument("--master", help="Spark master; by default the one given to spark-submit")
-    parser.set_defaults(fields=None)
+    parser.set_defaults(fields=None, rebalance=False)
     commands = parser.add_subparsers(dest="command", required=True)
 
     def command(name: str, run: Command, *shared: Callable[[ArgumentParser], None]) -> ArgumentParser:
@@ -262,3 +263,4 @@ def _routing_options(parser: ArgumentParser) -> None:
     _rule_options(parser)
     _lake_options(parser)
     parser.add_argument("--null-policy", type=NullPolicy, choices=list(NullPolicy), default=NullPolicy.PROPAGATE)
+    parser.add_argument("--rebalance", action="store_true", help="shuffle before writing, for files of even size")

@@ -50,6 +50,14 @@ def as_rows(records: Iterable[Mapping[str, Any]]) -> Column:
     return F.inline(F.array(*(record(**fields) for fields in records)))
 
 
+def unpack_once(struct: Column) -> Column:
+    """The fields of a costly ``struct`` as columns.
+
+    No filter can be pushed below a generator, so the struct is computed once however its fields are used.
+    """
+    return F.inline(F.array(struct))
+
+
 def type_category(data_type: T.DataType) -> str:
     """The broad kind of a type, going by its outer type alone."""
     return next((name for kinds, name in _CATEGORIES if isinstance(data_type, kinds)), "generic")

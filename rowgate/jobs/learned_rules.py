@@ -94,7 +94,8 @@ def learned_batch_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what a usual daily load looks like, and flag the days of messages that do not look like one."""
     learned = learn_bounds(read_table(spark, data_dir, RECORDS), DAILY_METRICS, by=["load_date"])
     rules = _saved_and_loaded(spark, learned)
-    findings = judge_table(decoded_messages(spark, data_dir, "id", "salary", "email"), rules, by=["process_date"])
+    messages = decoded_messages(spark, data_dir, "id", "salary", "email")
+    findings = judge_table(messages, rules, by=["process_date"], one_scan=True)
     metrics = (
         {
             "metric": "row_count" if rule.column is None else rule.label,

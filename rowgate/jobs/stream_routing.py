@@ -1,31 +1,23 @@
-"""The routing stream on the message log, and rehearsals of what happens to it in operation."""
+"""Streams that route the message log, and a rehearsal of their recovery from a crash."""
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.jobs.batch_routing import daily_layer_counts, routed_profiles
-from rowgate.jobs.inputs import BLOCKED_EMAILS, GRANTS, MESSAGES, message_log, profile_stream
-from rowgate.operators.reconciliation import offset_coverage
+from rowgate.jobs.inputs import BLOCKED_EMAILS, GRANTS, message_log, profile_stream
 from rowgate.plans.routing import Router
-from rowgate.profiles import STANDARD_RULE_FILE, profile_schema, standard_rules, with_working_age
+from rowgate.profiles import STANDARD_RULE_FILE, profile_schema, standard_rules
 from rowgate.session import new_run_folder
 from rowgate.sources.keyed_table import KeyedTable
 from rowgate.sources.layers import Lake
-from rowgate.sources.messages import FileSource
-from rowgate.sources.rule_files import PACKAGED, save_rules
-from rowgate.sources.tables import TableFolder, read_table
+from rowgate.sources.rule_files import PACKAGED
+from rowgate.sources.tables import TableFolder
 from rowgate.streaming.batches import MicroBatch
-from rowgate.streaming.replay import deliver
 from rowgate.streaming.routing import route_messages, start_upserting
 
-ATTACH_DATE = dt.date(2025, 3, 8)
-RULE_EDIT_DATE = dt.date(2025, 3, 15)
-
 
 def stream_validate_and_route(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job: decode every message, score it, report on each micro-batch, and route. Returns both layers."""
@@ -86,42 +78,9 @@ def stream_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily_layer_counts(spark, lake, "message_id", "message_count")
 
 
-def stream_restart_with_edited_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Narrow the age limits in the rule file between two runs; rows of the first run stay as they were judged."""
-    folder = new_run_folder(spark, "rule-edit")
-    inbox, rule_file = f"{folder}/inbox", f"{folder}/profiles.yaml"
-    lake, stream = Lake.under(folder), profile_stream(FileSource(inbox), folder)
-    first_rules = standard_rules()
-    for rules, messages in zip([first_rules, with_working_age(first_rules)], _split_log(spark, data_dir, RULE_EDIT_DATE)):
-        save_rules(spark, rules, rule_file, overwrite=True)
-        deliver(messages, inbox)
-        route_messages(spark, rule_file, stream, lake).awaitTermination()
-    run_no = F.when(F.col("rules_version") == first_rules.version, 1).otherwise(2)
-    stored = lake.read(spark, "message_id bigint, age int, status string, rules_version string")
-    return stored.select("message_id", run_no.alias("run_no"), "age", "status", "layer")
-
-
-def stream_start_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach to a log that has a backlog, route only what arrives afterwards, and count the gaps in its offsets."""
-    folder = new_run_folder(spark, "attach")
-    inbox, lake = f"{folder}/inbox", Lake.under(folder)
-    stream = profile_stream(FileSource(inbox, from_latest=True), folder)
-    # The first start skips the backlog; the second resumes from there.
-    for messages in _split_log(spark, data_dir, ATTACH_DATE):
-        deliver(messages, inbox)
-        route_messages(spark, STANDARD_RULE_FILE, stream, lake).awaitTermination()
-    return offset_coverage(lake.read(spark, "log_partition int, log_offset bigint, status string"))
-
-
 def _route_log(spark: SparkSession, data_dir: str, rule_file: str) -> Lake:
     folder = new_run_folder(spark, "stream")
     lake, stream = Lake.under(folder), profile_stream(message_log(spark, data_dir), folder)
     value_sets = TableFolder(spark, data_dir, [GRANTS, BLOCKED_EMAILS])
     route_messages(spark, rule_file, stream, lake, tables=value_sets).awaitTermination()
     return lake
-
-
-def _split_log(spark: SparkSession, data_dir: str, day: dt.date) -> tuple[DataFrame, DataFrame]:
-    """The messages received before ``day``, and all others."""
-    messages, is_before = read_table(spark, data_dir, MESSAGES), F.col("received_at") < F.lit(day)
-    return messages.where(is_before), messages.where(~is_before)

@@ -29,19 +29,3 @@ STREAM_RESTART_AFTER_STOP_SQL = f"""
 SELECT layer, process_date, count(*) AS row_count, count(DISTINCT message_id) AS message_count
 FROM {JUDGED_MESSAGES} GROUP BY layer, process_date
 """
-
-STREAM_RESTART_WITH_EDITED_RULES_SQL = f"""
-SELECT message_id, run_no, age, if(passes, 'VALID', 'INVALID') AS status, if(passes, 'silver', 'quarantine') AS layer
-FROM (
-    SELECT message_id, age, if(process_date < DATE '2025-03-15', 1, 2) AS run_no,
-           valid AND (run_no = 1 OR age BETWEEN 18 AND 60) AS passes
-    FROM {JUDGED_MESSAGES}
-)
-"""
-
-STREAM_START_FROM_LATEST_SQL = f"""
-SELECT log_partition, count(*) AS processed, count(*) FILTER (valid) AS valid_rows,
-       min(log_offset) AS first_offset, max(log_offset) AS last_offset,
-       last_offset - first_offset + 1 - count(DISTINCT log_offset) AS lost_offsets
-FROM {JUDGED_MESSAGES} WHERE process_date >= DATE '2025-03-08' GROUP BY log_partition
-"""

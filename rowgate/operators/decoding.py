@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowgate.functions.columns import column, columns
+from rowgate.functions.columns import column, columns, record, unpack_once
 from rowgate.functions.json_text import CORRUPT, is_json_object, json_kind, parse_object, stored_type
 from rowgate.functions.predicates import any_of
 from rowgate.functions.text import parse_as
@@ -38,8 +38,7 @@ def decode_payloads(messages: DataFrame, schema: T.StructType) -> DataFrame:
     if clashes:
         raise ValueError(f"the messages already have the column(s) {', '.join(sorted(clashes))}")
     decoded = _with_object(messages, schema, "_object")
-    # No filter can be pushed below a generator, so a message is parsed once however its fields are used.
-    return decoded.select(*columns(messages.columns), F.inline(F.array("_object"))).drop(CORRUPT)
+    return decoded.select(*columns(messages.columns), unpack_once(F.col("_object"))).drop(CORRUPT)
 
 
 def decode_faults(messages: DataFrame, schema: T.StructType) -> DataFrame:
@@ -47,7 +46,7 @@ def decode_faults(messages: DataFrame, schema: T.StructType) -> DataFrame:
 
     The fault is ``no_payload``, ``not_object`` or ``wrong_type``; only the last has bad fields.
     """
-    parsed = messages.withColumn("_parsed", F.explode(F.array(parse_object(_text(), schema))))
+    parsed = messages.select("*", unpack_once(record(_parsed=parse_object(_text(), schema))))
     suspects = _with_raw_values(parsed.where(f"_parsed IS NULL OR _parsed.{CORRUPT} IS NOT NULL"), schema)
     lost = [
         F.when(F.isnull(F.col("_parsed")[name]) & (F.schema_of_variant(F.col("_raw")[name]) != "VOID"), name)
@@ -105,8 +104,13 @@ def key_usage(messages: DataFrame, declared: Sequence[str]) -> DataFrame:
 def type_text_columns(lines: DataFrame, schema: T.StructType) -> DataFrame:
     """Convert text columns to the types of ``schema``, keeping the text they had in the struct ``original``."""
     converted = [field for field in schema if not isinstance(field.dataType, T.StringType)]
-    typed = {field.name: parse_as(column(field.name), field.dataType) for field in converted}
-    return lines.withColumns({ORIGINAL: F.struct(*columns(typed)), **typed}) if typed else lines
+    if not converted:
+        return lines
+    names = [field.name for field in converted]
+    typed = F.struct(*(parse_as(column(field.name), field.dataType).alias(field.name) for field in converted))
+    untouched = columns(name for name in lines.columns if name not in names)
+    original = F.struct(*columns(names)).alias(ORIGINAL)
+    return lines.select(*untouched, original, unpack_once(typed)).select(*columns(lines.columns), ORIGINAL)
 
 
 def _text() -> Column:

@@ -89,6 +89,11 @@ class Lookups:
     def __len__(self) -> int:
         return len(self._tests)
 
+    @property
+    def flags(self) -> list[str]:
+        """The helper columns that ``joined()`` adds."""
+        return [members.columns[-1] for _, members in self._tests]
+
     def contains(self, keys: Sequence[Column], members: DataFrame) -> Column:
         """Whether a row's ``keys`` are a row of ``members``. The column resolves against ``joined()``."""
         flag = f"_found_{len(self._tests)}"

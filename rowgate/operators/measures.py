@@ -21,10 +21,12 @@ class Measures:
 
     Plain aggregates of all rules share one scan. So do all statistics of value frequencies, all
     exact quantiles, and all trends along the same order. Each pass reads only the columns it needs.
+    With ``one_scan``, distinct counts join the plain aggregates, which shuffles more but reads less.
     """
 
-    def __init__(self, rows: DataFrame, by: Sequence[str] = ()) -> None:
+    def __init__(self, rows: DataFrame, by: Sequence[str] = (), *, one_scan: bool = False) -> None:
         self._rows = rows
+        self._one_scan = one_scan
         self._by = list(by)
         self._names: list[str] = []
         self._aggregates: list[Column] = []
@@ -82,6 +84,8 @@ class Measures:
 
     def distinct_count(self, operand: Operand) -> Column:
         """The exact number of different non-null values."""
+        if self._one_scan:
+            return self.count(F.count_distinct(operand.value))
         value, occurrences = self.values_of(operand)
         return _or_zero(self.over_values(F.count(F.when(F.isnotnull(value), occurrences))))
 

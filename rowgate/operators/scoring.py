@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable, Sequence
+from dataclasses import dataclass
 from enum import StrEnum
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.columns import columns, quoted
+from rowgate.functions.columns import quoted
 from rowgate.operators.binding import Tables
 from rowgate.operators.lookup import Lookups
 from rowgate.operators.row_rules import row_verdict
@@ -39,57 +40,92 @@ class NullPolicy(StrEnum):
 _COUNTS_AS_PASSED = {NullPolicy.PROPAGATE: "{}", NullPolicy.FAIL: "{} IS TRUE", NullPolicy.SKIP: "{} IS NOT FALSE"}
 
 
-def verdict_columns(lookups: Lookups, rules: RuleSet, tables: Tables | None = None) -> list[Column]:
-    """One named verdict per row rule. Reads no data.
-
-    A rule of unknown type rejects no row and is warned about. Any other fault raises
-    ``RuleError``, so that rows are never called valid by a rule that was not applied.
-    """
-    verdicts = []
-    for rule in rules.row_rules:
-        try:
-            verdict = row_verdict(rule, lookups, tables)
-        except UnknownRuleType as error:
-            log.warning("%s of %s rejects no row: %s", rule.label, rules.name, error)
-            verdict = F.lit(True)
-        except RuleError as error:
-            raise RuleError(f"{rule.label} of {rules.name}: {error}") from error
-        verdicts.append(verdict.alias(rule.label))
-    return verdicts
-
-
-def add_verdicts(rows: DataFrame, rules: RuleSet, tables: Tables | None = None, by: Sequence[str] = ()) -> DataFrame:
-    """Add a verdict column for each row rule, all in one projection. Uniqueness is judged within groups of ``by``."""
-    require_unused(rows, rules.row_rules.labels)
-    lookups = Lookups(rows, by)
-    verdicts = verdict_columns(lookups, rules, tables)
-    return lookups.joined().select(*columns(rows.columns), *verdicts)
-
-
-def add_sound_verdicts(rows: DataFrame, rules: RuleSet, tables: Tables | None = None) -> tuple[DataFrame, RuleSet]:
-    """Like ``add_verdicts``, but faulty rules are warned about and left out. Also returns the rules applied."""
-    require_unused(rows, rules.row_rules.labels)
-    lookups, verdicts, sound = Lookups(rows), [], []
-    for rule in rules.row_rules:
-        try:
-            verdicts.append(row_verdict(rule, lookups, tables).alias(rule.label))
-            sound.append(rule)
-        except RuleError as error:
-            log.warning("%s of %s is left out: %s", rule.label, rules.name, error)
-    return lookups.joined().select(*columns(rows.columns), *verdicts), RuleSet(tuple(sound), rules.name)
+@dataclass(frozen=True)
+class Verdicts:
+    """The verdict columns of the row ``rules`` on one table. Building them reads no data."""
+
+    rules: RuleSet
+    lookups: Lookups
+    columns: Sequence[Column]
+
+    @classmethod
+    def on(
+        cls,
+        rows: DataFrame,
+        rules: RuleSet,
+        tables: Tables | None = None,
+        by: Sequence[str] = (),
+        *,
+        skip_faulty: bool = False,
+    ) -> Verdicts:
+        """Uniqueness is judged within groups of ``by``.
+
+        A rule of unknown type rejects no row and is warned about. Any other fault raises
+        ``RuleError``, so that rows are never called valid by a rule that was not applied.
+        With ``skip_faulty``, rules with either kind of fault are warned about and left out.
+        """
+        require_unused(rows, rules.row_rules.labels)
+        lookups, applied, verdicts = Lookups(rows, by), [], []
+        for rule in rules.row_rules:
+            try:
+                verdict = row_verdict(rule, lookups, tables)
+            except RuleError as error:
+                if skip_faulty:
+                    log.warning("%s of %s is left out: %s", rule.label, rules.name, error)
+                    continue
+                if not isinstance(error, UnknownRuleType):
+                    raise RuleError(f"{rule.label} of {rules.name}: {error}") from error
+                log.warning("%s of %s rejects no row: %s", rule.label, rules.name, error)
+                verdict = F.lit(True)
+            applied.append(rule)
+            verdicts.append(verdict.alias(rule.label))
+        return cls(RuleSet(tuple(applied), rules.name), lookups, verdicts)
+
+    @property
+    def need_joins(self) -> bool:
+        return bool(self.lookups)
+
+    def judged(self) -> DataFrame:
+        """The rows with their verdicts, which are all added in one projection."""
+        return self.lookups.joined().select("*", *self.columns).drop(*self.lookups.flags)
+
+    def scored(self, null_policy: NullPolicy = NullPolicy.PROPAGATE) -> DataFrame:
+        """The rows with their verdicts, ``score`` and ``status``."""
+        require_unused(self.lookups.rows, [SCORE, STATUS])
+        outcome = {SCORE: score(self.rules, null_policy), STATUS: status(self.rules, null_policy)}
+        return self.judged().withColumns(outcome)
+
+    def tallied(self) -> DataFrame:
+        """The rows with a summary in place of their verdicts, for rule sets that are too long to keep each.
+
+        It has the counts ``passed``, ``failed`` and ``undecided``, the ``score`` (null if a verdict
+        is undecided or there is none), the ``status``, and the number of the ``first_failed`` rule.
+        """
+        labels = self.rules.labels
+        counted = {
+            "passed": _count([f"{quoted(label)} IS TRUE" for label in labels]),
+            "undecided": _count([f"{quoted(label)} IS NULL" for label in labels]),
+            "first_failed": _first_unmet_rule(self.rules),
+        }
+        derived = {
+            "failed": F.expr(f"{len(labels)} - passed - undecided"),
+            SCORE: F.expr(f"if(undecided = 0, try_divide(passed, {len(labels)}), NULL)"),
+            STATUS: F.expr(f"if(passed = {len(labels)}, '{VALID}', '{INVALID}')"),
+        }
+        require_unused(self.lookups.rows, [*counted, *derived])
+        return self.judged().withColumns(counted).drop(*labels).withColumns(derived)
+
+
+def add_verdicts(rows: DataFrame, rules: RuleSet, tables: Tables | None = None) -> DataFrame:
+    """Add a column for each row rule that is true, false or, where a value is missing, null."""
+    return Verdicts.on(rows, rules, tables).judged()
 
 
 def score_rows(
-    rows: DataFrame,
-    rules: RuleSet,
-    tables: Tables | None = None,
-    null_policy: NullPolicy = NullPolicy.PROPAGATE,
-    by: Sequence[str] = (),
+    rows: DataFrame, rules: RuleSet, tables: Tables | None = None, null_policy: NullPolicy = NullPolicy.PROPAGATE
 ) -> DataFrame:
     """Add the verdicts, ``score`` and ``status``."""
-    require_unused(rows, [SCORE, STATUS])
-    outcome = {SCORE: score(rules, null_policy), STATUS: status(rules, null_policy)}
-    return add_verdicts(rows, rules, tables, by).withColumns(outcome)
+    return Verdicts.on(rows, rules, tables).scored(null_policy)
 
 
 def score(rules: RuleSet, null_policy: NullPolicy = NullPolicy.PROPAGATE) -> Column:
@@ -109,27 +145,6 @@ def status(rules: RuleSet, null_policy: NullPolicy = NullPolicy.PROPAGATE) -> Co
     return F.when(is_valid(rules, null_policy), VALID).otherwise(INVALID)
 
 
-def tally_verdicts(judged: DataFrame, rules: RuleSet) -> DataFrame:
-    """Sum up the verdict columns of a long rule set, where they are too many to keep.
-
-    They are replaced by the counts ``passed``, ``failed`` and ``undecided``, the ``score`` (null if
-    a verdict is undecided or there is none), the ``status``, and the number of the ``first_failed`` rule.
-    """
-    labels = rules.row_rules.labels
-    require_unused(judged, ["passed", "failed", "undecided", SCORE, STATUS, "first_failed"])
-    counts = {
-        "passed": _count([f"{quoted(label)} IS TRUE" for label in labels]),
-        "undecided": _count([f"{quoted(label)} IS NULL" for label in labels]),
-        "first_failed": _first_unmet_rule(rules),
-    }
-    derived = {
-        "failed": f"{len(labels)} - passed - undecided",
-        SCORE: f"if(undecided = 0, try_divide(passed, {len(labels)}), NULL)",
-        STATUS: f"if(passed = {len(labels)}, '{VALID}', '{INVALID}')",
-    }
-    return judged.withColumns(counts).drop(*labels).withColumns({name: F.expr(sql) for name, sql in derived.items()})
-
-
 def unmet_rules(rules: RuleSet) -> Column:
     """The ascending numbers of the rules whose verdict is not true."""
     ordered = sorted(rules.row_rules, key=lambda rule: rule.number)

@@ -22,6 +22,9 @@ from rowgate.rules import Rule, RuleError, UnknownRuleType
 DEFAULT_ORDER_COLUMN = "transaction_date"
 DEFAULT_RANK_ERROR = 0.05
 
+# Up to this many expected values get a flag each, which is faster than a set but lengthens the plan.
+_MAX_FLAGGED_VALUES = 32
+
 
 @dataclass(frozen=True)
 class Finding:
@@ -312,13 +315,20 @@ def _unexpected_values(rule: BoundRule, table: Table) -> dict[str, Column]:
 
 
 def _missing_values(rule: BoundRule, table: Table) -> dict[str, Column]:
-    """One flag per expected value rides on the shared scan, so the column's own values are never shuffled."""
+    """Only the expected values are looked out for, on the shared scan, so the column's own are never shuffled."""
     operand = rule.operand().scalar()
     listed = [member for member in rule.items("value_set", []) if member is not None or not rule.flag("ignore_nulls")]
     members = [operand.literal(member) for member in listed]
-    seen = [table.measures.aggregate(F.bool_or(F.equal_null(operand.value, member))) for member in members]
-    expected, flags = F.array(*members), F.array(*seen).cast("array<boolean>")
-    missing = F.sort_array(F.array_distinct(F.filter(expected, lambda _, index: ~holds(F.get(flags, index)))))
+    expected = F.array(*members)
+    if len(members) <= _MAX_FLAGGED_VALUES:
+        seen = [table.measures.aggregate(F.bool_or(F.equal_null(operand.value, member))) for member in members]
+        flags = F.array(*seen).cast("array<boolean>")
+        found = F.filter(expected, lambda _, index: F.get(flags, index))
+    else:
+        # Each value is wrapped, since a set would drop a bare null.
+        if_expected = F.when(_is_listed(rule, operand, operand.value), F.array(operand.value))
+        found = F.coalesce(F.flatten(table.measures.aggregate(F.collect_set(if_expected))), F.array())
+    missing = F.sort_array(F.array_except(expected, found))
     return {
         "expected_count": F.size(F.array_distinct(expected)).cast("bigint"),
         "missing_count": F.size(missing).cast("bigint"),

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.columns import column, columns
 from rowgate.operators.binding import Tables
-from rowgate.operators.lookup import Lookups
-from rowgate.operators.scoring import STATUS, VALID, NullPolicy, require_unused, score_rows, verdict_columns
+from rowgate.operators.scoring import SCORE, STATUS, VALID, NullPolicy, Verdicts, require_unused
 from rowgate.plans.validation import validate
 from rowgate.rules import RuleSet
 from rowgate.session import cached, run_together
@@ -56,12 +55,10 @@ class Router:
     null_policy: NullPolicy = NullPolicy.PROPAGATE
     quarantine_only: Sequence[str] = ()
 
-    def check(self, rows: DataFrame) -> Lookups:
-        """Raise ``RuleError`` if the row rules do not fit ``rows``; else return the joins they need. Reads no data."""
-        require_unused(rows, [RULES_VERSION])
-        lookups = Lookups(rows)
-        verdict_columns(lookups, self.rules, self.tables)
-        return lookups
+    def check(self, rows: DataFrame, by: Sequence[str] = ()) -> Verdicts:
+        """Raise ``RuleError`` unless the row rules fit ``rows``. Reads no data."""
+        require_unused(rows, [RULES_VERSION, SCORE, STATUS])
+        return Verdicts.on(rows, self.rules, self.tables, by)
 
     def route(
         self,
@@ -124,19 +121,21 @@ class Router:
     @contextmanager
     def scoring(self, rows: DataFrame, cache: bool = False, by: Sequence[str] = ()) -> Iterator[DataFrame]:
         """The scored rows, cached for the length of the block if asked for or if the rules need joins."""
-        needs_joins = bool(self.check(rows))
+        verdicts = self.check(rows, by)
+        evidence = {name: F.when(~_is_valid(), column(name)) for name in self.quarantine_only}
+        stamps = {**evidence, RULES_VERSION: F.lit(self.rules.version)}
         with ExitStack() as held:
             # Joins look at their keys first, which would produce costly rows once more for each of them.
-            with cached(rows) if cache and needs_joins else nullcontext():
-                scored = score_rows(rows, self.rules, self.tables, self.null_policy, by)
-                evidence = {name: F.when(~_is_valid(), column(name)) for name in self.quarantine_only}
-                scored = scored.withColumns({**evidence, RULES_VERSION: F.lit(self.rules.version)})
-                if cache or needs_joins:
+            with cached(rows) if cache and verdicts.need_joins else nullcontext():
+                scored = verdicts.scored(self.null_policy).withColumns(stamps)
+                if cache or verdicts.need_joins:
                     held.enter_context(cached(scored))
             yield scored
 
     def silver_rows(self, scored: DataFrame) -> DataFrame:
-        return scored.where(_is_valid()).drop(*self.rules.row_rules.labels, *self.quarantine_only)
+        # Stated as constants, these two spare Spark from judging the rows a second time after the filter.
+        valid = scored.where(_is_valid()).withColumns({SCORE: F.lit(1.0), STATUS: F.lit(VALID)})
+        return valid.drop(*self.rules.row_rules.labels, *self.quarantine_only)
 
     def quarantine_rows(self, scored: DataFrame) -> DataFrame:
         return scored.where(~_is_valid())
@@ -206,4 +205,4 @@ def _append_if_any(layer: Layer, rows: DataFrame, batch_key: str) -> int:
 
 
 def _is_valid() -> Column:
-    return F.col(STATUS) == VALID
+    return F.expr(f"{STATUS} = '{VALID}'")

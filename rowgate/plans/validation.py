@@ -13,7 +13,7 @@ from rowgate.functions.columns import column, columns, quoted, record
 from rowgate.operators.binding import BoundRule, Tables
 from rowgate.operators.lookup import Lookups
 from rowgate.operators.measures import Measures
-from rowgate.operators.row_rules import row_verdict
+from rowgate.operators.row_rules import ROW_RULES, row_verdict
 from rowgate.operators.table_rules import Finding, Table, table_finding
 from rowgate.rules import ROW, Rule, RuleError, RuleSet, UnknownRuleType
 from rowgate.sources.tables import constant_records
@@ -89,14 +89,18 @@ def judge_table(
     fields: Sequence[str] | None = None,
     tables: Tables | None = None,
     expected_groups: DataFrame | None = None,
+    one_scan: bool = False,
 ) -> DataFrame:
     """The findings of the table rules with their types intact, for use in further queries.
 
     There is one row per group: ``by``, ``row_count``, and a struct per rule, named by its label,
     of ``success``, ``observed`` and the rule's own evidence. ``expected_groups`` lists groups that
     are judged even without rows. A faulty rule raises ``RuleError``.
+
+    ``one_scan`` takes distinct counts in the same scan as the other statistics. That pays off where
+    they are few and the rows are costly to produce, as decoded messages are.
     """
-    table = Table(Measures(rows, by), rows.columns if fields is None else fields)
+    table = Table(Measures(rows, by, one_scan=one_scan), rows.columns if fields is None else fields)
     findings = [
         table_finding(rule, table, rows.schema, tables).as_struct().alias(rule.label) for rule in rules.table_rules
     ]
@@ -132,12 +136,13 @@ class _Tally:
     def add(self, rule: Rule) -> dict[str, object]:
         """Take in one rule, and return its threshold and the places of its counts."""
         earlier_lookups = len(self.lookups)
-        verdict = row_verdict(rule, self.lookups, self.tables)
+        is_judged = self.scored and rule.type in ROW_RULES
+        verdict = column(rule.label) if is_judged else row_verdict(rule, self.lookups, self.tables)
         bound = BoundRule(rule, self.lookups.rows.schema)
-        is_joined = len(self.lookups) > earlier_lookups and not self.scored
+        is_joined = len(self.lookups) > earlier_lookups
         counted = self.joined if is_joined else self.plain
         placement = {"mostly": bound.share("mostly", 1), "joined": is_joined, "met_at": len(counted)}
-        counted.append(column(rule.label) if self.scored else verdict)
+        counted.append(verdict)
         if bound.flag("ignore_nulls"):
             placement["checked_at"] = len(self.plain)
             self.plain.append(F.isnotnull(bound.operand().value))

@@ -82,12 +82,20 @@ class BatchTable:
 
 @dataclass(frozen=True)
 class Layer(BatchTable):
-    """A layer of judged rows, such as silver or quarantine."""
+    """A layer of judged rows, such as silver or quarantine.
+
+    Every task writes a file for each date it meets, which suits input that is in order of time. Where
+    dates are mixed, ``rebalance`` pays a shuffle for files of even size; a large date is still split.
+    """
 
     name: str = "layer"
+    rebalance: bool = False
 
     partition_columns = (PROCESS_DATE, BATCH_KEY)
 
+    def write_partitions(self, rows: DataFrame) -> None:
+        super().write_partitions(rows.hint("rebalance", F.col(PROCESS_DATE)) if self.rebalance else rows)
+
     def require_only_batches(self, spark: SparkSession, day: dt.date) -> None:
         """Raise ``FileExistsError`` if the folder of a date holds anything but batches of this layer."""
         folder = self._date_folder(day)
@@ -135,13 +143,13 @@ class Lake:
     report: BatchTable
 
     @classmethod
-    def at(cls, silver: str, quarantine: str, report: str) -> Lake:
-        return cls(Layer(silver, "silver"), Layer(quarantine, "quarantine"), BatchTable(report))
+    def at(cls, silver: str, quarantine: str, report: str, *, rebalance: bool = False) -> Lake:
+        return cls(Layer(silver, "silver", rebalance), Layer(quarantine, "quarantine", rebalance), BatchTable(report))
 
     @classmethod
-    def under(cls, root: str) -> Lake:
+    def under(cls, root: str, *, rebalance: bool = False) -> Lake:
         root = root.rstrip("/")
-        return cls.at(f"{root}/silver", f"{root}/quarantine", f"{root}/report")
+        return cls.at(f"{root}/silver", f"{root}/quarantine", f"{root}/report", rebalance=rebalance)
 
     @property
     def layers(self) -> tuple[Layer, Layer]:

@@ -7,7 +7,15 @@ import re
 import pytest
 
 from rowgate import RuleSet, expect, profile_table, validate
-from rowgate.jobs import column_profiles, configured_checks, message_decoding, quality_reports, row_checks, table_checks
+from rowgate.jobs import (
+    column_profiles,
+    configured_checks,
+    learned_rules,
+    message_decoding,
+    quality_reports,
+    row_checks,
+    table_checks,
+)
 from rowgate.profiles import standard_rules
 from rowgate.sources.tables import read_table
 
@@ -53,6 +61,7 @@ def test_scoring_rows_takes_one_scan_no_shuffle_and_no_python(spark, sample_dir,
         message_decoding.payload_key_drift,
         column_profiles.batch_statistics_bundle,
         table_checks.approx_distinct_rules,
+        learned_rules.learned_batch_bounds,
     ],
 )
 def test_no_filter_parses_the_payloads_again(spark, sample_dir, job):

@@ -74,6 +74,13 @@ def test_backfills_without_a_key_add_up(spark, people, lake, tmp_path):
     assert [row.process_date for row in lake.silver.read(spark).collect()] == [DAY] * 8
 
 
+def test_rebalancing_gathers_the_rows_of_mixed_dates_into_few_files(spark, tmp_path):
+    mixed = spark.range(64, numPartitions=8).selectExpr("id", "date_add('2025-03-01', int(id % 2)) AS process_date")
+    layer = Layer(str(tmp_path), rebalance=True)
+    layer.append(mixed, "load")
+    assert len(data_files(layer)) == 2 and layer.read(spark).count() == 64
+
+
 def test_a_batch_key_cannot_leave_its_folder(people, lake):
     with pytest.raises(ValueError, match="batch key"):
         lake.silver.append(people, "../elsewhere")

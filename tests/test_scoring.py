@@ -3,7 +3,7 @@
 import pytest
 
 from rowgate import NullPolicy, RuleError, RuleSet, expect, find_faults, score_rows, validate
-from rowgate.operators.scoring import add_sound_verdicts, tally_verdicts
+from rowgate.operators.scoring import Verdicts
 
 POSITIVE = RuleSet.of(expect("column_values_to_be_between", name, min_value=1) for name in "ab")
 UNKNOWN = expect("column_values_to_be_pronounceable", "a")
@@ -47,8 +47,8 @@ def test_result_columns_never_hide_data(rows, name):
 
 def test_a_long_rule_set_is_tallied_without_its_faulty_rules(frame):
     limits = [expect("column_values_to_be_between", "a", min_value=limit) for limit in range(300)]
-    judged, applied = add_sound_verdicts(frame("a int", [299, 149, None]), RuleSet.of([UNKNOWN, ABSENT, *limits]))
-    tallied = tally_verdicts(judged, applied).select("passed", "failed", "undecided", "score", "status", "first_failed")
+    verdicts = Verdicts.on(frame("a int", [299, 149, None]), RuleSet.of([UNKNOWN, ABSENT, *limits]), skip_faulty=True)
+    tallied = verdicts.tallied().select("passed", "failed", "undecided", "score", "status", "first_failed")
     assert [tuple(row) for row in tallied.collect()] == [
         (300, 0, 0, 1.0, "VALID", None),
         (150, 150, 0, 0.5, "INVALID", 152),

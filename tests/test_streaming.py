@@ -16,7 +16,7 @@ from rowgate.session import session_settings
 from rowgate.sources.keyed_table import KeyedTable
 from rowgate.sources.messages import MESSAGE_LOG_SCHEMA, topic_records_as_messages
 from rowgate.streaming import monitors
-from rowgate.streaming.replay import deliver, replay_in_batches
+from rowgate.streaming.replay import replay_in_batches
 from rowgate.streaming.routing import start_routing, start_upserting
 
 NOON = dt.datetime(2025, 3, 1, 12)
@@ -40,7 +40,7 @@ def send(frame, stream):
     def send_ages(*ages, key="a", sent_at=NOON):
         payloads = (json.dumps({"id": key, "age": age}).encode() for age in ages)
         rows = [(number, 0, number, NOON, sent_at, "web", key, payload) for payload, number in zip(payloads, numbers)]
-        deliver(frame(MESSAGE_LOG_SCHEMA, rows).coalesce(1), stream.source.path)
+        frame(MESSAGE_LOG_SCHEMA, rows).coalesce(1).write.mode("append").parquet(stream.source.path)
 
     return send_ages
 

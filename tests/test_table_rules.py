@@ -79,6 +79,7 @@ CASES = [
     (expect("column_distinct_values_to_contain_set", "role", value_set=["Dev", "Admin", "Dev"]), 2, True),
     (expect("column_distinct_values_to_contain_set", "step", value_set=[1, 7]), 1, False),
     (expect("column_distinct_values_to_contain_set", "role", value_set=[]), 0, True),
+    (expect("column_distinct_values_to_contain_set", "pay", value_set=[None, *range(40)]), 4, False),
     (expect("column_distinct_values_to_contain_set", "role", value_set_from=GRANTED), 1, False),
     (expect("column_distinct_values_to_equal_set", "role", value_set=["Dev", "User", "Admin", None]), 0, True),
     (expect("column_distinct_values_to_equal_set", "role", value_set=["Dev", "Intern"]), 4, False),
