@@ -197,7 +197,7 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--checkpoint", required=True, help="durable folder for the stream's progress")
     sub.add_argument("--schema", help="the payload's fields, such as 'id string, age int'; by default a profile's")
     sub.add_argument("--start", choices=["latest", "earliest"], help="by default latest for a topic, else earliest")
-    sub.add_argument("--every", help="keep running at this interval, such as '10 seconds'; by default end when caught up")
+    sub.add_argument("--every", help="run on at this interval, such as '10 seconds'; by default end when caught up")
     sub.add_argument("--batch-limit", type=int, help="most messages of a topic, or files, per micro-batch")
     sub.add_argument("--quiet", action="store_true", help="store each micro-batch's report without printing it")
 

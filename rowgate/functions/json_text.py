@@ -42,7 +42,7 @@ def stored_type(value: Column) -> Column:
 
 
 def json_kind(value: Column, stored_as: Column) -> Column:
-    """The JSON kind of a variant with this ``stored_type``: ``absent`` for SQL null, ``integer`` only within 32 bits."""
+    """The JSON kind of a variant of this ``stored_type``. SQL null is ``absent``, and an ``integer`` fits 32 bits."""
     kind = F.when(F.isnull(stored_as), "absent")
     for type_name, name in _KIND_OF_TYPE.items():
         kind = kind.when(stored_as == type_name[:4], name)

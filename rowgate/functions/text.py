@@ -11,7 +11,8 @@ from pyspark.sql import types as T
 
 # Spellings that a type check accepts, with any ASCII white space around them.
 _READS_AS_INTEGER = r"\A\s*([+-]?[0-9]+)(?:\.[0-9]*)?\s*\z"
-_READS_AS_FLOATING = r"\A\s*(?:[+-]?(?:(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|(?i:inf|infinity))|(?i:nan))\s*\z"
+_NUMERAL = r"(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+_READS_AS_FLOATING = rf"\A\s*(?:[+-]?(?:{_NUMERAL}|(?i:inf|infinity))|(?i:nan))\s*\z"
 
 # The narrower spellings that are converted when text is typed, with spaces around them.
 _PLAIN_INTEGER = r"\A *([+-]?[0-9]+)(?:\.[0-9]+)? *\z"

@@ -61,7 +61,8 @@ def table_rule_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a daily load only if its table rules hold, hold back its valid rows otherwise, and count the outcome."""
     folder = new_run_folder(spark, "gate")
     lake, holding = Lake.under(folder), Layer(f"{folder}/holding", "held")
-    findings = Router(standard_rules(), lake, PROFILE_FIELDS).route_through_gate(dated_records(spark, data_dir), holding)
+    router = Router(standard_rules(), lake, PROFILE_FIELDS)
+    findings = router.route_through_gate(dated_records(spark, data_dir), holding)
     verdicts = findings.groupBy("process_date").agg(
         F.expr("bool_and(success) FILTER (WHERE column_name = 'salary') AS mean_ok"),
         F.expr("bool_and(success) FILTER (WHERE column_name = 'role') AS roles_ok"),
@@ -110,7 +111,8 @@ def routed_profiles(spark: SparkSession, lake: Lake, key: str) -> DataFrame:
 def daily_layer_counts(spark: SparkSession, lake: Lake, key: str, distinct_name: str) -> DataFrame:
     """Rows and different keys per layer and date. The two differ only if something was stored twice."""
     stored = lake.read(spark, f"{key} bigint, process_date date")
-    return stored.groupBy("layer", "process_date").agg(F.count("*").alias("row_count"), F.count_distinct(key).alias(distinct_name))
+    counts = F.count("*").alias("row_count"), F.count_distinct(key).alias(distinct_name)
+    return stored.groupBy("layer", "process_date").agg(*counts)
 
 
 def verdict_fields(rules: RuleSet) -> str:

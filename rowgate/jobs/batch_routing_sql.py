@@ -2,7 +2,9 @@
 
 from rowgate.jobs.common_sql import JUDGED_RECORDS, VALID_UNDER_REVISED_RULES, judged, routed
 
-BATCH_VALIDATE_AND_ROUTE_SQL = routed(f"(SELECT *, DATE '2025-03-01' AS process_date FROM {JUDGED_RECORDS})", "record_id")
+BATCH_VALIDATE_AND_ROUTE_SQL = routed(
+    f"(SELECT *, DATE '2025-03-01' AS process_date FROM {JUDGED_RECORDS})", "record_id"
+)
 
 _TYPED_UPLOADS = r"""(
     SELECT * REPLACE (

@@ -94,7 +94,7 @@ JUDGED_MESSAGES = judged(DECODED_MESSAGES)
 TEXT_COLUMNS = {
     "profile_records": ["sender", *(name for name in PROFILE_FIELDS if name not in ("age", "salary"))],
     "profile_uploads": ["file_name", *PROFILE_FIELDS, "updated_at"],
-    "salary_payments": ["pay_period", "country", "currency", "payout_currency", "entered_by", "checked_by", "released_by"],
+    "salary_payments": "pay_period country currency payout_currency entered_by checked_by released_by".split(),
     "role_grants": ["id", "role"],
     "blocked_emails": ["email", "reason"],
 }

@@ -41,7 +41,8 @@ row_rules AS (
            coalesce(parameters IS NOT NULL AND CASE
                WHEN test LIKE '%null' THEN is_text IS NOT NULL
                WHEN test LIKE '%between' THEN is_number AND bounds_fit
-               WHEN test LIKE '%set' THEN is_text AND coalesce(json_type(parameters, '$.value_set'), 'NULL') IN ('NULL', 'ARRAY')
+               WHEN test LIKE '%set' THEN is_text
+                    AND coalesce(json_type(parameters, '$.value_set'), 'NULL') IN ('NULL', 'ARRAY')
                     AND list_has_all(['VARCHAR', 'NULL'], json_type(parameters, '$.value_set[*]'))
                ELSE is_text AND try(regexp_matches('', pattern)) IS NOT NULL END, false) AS usable
     FROM stored
@@ -53,7 +54,8 @@ verdicts AS (
                WHEN test LIKE '%null' THEN text IS NULL
                WHEN test LIKE '%between'
                     THEN number BETWEEN coalesce(low, '-inf'::DOUBLE) AND coalesce(high, 'inf'::DOUBLE)
-               WHEN test LIKE '%set' THEN list_contains(members, text) OR nullif(list_count(members) < len(members), true)
+               WHEN test LIKE '%set'
+                    THEN list_contains(members, text) OR nullif(list_count(members) < len(members), true)
                ELSE regexp_matches(text, pattern) END AS verdict
     FROM usable_rules r JOIN cells c ON c.table_name = r.table_name AND c.column_name = r.tested
 )"""
@@ -82,7 +84,8 @@ WITH {_STORED_RULES},
 sizes AS ({union(f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in _COLUMNS)}),
 figures AS (
     SELECT table_name, column_name AS tested, min(number) AS least, max(number) AS greatest, avg(number) AS mean,
-           sum(number) AS total, {stdev("number")} AS deviation, count(DISTINCT text) AS different, count(text) AS present
+           sum(number) AS total, {stdev("number")} AS deviation,
+           count(DISTINCT text) AS different, count(text) AS present
     FROM cells GROUP BY 1, 2
 ),
 observations AS (

@@ -65,11 +65,12 @@ def refined_range_suggestion(spark: SparkSession, data_dir: str) -> DataFrame:
     records, payments = (stack_numbers(read_table(spark, data_dir, table), names) for table, names in tested.items())
     ranges = clip_ranges(records.union(payments), [*tested[RECORDS], *tested[PAYMENTS]])
     fields = "series string, cuts int, kept bigint, dropped bigint, min_value double, max_value double"
-    return constant_table(spark, map(asdict, ranges), fields).withColumnsRenamed({"series": "column_name", "cuts": "rounds"})
+    listed = constant_table(spark, map(asdict, ranges), fields)
+    return listed.withColumnsRenamed({"series": "column_name", "cuts": "rounds"})
 
 
 def learned_rules_on_new_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn rules about nulls, text categories and ranges from the records, and count each day's messages that break them."""
+    """Learn rules about nulls, categories and ranges from the records; count each day's messages that break them."""
     records = read_table(spark, data_dir, RECORDS).select(*PROFILE_FIELDS)
     numbers = [field.name for field in fields_of(records, T.NumericType)]
     suggested = suggest_rules(records, kinds=["not_null", "value_set", "range"])

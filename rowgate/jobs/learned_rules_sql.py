@@ -55,9 +55,11 @@ SELECT column_name, kind,
 FROM {_suggestions(cells("profile_records", names=["record_id", "load_date", "sender", *PROFILE_FIELDS]))}
 """
 
+_CATEGORY_TABLES = ("profile_uploads", "salary_payments", "role_grants", "blocked_emails")
+
 SUGGEST_VALUE_SETS_SQL = f"""
 SELECT table_name, column_name, text AS allowed_value, count(*) AS row_count
-FROM ({union(f"FROM {cells(table, names=names)}" for table, names in TEXT_COLUMNS.items() if table != "profile_records")})
+FROM ({union(f"FROM {cells(table, names=TEXT_COLUMNS[table])}" for table in _CATEGORY_TABLES)})
 GROUP BY table_name, column_name, text
 WINDOW whole AS (PARTITION BY table_name, column_name)
 QUALIFY text IS NOT NULL AND count(text) OVER whole < 20 AND count(text) OVER whole / sum(count(*)) OVER whole < 0.05
@@ -94,7 +96,8 @@ WITH RECURSIVE numbers AS (
 SELECT column_name, coalesce(cuts, 0) AS rounds, coalesce(kept, 0) AS kept,
        coalesce((SELECT count(number) FROM numbers n WHERE n.column_name = c.column_name) - kept, 0) AS dropped,
        min_value, max_value
-FROM (SELECT unnest(['age', 'salary', 'gross', 'hours_worked']) AS column_name) c LEFT JOIN last_kept USING (column_name)
+FROM (SELECT unnest(['age', 'salary', 'gross', 'hours_worked']) AS column_name) c
+LEFT JOIN last_kept USING (column_name)
 """
 
 LEARNED_RULES_ON_NEW_MESSAGES_SQL = f"""
@@ -116,7 +119,8 @@ FROM {DECODED_MESSAGES} LEFT JOIN (FROM ranges WHERE deviation > 0) USING (role)
 def _daily_metrics(profiles: str, day: str) -> str:
     return f"""(
     SELECT {day}, unnest(['row_count', 'salary_mean', 'email_share', 'unique_id_share']) AS metric,
-           unnest([count(*), avg({finite("salary")}), count(email) / count(*), count(DISTINCT id) / count(*)]) AS observed
+           unnest([count(*), avg({finite("salary")}), count(email) / count(*), count(DISTINCT id) / count(*)])
+               AS observed
     FROM {profiles} GROUP BY {day}
 )"""
 
@@ -130,7 +134,8 @@ LEFT JOIN (
 ) USING (metric)
 """
 
-_SALARY_BIN = "CASE WHEN isnan(salary) THEN NULL WHEN salary < 0 THEN -1 WHEN salary >= 10000 THEN 10 ELSE floor(salary / 1000) END"
+_SALARY_BIN = """CASE WHEN isnan(salary) THEN NULL WHEN salary < 0 THEN -1 WHEN salary >= 10000 THEN 10
+                      ELSE floor(salary / 1000) END"""
 
 SALARY_DISTRIBUTION_DRIFT_SQL = f"""
 WITH baseline AS (

@@ -9,7 +9,8 @@ _FIELD_KINDS = f"""(
            CASE WHEN object IS NULL THEN 'unreadable' WHEN sent_as IS NULL THEN 'absent'
                 WHEN sent_as = 'NULL' THEN 'json_null' WHEN sent_as = 'VARCHAR' THEN 'string'
                 WHEN sent_as IN ('BOOLEAN', 'ARRAY', 'OBJECT') THEN lower(sent_as)
-                WHEN sent_as <> 'DOUBLE' AND TRY_CAST(object ->> ('$.' || field_name) AS INTEGER) IS NOT NULL THEN 'integer'
+                WHEN sent_as <> 'DOUBLE' AND TRY_CAST(object ->> ('$.' || field_name) AS INTEGER) IS NOT NULL
+                     THEN 'integer'
                 ELSE 'other_number' END AS json_kind,
            (field_name IN ('age', 'salary') AND json_kind IN ('string', 'boolean', 'array', 'object'))
                OR (field_name = 'age' AND json_kind = 'other_number') AS wrong_type

@@ -40,7 +40,9 @@ def mostly_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
     for rule in rules:
         rules = rules.edit(rule.number, mostly=1.0 if rule.column == "id" else 0.95)
     report = validate(read_table(spark, data_dir, RECORDS), rules, by=["load_date"])
-    return report.selectExpr("load_date", "rule_no", "mostly", "total", "passed", "passed / total AS pass_share", "success")
+    return report.selectExpr(
+        "load_date", "rule_no", "mostly", "total", "passed", "passed / total AS pass_share", "success"
+    )
 
 
 def daily_fail_rate_trend(spark: SparkSession, data_dir: str) -> DataFrame:

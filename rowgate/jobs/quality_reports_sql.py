@@ -36,7 +36,9 @@ SELECT load_date, rule_no, 100 * (total - passed) / total AS fail_rate,
        100 * sum(total - passed) OVER week / sum(total) OVER week AS baseline_rate,
        coalesce(fail_rate - baseline_rate > 5, false) AS alert
 FROM {_DAILY_COUNTS}
-WINDOW week AS (PARTITION BY rule_no ORDER BY load_date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING)
+WINDOW week AS (
+    PARTITION BY rule_no ORDER BY load_date RANGE BETWEEN INTERVAL 7 DAY PRECEDING AND INTERVAL 1 DAY PRECEDING
+)
 """
 
 RULE_CHANGE_IMPACT_SQL = f"""
@@ -46,7 +48,7 @@ FROM {JUDGED_RECORDS} GROUP BY 1, 2, 3
 """
 
 QUARANTINE_FAILURE_PATTERNS_SQL = f"""
-SELECT array_to_string([CASE WHEN verdict THEN 'T' WHEN NOT verdict THEN 'F' ELSE 'N' END FOR verdict IN verdict_list], '')
+SELECT array_to_string([CASE met WHEN true THEN 'T' WHEN false THEN 'F' ELSE 'N' END FOR met IN verdict_list], '')
            AS verdicts,
        count(*) AS row_count, count(*) / sum(count(*)) OVER () AS quarantine_share, score
 FROM {JUDGED_MESSAGES} WHERE NOT valid GROUP BY verdict_list, score

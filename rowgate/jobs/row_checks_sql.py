@@ -93,8 +93,9 @@ _POINT_IN_TIME = rf"^[\s\v]*([0-9]{{4}})(?:-([0-9]{{1,2}})(?:-([0-9]{{1,2}})(?:{
 
 
 def _is_point_in_time(text: str) -> str:
-    parts = (f"coalesce(TRY_CAST(regexp_extract({text}, '{_POINT_IN_TIME}', {group}) AS INT), 1)" for group in (1, 2, 3))
-    return f"coalesce(regexp_matches({text}, '{_POINT_IN_TIME}') AND try(make_date({', '.join(parts)})) IS NOT NULL, false)"
+    parts = (f"coalesce(TRY_CAST(regexp_extract({text}, '{_POINT_IN_TIME}', {part}) AS INT), 1)" for part in (1, 2, 3))
+    is_real = f"try(make_date({', '.join(parts)})) IS NOT NULL"
+    return f"coalesce(regexp_matches({text}, '{_POINT_IN_TIME}') AND {is_real}, false)"
 
 
 TIMESTAMP_PARSEABLE_RULE_SQL = f"""
@@ -126,7 +127,8 @@ FROM salary_payments
 PAIR_IN_LARGE_SET_RULE_SQL = """
 WITH pairs AS (SELECT id, role FROM role_grants WHERE id IS NOT NULL AND role IS NOT NULL)
 SELECT record_id,
-       CASE WHEN r.id IS NOT NULL AND r.role IS NOT NULL THEN EXISTS (FROM pairs p WHERE p.id = r.id AND p.role = r.role)
+       CASE WHEN r.id IS NOT NULL AND r.role IS NOT NULL
+                 THEN EXISTS (FROM pairs p WHERE p.id = r.id AND p.role = r.role)
             WHEN r.id IS NOT NULL THEN nullif(EXISTS (FROM pairs p WHERE p.id = r.id), true)
             WHEN r.role IS NOT NULL THEN nullif(EXISTS (FROM pairs p WHERE p.role = r.role), true)
             ELSE nullif(EXISTS (FROM pairs), true) END AS role_granted

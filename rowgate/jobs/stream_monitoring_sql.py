@@ -21,7 +21,7 @@ FROM (
 STREAM_RUNNING_STATISTICS_SQL = f"""
 SELECT sender, column_name, count(*) AS row_count, count(*) - count(number) AS null_count, min(number) AS min_value,
        max(number) AS max_value, avg(number) AS mean_value, {stdev("number")} AS stdev_value,
-       coalesce(if(column_name = 'age', mean_value BETWEEN 18 AND 65, mean_value BETWEEN 1000 AND 10000), false) AS success
+       if(column_name = 'age', mean_value BETWEEN 18 AND 65, mean_value BETWEEN 1000 AND 10000) IS TRUE AS success
 FROM (SELECT sender, unnest(['age', 'salary']) AS column_name, unnest([age::DOUBLE, salary]) AS number
       FROM {DECODED_MESSAGES})
 GROUP BY sender, column_name
@@ -30,7 +30,8 @@ GROUP BY sender, column_name
 STREAM_HOURLY_FAIL_RATES_SQL = f"""
 SELECT coalesce(sent_at, received_at)::DATE AS sent_date, hour(coalesce(sent_at, received_at))::INT AS sent_hour,
        count(*) AS total, count(*) FILTER (NOT valid) AS invalid_rows,
-       count(*) FILTER (received_at > sent_at + INTERVAL 10 MINUTE) AS late_rows, 100 * invalid_rows / total AS fail_rate
+       count(*) FILTER (received_at > sent_at + INTERVAL 10 MINUTE) AS late_rows,
+       100 * invalid_rows / total AS fail_rate
 FROM {JUDGED_MESSAGES} GROUP BY 1, 2
 """
 

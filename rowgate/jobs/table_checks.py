@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import as_rows
-from rowgate.jobs.inputs import GRANTS, MESSAGES, PAYMENTS, RECORDS, UPLOADS, decoded_messages, for_each_table, union_all
+from rowgate.jobs.inputs import (
+    GRANTS,
+    MESSAGES,
+    PAYMENTS,
+    RECORDS,
+    UPLOADS,
+    decoded_messages,
+    for_each_table,
+    union_all,
+)
 from rowgate.plans.validation import judge_table, validate
 from rowgate.profiles import PROFILE_FIELDS, standard_roles
 from rowgate.rules import Rule, RuleSet, expect
@@ -36,7 +45,10 @@ def row_count_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     messages = read_table(spark, data_dir, MESSAGES).select(F.to_date("received_at"), F.hour("received_at")).toDF(*by)
     days = spark.range(1).select(F.explode(F.sequence(*(F.to_date(F.lit(day)) for day in MONITORED_DAYS))))
     hours = days.selectExpr("*", "explode(sequence(0, 23))").toDF(*by)
-    rules = RuleSet.named(usual=_between("table_row_count", None, 1, 2000), five=expect("table_row_count_to_equal", value=5))
+    rules = RuleSet.named(
+        usual=_between("table_row_count", None, 1, 2000),
+        five=expect("table_row_count_to_equal", value=5),
+    )
     findings = judge_table(messages, rules, by=by, expected_groups=hours)
     return findings.selectExpr(*by, "row_count", "usual.success AS between_ok", "five.success AS equal_ok")
 
@@ -148,7 +160,12 @@ def approx_distinct_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     findings = _findings(decoded_messages(spark, data_dir, *rules), ["column_name"], rules, by=["process_date"])
     return findings.selectExpr(
-        "process_date", "column_name", "row_count", "distinct_count AS distinct_estimate", "observed AS proportion", "success"
+        "process_date",
+        "column_name",
+        "row_count",
+        "distinct_count AS distinct_estimate",
+        "observed AS proportion",
+        "success",
     )
 
 
@@ -186,14 +203,16 @@ def distinct_large_set_rules(spark: SparkSession, data_dir: str) -> DataFrame:
             *(f"{label}.success AS {label}" for label in rules.labels),
         )
 
-    return union_all([compare("paid_records", "record_id", PAYMENTS, RECORDS), compare("granted_ids", "id", RECORDS, GRANTS)])
+    paid_records = compare("paid_records", "record_id", PAYMENTS, RECORDS)
+    return paid_records.unionByName(compare("granted_ids", "id", RECORDS, GRANTS))
 
 
 def most_common_value_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the most frequent role, address and metadata of every daily load are expected ones."""
     expected = {"role": ["User", "Dev"], "email": ["", "none"], "extra_metadata": [None, "{}"]}
     rules = {
-        name: expect("column_most_common_value_to_be_in_set", name, value_set=values) for name, values in expected.items()
+        name: expect("column_most_common_value_to_be_in_set", name, value_set=values)
+        for name, values in expected.items()
     }
     findings = _findings(read_table(spark, data_dir, RECORDS), ["column_name"], rules, by=["load_date"])
     return findings.select("load_date", "column_name", "top_value", "top_count", "success")
@@ -204,7 +223,10 @@ def compound_unique_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     candidate_keys = {
         MESSAGES: {"log_position": ["log_partition", "log_offset"]},
         RECORDS: {"id_and_date": ["id", "transaction_date"]},
-        PAYMENTS: {"record_and_period": ["record_id", "pay_period"], "record_time_amount": ["record_id", "booked_at", "gross"]},
+        PAYMENTS: {
+            "record_and_period": ["record_id", "pay_period"],
+            "record_time_amount": ["record_id", "booked_at", "gross"],
+        },
     }
     findings = []
     for table, keys in candidate_keys.items():
@@ -230,13 +252,16 @@ def increasing_per_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     rules = RuleSet.named(rises=expect("column_values_to_be_increasing", "paid_to_date", order_by="transaction_date"))
     findings = judge_table(payments, rules, by=["record_id"])
-    return findings.select("record_id", "rises.step_count", "rises.violations", "rises.first_violation", "rises.success")
+    return findings.select(
+        "record_id", "rises.step_count", "rises.violations", "rises.first_violation", "rises.success"
+    )
 
 
 def kl_divergence_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the mix of roles in every daily load stays close to the usual one."""
     mix = {"values": list(ROLE_SHARES), "weights": list(ROLE_SHARES.values()), "other_weight": 0.02}
-    rules = RuleSet.named(mix=expect("column_kl_divergence_to_be_less_than", "role", partition_object=mix, threshold=0.05))
+    stays_close = expect("column_kl_divergence_to_be_less_than", "role", partition_object=mix, threshold=0.05)
+    rules = RuleSet.named(mix=stays_close)
     findings = judge_table(read_table(spark, data_dir, RECORDS), rules, by=["load_date"])
     return findings.selectExpr("load_date", "mix.value_count", "mix.observed AS divergence", "mix.success")
 
@@ -245,7 +270,9 @@ def _between(statistic: str, name: str | None, low: float | None, high: float |
     return expect(f"{statistic}_to_be_between", name, min_value=low, max_value=high)
 
 
-def _findings(rows: DataFrame, key_names: Sequence[str], rules: Mapping[Any, Rule], by: Sequence[str] = ()) -> DataFrame:
+def _findings(
+    rows: DataFrame, key_names: Sequence[str], rules: Mapping[Any, Rule], by: Sequence[str] = ()
+) -> DataFrame:
     """Judge rules that give the same kind of evidence, with one row per group and key of ``rules``."""
     rule_set = RuleSet.of(rules.values())
     keyed = (
@@ -270,7 +297,13 @@ def _quantile_points(
     }
     points = _findings(rows, ["column_name"], rules, by).drop("observed").select("*", F.inline("quantiles"))
     return points.selectExpr(
-        *by, "column_name", "int(rint(quantile * 100)) AS percent_point", "value_count", "observed", "in_range", "success"
+        *by,
+        "column_name",
+        "int(rint(quantile * 100)) AS percent_point",
+        "value_count",
+        "observed",
+        "in_range",
+        "success",
     )
 
 

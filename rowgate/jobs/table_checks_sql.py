@@ -46,7 +46,8 @@ FROM (
 
 SCHEMA_RULES_SQL = f"""
 SELECT table_name, len(names)::INT AS column_count, names AS observed_columns,
-       unnest(['email_exists', 'count_equals', 'count_between', 'ordered_list', 'exact_set', 'contains_set']) AS rule_name,
+       unnest(['email_exists', 'count_equals', 'count_between', 'ordered_list', 'exact_set', 'contains_set'])
+           AS rule_name,
        unnest([list_contains(names, 'email'), len(names) = 12, len(names) BETWEEN 9 AND 20,
                names = ['record_id', 'load_date', 'sender', {FIELD_NAMES}],
                list_sort(names) = list_sort([{FIELD_NAMES}, 'updated_at', 'file_name', 'line_id']),
@@ -129,7 +130,8 @@ FROM (
     SELECT file_name, unexpected_count,
            list_sort([wanted FOR wanted IN [{ROLES}] IF NOT list_contains(roles, wanted)]) AS missing_roles
     FROM (
-        SELECT file_name, list(role) AS roles, count(*) FILTER (role IS NULL OR role NOT IN ({ROLES})) AS unexpected_count
+        SELECT file_name, list(role) AS roles,
+               count(*) FILTER (role IS NULL OR role NOT IN ({ROLES})) AS unexpected_count
         FROM (SELECT DISTINCT file_name, role FROM profile_uploads) GROUP BY file_name
     )
 )
@@ -215,7 +217,8 @@ GROUP BY record_id
 
 KL_DIVERGENCE_RULE_SQL = f"""
 WITH counts AS (
-    SELECT load_date, if(role IN ({ROLES}), role, NULL) AS known_role, count(role) AS n FROM profile_records GROUP BY ALL
+    SELECT load_date, if(role IN ({ROLES}), role, NULL) AS known_role, count(role) AS n
+    FROM profile_records GROUP BY ALL
 ), shares AS (
     SELECT load_date, n, nullif(n, 0) / sum(n) OVER (PARTITION BY load_date) AS p,
            CASE known_role WHEN 'User' THEN 0.39 WHEN 'Dev' THEN 0.24 WHEN 'Analyst' THEN 0.15

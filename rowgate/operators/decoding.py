@@ -61,7 +61,10 @@ def field_kinds(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """How many messages send each field as each JSON kind, and whether that kind is wrong for the field."""
     values = {f"_stored_as_{i}": F.col("_raw")[name] for i, name in enumerate(schema.names)}
     typed = _with_raw_values(messages, schema).withColumns({name: stored_type(value) for name, value in values.items()})
-    kinds = [F.when(F.isnull("_raw"), "unreadable").otherwise(json_kind(value, F.col(name))) for name, value in values.items()]
+    kinds = [
+        F.when(F.isnull("_raw"), "unreadable").otherwise(json_kind(value, F.col(name)))
+        for name, value in values.items()
+    ]
     # Most messages share one of a few combinations of kinds, so those are counted before they are taken apart.
     # From a plain explode Spark would infer a filter on the scan that parses each message dozens of times.
     counts = (
@@ -77,7 +80,8 @@ def field_kinds(messages: DataFrame, schema: T.StructType) -> DataFrame:
         if fitting:
             misfits.append((F.col("field_no") == field_no) & ~F.col("json_kind").isin(*fitting, *_NO_VALUE_KINDS))
     field_name = F.get(F.lit(schema.names), "field_no")
-    return counts.select(field_name.alias("field_name"), "json_kind", "message_count", any_of(misfits).alias("wrong_type"))
+    wrong_type = any_of(misfits)
+    return counts.select(field_name.alias("field_name"), "json_kind", "message_count", wrong_type.alias("wrong_type"))
 
 
 def key_usage(messages: DataFrame, declared: Sequence[str]) -> DataFrame:

@@ -83,7 +83,7 @@ def scorecard(rows: DataFrame, rules: RuleSet, source_column: str, tables: Table
 
 
 def fail_rate_trend(report: DataFrame, date_column: str, days: int = 7, jump: float = 5.0) -> DataFrame:
-    """Compare each row rule's daily fail rate with that of the ``days`` before, and alert on a rise above ``jump`` points.
+    """Alert where a row rule's daily fail rate is more than ``jump`` points above that of the ``days`` before.
 
     ``report`` has one row per date and rule, so a rule's window is no longer than the calendar.
     """

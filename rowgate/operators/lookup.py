@@ -36,7 +36,8 @@ def measure_keys(keys: DataFrame) -> KeyShape:
     """Size up ``keys`` in one scan that shuffles only a small sample of their hashes."""
     values = [keys[name] for name in keys.columns]
     size = F.octet_length(F.concat_ws("", *(value.cast("string") for value in values)))
-    sampled = keys.select(F.when(F.rand(seed=0) < SAMPLE_FRACTION, F.xxhash64(*values)).alias("hash"), size.alias("size"))
+    sampled_hash = F.when(F.rand(seed=0) < SAMPLE_FRACTION, F.xxhash64(*values))
+    sampled = keys.select(sampled_hash.alias("hash"), size.alias("size"))
     groups = sampled.rollup("hash").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
     # The grand total and the group of unsampled rows come first; both have a null hash.
     largest = groups.orderBy(F.isnotnull("hash"), F.desc("rows")).take(MAX_HOT_KEYS + 2)

@@ -143,7 +143,9 @@ class Measures:
         """Put the results of the passes on one row per group. Grouping, unlike a chain of joins, takes one shuffle."""
         keys = columns(self._by)
         names = [f"_pass_{i}" for i in range(len(passes))]
-        packed = [rows.select(*keys, F.struct(*rows.columns[len(keys) :]).alias(name)) for rows, name in zip(passes, names)]
+        packed = [
+            rows.select(*keys, F.struct(*rows.columns[len(keys) :]).alias(name)) for rows, name in zip(passes, names)
+        ]
         if expected_groups is not None:
             packed.append(expected_groups.select(*keys))
         together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), packed)

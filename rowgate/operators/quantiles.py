@@ -77,7 +77,7 @@ def _locate_positions(banded: DataFrame, requests: Sequence[QuantileRequest]) ->
     )
     # Decimal fractions keep products such as 0.07 * 100 from landing just above a whole number.
     asked = ", ".join(
-        f"named_struct('_request', {index}, '_of', {request.series}, '_fraction', {Decimal(repr(request.fraction)):.15f}BD)"
+        f"struct({index} AS _request, {request.series} AS _of, {Decimal(repr(request.fraction)):.15f}BD AS _fraction)"
         for index, request in enumerate(requests)
     )
     positions = "array(greatest(ceil(_fraction * _n), 1), least(floor(_fraction * _n) + 1, _n))"

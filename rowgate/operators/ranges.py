@@ -108,7 +108,9 @@ def _moments(counts: DataFrame, intervals: dict[str, _Interval]) -> list[Row]:
     """One row per series: the count, extremes, and first two moments about the centre of its kept values."""
     entries = (F.lit(part) for name, at in intervals.items() for part in (name, [at.low, at.high, at.centre]))
     placed = counts.withColumn("at", F.try_element_at(F.create_map(*entries), "series")).where("at IS NOT NULL")
-    kept = placed.selectExpr("series", "count", "if(value BETWEEN at[0] AND at[1], value, NULL) AS value", "at[2] AS centre")
+    kept = placed.selectExpr(
+        "series", "count", "if(value BETWEEN at[0] AND at[1], value, NULL) AS value", "at[2] AS centre"
+    )
     return (
         kept.groupBy("series")
         .agg(

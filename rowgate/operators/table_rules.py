@@ -204,7 +204,10 @@ def _quantiles(rule: BoundRule, table: Table) -> Finding:
         values = [F.get(estimates, index) for index in range(len(fractions))]
 
     verdicts = [holds(within(value, *limit)) for value, limit in zip(values, limits)]
-    listed = [record(quantile=float(q), observed=value, in_range=ok) for q, value, ok in zip(fractions, values, verdicts)]
+    listed = [
+        record(quantile=float(fraction), observed=value, in_range=in_range)
+        for fraction, value, in_range in zip(fractions, values, verdicts)
+    ]
     evidence = {"value_count": _number_count(operand, table), "quantiles": F.array(*listed)}
     return Finding(all_of(verdicts), values[0] if len(values) == 1 else None, evidence)
 

@@ -14,7 +14,9 @@ from rowgate.plans.validation import validate
 from rowgate.rules import Rule, RuleSet, expect
 
 
-def learn_bounds(history: DataFrame, metrics: RuleSet, by: Sequence[str], deviations: float = DEFAULT_DEVIATIONS) -> RuleSet:
+def learn_bounds(
+    history: DataFrame, metrics: RuleSet, by: Sequence[str], deviations: float = DEFAULT_DEVIATIONS
+) -> RuleSet:
     """Give each of the table rules ``metrics`` the usual range of what it observes in the batches of ``history``.
 
     A batch is a group of ``by``. A rule with fewer than two observations is left without bounds.

@@ -108,8 +108,9 @@ def _write_journal(spark: SparkSession, router: Router, old_rules: RuleSet | Non
     movement = F.when(was_valid == is_valid, "kept").when(is_valid, "released").otherwise("withdrawn")
     partition = F.concat_ws("/", PROCESS_DATE, BATCH_KEY)
     with router.scoring(rows, by=[BATCH_KEY]) as scored:
+        outdated = scored.where((was_valid != is_valid) | ~(is_valid | same_verdicts))
         # One entry per partition folder, of which Spark has just listed all.
-        affected = scored.where((was_valid != is_valid) | ~(is_valid | same_verdicts)).select(partition).distinct().collect()
+        affected = outdated.select(partition).distinct().collect()
         if affected:
             changed = scored.where(partition.isin([F.lit(name) for (name,) in affected]))
             changed.withColumn(MOVEMENT, movement).drop("layer", "_old_verdicts").write.parquet(journal)

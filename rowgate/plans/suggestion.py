@@ -71,7 +71,9 @@ def suggest_rules(
     suggested = (
         Rule(RULE_TYPE_OF_KIND[kind], field.name, kwargs)
         for field in rows.schema
-        for kind, kwargs in _suggest(field, summaries[field.name], field.name in unique, categories[field.name], thresholds)
+        for kind, kwargs in _suggest(
+            field, summaries[field.name], field.name in unique, categories[field.name], thresholds
+        )
         if kind in kinds
     )
     return RuleSet.of(suggested, name or f"suggested_{dt.datetime.now(dt.UTC):%Y%m%d_%H%M%S}")
@@ -90,9 +92,10 @@ def describe_suggestions(spark: SparkSession, rules: RuleSet) -> DataFrame:
     """Suggested rules as a table of column, kind and parameters."""
     described = []
     for rule in rules:
-        allowed = sorted(map(str, rule.kwargs["value_set"])) if "value_set" in rule.kwargs else rule.kwargs.get("type_list")
+        allowed = sorted(map(str, rule.kwargs.get("value_set", []))) or rule.kwargs.get("type_list")
         numbers = {key: rule.kwargs.get(key) for key in ("mostly", "min_value", "max_value")}
-        described.append({"column_name": rule.column, "kind": KIND_OF_RULE_TYPE[rule.type], **numbers, "allowed": allowed})
+        kind = KIND_OF_RULE_TYPE[rule.type]
+        described.append({"column_name": rule.column, "kind": kind, **numbers, "allowed": allowed})
     fields = "column_name string, kind string, mostly double, min_value double, max_value double, allowed array<string>"
     return constant_table(spark, described, fields)
 
@@ -110,7 +113,8 @@ def _suggest(
     if is_unique:
         yield "unique", {"mostly": 1.0, "ignore_nulls": True}
     if values:
-        yield "value_set", {"value_set": [_from_text(text, field.dataType) for text in sorted(values)], "ignore_nulls": True}
+        members = [_from_text(text, field.dataType) for text in sorted(values)]
+        yield "value_set", {"value_set": members, "ignore_nulls": True}
     if (summary.std_value or 0) > 0:
         low, high = usual_range(summary.mean_value, summary.std_value, summary.min_value, thresholds.deviations)
         yield "range", {"min_value": low, "max_value": high, "ignore_nulls": True}
@@ -139,7 +143,8 @@ def _categories(
 
 def _value_sets(rows: DataFrame, fields: Sequence[T.StructField], row_count: int, thresholds: Thresholds) -> DataFrame:
     values = profiling.category_values(rows, fields, thresholds.max_categories)
-    return values.where(F.try_divide("value_count", F.lit(row_count)) < thresholds.max_category_share).drop("value_count")
+    share = F.try_divide("value_count", F.lit(row_count))
+    return values.where(share < thresholds.max_category_share).drop("value_count")
 
 
 def _from_text(text: str, data_type: T.DataType) -> Any:

@@ -21,7 +21,7 @@ PACKAGED = "packaged:"
 
 
 def load_rules(spark: SparkSession, path: str) -> RuleSet:
-    """Read a rule file from any file system that Spark can reach, or ``packaged:<name>``. A missing file is an error."""
+    """Read a rule file, which must exist, from any file system that Spark can reach, or ``packaged:<name>``."""
     if path.startswith(PACKAGED):
         return packaged_rules(path.removeprefix(PACKAGED))
     return parse_rules(files.read_text(spark, path))

@@ -54,7 +54,9 @@ def start_micro_batch_checks(
     return stream.start(stream.decoded(spark).drop("payload"), check)
 
 
-def start_running_checks(spark: SparkSession, stream: MessageStream, rules: RuleSet, report: KeyedTable) -> StreamingQuery:
+def start_running_checks(
+    spark: SparkSession, stream: MessageStream, rules: RuleSet, report: KeyedTable
+) -> StreamingQuery:
     """Keep the quality report of groups of messages current, whichever micro-batches deliver them.
 
     ``report`` is keyed by the grouping columns, such as the date or the sender, and by ``rule_no``.

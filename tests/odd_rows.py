@@ -57,7 +57,7 @@ _RECORDS = [
 _UPLOADS = [
     {"file_name": ""},
     *(
-        {"file_name": "odd.csv", "id": "odd", "age": number, "salary": number, "transaction_date": day, "updated_at": day}
+        {"file_name": "odd", "id": "odd", "age": number, "salary": number, "transaction_date": day, "updated_at": day}
         for number, day in [
             ("+041", "2024-02-29"),
             ("41.", "2025-02-29"),
@@ -80,7 +80,7 @@ _PAYMENTS = [
 ]
 
 _RULES = [
-    {"rule_set": "odd", "table_name": table, "rule_no": 0, "rule_type": rule_type, "column_name": name, "kwargs": kwargs}
+    dict(rule_set="odd", table_name=table, rule_no=0, rule_type=rule_type, column_name=name, kwargs=kwargs)
     for table, rule_type, name, kwargs in [
         ("profile_records", None, None, None),
         ("profile_records", "expect_column_values_to_not_be_null", "ID", None),

@@ -31,7 +31,8 @@ def test_route_then_rerun_then_rejudge(spark, records, tmp_path, capsys):
     lake, revised = f"{tmp_path}/lake", f"{tmp_path}/revised.yaml"
     assert main(["route", records, *STANDARD, "--lake", lake, "--date", "2025-02-19"]) == 0
     assert stored_rows(spark, lake) == spark.read.parquet(records).count()
-    assert main(["rerun", records, *STANDARD, "--lake", lake, "--date", "2025-02-19", "--date-column", "load_date"]) == 0
+    one_day = ["--date", "2025-02-19", "--date-column", "load_date"]
+    assert main(["rerun", records, *STANDARD, "--lake", lake, *one_day]) == 0
     assert stored_rows(spark, lake) == spark.read.parquet(records).where("load_date = '2025-02-19'").count()
     save_rules(spark, revised_rules(), revised)
     assert main(["rejudge", "--rules", revised, "--lake", lake, "--journal", f"{tmp_path}/journal"]) == 0
@@ -43,7 +44,8 @@ def test_suggest_then_validate(spark, records, tmp_path):
     assert main(suggest) == 0
     assert main(suggest) == CANNOT_RUN
     assert main(["validate", records, "--rules", f"{tmp_path}/rules.yaml"]) == 0
-    assert main(["validate", records, *STANDARD, "--by", "load_date", "--report", f"{tmp_path}/report"]) == RULES_NOT_MET
+    daily_report = ["--by", "load_date", "--report", f"{tmp_path}/report"]
+    assert main(["validate", records, *STANDARD, *daily_report]) == RULES_NOT_MET
     assert spark.read.parquet(f"{tmp_path}/report").select("rule_no").distinct().count() == 8
 
 

@@ -91,7 +91,8 @@ def test_only_top_level_keys_of_whole_objects_are_counted(frame):
 
 def test_typing_text_keeps_the_original(frame):
     texts = [" +41.9 ", "4e1", "41.", "NaN", "2147483648", None]
-    typed = type_text_columns(frame("id string, age string, salary string", [(t, t, t) for t in texts]), SCHEMA).collect()
+    lines = frame("id string, age string, salary string", [(text, text, text) for text in texts])
+    typed = type_text_columns(lines, SCHEMA).collect()
     assert [row.age for row in typed] == [41, None, None, None, None, None]
     assert [row.salary for row in typed] == [41.9, 40.0, None, None, 2147483648.0, None]
     assert [(row.id, *row.original) for row in typed] == [(text, text, text) for text in texts]

@@ -17,11 +17,13 @@ def by_first_column(result):
 
 def test_failure_patterns_share_out_the_invalid_rows(frame):
     judged = add_verdicts(frame("a int, b int", [(1, 1), (1, 0), (1, 0), (1, 0), (0, None)]), POSITIVE)
-    assert by_first_column(diagnostics.failure_patterns(judged, POSITIVE)) == {"TF": (3, 0.75, 0.5), "FN": (1, 0.25, None)}
+    patterns = diagnostics.failure_patterns(judged, POSITIVE)
+    assert by_first_column(patterns) == {"TF": (3, 0.75, 0.5), "FN": (1, 0.25, None)}
 
 
 def test_top_offenders_break_ties_by_text(frame):
-    rows = frame("a int, b int, source string", [(0, 1, "x"), (0, 1, None), (-2, 1, "x"), (-10, 1, "x"), (None, 1, "x")])
+    sent = [(0, 1, "x"), (0, 1, None), (-2, 1, "x"), (-10, 1, "x"), (None, 1, "x")]
+    rows = frame("a int, b int, source string", sent)
     offenders = diagnostics.top_offenders(rows, POSITIVE, "source", limit=2)
     assert by_first_column(offenders.select("place", "bad_value", "row_count", "source_count")) == {
         1: ("0", 2, 1),
@@ -41,7 +43,8 @@ def test_tied_sources_share_a_place(frame):
 
 
 def test_the_baseline_pools_calendar_days(frame):
-    counts = [(dt.date(2025, 3, day), 0, checked, failed) for day, checked, failed in [(1, 10, 5), (2, 90, 5), (8, 10, 2), (16, 1, 1)]]
+    days = [(1, 10, 5), (2, 90, 5), (8, 10, 2), (16, 1, 1)]
+    counts = [(dt.date(2025, 3, day), 0, checked, failed) for day, checked, failed in days]
     trend = diagnostics.fail_rate_trend(frame("day date, rule_no int, checked bigint, failed bigint", counts), "day")
     assert [(row.baseline_rate, row.alert) for row in trend.orderBy("day").collect()] == [
         (None, False),
@@ -59,7 +62,8 @@ def test_copies_are_told_from_conflicting_versions(frame):
         ("single", "x", 1.0, DAY),
         *[(None, "x", 1.0, DAY)] * 2,
     ]
-    copies = diagnostics.conflicting_copies(frame("id string, name string, pay double, day date", rows), "id", ["name", "pay"], "day")
+    records = frame("id string, name string, pay double, day date", rows)
+    copies = diagnostics.conflicting_copies(records, "id", ["name", "pay"], "day")
     assert by_first_column(copies) == {"copied": (2, 1, [], DAY, DAY), "edited": (2, 2, ["name"], DAY, NEXT_DAY)}
 
 
@@ -73,5 +77,6 @@ def test_the_audit_finds_faults_that_cancel_out_in_the_counts(frame):
 
 
 def test_a_repeated_offset_does_not_hide_a_gap(frame):
-    stored = frame("log_partition int, log_offset bigint, status string", [(0, 5, "VALID"), (0, 5, "VALID"), (0, 8, "INVALID")])
+    positions = [(0, 5, "VALID"), (0, 5, "VALID"), (0, 8, "INVALID")]
+    stored = frame("log_partition int, log_offset bigint, status string", positions)
     assert by_first_column(offset_coverage(stored)) == {0: (3, 2, 5, 8, 2)}

@@ -111,7 +111,8 @@ def test_column_profile(spark, data_dir):
         figures = row.type_category, row.mean_value, row.std_value, row.min_value
         if name in NUMBER_COLUMNS["profile_records"]:
             numbers = finite(values)
-            assert figures == pytest.approx(("numeric", statistics.fmean(numbers), statistics.stdev(numbers), numbers[0]))
+            expected = "numeric", statistics.fmean(numbers), statistics.stdev(numbers), numbers[0]
+            assert figures == pytest.approx(expected)
         else:
             assert figures == ("date" if name == "load_date" else "string", None, None, None)
             assert set(row.sample_values) <= {str(value) for value in values if value is not None}
@@ -146,7 +147,8 @@ def test_faulty_rules_isolated(spark, odd_dir):
 
 
 def test_configured_suite_all_rule_types(spark, sample_dir):
-    report = {row.rule_id: row for row in configured_checks.configured_suite_all_rule_types(spark, sample_dir).collect()}
+    result = configured_checks.configured_suite_all_rule_types(spark, sample_dir)
+    report = {row.rule_id: row for row in result.collect()}
     assert sorted(report) == sorted(columns_of(sample_dir, "quality_rules")["rule_id"])
     assert {row.rule_set for row in report.values() if row.outcome == "ERROR"} == {"records_draft", "retired"}
     for sql in (CONFIGURED_ROW_RULES_REPORT_SQL, CONFIGURED_TABLE_RULES_REPORT_SQL):
@@ -167,7 +169,8 @@ def test_stream_micro_batch_table_rules(spark, odd_dir):
     result = stream_monitoring.stream_micro_batch_table_rules(spark, odd_dir).collect()
     batches = grouped([row.batch_id for row in result], [row.rule_no for row in result])
     assert len(batches) >= 3
-    assert all(sorted(numbers) == list(range(len(packaged_rules("micro_batch_health")))) for numbers in batches.values())
+    declared = [rule.number for rule in packaged_rules("micro_batch_health")]
+    assert all(sorted(numbers) == declared for numbers in batches.values())
     assert not [row.problem for row in result if row.outcome == "ERROR"]
 
     observed = grouped([row.rule_type for row in result], [row.observed for row in result])

@@ -49,7 +49,8 @@ def test_verdicts_equal_those_of_python_sets(frame, each_join, grant_count):
         granted=expect("column_pair_values_to_be_in_set", "id", column_B="role", value_set_from=pairs_from),
         single=expect("column_values_to_be_unique", "id"),
     )
-    judged = add_verdicts(frame("id string, role string", people), rules, {"grants": frame("id string, role string", grants)})
+    schema = "id string, role string"
+    judged = add_verdicts(frame(schema, people), rules, {"grants": frame(schema, grants)})
 
     ids, uses = {key for key, _ in grants}, Counter(key for key, _ in people)
     pairs = {pair for pair in grants if None not in pair}

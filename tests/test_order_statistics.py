@@ -64,7 +64,8 @@ def test_trends_equal_a_sequential_walk_also_across_segments(spark, frame, by):
     columns = {"noisy": 2, "sparse": 3}
     trends = [Trend(f"{name}_{rising}", F.col(name), rising) for name in columns for rising in (True, False)]
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        found = check_trends(frame("part string, at int, noisy int, sparse int", rows), F.col("at"), trends, by).collect()
+        table = frame("part string, at int, noisy int, sparse int", rows)
+        found = check_trends(table, F.col("at"), trends, by).collect()
     assert len(found) == (3 if by else 1)
     for group, name, rising in itertools.product(found, columns, (True, False)):
         points = [(row[1], row[columns[name]]) for row in rows if not by or row[0] == group.part]

@@ -71,7 +71,8 @@ def test_no_filter_parses_the_payloads_again(spark, sample_dir, job):
 
 
 def test_row_and_table_rules_share_one_scan_of_the_columns_they_name(records):
-    assert scanned_columns(final_plan(validate(records, standard_rules()))) == [["age", "email", "id", "role", "salary"]]
+    plan = final_plan(validate(records, standard_rules()))
+    assert scanned_columns(plan) == [["age", "email", "id", "role", "salary"]]
 
 
 def test_rules_about_distinct_values_share_one_more_scan(records):

@@ -40,7 +40,8 @@ def test_verdicts_are_kept_in_quarantine_only_and_table_rules_do_not_route(spark
     assert Router(ages_from(18), lake).route(people) == RoutedCounts(valid=2, invalid=2)
     assert placement(spark, lake) == [(10, "quarantine"), (15, "quarantine"), (20, "silver"), (40, "silver")]
     assert set(lake.quarantine.read(spark).columns) - set(lake.silver.read(spark).columns) == {"rule_0"}
-    assert {(row.rule_no, row.process_date, row.observed, row.outcome) for row in lake.report.read(spark).collect()} == {
+    report = lake.report.read(spark).collect()
+    assert {(row.rule_no, row.process_date, row.observed, row.outcome) for row in report} == {
         (0, DAY, 50, "FAILED"),
         (0, NEXT_DAY, 50, "FAILED"),
         (1, None, 21.25, "FAILED"),
@@ -122,7 +123,7 @@ def test_rejudging_moves_rows_once_and_leaves_unaffected_batches_alone(spark, pe
     assert maintenance.rejudge_layers(spark, Router(ages_from(12), lake)) is None
 
 
-def test_rejudging_that_breaks_off_between_the_layers_is_finished_from_its_journal(spark, people, lake, tmp_path, monkeypatch):
+def test_rejudging_that_breaks_off_is_finished_from_its_journal(spark, people, lake, tmp_path, monkeypatch):
     Router(ages_from(18), lake).route(people)
     stricter, journal, write = Router(ages_from(30), lake), f"{tmp_path}/journal", Layer.write_partitions
 

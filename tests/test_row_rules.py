@@ -55,7 +55,9 @@ CASES = [
         undecided=[None],
     ),
     values("be_between", "int", min_value=0, max_value=120, passing=[0, 120], failing=[-1, 121], undecided=[None]),
-    values("be_between", "int", min_value=0, max_value=2, strict_min=True, strict_max=True, passing=[1], failing=[0, 2]),
+    values(
+        "be_between", "int", min_value=0, max_value=2, strict_min=True, strict_max=True, passing=[1], failing=[0, 2]
+    ),
     values("be_between", "float", min_value=0.25, passing=[0.25, INF], failing=[0.2, NAN, -INF]),
     values("be_between", "double", passing=[-INF], failing=[NAN], undecided=[None]),
     values("be_between", "smallint", max_value=10**30, passing=[2**15 - 1]),
@@ -77,8 +79,12 @@ CASES = [
     values("match_regex_list", "string", regex_list=["a", "b"], match_on="all", passing=["ba"], failing=["a"]),
     values("match_regex_list", "string", regex_list=[], failing=["a", None]),
     values("not_match_regex_list", "string", regex_list=["a", "b"], passing=["c"], failing=["b"], undecided=[None]),
-    values("match_like_pattern", "string", like_pattern="a_%", passing=["ab", "a\U0001f600", "a\n\n"], failing=["a", "Ab"]),
-    values("not_match_like_pattern", "string", like_pattern=r"%\%\x", passing=["5x"], failing=["5%x"], undecided=[None]),
+    values(
+        "match_like_pattern", "string", like_pattern="a_%", passing=["ab", "a\U0001f600", "a\n\n"], failing=["a", "Ab"]
+    ),
+    values(
+        "not_match_like_pattern", "string", like_pattern=r"%\%\x", passing=["5x"], failing=["5%x"], undecided=[None]
+    ),
     values("match_like_pattern_list", "string", like_pattern_list=["a%", "%z"], passing=["ab", "yz"], failing=["za"]),
     values("not_match_like_pattern_list", "string", like_pattern_list=[" %", "% "], passing=["a b"], failing=["a "]),
     case(
@@ -111,7 +117,9 @@ CASES = [
         failing=["2025-02-30", "2025-02-03 25:00", "03/02/2025", "20250203", "Feb 2025", "today", "epoch", "", None],
     ),
     pair("a_to_be_greater_than_b", "a int, b double", passing=[(2, 1.5)], failing=[(1, 1.0)], undecided=[(1, None)]),
-    pair("a_to_be_greater_than_b", "a string, b int", or_equal=True, passing=[("10", 9), ("9", 9)], undecided=[("x", 9)]),
+    pair(
+        "a_to_be_greater_than_b", "a string, b int", or_equal=True, passing=[("10", 9), ("9", 9)], undecided=[("x", 9)]
+    ),
     pair("to_be_equal", "a string, b string", passing=[("", "")], failing=[("a", "A")], undecided=[(None, None)]),
     pair("to_be_equal", "a string, b string", null_safe=True, passing=[(None, None)], failing=[("a", None)]),
     pair(
@@ -136,7 +144,8 @@ CASES = [
 
 def verdicts(rows, rule):
     numbered = rows.withColumn("place", F.monotonically_increasing_id())
-    return [row.rule_0 for row in sorted(add_verdicts(numbered, RuleSet.of([rule])).collect(), key=lambda row: row.place)]
+    judged = add_verdicts(numbered, RuleSet.of([rule])).collect()
+    return [row.rule_0 for row in sorted(judged, key=lambda row: row.place)]
 
 
 @pytest.mark.parametrize("rule, schema, passing, failing, undecided", CASES)

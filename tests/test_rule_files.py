@@ -18,7 +18,9 @@ expectations:
   - just a word
 """
 
-STORED_RULE_SCHEMA = "rule_id bigint, table_name string, rule_no int, rule_type string, column_name string, kwargs string"
+STORED_RULE_SCHEMA = (
+    "rule_id bigint, table_name string, rule_no int, rule_type string, column_name string, kwargs string"
+)
 
 
 def test_a_file_is_split_into_row_and_table_rules_that_keep_their_places():
@@ -37,7 +39,9 @@ def test_a_file_may_list_no_rules(text):
     assert len(parse_rules(text)) == 0
 
 
-@pytest.mark.parametrize("text", ["expectations: [", "- a list", "expectations: 7", "expectations: [{name: a}, {name: A}]"])
+@pytest.mark.parametrize(
+    "text", ["expectations: [", "- a list", "expectations: 7", "expectations: [{name: a}, {name: A}]"]
+)
 def test_an_unreadable_file_is_refused(text):
     with pytest.raises(RuleError):
         parse_rules(text)
@@ -45,7 +49,8 @@ def test_an_unreadable_file_is_refused(text):
 
 def test_saved_rules_load_unchanged(spark, tmp_path):
     awkward = ["no", "1", 1, 1e-7, None, "", " padded ", "é\U0001f600", dt.date(2025, 1, 1), "a: [b"]
-    rules = RuleSet.of([expect("column_values_to_be_in_set", "a", value_set=awkward), Rule("other", name="b")], "people")
+    declared = [expect("column_values_to_be_in_set", "a", value_set=awkward), Rule("other", name="b")]
+    rules = RuleSet.of(declared, "people")
     save_rules(spark, rules, f"{tmp_path}/people.yaml")
     assert load_rules(spark, f"file://{tmp_path}/people.yaml") == rules
     assert load_rules_for_table(spark, str(tmp_path), "people") == rules

@@ -70,7 +70,8 @@ def test_the_report_counts_rows_and_isolates_faulty_rules(rows):
             expect("table_row_count_to_equal", value=4),
         ]
     )
-    report = validate(rows, rules).orderBy("rule_no").select("checked", "passed", "failed", "observed", "success", "outcome")
+    figures = "checked", "passed", "failed", "observed", "success", "outcome"
+    report = validate(rows, rules).orderBy("rule_no").select(*figures)
     assert [tuple(row) for row in report.collect()] == [
         (4, 1, 3, 75.0, False, "FAILED"),
         (4, 1, 3, 75.0, True, "PASSED"),

@@ -20,7 +20,8 @@ def test_a_cluster_gets_no_machine_local_folder():
 
 def test_settings_and_caches_are_given_back_after_a_failure(spark):
     rows = spark.range(5)
-    with pytest.raises(ZeroDivisionError), session_settings(spark, {"spark.sql.shuffle.partitions": "3"}), cached(rows) as count:
+    settings = session_settings(spark, {"spark.sql.shuffle.partitions": "3"})
+    with pytest.raises(ZeroDivisionError), settings, cached(rows) as count:
         assert count == 5 and rows.storageLevel.useDisk
         raise ZeroDivisionError
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -82,7 +82,8 @@ def test_a_replayed_batch_is_neither_lost_nor_doubled(spark, stream, send, lake,
 def test_two_streams_into_one_lake_do_not_replace_each_other(spark, stream, send, lake, tmp_path):
     send(20)
     for name in ("one", "other"):
-        start_routing(spark, replace(stream, checkpoint=f"{tmp_path}/{name}"), Router(RuleSet(), lake)).awaitTermination()
+        own_progress = replace(stream, checkpoint=f"{tmp_path}/{name}")
+        start_routing(spark, own_progress, Router(RuleSet(), lake)).awaitTermination()
     assert placement(spark, lake) == [(20, "silver")] * 2
 
 
@@ -153,14 +154,15 @@ def test_a_late_message_corrects_its_hour(spark, stream, send, tmp_path):
     assert sorted(map(tuple, hours.collect())) == [(long_ago.date(), 12, 2, 50), (NOON.date(), 12, 0, 0)]
 
 
-def test_an_older_or_invalid_message_never_replaces_a_profile(spark, stream, send, lake, tmp_path, crash_after_next_merge):
+def test_no_older_or_invalid_message_replaces_a_profile(spark, stream, send, lake, tmp_path, crash_after_next_merge):
     current = KeyedTable(f"{tmp_path}/current", ("id",), ("sent_at", "message_id"))
     send(20, 21, 10)
     with pytest.raises(StreamingQueryException, match="machine is gone"):
         start_upserting(spark, stream, Router(ages_from(18), lake), current).awaitTermination()
     send(22, sent_at=None)
     start_upserting(spark, stream, Router(ages_from(18), lake), current).awaitTermination()
-    assert [row.age for row in current.read(spark, "id string, age int, sent_at timestamp_ntz, message_id bigint").collect()] == [21]
+    profiles = current.read(spark, "id string, age int, sent_at timestamp_ntz, message_id bigint")
+    assert [row.age for row in profiles.collect()] == [21]
     assert placement(spark, lake) == [(10, "quarantine")]
 
 

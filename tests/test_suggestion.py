@@ -78,7 +78,8 @@ def test_a_profile_leaves_out_what_is_undefined(frame):
 
 def test_an_empty_table_has_a_profile_and_earns_only_type_checks(rows):
     profile = profile_table(rows.select("key", "day").limit(0)).orderBy("column_no").collect()
-    assert [(row.row_count, row.unique_count, row.null_ratio, row.sample_values) for row in profile] == [(0, 0, None, [])] * 2
+    figures = [(row.row_count, row.unique_count, row.null_ratio, row.sample_values) for row in profile]
+    assert figures == [(0, 0, None, [])] * 2
     assert tuple(estimate_profile(rows.select("measure").limit(0)).first()) == ("measure", 0, 0, 0, None)
     assert {KIND_OF_RULE_TYPE[rule.type] for rule in suggest_rules(rows.limit(0))} == {"type_check"}
 

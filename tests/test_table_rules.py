@@ -30,7 +30,8 @@ def between(statistic, name=None, low=None, high=None, **kwargs):
 
 
 def quantiles(name, fractions, ranges, **kwargs):
-    return between("column_quantile_values", name, quantile_ranges={"quantiles": fractions, "value_ranges": ranges}, **kwargs)
+    spec = {"quantiles": fractions, "value_ranges": ranges}
+    return between("column_quantile_values", name, quantile_ranges=spec, **kwargs)
 
 
 def divergence(name, **partition):
@@ -128,8 +129,12 @@ def test_an_empty_table_is_judged_too(frame, tables):
 
 
 def test_groups_are_judged_apart_and_expected_groups_even_without_rows(frame):
-    rules = RuleSet.named(steps=between("column_unique_value_count", "step", 2), middle=between("column_median", "step"))
-    findings = judge_table(frame(SCHEMA, ROWS), rules, by=["role"], expected_groups=frame("role string", ["Dev", "Intern"]))
+    rules = RuleSet.named(
+        steps=between("column_unique_value_count", "step", 2),
+        middle=between("column_median", "step"),
+    )
+    expected = frame("role string", ["Dev", "Intern"])
+    findings = judge_table(frame(SCHEMA, ROWS), rules, by=["role"], expected_groups=expected)
     assert {row.role: (row.row_count, row.steps.success, row.middle.observed) for row in findings.collect()} == {
         "Dev": (2, True, 1.5),
         "User": (2, True, 3.5),
