@@ -126,8 +126,7 @@ def _rerun(spark: SparkSession, args: Namespace) -> None:
 
 def _rejudge(spark: SparkSession, args: Namespace) -> None:
     """Apply edited rules to the rows that are already stored, and move those whose status changes."""
-    old_rules = load_rules(spark, args.old_rules) if args.old_rules else None
-    rejudged = rejudge_layers(spark, _router(spark, args), old_rules, args.journal)
+    rejudged = rejudge_layers(spark, _router(spark, args), args.journal)
     if rejudged is None:
         print("nothing changed")
     else:
@@ -227,7 +226,6 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--date-column", default=PROCESS_DATE, help="the table's column that holds the date")
 
     sub = command("rejudge", _rejudge, _routing_options)
-    sub.add_argument("--old-rules", help="the rule file the layers were written under, if it gave its rules names")
     sub.add_argument("--journal", required=True, help="a new folder; give the same one again to finish a broken run")
 
     sub = command("job", _job)

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.predicates import all_of
+from rowgate.rules import RuleError
 
 # Keys are broadcast only if they take at most this much, counting a fixed overhead for each row.
 BROADCAST_BYTES = 32 * 2**20
@@ -102,6 +103,8 @@ class Lookups:
         return F.isnotnull(flag)
 
     def joined(self) -> DataFrame:
+        if self._tests and self.rows.isStreaming:
+            raise RuleError("rules about uniqueness or stored sets apply to micro-batches, not to a whole stream")
         rows = self.rows
         for keys, members in self._tests:
             rows = left_lookup(rows, keys, members, measured_on=self.rows)

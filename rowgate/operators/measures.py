@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 from functools import partial, reduce
 
@@ -11,10 +12,12 @@ from pyspark.sql import functions as F
 from rowgate.functions.columns import columns, record
 from rowgate.operators.binding import Operand
 from rowgate.operators.frequencies import OCCURRENCES, TAG, ValueStack
-from rowgate.operators.ordering import Trend, check_trends
+from rowgate.operators.ordering import ROW_COUNT, Trend, check_trends
 from rowgate.operators.quantiles import QuantileRequest, exact_quantiles
 from rowgate.rules import RuleError
 
+_TREND_PARTS = ("step_count", "violations", "first_violation")
+
 
 class Measures:
     """Rules ask for statistics here and get back columns that resolve against ``frame()``.
@@ -28,7 +31,7 @@ class Measures:
         self._rows = rows
         self._one_scan = one_scan
         self._by = list(by)
-        self._names: list[str] = []
+        self._numbers = itertools.count()
         self._aggregates: list[Column] = []
         self._conditions: dict[str, Column] = {}
         self._own_passes: list[DataFrame] = []
@@ -39,7 +42,7 @@ class Measures:
         self._quantiles: dict[QuantileRequest, str] = {}
         self._trends: dict[str, tuple[Column, list[Trend]]] = {}
         self._overlaps: dict[str, tuple[str, Column]] = {}
-        self.row_count = self.count(F.count("*"))
+        self.row_count = _or_zero(F.col(ROW_COUNT))
 
     def aggregate(self, expression: Column) -> Column:
         """Any aggregate whose partial results are small and can be merged."""
@@ -59,7 +62,9 @@ class Measures:
         """
         named = {self._new_name(): condition for condition in conditions}
         counts = F.expr(f"CAST(array({', '.join(f'count(if({name}, 1, NULL))' for name in named)}) AS array<bigint>)")
-        if over is None or not named:
+        if not named:
+            return counts
+        if over is None:
             self._conditions.update(named)
             return self.aggregate(counts)
         name = self._new_name()
@@ -129,10 +134,17 @@ class Measures:
         ``expected_groups`` lists groups that get a row even if the table has none of them.
         """
         keys = columns(self._by)
-        passes = [self._rows.withColumns(self._conditions).groupBy(*keys).agg(*self._aggregates), *self._own_passes]
-        passes += [check_trends(self._rows, order, trends, self._by) for order, trends in self._trends.values()]
+        # Each of these passes meets every group and can count its rows, so the count takes no scan of its own.
+        counting = []
+        if self._aggregates or not (self._over_values or self._trends):
+            grouped = self._rows.withColumns(self._conditions).groupBy(*keys)
+            counting.append(grouped.agg(F.expr(f"count(*) AS {ROW_COUNT}"), *self._aggregates))
         if self._over_values:
-            passes.append(self._stack.counted(self._rows, self._by).groupBy(*keys).agg(*self._over_values))
+            row_count = F.expr(f"sum(if({TAG} = 0, {OCCURRENCES}, 0)) AS {ROW_COUNT}")
+            counting.append(self._stack.counted(self._rows, self._by).groupBy(*keys).agg(row_count, *self._over_values))
+        counting += [check_trends(self._rows, order, trends, self._by) for order, trends in self._trends.values()]
+
+        passes = [counting[0], *(other.drop(ROW_COUNT) for other in counting[1:]), *self._own_passes]
         if self._quantiles:
             passes.append(self._quantile_pass())
         if len(passes) == 1 and expected_groups is None:
@@ -161,16 +173,12 @@ class Measures:
         return found.groupBy(*columns(self._by)).agg(*picks)
 
     def _new_name(self) -> str:
-        self._names.append(f"_measure_{len(self._names)}")
-        return self._names[-1]
+        return f"_measure_{next(self._numbers)}"
 
     def _require_stored_rows(self) -> None:
         if self._rows.isStreaming:
             raise RuleError("the rule needs all of a batch's rows at once and cannot be kept as a running total")
 
 
-_TREND_PARTS = ("step_count", "violations", "first_violation")
-
-
 def _or_zero(count: Column) -> Column:
     return F.coalesce(count, F.lit(0))

@@ -11,6 +11,8 @@ from pyspark.sql import types as T
 
 from rowgate.functions.columns import columns, record
 
+ROW_COUNT = "_row_count"
+
 _ORDER = "_order"
 _SEGMENT = "_segment"
 
@@ -31,7 +33,7 @@ class Trend:
 
 
 def check_trends(rows: DataFrame, order: Column, trends: Sequence[Trend], by: Sequence[str] = ()) -> DataFrame:
-    """One row per group, with a struct of ``step_count``, ``violations`` and ``first_violation`` per trend.
+    """Per group: its ``ROW_COUNT``, and a struct of ``step_count``, ``violations`` and ``first_violation`` per trend.
 
     Rows with the same order value form a step, inside which any sequence is fine; the null order
     value comes first. Null values are left out. A step is a violation if it starts on the wrong
@@ -48,7 +50,7 @@ def check_trends(rows: DataFrame, order: Column, trends: Sequence[Trend], by: Se
         trend.part("seam"): trend.broken_by(F.col(trend.part("start")), _previous(trend.part("end"), across))
         for trend in trends
     }
-    results = []
+    results = [F.sum(ROW_COUNT).alias(ROW_COUNT)]
     for trend in trends:
         seam = F.col(trend.part("seam"))
         earliest = F.when(seam, F.col(trend.part("first_order"))).otherwise(F.col(trend.part("first_violation")))
@@ -63,7 +65,7 @@ def check_trends(rows: DataFrame, order: Column, trends: Sequence[Trend], by: Se
 
 def _steps(rows: DataFrame, order: Column, trends: Sequence[Trend], keys: list[Column]) -> DataFrame:
     """Where each step starts and ends if its rows are taken in the direction of the trend."""
-    extremes = []
+    extremes = [F.count("*").alias(ROW_COUNT)]
     for trend in trends:
         start, end = (F.min, F.max) if trend.rising else (F.max, F.min)
         extremes += [start(trend.value).alias(trend.part("start")), end(trend.value).alias(trend.part("end"))]
@@ -80,7 +82,7 @@ def _in_segments(steps: DataFrame, keys: list[Column]) -> DataFrame:
 def _summarize_segments(steps: DataFrame, trends: Sequence[Trend], keys: list[Column]) -> DataFrame:
     inside = Window.partitionBy(*keys, _SEGMENT).orderBy(_ORDER)
     linked = steps.withColumns({trend.part("before"): _previous(trend.part("end"), inside) for trend in trends})
-    summaries = []
+    summaries = [F.sum(ROW_COUNT).alias(ROW_COUNT)]
     for trend in trends:
         start, end, before = (F.col(trend.part(suffix)) for suffix in ("start", "end", "before"))
         is_first = F.isnotnull(start) & F.isnull(before)

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
-import re
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,15 +13,16 @@ from pyspark.sql import types as T
 
 from rowgate.functions.columns import column
 from rowgate.operators.scoring import SCORE, STATUS, VALID
-from rowgate.plans.routing import RULES_VERSION, Router
-from rowgate.rules import RuleSet
+from rowgate.plans.routing import EVIDENCE, RULES_VERSION, VERDICT, Router, columns_in_role
 from rowgate.session import new_run_folder, run_together
 from rowgate.sources import files
-from rowgate.sources.layers import BATCH_KEY, PROCESS_DATE, Layer, read_layers
+from rowgate.sources.layers import BATCH_KEY, PROCESS_DATE, Layer, new_batch_key, read_layers
 from rowgate.sources.tables import constant_table
 
 MOVEMENT = "movement"
 
+_ATTEMPT = "rejudged-"
+
 
 def count_layers(spark: SparkSession, layers: Iterable[Layer], key: T.StructField) -> DataFrame:
     """``row_count`` and ``distinct_keys`` per ``layer`` and ``scope``: each date that has rows, and ``all``.
@@ -71,49 +72,55 @@ def rerun_date(router: Router, rows: DataFrame, day: dt.date) -> None:
         )
 
 
-def rejudge_layers(
-    spark: SparkSession, router: Router, old_rules: RuleSet | None = None, journal: str | None = None
-) -> DataFrame | None:
+def rejudge_layers(spark: SparkSession, router: Router, journal: str | None = None) -> DataFrame | None:
     """Judge the stored rows of both layers by the router's rules, and move those whose status has changed.
 
     Only batches in which a status or a quarantined row's verdicts change are written again. Their
-    rows are returned with ``movement`` (released, withdrawn or kept); ``None`` means that nothing
-    changed. ``old_rules`` is needed to recognise verdict columns with names of their own.
+    rows are returned with ``movement`` (released, withdrawn or kept); ``None`` means that nothing changed.
 
     The new rows go to the folder ``journal`` before either layer changes. If a run is cut short,
     calling again with the same journal finishes it from there, and no row is lost between the layers.
     """
     journal = journal or new_run_folder(spark, "rejudge")
-    if not files.is_complete(spark, journal) and not _write_journal(spark, router, old_rules, journal):
-        return None
-    rejudged = spark.read.parquet(journal)
-    if not files.exists(spark, f"{journal}/_PUBLISHED"):
-        _publish(router, rejudged)
-        files.write_text(spark, f"{journal}/_PUBLISHED", "")
+    attempts = (f"{journal}/{name}" for name in files.visible_names(spark, journal) if name.startswith(_ATTEMPT))
+    entry = next((path for path in attempts if files.is_complete(spark, path)), None)
+    if entry is None:
+        entry = f"{journal}/{_ATTEMPT}{router.rules.version}-{new_batch_key()}"
+        if not _write_journal(spark, router, entry):
+            return None
+    elif not entry.startswith(f"{journal}/{_ATTEMPT}{router.rules.version}"):
+        raise FileExistsError(f"{journal} is the journal of a run under other rules")
+    rejudged = spark.read.parquet(entry)
+    if not files.exists(spark, f"{entry}/_PUBLISHED"):
+        _publish(replace(router, quarantine_only=columns_in_role(rejudged, EVIDENCE)), rejudged)
+        files.write_text(spark, f"{entry}/_PUBLISHED", "")
     return rejudged
 
 
-def _write_journal(spark: SparkSession, router: Router, old_rules: RuleSet | None, journal: str) -> bool:
+def _write_journal(spark: SparkSession, router: Router, path: str) -> bool:
     """Store the batches that come out differently now, freshly judged, and return whether there are any."""
     if not any(layer.is_written(spark) for layer in router.lake.layers):
         return False
-    stored = router.lake.read(spark)
-    labels = router.rules.row_rules.labels
-    named = {*labels, *(old_rules or RuleSet()).row_rules.labels}
-    old_labels = [name for name in stored.columns if name in named or re.fullmatch(r"rule_[0-9]+", name)]
-    rows = stored.withColumn("_old_verdicts", _verdict_list(old_labels)).drop(*old_labels, SCORE, STATUS, RULES_VERSION)
-
-    was_valid, is_valid = F.col("layer") == router.lake.silver.name, F.col(STATUS) == VALID
-    same_verdicts = F.col("_old_verdicts") == _verdict_list(labels)
+    silver, quarantine = (layer.read(spark) for layer in router.lake.layers)
+    router = replace(router, quarantine_only=columns_in_role(quarantine, EVIDENCE))
+    old_labels = columns_in_role(quarantine, VERDICT)
+    is_valid, was_valid = F.col(STATUS) == VALID, F.col("_was_valid")
+    history = {"_was_valid": is_valid, "_old_verdicts": _verdict_list(old_labels)}
+    stored = silver.unionByName(quarantine, allowMissingColumns=True)
+    rows = stored.withColumns(history).drop(*old_labels, SCORE, STATUS, RULES_VERSION)
+
+    same_verdicts = F.col("_old_verdicts") == _verdict_list(router.rules.row_rules.labels)
     movement = F.when(was_valid == is_valid, "kept").when(is_valid, "released").otherwise("withdrawn")
-    partition = F.concat_ws("/", PROCESS_DATE, BATCH_KEY)
     with router.scoring(rows, by=[BATCH_KEY]) as scored:
-        outdated = scored.where((was_valid != is_valid) | ~(is_valid | same_verdicts))
-        # One entry per partition folder, of which Spark has just listed all.
-        affected = outdated.select(partition).distinct().collect()
+        # One row per partition folder, of which Spark has just listed all.
+        partitions = scored.groupBy(PROCESS_DATE, BATCH_KEY).agg(
+            F.bool_or((was_valid != is_valid) | ~(is_valid | same_verdicts)).alias("outdated")
+        )
+        partition = F.concat_ws("/", PROCESS_DATE, BATCH_KEY)
+        affected = [name for (name,) in partitions.where("outdated").select(partition).collect()]
         if affected:
-            changed = scored.where(partition.isin([F.lit(name) for (name,) in affected]))
-            changed.withColumn(MOVEMENT, movement).drop("layer", "_old_verdicts").write.parquet(journal)
+            changed = scored.where(partition.isin(affected)).withColumn(MOVEMENT, movement).drop(*history)
+            router.with_roles(changed).write.parquet(path)
     return bool(affected)
 
 

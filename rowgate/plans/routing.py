@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from rowgate.functions.columns import column, columns
+from rowgate.functions.columns import column, columns, quoted
 from rowgate.operators.binding import Tables
 from rowgate.operators.scoring import SCORE, STATUS, VALID, NullPolicy, Verdicts, require_unused
 from rowgate.plans.validation import validate
@@ -25,6 +25,11 @@ log = logging.getLogger(__name__)
 
 RULES_VERSION = "rules_version"
 
+# Quarantine files say in their schema which of their columns are not part of the record itself.
+_ROLE = "rowgate.role"
+VERDICT = "verdict"
+EVIDENCE = "evidence"
+
 REPORT_SCHEMA = (
     "batch_id bigint, rules_version string, process_date date, rule_no int, rule_name string, fingerprint string, "
     "kind string, rule_type string, column_name string, total bigint, checked bigint, passed bigint, failed bigint, "
@@ -78,11 +83,6 @@ class Router:
         may_exist = batch_key is not None and not first_attempt
         batch_key = batch_key or new_batch_key()
 
-        def write_layer(layer: Layer, layer_rows: DataFrame) -> int:
-            if may_exist:
-                _vacate_unused_dates(layer, layer_rows, batch_key)
-            return _append_if_any(layer, layer_rows, batch_key)
-
         def write_report(scored: DataFrame) -> None:
             if self.rules and not scored.isEmpty():
                 self.write_report(self.report(scored, rows.columns), batch_key, batch_id)
@@ -90,8 +90,8 @@ class Router:
         with self.scoring(rows, cache) as scored:
             valid, invalid, _ = run_together(
                 rows.sparkSession,
-                partial(write_layer, self.lake.silver, self.silver_rows(scored)),
-                partial(write_layer, self.lake.quarantine, self.quarantine_rows(scored)),
+                partial(_write_batch, self.lake.silver, self.silver_rows(scored), batch_key, may_exist),
+                partial(_write_batch, self.lake.quarantine, self.quarantine_rows(scored), batch_key, may_exist),
                 partial(write_report, scored),
             )
         log.info("%s: %d valid, %d invalid", batch_key, valid, invalid)
@@ -100,9 +100,10 @@ class Router:
     def route_through_gate(self, rows: DataFrame, holding: Layer, batch_key: str | None = None) -> DataFrame:
         """Route ``rows``, but send the valid rows of a date to ``holding`` unless all table rules hold for that date.
 
-        The findings are stored before any row is written, and returned.
+        The findings are stored before any row is written, and returned. To release held rows, route
+        the batch again under the same ``batch_key`` with table rules that it meets.
         """
-        spark, batch_key = rows.sparkSession, batch_key or new_batch_key()
+        spark, may_exist, batch_key = rows.sparkSession, batch_key is not None, batch_key or new_batch_key()
         shape = {"fields": self._fields(rows.columns), "tables": self.tables}
         self.write_report(validate(rows, self.rules.table_rules, by=[PROCESS_DATE], **shape), batch_key)
         findings = self.lake.report.read_batch(spark, batch_key, REPORT_SCHEMA)
@@ -112,9 +113,9 @@ class Router:
             valid = self.silver_rows(scored)
             run_together(
                 spark,
-                partial(self.lake.silver.append, valid.where(~is_held), batch_key),
-                partial(holding.append, valid.where(is_held), batch_key),
-                partial(self.lake.quarantine.append, self.quarantine_rows(scored), batch_key),
+                partial(_write_batch, self.lake.silver, valid.where(~is_held), batch_key, may_exist),
+                partial(_write_batch, holding, valid.where(is_held), batch_key, may_exist),
+                partial(_write_batch, self.lake.quarantine, self.quarantine_rows(scored), batch_key, may_exist),
             )
         return findings
 
@@ -138,7 +139,13 @@ class Router:
         return valid.drop(*self.rules.row_rules.labels, *self.quarantine_only)
 
     def quarantine_rows(self, scored: DataFrame) -> DataFrame:
-        return scored.where(~_is_valid())
+        return self.with_roles(scored.where(~_is_valid()))
+
+    def with_roles(self, scored: DataFrame) -> DataFrame:
+        """Mark the verdict and evidence columns, so that ``columns_in_role`` finds them again in stored files."""
+        roles = {**dict.fromkeys(self.rules.row_rules.labels, VERDICT), **dict.fromkeys(self.quarantine_only, EVIDENCE)}
+        marked = {name: column(name).alias(name, metadata={_ROLE: role}) for name, role in roles.items()}
+        return scored.select(*(marked.get(name, quoted(name)) for name in scored.columns))
 
     def report(self, scored: DataFrame, input_columns: Sequence[str]) -> DataFrame:
         """Row-rule counts per date, so that they add up to daily totals, and table rules for the batch as a whole."""
@@ -187,16 +194,18 @@ def daily_row_rule_totals(report: DataFrame) -> DataFrame:
     )
 
 
-def _vacate_unused_dates(layer: Layer, rows: DataFrame, batch_key: str) -> None:
-    """Empty the partitions that an earlier attempt at the batch wrote and that ``rows`` would not overwrite."""
-    earlier = layer.dates_of(rows.sparkSession, batch_key)
+def columns_in_role(stored: DataFrame, role: str) -> list[str]:
+    """The ``VERDICT`` or ``EVIDENCE`` columns of stored rows, whichever rules they were written under."""
+    return [field.name for field in stored.schema if field.metadata.get(_ROLE) == role]
+
+
+def _write_batch(layer: Layer, rows: DataFrame, batch_key: str, may_exist: bool) -> int:
+    """Make ``rows`` the layer's share of a batch, and return how many they are, counted on their way to the files."""
+    earlier = layer.dates_of(rows.sparkSession, batch_key) if may_exist else set()
     if earlier:
+        # What an earlier attempt wrote for a date that now has no rows here would not be overwritten.
         current = {day for (day,) in rows.select(PROCESS_DATE).distinct().collect()}
         layer.write_empty_partitions(rows, [(day, batch_key) for day in earlier - current])
-
-
-def _append_if_any(layer: Layer, rows: DataFrame, batch_key: str) -> int:
-    """Append ``rows`` unless there are none, and return how many they were, counted on their way to the files."""
     if rows.isEmpty():
         return 0
     written = Observation()

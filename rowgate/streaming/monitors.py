@@ -61,6 +61,7 @@ def start_running_checks(
 
     ``report`` is keyed by the grouping columns, such as the date or the sender, and by ``rule_no``.
     Rules that need all of a group's rows at once, such as exact distinct counts, get the outcome ERROR.
+    The state belongs to the rules, so edited rules need a new checkpoint and report.
     """
     by = [key for key in report.keys if key != "rule_no"]
     findings = validate(stream.decoded(spark), rules, by=by, fields=stream.schema.names)

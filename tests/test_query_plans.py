@@ -75,10 +75,10 @@ def test_row_and_table_rules_share_one_scan_of_the_columns_they_name(records):
     assert scanned_columns(plan) == [["age", "email", "id", "role", "salary"]]
 
 
-def test_rules_about_distinct_values_share_one_more_scan(records):
+def test_rules_about_distinct_values_share_one_scan(records):
     kinds = ("column_unique_value_count_to_be_between", "column_most_common_value_to_be_in_set")
     plan = final_plan(validate(records, RuleSet.of(expect(kind, name) for kind in kinds for name in ("id", "age"))))
-    assert scanned_columns(plan) == [[], ["age", "id"]]
+    assert scanned_columns(plan) == [["age", "id"]]
     assert "Expand" not in plan
 
 
@@ -88,4 +88,6 @@ def test_only_keys_go_through_the_join_of_a_report(records):
 
 
 def test_a_profile_shuffles_the_values_once_for_counts_and_samples(records):
-    assert len(scanned_columns(final_plan(profile_table(records)))) == 2
+    scans = scanned_columns(final_plan(profile_table(records)))
+    # Once for the summary, and once for the values.
+    assert sorted(name for scan in scans for name in scan) == sorted(records.columns * 2)

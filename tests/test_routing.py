@@ -87,12 +87,16 @@ def test_a_batch_key_cannot_leave_its_folder(people, lake):
         lake.silver.append(people, "../elsewhere")
 
 
-def test_the_gate_holds_back_the_valid_rows_of_a_suspicious_day(spark, people, lake, tmp_path):
+def test_the_gate_holds_back_a_suspicious_day_until_its_rules_are_met(spark, people, lake, tmp_path):
     holding = Layer(f"{tmp_path}/holding")
-    Router(ages_from(18), lake).route_through_gate(people, holding)
+    Router(ages_from(18), lake).route_through_gate(people, holding, "load")
     assert placement(spark, lake) == [(10, "quarantine"), (15, "quarantine"), (40, "silver")]
     assert [row.age for row in holding.read(spark).collect()] == [20]
 
+    Router(ages_from(18).edit(1, min_value=15), lake).route_through_gate(people, holding, "load")
+    assert placement(spark, lake) == [(10, "quarantine"), (15, "quarantine"), (20, "silver"), (40, "silver")]
+    assert holding.read(spark).isEmpty()
+
 
 def test_a_rerun_replaces_its_day_also_with_nothing_and_touches_no_other(spark, people, lake):
     Router(ages_from(18), lake).route(people)
@@ -139,6 +143,27 @@ def test_rejudging_that_breaks_off_is_finished_from_its_journal(spark, people, l
     assert placement(spark, lake) == [(10, "quarantine"), (15, "quarantine"), (20, "quarantine"), (40, "silver")]
 
 
+def test_a_journal_is_started_anew_if_incomplete_and_refused_under_other_rules(spark, people, lake, tmp_path):
+    Router(ages_from(18), lake).route(people)
+    lenient, journal = Router(ages_from(0), lake), tmp_path / "journal"
+    (journal / f"rejudged-{lenient.rules.version}-run-cut-short").mkdir(parents=True)
+    maintenance.rejudge_layers(spark, lenient, str(journal))
+    assert {layer for _, layer in placement(spark, lake)} == {"silver"}
+    with pytest.raises(FileExistsError, match="other rules"):
+        maintenance.rejudge_layers(spark, Router(ages_from(30), lake), str(journal))
+
+
+def test_rejudging_tells_old_verdicts_and_evidence_from_data(spark, people, lake):
+    rows = people.selectExpr("*", "string(age) AS raw", "true AS rule_7")
+    Router(RuleSet.named(adult=ages_from(18).rules[0]), lake, quarantine_only=["raw"]).route(rows)
+    silver_columns = lake.silver.read(spark).columns
+    maintenance.rejudge_layers(spark, Router(ages_from(12), lake))
+    assert lake.silver.read(spark).columns == silver_columns
+    (held,) = lake.quarantine.read(spark).collect()
+    assert (held.age, held.raw, held.rule_7, held.rule_0) == (10, "10", True, False)
+    assert "adult" not in held
+
+
 def test_a_layer_that_was_never_written_counts_as_empty(spark, people, lake, capsys):
     Router(ages_from(0), lake).route(people)
     counts = maintenance.count_layers(spark, lake.layers, people.schema["age"])

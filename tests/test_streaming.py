@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowgate import FileSource, MessageStream, Router, RuleError, RuleSet, TopicSource, expect
+from rowgate.plans.maintenance import rejudge_layers
 from rowgate.profiles import profile_schema
 from rowgate.session import session_settings
 from rowgate.sources.keyed_table import KeyedTable
@@ -99,6 +100,9 @@ def test_only_quarantined_messages_keep_their_payload(spark, stream, send, lake)
     start_routing(spark, stream, Router(ages_from(18), lake)).awaitTermination()
     assert json.loads(lake.quarantine.read(spark).first().payload)["age"] == "twenty"
     assert "payload" not in lake.silver.read(spark).columns
+    rejudge_layers(spark, Router(RuleSet(), lake))
+    assert lake.silver.read(spark).count() == 2
+    assert not {"payload", "rule_0"} & set(lake.silver.read(spark).columns)
 
 
 def test_rules_that_do_not_fit_are_refused_at_the_start(spark, stream, lake):
