@@ -202,7 +202,7 @@ def _parser() -> ArgumentParser:
 
     sub = command("route", _route, _table_options, _routing_options, _field_options)
     sub.add_argument("--date", type=dt.date.fromisoformat, help="the processing date; by default today in UTC")
-    sub.add_argument("--batch-key", help="names the batch, so that a second run replaces it instead of adding to it")
+    sub.add_argument("--batch-key", help="names the batch, so that a second run for the same date replaces it")
 
     sub = command("validate", _validate, _table_options, _rule_options, _field_options)
     sub.add_argument("--by", nargs="+", default=[], help="judge each group of these columns on its own")

@@ -19,10 +19,11 @@ from rowgate.profiles import (
     revised_rules,
     standard_rules,
     with_more_roles,
+    with_renamed_role,
 )
 from rowgate.rules import RuleSet
 from rowgate.session import new_run_folder
-from rowgate.sources.layers import Lake, Layer, read_layers
+from rowgate.sources.layers import Lake, Layer, new_batch_key, read_layers
 from rowgate.sources.tables import read_table
 
 BACKFILL_DATE = dt.date(2025, 3, 1)
@@ -67,15 +68,20 @@ def table_rule_gate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.expr("bool_and(success) FILTER (WHERE column_name = 'salary') AS mean_ok"),
         F.expr("bool_and(success) FILTER (WHERE column_name = 'role') AS roles_ok"),
     )
-    layers = [lake.silver, holding, lake.quarantine]
-    counts = (
-        read_layers(spark, layers, "process_date date")
-        .groupBy("process_date")
-        .agg(*(F.count_if(F.col("layer") == layer.name).alias(f"{layer.name}_rows") for layer in layers))
-    )
+    counts = _rows_per_layer(spark, lake, holding)
     return verdicts.join(counts, "process_date").withColumnRenamed("process_date", "load_date")
 
 
+def release_held_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Release a day that the gate held back because of a renamed role, by gating it again under corrected rules."""
+    folder, records = new_run_folder(spark, "release"), dated_records(spark, data_dir)
+    lake, holding, batch_key = Lake.under(folder), Layer(f"{folder}/holding", "held"), new_batch_key()
+    Router(standard_rules(), lake, PROFILE_FIELDS).route_through_gate(records, holding, batch_key)
+    corrected = Router(with_renamed_role(standard_rules(), "Admin", "Administrator"), lake, PROFILE_FIELDS)
+    corrected.route_through_gate(records.where(F.col("process_date") == RENAMED_ROLE_DATE), holding, batch_key)
+    return _rows_per_layer(spark, lake, holding)
+
+
 def rerun_one_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Redo one day under a corrected role rule, twice over to show that a rerun replaces, and count the layers."""
     lake = _route_records(spark, data_dir, "rerun")
@@ -119,6 +125,12 @@ def verdict_fields(rules: RuleSet) -> str:
     return ", ".join(f"{label} boolean" for label in rules.row_rules.labels)
 
 
+def _rows_per_layer(spark: SparkSession, lake: Lake, holding: Layer) -> DataFrame:
+    layers = [lake.silver, holding, lake.quarantine]
+    counts = (F.count_if(F.col("layer") == layer.name).alias(f"{layer.name}_rows") for layer in layers)
+    return read_layers(spark, layers, "process_date date").groupBy("process_date").agg(*counts)
+
+
 def _route_records(spark: SparkSession, data_dir: str, purpose: str) -> Lake:
     lake = Lake.under(new_run_folder(spark, purpose))
     Router(standard_rules(), lake, PROFILE_FIELDS).route(dated_records(spark, data_dir))

@@ -35,6 +35,18 @@ SELECT load_date, coalesce(avg(salary) BETWEEN 1000 AND 10000, false) AS mean_ok
 FROM {JUDGED_RECORDS} GROUP BY load_date
 """
 
+RELEASE_HELD_BATCH_SQL = f"""
+SELECT process_date, if(publishes, valid_rows, 0) AS silver_rows, valid_rows - silver_rows AS held_rows,
+       total - valid_rows AS quarantine_rows
+FROM (
+    SELECT load_date AS process_date, count(*) AS total,
+           count(*) FILTER (valid OR (role = admin AND rule_0 AND rule_1 AND rule_3 AND rule_4)) AS valid_rows,
+           avg(salary) BETWEEN 1000 AND 10000 AND bool_or(role = 'User') AND bool_or(role = admin) AS publishes
+    FROM (SELECT *, if(load_date = DATE '2025-02-19', 'Administrator', 'Admin') AS admin FROM {JUDGED_RECORDS})
+    GROUP BY load_date
+)
+"""
+
 RERUN_ONE_DAY_SQL = f"""
 SELECT if(load_date = DATE '2025-02-19' AND role = 'Administrator' AND rule_0 AND rule_1 AND rule_3 AND rule_4,
           'silver', layer) AS layer,

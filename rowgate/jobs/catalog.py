@@ -37,12 +37,13 @@ _MODULES = (
 
 
 def all_jobs() -> dict[str, Job]:
-    """Every function of ``(spark, data_dir)`` that a job module defines."""
+    """Every public function of ``(spark, data_dir)`` that a job module defines."""
     return {
         name: function
         for module in _MODULES
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__
+        and not name.startswith("_")
         and list(inspect.signature(function).parameters) == ["spark", "data_dir"]
     }
 

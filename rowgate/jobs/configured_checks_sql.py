@@ -79,6 +79,17 @@ FROM profile_records LEFT JOIN (FROM verdicts WHERE rule_set = 'records_wide') O
 GROUP BY record_id
 """
 
+RULE_REJECTION_FUNNEL_SQL = f"""
+WITH {_ROW_VERDICTS},
+rejected AS (
+    SELECT first(rule_id ORDER BY rule_no, rule_id) AS rule_id, count(*) AS unmet
+    FROM verdicts WHERE rule_set = 'records_wide' AND verdict IS NOT TRUE GROUP BY row_key
+)
+SELECT rule_id, count(unmet) AS rejected_first, count(*) FILTER (unmet = 1) AS rejected_alone
+FROM usable_rules LEFT JOIN rejected USING (rule_id)
+WHERE rule_set = 'records_wide' GROUP BY rule_id
+"""
+
 CONFIGURED_TABLE_RULES_REPORT_SQL = f"""
 WITH {_STORED_RULES},
 sizes AS ({union(f"SELECT '{table}' AS table_name, count(*) AS row_count FROM {table}" for table in _COLUMNS)}),

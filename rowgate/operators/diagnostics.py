@@ -36,6 +36,28 @@ def failure_patterns(judged: DataFrame, rules: RuleSet) -> DataFrame:
     )
 
 
+def rejection_funnel(verdicts: scoring.Verdicts) -> DataFrame:
+    """What each rule adds to a set, to find those that could go and those that cost the most rows.
+
+    Per ``rule_name``: ``rejected_first`` counts the rows that meet all earlier rules but not this
+    one, and ``rejected_alone`` those that would be valid without it. Rules count in the set's order.
+    """
+    labels = verdicts.rules.labels
+    in_order = RuleSet.of(replace(rule, name=rule.label) for rule in verdicts.rules)
+    tallied = replace(verdicts, rules=in_order).tallied()
+    rejections = tallied.selectExpr("coalesce(first_failed, -1) AS place", "failed + undecided AS unmet")
+    # An entry that counts for nothing keeps the rules that reject no row in the result.
+    blanks = tallied.sparkSession.range(len(labels), numPartitions=1).selectExpr("int(id) AS place", "0 AS unmet")
+    counts = (
+        rejections.union(blanks)
+        .groupBy("place")
+        .agg(F.expr("count_if(unmet > 0) AS rejected_first"), F.expr("count_if(unmet = 1) AS rejected_alone"))
+    )
+    # The valid rows' place has no name and drops out here. A filter would sink to the scan and judge rows twice.
+    name = F.explode(F.array_compact(F.array(F.get(F.lit(labels).cast("array<string>"), "place"))))
+    return counts.select(name.alias("rule_name"), "rejected_first", "rejected_alone")
+
+
 def top_offenders(
     rows: DataFrame, rules: RuleSet, source_column: str, limit: int = 10, tables: Tables | None = None
 ) -> DataFrame:

@@ -74,48 +74,48 @@ class Router:
         cache: bool = False,
         first_attempt: bool = False,
     ) -> RoutedCounts:
-        """Route one batch. Doing so again under the same ``batch_key`` replaces its output, even under other rules.
+        """Route one batch. An empty batch, or an empty layer, writes nothing.
 
-        An empty batch, or an empty layer, writes nothing. ``cache`` suits rows that are costly to
-        produce. A stored table is better read again for each layer than copied into executor storage.
-        ``first_attempt`` promises that the key is new, which saves looking for earlier output.
+        Doing so again under the same ``batch_key`` replaces the batch's output for the dates that
+        ``rows`` has, even under other rules. ``first_attempt`` promises that the key is new, which
+        saves looking for earlier output. ``cache`` suits rows that are costly to produce; a stored
+        table is better read again for each layer than copied into executor storage.
         """
-        may_exist = batch_key is not None and not first_attempt
-        batch_key = batch_key or new_batch_key()
+        batch = _Batch(rows, batch_key or new_batch_key(), may_exist=batch_key is not None and not first_attempt)
 
         def write_report(scored: DataFrame) -> None:
             if self.rules and not scored.isEmpty():
-                self.write_report(self.report(scored, rows.columns), batch_key, batch_id)
+                self.write_report(self.report(scored, rows.columns), batch.key, batch_id)
 
         with self.scoring(rows, cache) as scored:
             valid, invalid, _ = run_together(
                 rows.sparkSession,
-                partial(_write_batch, self.lake.silver, self.silver_rows(scored), batch_key, may_exist),
-                partial(_write_batch, self.lake.quarantine, self.quarantine_rows(scored), batch_key, may_exist),
+                partial(batch.write_share, self.lake.silver, self.silver_rows(scored)),
+                partial(batch.write_share, self.lake.quarantine, self.quarantine_rows(scored)),
                 partial(write_report, scored),
             )
-        log.info("%s: %d valid, %d invalid", batch_key, valid, invalid)
+        log.info("%s: %d valid, %d invalid", batch.key, valid, invalid)
         return RoutedCounts(valid, invalid)
 
     def route_through_gate(self, rows: DataFrame, holding: Layer, batch_key: str | None = None) -> DataFrame:
         """Route ``rows``, but send the valid rows of a date to ``holding`` unless all table rules hold for that date.
 
-        The findings are stored before any row is written, and returned. To release held rows, route
-        the batch again under the same ``batch_key`` with table rules that it meets.
+        The findings are stored before any row is written, and returned. To release a held date, route
+        its rows again under the same ``batch_key`` with rules that they meet; both findings stay on record.
         """
-        spark, may_exist, batch_key = rows.sparkSession, batch_key is not None, batch_key or new_batch_key()
+        batch = _Batch(rows, batch_key or new_batch_key(), may_exist=batch_key is not None)
+        report_key = f"{batch.key}-gate-{new_batch_key()}"
         shape = {"fields": self._fields(rows.columns), "tables": self.tables}
-        self.write_report(validate(rows, self.rules.table_rules, by=[PROCESS_DATE], **shape), batch_key)
-        findings = self.lake.report.read_batch(spark, batch_key, REPORT_SCHEMA)
-        suspicious = findings.where("NOT success").select(PROCESS_DATE).distinct().collect()
-        is_held = F.col(PROCESS_DATE).isin([day for (day,) in suspicious])
+        self.write_report(validate(rows, self.rules.table_rules, by=[PROCESS_DATE], **shape), report_key)
+        findings = self.lake.report.read_batch(rows.sparkSession, report_key, REPORT_SCHEMA)
+        is_held = F.col(PROCESS_DATE).isin(_dates_in(findings.where("NOT success")))
         with self.scoring(rows) as scored:
             valid = self.silver_rows(scored)
             run_together(
-                spark,
-                partial(_write_batch, self.lake.silver, valid.where(~is_held), batch_key, may_exist),
-                partial(_write_batch, holding, valid.where(is_held), batch_key, may_exist),
-                partial(_write_batch, self.lake.quarantine, self.quarantine_rows(scored), batch_key, may_exist),
+                rows.sparkSession,
+                partial(batch.write_share, self.lake.silver, valid.where(~is_held)),
+                partial(batch.write_share, holding, valid.where(is_held)),
+                partial(batch.write_share, self.lake.quarantine, self.quarantine_rows(scored)),
             )
         return findings
 
@@ -199,18 +199,30 @@ def columns_in_role(stored: DataFrame, role: str) -> list[str]:
     return [field.name for field in stored.schema if field.metadata.get(_ROLE) == role]
 
 
-def _write_batch(layer: Layer, rows: DataFrame, batch_key: str, may_exist: bool) -> int:
-    """Make ``rows`` the layer's share of a batch, and return how many they are, counted on their way to the files."""
-    earlier = layer.dates_of(rows.sparkSession, batch_key) if may_exist else set()
-    if earlier:
-        # What an earlier attempt wrote for a date that now has no rows here would not be overwritten.
-        current = {day for (day,) in rows.select(PROCESS_DATE).distinct().collect()}
-        layer.write_empty_partitions(rows, [(day, batch_key) for day in earlier - current])
-    if rows.isEmpty():
-        return 0
-    written = Observation()
-    layer.append(rows.observe(written, F.count("*").alias("rows")), batch_key)
-    return written.get["rows"]
+@dataclass(frozen=True)
+class _Batch:
+    """The ``rows`` being routed under one ``key``, of which an earlier attempt ``may_exist``."""
+
+    rows: DataFrame
+    key: str
+    may_exist: bool
+
+    def write_share(self, layer: Layer, share: DataFrame) -> int:
+        """Store the rows that fall to ``layer``, and return how many they are, counted on their way to the files."""
+        earlier = layer.dates_of(share.sparkSession, self.key) if self.may_exist else set()
+        if earlier:
+            # A date whose rows have all left for other layers would not be overwritten here.
+            left = (earlier & _dates_in(self.rows)) - _dates_in(share)
+            layer.write_empty_partitions(share, [(day, self.key) for day in left])
+        if share.isEmpty():
+            return 0
+        written = Observation()
+        layer.append(share.observe(written, F.count("*").alias("rows")), self.key)
+        return written.get["rows"]
+
+
+def _dates_in(rows: DataFrame) -> set[dt.date]:
+    return {day for (day,) in rows.select(PROCESS_DATE).distinct().collect()}
 
 
 def _is_valid() -> Column:

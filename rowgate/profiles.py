@@ -23,8 +23,10 @@ _FIELD_TYPES = {
 PROFILE_FIELDS = tuple(_FIELD_TYPES)
 STANDARD_RULE_FILE = f"{PACKAGED}profiles"
 
+# Places in the standard rule file.
 AGE_RULE = 1
 ROLE_RULE = 2
+EXPECTED_ROLES_RULE = 7
 
 
 def profile_schema(*fields: str) -> T.StructType:
@@ -49,6 +51,12 @@ def with_more_roles(rules: RuleSet, *roles: str) -> RuleSet:
     return rules.edit(ROLE_RULE, value_set=[*rules.rules[ROLE_RULE].kwargs["value_set"], *roles])
 
 
+def with_renamed_role(rules: RuleSet, old: str, new: str) -> RuleSet:
+    """The standard ``rules`` for a batch that calls a role by a ``new`` name: it is allowed, and expected to occur."""
+    expected = [new if role == old else role for role in rules.rules[EXPECTED_ROLES_RULE].kwargs["value_set"]]
+    return with_more_roles(rules, new).edit(EXPECTED_ROLES_RULE, value_set=expected)
+
+
 def revised_rules() -> RuleSet:
     """The planned revision of the standard rules: working age only, and three more roles."""
     return with_more_roles(with_working_age(standard_rules()), "Administrator", "Intern", "Contractor")

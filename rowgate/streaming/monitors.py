@@ -8,6 +8,7 @@ There is no watermark: a message counts however late it comes.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from rowgate.functions.columns import column
 from rowgate.operators.binding import Tables
-from rowgate.operators.scoring import add_verdicts, is_valid
+from rowgate.operators.decoding import PAYLOAD
+from rowgate.operators.scoring import Verdicts, add_verdicts, is_valid
 from rowgate.plans.validation import validate
 from rowgate.rules import RuleSet
 from rowgate.session import cached, session_settings
@@ -44,14 +46,18 @@ def start_micro_batch_checks(
 
     An empty micro-batch gets no report, and a replayed one replaces the report it had.
     """
+    messages = stream.decoded(spark).drop(PAYLOAD)
+    # Plain row rules are counted in one pass, for which a cache would be wasted.
+    may_reread = bool(rules.table_rules) or Verdicts.on(messages, rules, tables, by, skip_faulty=True).need_joins
 
     def check(batch: MicroBatch) -> None:
-        with cached(batch.rows) as row_count:
-            if row_count:
-                findings = validate(batch.rows, rules, by=by, fields=stream.schema.names, tables=tables)
-                report.append(findings.withColumn("batch_id", F.lit(batch.id).cast("bigint")), batch.key)
+        if batch.rows.isEmpty():
+            return
+        with cached(batch.rows) if may_reread else nullcontext():
+            findings = validate(batch.rows, rules, by=by, fields=stream.schema.names, tables=tables)
+            report.append(findings.withColumn("batch_id", F.lit(batch.id).cast("bigint")), batch.key)
 
-    return stream.start(stream.decoded(spark).drop("payload"), check)
+    return stream.start(messages, check)
 
 
 def start_running_checks(

@@ -6,6 +6,7 @@ import math
 from rowgate import RuleSet, add_verdicts, expect
 from rowgate.operators import diagnostics
 from rowgate.operators.reconciliation import offset_coverage, reconcile
+from rowgate.operators.scoring import Verdicts
 
 POSITIVE = RuleSet.of(expect("column_values_to_be_between", name, min_value=1) for name in "ab")
 DAY, NEXT_DAY = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
@@ -21,6 +22,13 @@ def test_failure_patterns_share_out_the_invalid_rows(frame):
     assert by_first_column(patterns) == {"TF": (3, 0.75, 0.5), "FN": (1, 0.25, None)}
 
 
+def test_the_funnel_shows_a_rule_that_another_makes_needless(frame):
+    rules = RuleSet.of([*POSITIVE, expect("column_values_to_not_be_null", "b")])
+    verdicts = Verdicts.on(frame("a int, b int", [(1, 1), (0, 1), (0, 0), (1, 0), (1, None)]), rules)
+    funnel = diagnostics.rejection_funnel(verdicts)
+    assert by_first_column(funnel) == {"rule_0": (2, 1), "rule_1": (2, 1), "rule_2": (0, 0)}
+
+
 def test_top_offenders_break_ties_by_text(frame):
     sent = [(0, 1, "x"), (0, 1, None), (-2, 1, "x"), (-10, 1, "x"), (None, 1, "x")]
     rows = frame("a int, b int, source string", sent)

@@ -68,6 +68,12 @@ def test_a_batch_key_replaces_its_output_even_under_other_rules(spark, people, l
     assert lake.report.read(spark).count() == 3
 
 
+def test_routing_one_date_of_a_batch_again_keeps_its_other_dates(spark, people, lake):
+    Router(ages_from(18), lake).route(people, "load")
+    Router(ages_from(0), lake).route(people.where(people.process_date == DAY), "load")
+    assert placement(spark, lake) == [(10, "silver"), (15, "quarantine"), (20, "silver"), (40, "silver")]
+
+
 def test_backfills_without_a_key_add_up(spark, people, lake, tmp_path):
     save_rules(spark, ages_from(0), f"{tmp_path}/rules.yaml")
     for _ in range(2):

@@ -15,6 +15,7 @@ from rowgate.plans.maintenance import rejudge_layers
 from rowgate.profiles import profile_schema
 from rowgate.session import session_settings
 from rowgate.sources.keyed_table import KeyedTable
+from rowgate.sources.layers import BatchTable
 from rowgate.sources.messages import MESSAGE_LOG_SCHEMA, topic_records_as_messages
 from rowgate.streaming import monitors
 from rowgate.streaming.replay import replay_in_batches
@@ -126,6 +127,20 @@ def test_starting_from_latest_skips_only_what_the_first_start_finds(spark, strea
     assert placement(spark, lake) == [(2, "silver"), (3, "silver")]
 
 
+def test_each_micro_batch_with_messages_gets_one_report_even_if_replayed(spark, stream, send, lake, monkeypatch):
+    rules = RuleSet.of([*ages_from(18), expect("column_median_to_be_between", "age", min_value=18)])
+    stream, append = replace(stream, source=replace(stream.source, max_files_per_batch=1)), BatchTable.append
+    send(10, 12, 40, 50)
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="machine is gone"):
+        patched.setattr(BatchTable, "append", lambda *arguments: crash(append(*arguments)))
+        monitors.start_micro_batch_checks(spark, stream, rules, lake.report).awaitTermination()
+    send()
+    send(10)
+    monitors.start_micro_batch_checks(spark, stream, rules, lake.report).awaitTermination()
+    stored = lake.report.read(spark).select("batch_id", "rule_no", "observed")
+    assert sorted(map(tuple, stored.collect())) == [(0, 0, 50), (0, 1, 26), (2, 0, 100), (2, 1, 10)]
+
+
 def test_running_statistics_outlive_a_replay_and_a_restart(spark, stream, send, tmp_path, crash_after_next_merge):
     rules = RuleSet.of([expect("column_mean_to_be_between", "age"), expect("column_median_to_be_between", "age")])
     report = KeyedTable(f"{tmp_path}/report", ("sender", "rule_no"))
