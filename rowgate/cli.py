@@ -21,7 +21,7 @@ from rowgate.plans.suggestion import RULE_TYPE_OF_KIND, suggest_rules
 from rowgate.plans.validation import find_faults, validate
 from rowgate.profiles import profile_schema
 from rowgate.rules import RuleError
-from rowgate.session import build_session, cached
+from rowgate.session import build_session, cached, has_rows
 from rowgate.sources.layers import PROCESS_DATE, BatchTable, Lake, new_batch_key
 from rowgate.sources.messages import FileSource, MessageSource, TopicSource
 from rowgate.sources.rule_files import load_rules, save_rules
@@ -57,7 +57,7 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     lake, schema = _lake(args), T.StructType.fromDDL(args.schema) if args.schema else profile_schema()
 
     def show_report(batch: MicroBatch) -> None:
-        _show_stored_report(spark, lake, batch.key)
+        _show_batch(spark, lake, batch.key)
 
     route_messages(
         spark,
@@ -75,7 +75,7 @@ def _route(spark: SparkSession, args: Namespace) -> None:
     lake, batch_key = _lake(args), args.batch_key or new_batch_key()
     options = {"fields": args.fields, "tables": _tables(spark, args), "null_policy": args.null_policy}
     route_table(_read(spark, args), args.rules, lake, args.date, batch_key=batch_key, **options)
-    _show_stored_report(spark, lake, batch_key)
+    _show_batch(spark, lake, batch_key)
 
 
 def _validate(spark: SparkSession, args: Namespace) -> int:
@@ -86,7 +86,7 @@ def _validate(spark: SparkSession, args: Namespace) -> int:
         if args.report:
             BatchTable(args.report).append(report, new_batch_key())
         _show_report(report, args.by)
-        return 0 if report.where("outcome != 'PASSED'").isEmpty() else RULES_NOT_MET
+        return RULES_NOT_MET if has_rows(report.where("outcome != 'PASSED'")) else 0
 
 
 def _lint(spark: SparkSession, args: Namespace) -> int:
@@ -166,10 +166,12 @@ def _source(args: Namespace) -> MessageSource:
     return TopicSource(*args.kafka, from_latest=args.start != "earliest", max_messages_per_batch=args.batch_limit)
 
 
-def _show_stored_report(spark: SparkSession, lake: Lake, batch_key: str) -> None:
+def _show_batch(spark: SparkSession, lake: Lake, batch_key: str) -> None:
     report = lake.report.read_batch(spark, batch_key, REPORT_SCHEMA)
-    if not report.isEmpty():
+    if has_rows(report):
         _show_report(report, [PROCESS_DATE])
+    counts = (f"{count} rows in {layer}" for layer, count in lake.count_batch(spark, batch_key).items())
+    print(f"{batch_key}: {', '.join(counts)}")
 
 
 def _show_report(report: DataFrame, by: Sequence[str]) -> None:

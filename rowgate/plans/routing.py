@@ -9,7 +9,7 @@ from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import column, columns, quoted
@@ -17,7 +17,7 @@ from rowgate.operators.binding import Tables
 from rowgate.operators.scoring import SCORE, STATUS, VALID, NullPolicy, Verdicts, require_unused
 from rowgate.plans.validation import validate
 from rowgate.rules import RuleSet
-from rowgate.session import cached, run_together
+from rowgate.session import cached, has_rows, run_together
 from rowgate.sources.layers import PROCESS_DATE, Lake, Layer, new_batch_key
 from rowgate.sources.rule_files import load_rules
 
@@ -37,12 +37,6 @@ REPORT_SCHEMA = (
 )
 
 
-@dataclass(frozen=True)
-class RoutedCounts:
-    valid: int
-    invalid: int
-
-
 @dataclass(frozen=True)
 class Router:
     """Routes the batches of one feed, be they stored tables or micro-batches.
@@ -73,8 +67,8 @@ class Router:
         batch_id: int | None = None,
         cache: bool = False,
         first_attempt: bool = False,
-    ) -> RoutedCounts:
-        """Route one batch. An empty batch, or an empty layer, writes nothing.
+    ) -> str:
+        """Route one batch and return its key. An empty batch, or an empty layer, writes nothing.
 
         Doing so again under the same ``batch_key`` replaces the batch's output for the dates that
         ``rows`` has, even under other rules. ``first_attempt`` promises that the key is new, which
@@ -84,18 +78,18 @@ class Router:
         batch = _Batch(rows, batch_key or new_batch_key(), may_exist=batch_key is not None and not first_attempt)
 
         def write_report(scored: DataFrame) -> None:
-            if self.rules and not scored.isEmpty():
+            if self.rules and has_rows(scored):
                 self.write_report(self.report(scored, rows.columns), batch.key, batch_id)
 
         with self.scoring(rows, cache) as scored:
-            valid, invalid, _ = run_together(
+            run_together(
                 rows.sparkSession,
                 partial(batch.write_share, self.lake.silver, self.silver_rows(scored)),
                 partial(batch.write_share, self.lake.quarantine, self.quarantine_rows(scored)),
                 partial(write_report, scored),
             )
-        log.info("%s: %d valid, %d invalid", batch.key, valid, invalid)
-        return RoutedCounts(valid, invalid)
+        log.info("batch %s is routed under %s, version %s", batch.key, self.rules.name, self.rules.version)
+        return batch.key
 
     def route_through_gate(self, rows: DataFrame, holding: Layer, batch_key: str | None = None) -> DataFrame:
         """Route ``rows``, but send the valid rows of a date to ``holding`` unless all table rules hold for that date.
@@ -175,8 +169,8 @@ def route_table(
     tables: Tables | None = None,
     null_policy: NullPolicy = NullPolicy.PROPAGATE,
     batch_key: str | None = None,
-) -> RoutedCounts:
-    """Validate and route a stored table as one batch of ``process_date``, by default today in UTC."""
+) -> str:
+    """Route a stored table as one batch of ``process_date``, by default today in UTC; return its key."""
     router = Router(load_rules(rows.sparkSession, rule_file), lake, fields, tables, null_policy)
     day = process_date or dt.datetime.now(dt.UTC).date()
     return router.route(rows.withColumn(PROCESS_DATE, F.lit(day)), batch_key)
@@ -207,18 +201,15 @@ class _Batch:
     key: str
     may_exist: bool
 
-    def write_share(self, layer: Layer, share: DataFrame) -> int:
-        """Store the rows that fall to ``layer``, and return how many they are, counted on their way to the files."""
+    def write_share(self, layer: Layer, share: DataFrame) -> None:
+        """Store the rows that fall to ``layer``, if there are any."""
         earlier = layer.dates_of(share.sparkSession, self.key) if self.may_exist else set()
         if earlier:
             # A date whose rows have all left for other layers would not be overwritten here.
             left = (earlier & _dates_in(self.rows)) - _dates_in(share)
             layer.write_empty_partitions(share, [(day, self.key) for day in left])
-        if share.isEmpty():
-            return 0
-        written = Observation()
-        layer.append(share.observe(written, F.count("*").alias("rows")), self.key)
-        return written.get["rows"]
+        if has_rows(share):
+            layer.append(share, self.key)
 
 
 def _dates_in(rows: DataFrame) -> set[dt.date]:

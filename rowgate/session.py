@@ -82,6 +82,11 @@ def cached(rows: DataFrame) -> Iterator[int]:
         rows.unpersist()
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is a row. This stops at the first partition that has one, while ``isEmpty`` starts on them all."""
+    return bool(rows.selectExpr("true").take(1))
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions side by side and return their results in order.
 

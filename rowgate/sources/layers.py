@@ -159,6 +159,10 @@ class Lake:
         """The rows of both layers, with the name of the one they are stored in as ``layer``."""
         return read_layers(spark, self.layers, schema)
 
+    def count_batch(self, spark: SparkSession, batch_key: str) -> dict[str, int]:
+        """How many rows of one batch each layer holds. No column is read."""
+        return {layer.name: layer.read_batch(spark, batch_key, f"{PROCESS_DATE} date").count() for layer in self.layers}
+
 
 def read_layers(spark: SparkSession, layers: Iterable[Layer], schema: T.StructType | str | None = None) -> DataFrame:
     first, *others = (layer.read(spark, schema).withColumn("layer", F.lit(layer.name)) for layer in layers)

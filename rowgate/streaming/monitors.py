@@ -20,7 +20,7 @@ from rowgate.operators.decoding import PAYLOAD
 from rowgate.operators.scoring import Verdicts, add_verdicts, is_valid
 from rowgate.plans.validation import validate
 from rowgate.rules import RuleSet
-from rowgate.session import cached, session_settings
+from rowgate.session import cached, has_rows, session_settings
 from rowgate.sources.keyed_table import KeyedTable
 from rowgate.sources.layers import BatchTable
 from rowgate.streaming.batches import MessageStream, MicroBatch
@@ -51,7 +51,7 @@ def start_micro_batch_checks(
     may_reread = bool(rules.table_rules) or Verdicts.on(messages, rules, tables, by, skip_faulty=True).need_joins
 
     def check(batch: MicroBatch) -> None:
-        if batch.rows.isEmpty():
+        if not has_rows(batch.rows):
             return
         with cached(batch.rows) if may_reread else nullcontext():
             findings = validate(batch.rows, rules, by=by, fields=stream.schema.names, tables=tables)

@@ -13,7 +13,7 @@ from rowgate.operators.binding import Tables
 from rowgate.operators.decoding import PAYLOAD
 from rowgate.operators.scoring import NullPolicy
 from rowgate.plans.routing import Router
-from rowgate.session import run_together
+from rowgate.session import has_rows, run_together
 from rowgate.sources.keyed_table import KeyedTable
 from rowgate.sources.layers import Lake
 from rowgate.sources.rule_files import load_rules
@@ -62,7 +62,7 @@ def start_upserting(spark: SparkSession, stream: MessageStream, router: Router,
 
     def upsert(batch: MicroBatch) -> None:
         def store_if_any(store: Callable[[DataFrame, str], object], rows: DataFrame) -> None:
-            if not rows.isEmpty():
+            if has_rows(rows):
                 store(rows, batch.key)
 
         with router.scoring(batch.rows, cache=True) as scored:

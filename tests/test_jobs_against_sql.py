@@ -1,6 +1,7 @@
 """Every job with an exactly defined result gives what DuckDB computes from the same tables."""
 
 import importlib
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,11 +13,21 @@ def sql_of(job: Job) -> str | None:
     return getattr(importlib.import_module(f"{job.__module__}_sql"), f"{job.__name__.upper()}_SQL", None)
 
 
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir):
+    """The rows of each selected job. On tables this small a job mostly waits, so several run at a time."""
+    selected = [item for item in request.session.items if item.function is test_job_matches_its_sql]
+    jobs = [item.callspec.params["job"] for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {job: pool.submit(lambda job: rows_of(job(spark, odd_dir)), job) for job in jobs}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("job", [job for job in all_jobs().values() if sql_of(job)])
-def test_job_matches_its_sql(spark, odd_dir, job):
+def test_job_matches_its_sql(results, odd_dir, job):
     expected = run_sql(sql_of(job), odd_dir)
     assert expected
-    assert_same_rows(rows_of(job(spark, odd_dir)), expected)
+    assert_same_rows(results[job].result(), expected)
 
 
 def test_jobs_without_sql_have_tests_of_their_own():

@@ -7,7 +7,6 @@ import pytest
 
 from rowgate import Router, RuleError, RuleSet, expect, route_table, save_rules
 from rowgate.plans import maintenance
-from rowgate.plans.routing import RoutedCounts
 from rowgate.sources.keyed_table import KeyedTable
 from rowgate.sources.layers import Layer
 
@@ -37,7 +36,8 @@ def data_files(layer, below=""):
 
 
 def test_verdicts_are_kept_in_quarantine_only_and_table_rules_do_not_route(spark, people, lake):
-    assert Router(ages_from(18), lake).route(people) == RoutedCounts(valid=2, invalid=2)
+    batch_key = Router(ages_from(18), lake).route(people)
+    assert lake.count_batch(spark, batch_key) == {"silver": 2, "quarantine": 2}
     assert placement(spark, lake) == [(10, "quarantine"), (15, "quarantine"), (20, "silver"), (40, "silver")]
     assert set(lake.quarantine.read(spark).columns) - set(lake.silver.read(spark).columns) == {"rule_0"}
     report = lake.report.read(spark).collect()
@@ -48,8 +48,9 @@ def test_verdicts_are_kept_in_quarantine_only_and_table_rules_do_not_route(spark
     }
 
 
-def test_nothing_is_written_for_an_empty_batch_or_layer(people, lake):
-    assert Router(ages_from(0), lake).route(people.limit(0)) == RoutedCounts(0, 0)
+def test_nothing_is_written_for_an_empty_batch_or_layer(spark, people, lake):
+    batch_key = Router(ages_from(0), lake).route(people.limit(0))
+    assert lake.count_batch(spark, batch_key) == {"silver": 0, "quarantine": 0}
     assert not Path(lake.silver.path).parent.exists()
     Router(ages_from(0), lake).route(people)
     assert not Path(lake.quarantine.path).exists()

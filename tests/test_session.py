@@ -4,7 +4,7 @@ from types import SimpleNamespace
 
 import pytest
 
-from rowgate.session import cached, new_run_folder, run_together, session_settings, shared_folder
+from rowgate.session import cached, has_rows, new_run_folder, run_together, session_settings, shared_folder
 
 
 def test_runs_get_folders_of_their_own_below_the_configured_one(spark):
@@ -28,6 +28,12 @@ def test_settings_and_caches_are_given_back_after_a_failure(spark):
     assert not rows.storageLevel.useDisk
 
 
+def test_looking_for_a_row_stops_at_the_first_partition_that_has_one(spark):
+    numbers = spark.range(64, numPartitions=64)
+    assert has_rows(numbers.where("if(id = 0, true, raise_error('a later partition was read'))"))
+    assert has_rows(numbers.where("id = 63")) and not has_rows(numbers.where("id = 64"))
+
+
 def test_a_failing_action_waits_for_the_others(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
