@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import logging
 import sys
+import traceback
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -47,9 +49,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("rowgate").setLevel(logging.INFO)
     try:
         return args.run(build_session(args.master), args) or 0
-    except (RuleError, FileNotFoundError, FileExistsError) as error:
+    except (RuleError, AnalysisException, FileNotFoundError, FileExistsError) as error:
         print(f"rowgate {args.command}: {type(error).__name__}: {error}", file=sys.stderr)
-        return CANNOT_RUN
+    except Exception:
+        # Python's own exit code for this would read as if rules had failed.
+        traceback.print_exc()
+    return CANNOT_RUN
 
 
 def _stream(spark: SparkSession, args: Namespace) -> None:

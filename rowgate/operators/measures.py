@@ -9,10 +9,11 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.columns import columns, record
+from rowgate.functions.columns import columns
 from rowgate.operators.binding import Operand
 from rowgate.operators.frequencies import OCCURRENCES, TAG, ValueStack
 from rowgate.operators.ordering import ROW_COUNT, Trend, check_trends
+from rowgate.operators.overlap import count_overlap
 from rowgate.operators.quantiles import QuantileRequest, exact_quantiles
 from rowgate.rules import RuleError
 
@@ -114,17 +115,14 @@ class Measures:
     def overlap(self, identity: str, key: Column, members: DataFrame, with_null: bool) -> tuple[Column, Column, Column]:
         """The sizes of a column's set of values, of a stored set, and of their intersection.
 
-        Requests with the same ``identity`` share one join, which sees each value once per group.
+        Requests with the same ``identity`` share one pass.
         """
         self._require_stored_rows()
         if identity not in self._overlaps:
             name = self._new_name()
-            expected = members.toDF("_member").distinct()
-            actual = self._rows.select(*columns(self._by), key.alias("_actual")).distinct()
-            matched = actual.join(expected, F.col("_actual") == F.col("_member"), "left")
-            sizes = record(actual=F.count("*" if with_null else "_actual"), common=F.count("_member"))
-            self._own_passes.append(matched.groupBy(*columns(self._by)).agg(sizes.alias(name)))
-            self._overlaps[identity] = name, expected.agg(F.count("_member")).scalar()
+            counted, expected_count = count_overlap(self._rows, key, members, name, self._by, with_null=with_null)
+            self._own_passes.append(counted)
+            self._overlaps[identity] = name, expected_count
         name, expected_count = self._overlaps[identity]
         return _or_zero(F.col(f"{name}.actual")), expected_count, _or_zero(F.col(f"{name}.common"))
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 
@@ -46,7 +46,7 @@ class Verdicts:
 
     rules: RuleSet
     lookups: Lookups
-    columns: Sequence[Column]
+    columns: Mapping[str, Column]
 
     @classmethod
     def on(
@@ -65,7 +65,7 @@ class Verdicts:
         With ``skip_faulty``, rules with either kind of fault are warned about and left out.
         """
         require_unused(rows, rules.row_rules.labels)
-        lookups, applied, verdicts = Lookups(rows, by), [], []
+        lookups, applied, verdicts = Lookups(rows, by), [], {}
         for rule in rules.row_rules:
             try:
                 verdict = row_verdict(rule, lookups, tables)
@@ -78,7 +78,7 @@ class Verdicts:
                 log.warning("%s of %s rejects no row: %s", rule.label, rules.name, error)
                 verdict = F.lit(True)
             applied.append(rule)
-            verdicts.append(verdict.alias(rule.label))
+            verdicts[rule.label] = verdict
         return cls(RuleSet(tuple(applied), rules.name), lookups, verdicts)
 
     @property
@@ -87,7 +87,7 @@ class Verdicts:
 
     def judged(self) -> DataFrame:
         """The rows with their verdicts, which are all added in one projection."""
-        return self.lookups.joined().select("*", *self.columns).drop(*self.lookups.flags)
+        return self.lookups.joined().withColumns(dict(self.columns)).drop(*self.lookups.flags)
 
     def scored(self, null_policy: NullPolicy = NullPolicy.PROPAGATE) -> DataFrame:
         """The rows with their verdicts, ``score`` and ``status``."""

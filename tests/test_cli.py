@@ -56,6 +56,12 @@ def test_lint_names_the_faulty_rules(records, capsys):
     assert main(["lint", records, "--rules", "no-such-file.yaml"]) == CANNOT_RUN
 
 
+@pytest.mark.parametrize("name", ["missing", "unreadable"])
+def test_a_table_that_cannot_be_read_is_not_taken_for_failed_rules(spark, tmp_path, name):
+    (tmp_path / "unreadable").write_text("not a Parquet file")
+    assert main(["validate", f"{tmp_path}/{name}", *STANDARD]) == CANNOT_RUN
+
+
 def test_profile_reads_other_formats(spark, tmp_path, capsys):
     (tmp_path / "people.csv").write_text("contact\nsomeone@mail.example\n")
     assert main(["profile", f"{tmp_path}/people.csv", "--format", "csv"]) == 0

@@ -144,6 +144,13 @@ def test_groups_are_judged_apart_and_expected_groups_even_without_rows(frame):
     }
 
 
+def test_each_group_is_compared_with_the_whole_stored_set(frame, tables):
+    same = expect("column_distinct_values_to_equal_set", "role", value_set_from=GRANTED, ignore_nulls=True)
+    findings = judge_table(frame(SCHEMA, ROWS), RuleSet.named(same=same), by=["transaction_date"], tables=tables)
+    counts = findings.orderBy("transaction_date").select("same.unexpected_count", "same.missing_count")
+    assert list(map(tuple, counts.collect())) == [(0, 1), (1, 1), (1, 2), (1, 2)]
+
+
 @pytest.mark.parametrize(
     "rule, complaint",
     [
