@@ -40,7 +40,7 @@ class Measures:
         self._tags: dict[str, int] = {}
         self._over_values: list[Column] = []
         self._series: dict[str, Column] = {}
-        self._quantiles: dict[QuantileRequest, str] = {}
+        self._quantiles: dict[str, QuantileRequest] = {}
         self._trends: dict[str, tuple[Column, list[Trend]]] = {}
         self._overlaps: dict[str, tuple[str, Column]] = {}
         self.row_count = _or_zero(F.col(ROW_COUNT))
@@ -100,9 +100,9 @@ class Measures:
         self._require_stored_rows()
         self._series.setdefault(operand.name, operand.value)
         request = QuantileRequest(list(self._series).index(operand.name), float(fraction))
-        if request not in self._quantiles:
-            self._quantiles[request] = self._new_name()
-        return F.col(f"{self._quantiles[request]}._lower"), F.col(f"{self._quantiles[request]}._upper")
+        name = self._new_name()
+        self._quantiles[name] = request
+        return F.col(f"{name}.lower"), F.col(f"{name}.upper")
 
     def trend(self, operand: Operand, order: Operand, rising: bool) -> tuple[Column, Column, Column]:
         """The number of steps along ``order``, how many break the trend, and the order value of the first that does."""
@@ -144,7 +144,7 @@ class Measures:
 
         passes = [counting[0], *(other.drop(ROW_COUNT) for other in counting[1:]), *self._own_passes]
         if self._quantiles:
-            passes.append(self._quantile_pass())
+            passes.append(exact_quantiles(self._rows, list(self._series.values()), self._quantiles, self._by))
         if len(passes) == 1 and expected_groups is None:
             return passes[0]
         return self._side_by_side(passes, expected_groups)
@@ -162,14 +162,6 @@ class Measures:
         merged = together.groupBy(*keys).agg(*(F.first(name, ignorenulls=True).alias(name) for name in names))
         return merged.select(*keys, *(f"{name}.*" for name in names))
 
-    def _quantile_pass(self) -> DataFrame:
-        found = exact_quantiles(self._rows, list(self._series.values()), list(self._quantiles), self._by)
-        picks = (
-            F.expr(f"max(if(_request = {index}, struct(_lower, _upper), NULL)) AS {name}")
-            for index, name in enumerate(self._quantiles.values())
-        )
-        return found.groupBy(*columns(self._by)).agg(*picks)
-
     def _new_name(self) -> str:
         return f"_measure_{next(self._numbers)}"
 

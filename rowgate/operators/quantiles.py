@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -11,7 +11,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowgate.functions.columns import columns
+from rowgate.functions.columns import columns, record
 from rowgate.functions.statistics import finite, not_nan
 
 MIN_BANDS = 128
@@ -25,26 +25,13 @@ class QuantileRequest:
     fraction: float
 
 
-def with_bands(rows: DataFrame, value: str, band: str, band_count: int) -> DataFrame:
-    """Number the rows by ascending ranges of the double column ``value`` that hold similar row counts.
-
-    The edges come from a sketch and are fixed here, so every later pass and retry agrees on them.
-    """
-    shares = [edge / band_count for edge in range(1, band_count)] or [0.0]
-    edges = rows.select(finite(F.col(value)).alias(value)).approxQuantile(value, shares, 0.25 / band_count)
-    splits = [-math.inf, *(sorted(set(edges)) or [0.0]), math.inf]
-    return Bucketizer(splits=splits, inputCol=value, outputCol=band).transform(rows).withColumn(
-        band, F.col(band).cast("int")
-    )
-
-
 def exact_quantiles(
-    rows: DataFrame, numbers: Sequence[Column], requests: Sequence[QuantileRequest], by: Sequence[str] = ()
+    rows: DataFrame, numbers: Sequence[Column], requests: Mapping[str, QuantileRequest], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group with values and per request: ``by``, ``_request`` (its index), ``_lower``, ``_upper``.
+    """One row per group that has values, with a struct of ``lower`` and ``upper`` under the name of each request.
 
-    Of the ``n`` values that are neither null nor NaN, ``_lower`` is the one at position
-    ``ceil(fraction * n)`` and ``_upper`` the one at ``floor(fraction * n) + 1``. The two differ only
+    Of the ``n`` values that are neither null nor NaN, ``lower`` is the one at position
+    ``ceil(fraction * n)`` and ``upper`` the one at ``floor(fraction * n) + 1``. The two differ only
     where the fraction falls between two values, as for the median of an even count.
 
     A first pass cuts the values into bands. A second counts each band, which tells in which band a
@@ -52,18 +39,32 @@ def exact_quantiles(
     """
     group = F.struct(*columns(by), F.col("_series")).alias("_group")
     stacked = rows.select(*columns(by), F.posexplode(F.array(*map(not_nan, numbers))).alias("_series", "_value"))
-    values = stacked.where("_value IS NOT NULL").select(group, "_series", "_value")
-    band_count = max(MIN_BANDS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    banded = with_bands(values, "_value", "_band", band_count)
+    banded = _with_bands(stacked.where("_value IS NOT NULL").select(group, "_series", "_value"))
 
-    targets = _locate_positions(banded, requests)
+    targets = _locate_positions(banded, list(requests.values()))
     # At most one row per column and band, however large the table is.
     wanted = F.broadcast(targets.select("_series", "_band").distinct())
     counts = banded.join(wanted, ["_series", "_band"], "left_semi").groupBy("_group", "_band", "_value").count()
     walked = counts.withColumn("_reached", _running_count(["_group", "_band"], "_value"))
     found = walked.join(targets, ["_group", "_band"]).where("_position > _reached - count AND _position <= _reached")
-    bounds = found.groupBy("_group", "_request").agg(F.min("_value").alias("_lower"), F.max("_value").alias("_upper"))
-    return bounds.select("_group.*", "_request", "_lower", "_upper").drop("_series")
+    answers = []
+    for index, name in enumerate(requests):
+        value = F.expr(f"if(_request = {index}, _value, NULL)")
+        answers.append(record(lower=F.min(value), upper=F.max(value)).alias(name))
+    return found.select("_group.*", "_request", "_value").groupBy(*columns(by)).agg(*answers)
+
+
+def _with_bands(values: DataFrame) -> DataFrame:
+    """Add ``_band``, which numbers ascending ranges of ``_value`` that hold similar row counts.
+
+    The edges come from a sketch and are fixed here, so every later pass and retry agrees on them.
+    """
+    band_count = max(MIN_BANDS, int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shares = [edge / band_count for edge in range(1, band_count)]
+    edges = values.select(finite(F.col("_value")).alias("_value")).approxQuantile("_value", shares, 0.25 / band_count)
+    splits = [-math.inf, *(sorted(set(edges)) or [0.0]), math.inf]
+    banded = Bucketizer(splits=splits, inputCol="_value", outputCol="_band").transform(values)
+    return banded.withColumn("_band", F.col("_band").cast("int"))
 
 
 def _locate_positions(banded: DataFrame, requests: Sequence[QuantileRequest]) -> DataFrame:

@@ -31,6 +31,14 @@ def visible_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
+def count_data_files(spark: SparkSession, path: str) -> int:
+    """How many files Spark would read from a flat folder, or 1 for a file. Their names stay in the JVM."""
+    if not is_folder(spark, path):
+        return 1
+    system, visible = _locate(spark, f"{path}/[^_.]*")
+    return len(system.globStatus(visible))
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()

@@ -1,6 +1,8 @@
 """Decoding JSON payloads and typing text. All payloads are made up for the tests, the broken ones on purpose."""
 
 import datetime as dt
+import json
+import random
 
 import pytest
 
@@ -51,6 +53,35 @@ def test_faults_are_named_and_keep_their_bytes(messages):
     assert [tuple(row) for row in faults.collect()] == [(raw, fault, bad) for raw, _, fault, bad in CASES if fault]
 
 
+def damaged_payloads():
+    """Every cut of a few payloads, and copies with one character dropped, replaced or added."""
+    chance = random.Random(5)
+    for whole in [
+        '{"id": "a\\u00e9\\n", "age": 41, "salary": -1.5e3, "meta": {"tags": [1, "x", null]}}',
+        '{"meta": [true, {}], "age": "41", "salary": [1, {"a": 2}], "id": "b"}',
+    ]:
+        yield from (whole[:end] for end in range(len(whole)))
+        for _ in range(1500):
+            at = chance.randrange(len(whole))
+            yield whole[:at] + chance.choice(["", *'{}[]",:\\ .-0e1x']) + whole[at + chance.randrange(2) :]
+
+
+def read_with_python(text):
+    """The fields of a payload, or None where there is no single right answer."""
+    try:
+        sent = json.loads(text)
+    except json.JSONDecodeError as error:
+        return None if error.msg == "Extra data" and text.lstrip().startswith("{") else NOTHING
+    key, age, salary = map(sent.get, SCHEMA.names)
+    return key, age if type(age) is int else None, float(salary) if type(salary) in (int, float) else None
+
+
+def test_damaged_payloads_decode_as_they_do_in_python(frame):
+    expected = {text: fields for text in damaged_payloads() if (fields := read_with_python(text))}
+    decoded = decode_payloads(frame("payload binary", [text.encode() for text in expected]), SCHEMA)
+    assert {row.payload.decode(): row[1:] for row in decoded.collect()} == expected
+
+
 def test_fields_may_not_hide_message_columns(frame):
     with pytest.raises(ValueError, match="already have"):
         decode_payloads(frame("ID string, payload binary", []), SCHEMA)

@@ -21,22 +21,25 @@ def test_exact_quantiles_equal_those_of_a_sorted_list(frame):
         "spread": [chance.lognormvariate(0, 3) for _ in range(1000)],
         "hot": [chance.choice([5.0, 5.0, chance.uniform(-9, 9)]) for _ in range(700)],
         "odd": [-math.inf, math.inf, math.inf, 0.0, -0.0, math.nan, None, 1e308],
+        "zeros": [chance.choice([0.0, -0.0, -1e-9, 1e-9]) for _ in range(300)],
         "empty": [None, math.nan],
         None: [3.0],
     }
     fractions = ["0", "0.07", "0.5", "0.999", "1"]
     rows = frame("name string, value double", [(name, value) for name, values in groups.items() for value in values])
-    requests = [QuantileRequest(series, float(fraction)) for series in (0, 1) for fraction in fractions]
+    asked = {f"q{index}": pair for index, pair in enumerate(itertools.product((0, 1), fractions))}
+    requests = {label: QuantileRequest(series, float(fraction)) for label, (series, fraction) in asked.items()}
     found = exact_quantiles(rows, [F.col("value"), -F.col("value")], requests, by=["name"])
 
     expected = {}
-    for name, (index, (sign, fraction)) in itertools.product(groups, enumerate(itertools.product((1, -1), fractions))):
-        ordered = sorted(sign * value for value in groups[name] if value is not None and not math.isnan(value))
+    for name, (label, (series, fraction)) in itertools.product(groups, asked.items()):
+        present = (value for value in groups[name] if value is not None and not math.isnan(value))
+        ordered = sorted(-value if series else value for value in present)
         position = Fraction(fraction) * len(ordered)
         if ordered:
             lower, upper = max(math.ceil(position) - 1, 0), min(math.floor(position), len(ordered) - 1)
-            expected[name, index] = ordered[lower], ordered[upper]
-    assert {row[:2]: row[2:] for row in found.collect()} == expected
+            expected[name, label] = ordered[lower], ordered[upper]
+    assert {(row.name, label): tuple(row[label]) for row in found.collect() for label in asked} == expected
 
 
 def walk(points, rising):
