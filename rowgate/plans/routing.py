@@ -70,10 +70,10 @@ class Router:
     ) -> str:
         """Route one batch and return its key. An empty batch, or an empty layer, writes nothing.
 
-        Doing so again under the same ``batch_key`` replaces the batch's output for the dates that
-        ``rows`` has, even under other rules. ``first_attempt`` promises that the key is new, which
-        saves looking for earlier output. ``cache`` suits rows that are costly to produce; a stored
-        table is better read again for each layer than copied into executor storage.
+        Doing so again under the same ``batch_key``, even with other rules, replaces the batch's report
+        and its rows of the dates that ``rows`` has. ``first_attempt`` promises that the key is new,
+        which saves looking for earlier output. ``cache`` suits rows that are costly to produce; a
+        stored table is better read again for each layer than copied into executor storage.
         """
         batch = _Batch(rows, batch_key or new_batch_key(), may_exist=batch_key is not None and not first_attempt)
 

@@ -20,6 +20,7 @@ MESSAGE_LOG_SCHEMA = (
 )
 
 _BATCH_BYTES_PER_CORE = 256 * 2**20
+_MESSAGES_PER_TASK = 1_000_000
 
 
 class MessageSource(Protocol):
@@ -29,7 +30,11 @@ class MessageSource(Protocol):
 
 @dataclass(frozen=True)
 class TopicSource:
-    """A Kafka topic. Offsets that the broker no longer has are skipped and do not stop the job."""
+    """A Kafka topic. Offsets that the broker no longer has are skipped and do not stop the job.
+
+    A backlog is worked off ``max_messages_per_batch`` at a time, by default a million per core, and
+    a topic partition with much of it is split over several tasks.
+    """
 
     servers: str
     topic: str
@@ -37,19 +42,20 @@ class TopicSource:
     max_messages_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def reader_options(self) -> dict[str, str]:
-        options = {
+    def reader_options(self, cores: int) -> dict[str, str]:
+        return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.topic,
             "startingOffsets": "latest" if self.from_latest else "earliest",
             "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(self.max_messages_per_batch or _MESSAGES_PER_TASK * cores),
+            "maxRecordsPerPartition": str(_MESSAGES_PER_TASK),
+            **self.options,
         }
-        if self.max_messages_per_batch:
-            options["maxOffsetsPerTrigger"] = str(self.max_messages_per_batch)
-        return {**options, **self.options}
 
     def open(self, spark: SparkSession, checkpoint: str) -> DataFrame:
-        return topic_records_as_messages(spark.readStream.format("kafka").options(**self.reader_options()).load())
+        options = self.reader_options(spark.sparkContext.defaultParallelism)
+        return topic_records_as_messages(spark.readStream.format("kafka").options(**options).load())
 
 
 @dataclass(frozen=True)

@@ -195,13 +195,15 @@ def test_a_replay_delivers_every_message_once_in_enough_batches(spark, stream, s
     assert Counter(row.message_id for rows in seen for row in rows) == Counter(range(4))
 
 
-def test_a_topic_is_read_from_its_end_and_over_lost_offsets():
-    assert TopicSource("broker.example:9092", "profiles", max_messages_per_batch=500).reader_options() == {
+@pytest.mark.parametrize("limit, per_batch", [(500, "500"), (None, "8000000")])
+def test_a_topic_is_read_from_its_end_over_lost_offsets_and_in_bounded_batches(limit, per_batch):
+    assert TopicSource("broker.example:9092", "profiles", max_messages_per_batch=limit).reader_options(cores=8) == {
         "kafka.bootstrap.servers": "broker.example:9092",
         "subscribe": "profiles",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
-        "maxOffsetsPerTrigger": "500",
+        "maxOffsetsPerTrigger": per_batch,
+        "maxRecordsPerPartition": "1000000",
     }
 
 
