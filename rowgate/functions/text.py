@@ -40,6 +40,9 @@ _STRFTIME_DIRECTIVES = {
 }
 _STRFTIME_SHORTHANDS = {"%F": "%Y-%m-%d", "%T": "%H:%M:%S"}
 
+# Formats that Spark can parse as they stand: directives between characters that mean nothing in its patterns.
+_PLAINLY_SEPARATED = re.compile(r"%\w(?:[-/:., ]+%\w)*")
+
 
 def reads_as(text: Column, data_type: T.DataType) -> Column:
     """Whether ``text`` can be read as ``data_type``; false for null. A fraction does not spoil an integer."""
@@ -62,8 +65,8 @@ def parse_as(text: Column, data_type: T.DataType) -> Column:
 def follows_strftime(text: Column, strftime_format: str) -> Column:
     """Whether the whole of ``text`` follows the format and names a real date and time; false for null.
 
-    A regular expression checks the layout and lifts out the fields. Only text of the right layout
-    reaches Spark's calendar check, which is the costly part for a value that fails.
+    A regular expression checks the layout and, for unusual formats, lifts out the fields. Only text
+    of the right layout reaches Spark's calendar check, which is the costly part for a value that fails.
     """
     spelled_out = re.sub("%.", lambda found: _STRFTIME_SHORTHANDS.get(found[0], found[0]), strftime_format)
     layout, patterns = [], []
@@ -79,8 +82,12 @@ def follows_strftime(text: Column, strftime_format: str) -> Column:
     if not patterns:
         raise ValueError(f"the format {strftime_format!r} has no directive")
     whole = rf"\A{''.join(layout)}\z"
-    fields = F.regexp_replace(text, whole, " ".join(f"${group + 1}" for group in range(len(patterns))))
-    exists = F.isnotnull(F.try_to_timestamp(fields, F.lit(" ".join(patterns))))
+    if _PLAINLY_SEPARATED.fullmatch(spelled_out):
+        fields, pattern = text, re.sub("%.", lambda found: _STRFTIME_DIRECTIVES[found[0]][0], spelled_out)
+    else:
+        spaced = " ".join(f"${group + 1}" for group in range(len(patterns)))
+        fields, pattern = F.regexp_replace(text, whole, spaced), " ".join(patterns)
+    exists = F.isnotnull(F.try_to_timestamp(fields, F.lit(pattern)))
     return F.when(text.rlike(whole), exists).otherwise(False)
 
 

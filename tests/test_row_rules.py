@@ -110,6 +110,14 @@ CASES = [
         passing=["03 Feb '25 at 23:59"],
         failing=["03 Feb '25 at 24:00", "03 Fab '25 at 10:00", "03 Feb 25 at 10:00"],
     ),
+    values(
+        "match_strftime_format",
+        "string",
+        strftime_format="%F %T.%f",
+        passing=["2025-02-03 23:59:59.000001"],
+        failing=["2025-02-03 23:59:60.000001", "2025-02-03 23:59:59.1"],
+    ),
+    values("match_strftime_format", "string", strftime_format="%Y%m%d", passing=["20250203"], failing=["20250230"]),
     values(
         "be_dateutil_parseable",
         "string",
