@@ -8,12 +8,12 @@ from pyspark.sql import SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
@@ -24,7 +24,7 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of ``folder`` that Spark would read; none if the folder does not exist."""
-    system, location = _locate(spark, folder)
+    system, location = locate(spark, folder)
     if not system.exists(location):
         return []
     names = (status.getPath().getName() for status in system.listStatus(location))
@@ -35,17 +35,17 @@ def count_data_files(spark: SparkSession, path: str) -> int:
     """How many files Spark would read from a flat folder, or 1 for a file. Their names stay in the JVM."""
     if not is_folder(spark, path):
         return 1
-    system, visible = _locate(spark, f"{path}/[^_.]*")
+    system, visible = locate(spark, f"{path}/[^_.]*")
     return len(system.globStatus(visible))
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         raise FileNotFoundError(path)
     stream = _without_checksums(system).open(location)
@@ -56,17 +56,28 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_text(spark: SparkSession, path: str, text: str, *, overwrite: bool = False) -> None:
-    system, location = _locate(spark, path)
+    write_bytes(spark, path, text.encode("utf-8"), overwrite=overwrite)
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes, *, overwrite: bool = False) -> None:
+    system, location = locate(spark, path)
     if not overwrite and system.exists(location):
         raise FileExistsError(path)
     stream = _without_checksums(system).create(location, overwrite)
     try:
-        stream.write(bytearray(text.encode("utf-8")))
+        stream.write(bytearray(content))
     finally:
         stream.close()
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the scheme and authority that Spark would assume for it."""
+    system, location = locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system and path objects for ``path``."""
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
