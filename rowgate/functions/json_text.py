@@ -1,39 +1,98 @@
-"""Parsing and classifying JSON text."""
+"""Parsing and classifying JSON text of any size and depth."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowgate.functions.columns import record
 from rowgate.functions.predicates import holds, unless_null
 
 CORRUPT = "_corrupt_record"
 
+INTEGER = r"-?(?:0|[1-9][0-9]*)"
+NUMBER = rf"{INTEGER}(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+
+# Spark's parser refuses more than this many levels or digits unless it is told otherwise, and longer keys always.
+DEFAULT_LIMIT = 1000
+KEY_LIMIT = 50_000
+
 # Standard JSON only. In particular, the quoted word "NaN" is text and never a number.
-_STRICT_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": CORRUPT,
-}
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT}
+_ANY_SIZE = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+
+# All repetitions are possessive, so Java's matcher needs neither backtracking nor a deep stack.
+_STRING = r"""(?s:"(?:[^"\\]++|\\.)*+"?|'(?:[^'\\]++|\\.)*+'?)"""
+_TOKEN = rf"""{_STRING}|[\[\]{{}}:,]|[^\[\]{{}}:,"' \t\r\n]++"""
+_KEY_CHARACTER = r"""(?!\1)[^\\\x00-\x1f]|\\(?:\1|["\\/bfnrt]|u[0-9a-fA-F]{4})"""
+_LONG_KEY_OR_STRING = rf"""(["'])(?:{_KEY_CHARACTER}){{{KEY_LIMIT // 2},}}+(\1\s*+:)|({_STRING})"""
 
 _KIND_OF_TYPE = {"STRING": "string", "VOID": "json_null", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
+_KIND_OF_START = {'"': "string", "n": "json_null", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
 
-def parse_object(text: Column, schema: T.StructType) -> Column:
-    """A struct of the fields of ``schema``, plus ``CORRUPT``, which is set if anything did not parse."""
-    return F.from_json(text, T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())]), _STRICT_JSON)
+def parse_object(text: Column, schema: T.StructType, **options: str) -> Column:
+    """A struct of the fields of ``schema``, plus ``CORRUPT``, which is set if anything did not parse.
 
+    Keys that are too long for the parser cannot be fields of the schema, so it is shown empty ones in their place.
+    """
+    without_long_keys = F.regexp_replace(text, _LONG_KEY_OR_STRING, "$1$2$3")
+    readable = F.when(F.octet_length(text) > KEY_LIMIT, without_long_keys).otherwise(text)
+    return F.from_json(readable, _with_corrupt(schema), {**_STRICT_JSON, **_ANY_SIZE, **options})
 
-def is_json_object(text: Column) -> Column:
+
+def is_json_object(text: Column, **options: str) -> Column:
     """Whether ``text`` is a complete JSON object; never null."""
     clean = F.struct(F.lit(None).cast("string").alias(CORRUPT))
-    return holds(parse_object(text, T.StructType()) == clean)
+    return holds(parse_object(text, T.StructType(), **options) == clean)
 
 
 def is_json_parseable(text: Column) -> Column:
-    """Whether ``text`` starts with a complete JSON value of any kind. Single quotes are tolerated."""
-    return unless_null(text, F.isnotnull(F.get_json_object(text, "$")))
+    """Whether ``text`` starts with a complete JSON value of any kind. Single quotes are tolerated.
+
+    The quick test has the parser's default limits, so what it rejects is read again if it could have hit one.
+    """
+    first_value = _with_top_level(text, lambda tokens, ends: F.array_join(F.slice(tokens, 1, F.array_max(ends)), " "))
+    wrapped = F.concat(F.lit('{"value":'), first_value, F.lit("}"))
+    is_large_value = (F.octet_length(text) > DEFAULT_LIMIT) & is_json_object(wrapped, allowSingleQuotes="true")
+    return unless_null(text, F.isnotnull(F.get_json_object(text, "$")) | is_large_value)
+
+
+def object_keys(text: Column) -> Column:
+    """The top-level keys of a JSON object; null for anything else."""
+    return F.when(is_json_object(text), F.coalesce(F.json_object_keys(text), _sent_members(text)["key"]))
+
+
+def sent_values(text: Column, keys: Sequence[str]) -> Column:
+    """For each key, its value in a valid JSON object exactly as it is spelt, less the white space between tokens.
+
+    This is many times slower than the parser, which respells fractions and cannot give back very deep values.
+    """
+
+    def pick(members: Column) -> Column:
+        def last_value(key: Column) -> Column:
+            return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"]
+
+        return F.transform(F.lit(list(keys)), last_value)
+
+    return once(_sent_members(text), pick)
+
+
+def sent_kind(value: Column) -> Column:
+    """The JSON kind of one of the ``sent_values``. SQL null is ``absent``, and an ``integer`` fits 32 bits."""
+    kind = F.when(F.isnull(value), "absent")
+    for start, name in _KIND_OF_START.items():
+        kind = kind.when(value.startswith(start), name)
+    return kind.when(F.isnotnull(value.try_cast("int")), "integer").otherwise("other_number")
+
+
+def parse_variants(text: Column, keys: Sequence[str]) -> Column:
+    """A struct of untyped values and ``CORRUPT``. Variants are built by recursion, so the default limits stay on."""
+    schema = T.StructType([T.StructField(key, T.VariantType()) for key in keys])
+    return F.from_json(text, _with_corrupt(schema), _STRICT_JSON)
 
 
 def stored_type(value: Column) -> Column:
@@ -42,9 +101,49 @@ def stored_type(value: Column) -> Column:
 
 
 def json_kind(value: Column, stored_as: Column) -> Column:
-    """The JSON kind of a variant of this ``stored_type``. SQL null is ``absent``, and an ``integer`` fits 32 bits."""
+    """The JSON kind of a variant of this ``stored_type``, named as by ``sent_kind``."""
     kind = F.when(F.isnull(stored_as), "absent")
     for type_name, name in _KIND_OF_TYPE.items():
         kind = kind.when(stored_as == type_name[:4], name)
     is_integer = F.when(stored_as == "BIGI", F.isnotnull(value.cast("bigint").try_cast("int")))
     return kind.when(is_integer, "integer").otherwise("other_number")
+
+
+def once(costly: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(costly)``, with ``costly`` computed once however often it is referred to."""
+    return F.transform(F.array(costly), use)[0]
+
+
+def _with_corrupt(schema: T.StructType) -> T.StructType:
+    return T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
+
+
+def _sent_members(text: Column) -> Column:
+    def members(tokens: Column, ends: Column) -> Column:
+        def member(before: Column, end: Column) -> Column:
+            key = F.concat(F.lit("["), F.get(tokens, before), F.lit("]"))
+            value = F.array_join(F.slice(tokens, before + 3, F.greatest(end - before - 3, F.lit(0))), "")
+            return record(key=F.get(F.from_json(key, "array<string>", _ANY_SIZE), 0), value=value)
+
+        return F.zip_with(F.slice(F.array_prepend(ends, 1), 1, F.size(ends)), ends, member)
+
+    return _with_top_level(text, members)
+
+
+def _with_top_level(text: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` the tokens of ``text`` and the places, from 1, of its first value's own commas and last token."""
+
+    def step(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        place = state["place"] + 1
+        is_end = (depth <= 0) | ((depth == 1) & (token == ","))
+        ends = F.when(is_end, F.array_append(state["ends"], place)).otherwise(state["ends"])
+        is_over = (state["place"] > 0) & (state["depth"] <= 0)
+        return F.when(is_over, state).otherwise(record(depth=depth, place=place, ends=ends))
+
+    def closed_ends(tokens: Column) -> Column:
+        start = record(depth=0, place=0, ends=F.array().cast("array<int>"))
+        return F.aggregate(tokens, start, step, lambda state: F.when(state["depth"] == 0, state["ends"]))
+
+    all_tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return once(all_tokens, lambda tokens: once(closed_ends(tokens), lambda ends: use(tokens, ends)))

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from rowgate.functions import json_text
 from rowgate.functions.columns import column, columns, record, unpack_once
-from rowgate.functions.json_text import CORRUPT, is_json_object, json_kind, parse_object, stored_type
+from rowgate.functions.json_text import CORRUPT, is_json_object, json_kind, parse_object, sent_values, stored_type
 from rowgate.functions.predicates import any_of
 from rowgate.functions.text import parse_as
 
@@ -18,6 +19,9 @@ ORIGINAL = "original"
 
 _NO_VALUE_KINDS = ("unreadable", "absent", "json_null")
 
+# How a text field looks if the parser may have passed a fraction in it through a double.
+_MAY_BE_RESPELT = r'\A(?:-?[0-9]+\.[0-9]|"-?Infinity|[\[{](?s:.*?)(?:[0-9]\.[0-9]|Infinity))'
+
 # The JSON kinds that decode into each family of types. A text field takes any kind.
 _FITTING_KINDS = (
     ((T.ByteType, T.ShortType, T.IntegerType), ("integer",)),
@@ -29,16 +33,41 @@ _FITTING_KINDS = (
 )
 
 
-def decode_payloads(messages: DataFrame, schema: T.StructType) -> DataFrame:
+def decode_payloads(
+    messages: DataFrame,
+    schema: T.StructType,
+    *,
+    other_keys: Mapping[str, Sequence[str]] | None = None,
+    quoted_numbers: bool = False,
+) -> DataFrame:
     """Add the fields of ``schema``, read from the UTF-8 JSON in ``payload``. No message is dropped.
 
     A missing or wrong-typed value nulls its own field. Anything but a JSON object nulls all fields.
+    A text field takes any other value as its JSON text, with numbers spelt as they were sent.
+
+    Two corrections each cost another parse where a field comes out null: ``other_keys`` lists further
+    keys to try for a field, in order, and ``quoted_numbers`` accepts strings that hold just a number.
     """
     clashes = {name.lower() for name in messages.columns} & {name.lower() for name in schema.names}
     if clashes:
         raise ValueError(f"the messages already have the column(s) {', '.join(sorted(clashes))}")
-    decoded = _with_object(messages, schema, "_object")
-    return decoded.select(*columns(messages.columns), unpack_once(F.col("_object"))).drop(CORRUPT)
+    if unknown := set(other_keys or {}) - set(schema.names):
+        raise ValueError(f"the schema has no field(s) {', '.join(sorted(unknown))}")
+    parsed = _with_parsed(messages, parse_object(_text(), schema))
+    decoded = parsed.select(*columns(messages.columns), unpack_once(_checked(F.col("_parsed"), schema))).drop(CORRUPT)
+
+    corrected = {}
+    for field in schema:
+        readings = []
+        for key in (field.name, *(other_keys or {}).get(field.name, ())):
+            readings.append(column(key) if key == field.name else _read_key(key, field.dataType))
+            if quoted_numbers and isinstance(field.dataType, T.NumericType):
+                shape = json_text.INTEGER if isinstance(field.dataType, T.IntegralType) else json_text.NUMBER
+                numeral = F.regexp_extract(_read_key(key, T.StringType()), rf"\A{shape}\z", 0)
+                readings.append(numeral.try_cast(field.dataType))
+        if len(readings) > 1:
+            corrected[field.name] = F.coalesce(*readings)
+    return decoded.withColumns(corrected) if corrected else decoded
 
 
 def decode_faults(messages: DataFrame, schema: T.StructType) -> DataFrame:
@@ -46,24 +75,37 @@ def decode_faults(messages: DataFrame, schema: T.StructType) -> DataFrame:
 
     The fault is ``no_payload``, ``not_object`` or ``wrong_type``; only the last has bad fields.
     """
-    parsed = messages.select("*", unpack_once(record(_parsed=parse_object(_text(), schema))))
-    suspects = _with_raw_values(parsed.where(f"_parsed IS NULL OR _parsed.{CORRUPT} IS NOT NULL"), schema)
-    lost = [
-        F.when(F.isnull(F.col("_parsed")[name]) & (F.schema_of_variant(F.col("_raw")[name]) != "VOID"), name)
-        for name in schema.names
-    ]
-    fault = F.when(F.isnull(PAYLOAD), "no_payload").when(F.isnull("_raw"), "not_object").otherwise("wrong_type")
-    bad_fields = F.array_compact(F.array(*lost))
-    return suspects.select(*columns(messages.columns), fault.alias("fault"), bad_fields.alias("bad_fields"))
+    suspects = _with_parsed(messages, parse_object(_text(), schema)).where(~_is_clean())
+    typed = [field.name for field in schema if not isinstance(field.dataType, T.StringType)]
+    as_text = parse_object(_text(), T.StructType([T.StructField(name, T.StringType()) for name in typed]))
+
+    def sent(texts: Column) -> Column:
+        spelt = F.transform(sent_values(_text(), typed), lambda value: F.when(value != "null", value))
+        return F.when(F.isnull(texts[CORRUPT]), F.array(*(texts[name] for name in typed))).otherwise(spelt)
+
+    suspects = suspects.withColumn("_sent", F.when(is_json_object(_text()), json_text.once(as_text, sent)))
+    lost = [F.when(F.isnull(F.col("_parsed")[name]) & F.isnotnull(F.get("_sent", i)), name) for i, name in enumerate(typed)]
+    bad_fields = F.array_compact(F.array(*lost).cast("array<string>"))
+    fault = (
+        F.when(F.isnull(PAYLOAD), "no_payload")
+        .when(F.isnull("_sent"), "not_object")
+        .when(F.size(bad_fields) > 0, "wrong_type")
+    )
+    found = unpack_once(record(fault=fault, bad_fields=bad_fields))
+    return suspects.select(*columns(messages.columns), found).where("fault IS NOT NULL")
 
 
 def field_kinds(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """How many messages send each field as each JSON kind, and whether that kind is wrong for the field."""
-    values = {f"_stored_as_{i}": F.col("_raw")[name] for i, name in enumerate(schema.names)}
-    typed = _with_raw_values(messages, schema).withColumns({name: stored_type(value) for name, value in values.items()})
+    values = {f"_stored_as_{i}": F.col("_parsed")[name] for i, name in enumerate(schema.names)}
+    # Only the few messages that variants cannot hold, or that are no object at all, are read token by token.
+    spelt_kinds = F.transform(sent_values(_text(), schema.names), json_text.sent_kind)
+    odd_kinds = F.when(is_json_object(_text()), spelt_kinds).otherwise(F.lit(["unreadable"] * len(schema)))
+    typed = _with_parsed(messages, json_text.parse_variants(_text(), schema.names)).withColumns(
+        {"_odd_kinds": F.when(~_is_clean(), odd_kinds), **{name: stored_type(value) for name, value in values.items()}}
+    )
     kinds = [
-        F.when(F.isnull("_raw"), "unreadable").otherwise(json_kind(value, F.col(name)))
-        for name, value in values.items()
+        F.coalesce(F.get("_odd_kinds", i), json_kind(value, F.col(name))) for i, (name, value) in enumerate(values.items())
     ]
     # Most messages share one of a few combinations of kinds, so those are counted before they are taken apart.
     # From a plain explode Spark would infer a filter on the scan that parses each message dozens of times.
@@ -87,7 +129,7 @@ def field_kinds(messages: DataFrame, schema: T.StructType) -> DataFrame:
 def key_usage(messages: DataFrame, declared: Sequence[str]) -> DataFrame:
     """Every top-level key that senders use: whether it is declared, how widely it is used, and from when to when."""
     # Most messages repeat one of a few key lists, so the lists are counted before they are taken apart.
-    keys = F.when(is_json_object(_text()), F.json_object_keys(_text()))
+    keys = json_text.object_keys(_text())
     day = F.to_date("received_at")
     key_lists = messages.groupBy(keys.alias("keys"), "sender").agg(
         F.count("*").alias("messages"), F.min(day).alias("first_date"), F.max(day).alias("last_date")
@@ -121,14 +163,38 @@ def _text() -> Column:
     return F.col(PAYLOAD).cast("string")
 
 
-def _with_object(messages: DataFrame, schema: T.StructType, name: str) -> DataFrame:
-    """Add a struct of the payload's fields, which is null unless the payload is a JSON object."""
-    parsed = messages.withColumn(name, parse_object(_text(), schema))
+def _with_parsed(messages: DataFrame, parsed: Column) -> DataFrame:
+    return messages.select("*", unpack_once(record(_parsed=parsed)))
+
+
+def _is_clean() -> Column:
+    return F.expr(f"_parsed IS NOT NULL AND _parsed.{CORRUPT} IS NULL")
+
+
+def _checked(parsed: Column, schema: T.StructType) -> Column:
+    """What the parser gave, or null unless the payload is a JSON object, with text fields as they were sent."""
     # Spark keeps the fields before a syntax error as well as those around a wrong-typed value.
     # Only the few flagged messages are read again to tell the two apart.
-    return parsed.withColumn(name, F.when(F.isnull(f"{name}.{CORRUPT}") | is_json_object(_text()), F.col(name)))
+    flagged = F.isnotnull(parsed[CORRUPT])
+    is_object = F.isnotnull(parsed) & (~flagged | is_json_object(_text()))
+    texts = [field.name for field in schema if isinstance(field.dataType, T.StringType)]
+    if not texts:
+        return F.when(is_object, parsed)
+
+    def as_sent(values: Column) -> Column:
+        fields = {name: parsed[name] for name in [*schema.names, CORRUPT]}
+        return record(**{**fields, **{name: F.coalesce(values[i], fields[name]) for i, name in enumerate(texts)}})
+
+    size = F.octet_length(_text())
+    doubtful = (
+        any_of(parsed[name].rlike(_MAY_BE_RESPELT) for name in texts)
+        | (flagged & (size > json_text.DEFAULT_LIMIT))
+        | (size > json_text.KEY_LIMIT)
+    )
+    not_strings = F.transform(sent_values(_text(), texts), lambda value: F.when(~value.rlike('^["n]'), value))
+    return F.when(is_object, F.when(doubtful, json_text.once(not_strings, as_sent)).otherwise(parsed))
 
 
-def _with_raw_values(messages: DataFrame, schema: T.StructType) -> DataFrame:
-    """Add ``_raw``, which holds each field as an untyped variant."""
-    return _with_object(messages, T.StructType([T.StructField(name, T.VariantType()) for name in schema.names]), "_raw")
+def _read_key(key: str, data_type: T.DataType) -> Column:
+    schema = T.StructType([T.StructField(key, data_type)])
+    return json_text.once(parse_object(_text(), schema), lambda parsed: _checked(parsed, schema)[key])

@@ -5,8 +5,10 @@ import json
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from rowgate import decode_payloads
+from rowgate.functions.json_text import is_json_parseable
 from rowgate.operators.decoding import decode_faults, field_kinds, key_usage, type_text_columns
 from rowgate.profiles import profile_schema
 
@@ -127,3 +129,47 @@ def test_typing_text_keeps_the_original(frame):
     assert [row.age for row in typed] == [41, None, None, None, None, None]
     assert [row.salary for row in typed] == [41.9, 40.0, None, None, 2147483648.0, None]
     assert [(row.id, *row.original) for row in typed] == [(text, text, text) for text in texts]
+
+
+DEEP = "[" * 5000 + "]" * 5000
+OVERSIZED = {"deep": DEEP, "digits": "9" * 1001, "string": f'"{"x" * 21_000_000}"', "key": f'{{"{"k" * 60_000}":1}}'}
+
+
+def test_values_beyond_the_parsers_default_limits_spoil_nothing(frame):
+    payloads = [f'{{"{key}": {value}, "salary": 5}}' for value in OVERSIZED.values() for key in ("other", "age", "id")]
+    messages = frame("payload binary", [payload.encode() for payload in payloads])
+    decoded = decode_payloads(messages, SCHEMA).selectExpr("length(id)", "age", "salary").collect()
+    lengths = [length for value in OVERSIZED.values() for length in (None, None, len(value.strip('"')))]
+    assert decoded == [(length, None, 5) for length in lengths]
+
+    assert decode_faults(messages, SCHEMA).drop("payload").collect() == [("wrong_type", ["age"])] * 4
+    kinds = field_kinds(messages, profile_schema("age")).select("json_kind", "message_count").collect()
+    assert dict(kinds) == {"absent": 8, "array": 1, "other_number": 1, "string": 1, "object": 1}
+    keys = key_usage(messages.selectExpr("*", "'web' AS sender", "localtimestamp() AS received_at"), [])
+    assert dict(keys.select("key_name", "message_count").collect()) == {"other": 4, "age": 4, "id": 4, "salary": 12}
+
+
+def test_json_of_any_size_is_parseable_unless_it_is_broken(frame):
+    whole = [*OVERSIZED.values(), f" {DEEP} and more]", f"['a]', {DEEP}]"]
+    broken = [DEEP[:-1], f"[{DEEP},]", f"[{DEEP} 1]", f'{{"a": {DEEP}', OVERSIZED["key"][:-1], "word " * 500, "}" * 2000]
+    verdicts = frame("text string", whole + broken).select(is_json_parseable(F.col("text"))).collect()
+    assert [verdict for (verdict,) in verdicts] == [True] * len(whole) + [False] * len(broken)
+
+
+def test_numbers_in_text_fields_keep_their_spelling(frame):
+    sent = ["12345678901234567890.123", "20000000.0", "1.50", "-1e3", "1e999", '{"a": [1.10, "x, ]"], "b": {}}']
+    payloads = [f'{{"age": 7, "meta": {{"id": 1}}, "\\u0069d" : {value} }}'.encode() for value in [*sent, '"1.50\\n"']]
+    decoded = decode_payloads(frame("payload binary", payloads), SCHEMA).select("id", "age").collect()
+    assert decoded == [(text, 7) for text in [*sent[:-1], '{"a":[1.10,"x, ]"],"b":{}}', "1.50\n"]]
+
+
+def test_corrections_try_other_keys_in_order_and_only_exact_numerals(frame):
+    cases = {
+        b'{"ID": "b", "key": "c", "age": "7", "salary": "-1.5e2"}': ("b", 7, -150),
+        b'{"id": null, "ID": null, "key": 1.50, "age": "7.0", "salary": " 5"}': ("1.50", None, None),
+        b'{"id": "a", "ID": "b", "age": "07", "salary": "NaN"}': ("a", None, None),
+        b'{"age": "2147483648", "salary": "5\\n"}': NOTHING,
+        b'{"ID": "b", "age": "7", ': NOTHING,
+    }
+    decoded = decode_payloads(frame("payload binary", cases), SCHEMA, other_keys={"id": ["ID", "key"]}, quoted_numbers=True)
+    assert [row[1:] for row in decoded.collect()] == list(cases.values())
