@@ -21,6 +21,9 @@ _PLAIN_NUMBER = r"\A *([+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?) *\z"
 # The plain characters after a leading ^, up to the first one that a quantifier makes optional.
 _LITERAL_START = re.compile(r"\^([A-Za-z0-9 _@-]+)(?![?*{])")
 
+# A group with alternatives under a repetition that may backtrack.
+_REPEATED_CHOICE = re.compile(r"\([^()|]*\|[^()]*\)(?:[*+]|\{[0-9]+,\})(?!\+)")
+
 # strftime directive: (Spark datetime pattern, regular expression for the text it stands for).
 _STRFTIME_DIRECTIVES = {
     "%Y": ("yyyy", "[0-9]{4}"),
@@ -116,5 +119,10 @@ def matches_regex(text: Column, pattern: str) -> Column:
     return F.startswith(text, F.lit(start[1])) & text.rlike(pattern) if start else text.rlike(pattern)
 
 
+def may_exhaust_stack(pattern: str) -> bool:
+    """Whether Java's matcher would recurse once for each repetition, which a long value does not survive."""
+    return bool(_REPEATED_CHOICE.search(re.sub(r"\\.|\[(?:\\.|[^]\\])*\]", "x", pattern)))
+
+
 def _captured(text: Column, pattern: str) -> Column:
     return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))

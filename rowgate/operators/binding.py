@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -88,7 +89,7 @@ def rule_faults() -> Iterator[None]:
         yield
     except RuleError:
         raise
-    except ValueError as error:
+    except (ValueError, ArithmeticError, TypeError, AnalysisException) as error:
         raise RuleError(str(error)) from error
 
 

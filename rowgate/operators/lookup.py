@@ -8,8 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowgate.functions.columns import record
 from rowgate.functions.predicates import all_of
 from rowgate.rules import RuleError
+from rowgate.session import session_settings, shared_folder
 
 # Keys are broadcast only if they take at most this much, counting a fixed overhead for each row.
 BROADCAST_BYTES = 32 * 2**20
@@ -33,26 +35,35 @@ class KeyShape:
     hot_hashes: tuple[int, ...]
 
 
-def measure_keys(keys: DataFrame) -> KeyShape:
-    """Size up ``keys`` in one scan that shuffles only a small sample of their hashes."""
-    values = [keys[name] for name in keys.columns]
-    size = F.octet_length(F.concat_ws("", *(value.cast("string") for value in values)))
-    sampled_hash = F.when(F.rand(seed=0) < SAMPLE_FRACTION, F.xxhash64(*values))
-    sampled = keys.select(sampled_hash.alias("hash"), size.alias("size"))
-    groups = sampled.rollup("hash").agg(F.count("*").alias("rows"), F.sum("size").alias("size"))
-    # The grand total and the group of unsampled rows come first; both have a null hash.
-    largest = groups.orderBy(F.isnotnull("hash"), F.desc("rows")).take(MAX_HOT_KEYS + 2)
-    hot = (group.hash for group in largest if group.hash is not None and group.rows >= HOT_KEY_ROWS * SAMPLE_FRACTION)
-    return KeyShape(max((group.size + group.rows * ROW_OVERHEAD_BYTES for group in largest), default=0), tuple(hot))
+def measure_keys(rows: DataFrame, key_lists: Sequence[Sequence[Column]]) -> list[KeyShape]:
+    """Size up several keys of ``rows`` in one scan, which shuffles only a small sample of their hashes."""
+    measures = [
+        record(
+            size=F.octet_length(F.concat_ws("", *(key.cast("string") for key in keys))),
+            hash=F.when(F.col("_sampled"), F.xxhash64(*keys)),
+        )
+        for keys in key_lists
+    ]
+    sampled = rows.withColumn("_sampled", F.rand(seed=0) < SAMPLE_FRACTION)
+    groups = (
+        sampled.select(F.posexplode_outer(F.array(*measures)).alias("key_no", "key"))
+        .groupBy("key_no", "key.hash")
+        .agg(F.count("*").alias("rows"), F.sum("key.size").alias("size"))
+    )
+    hot = F.when(F.isnotnull("hash") & (F.col("rows") >= HOT_KEY_ROWS * SAMPLE_FRACTION), F.struct("rows", "hash"))
+    hottest = F.slice(F.sort_array(F.collect_list(hot), asc=False), 1, MAX_HOT_KEYS)["hash"]
+    totals = groups.groupBy("key_no").agg(F.sum(F.col("size") + F.col("rows") * ROW_OVERHEAD_BYTES), hottest)
+    shapes = {key_no: KeyShape(size, tuple(hashes)) for key_no, size, hashes in totals.collect()}
+    return [shapes.get(key_no, KeyShape(0, ())) for key_no in range(len(key_lists))]
 
 
 def left_lookup(
-    rows: DataFrame, keys: Sequence[Column], lookup: DataFrame, *, measured_on: DataFrame | None = None
+    rows: DataFrame, keys: Sequence[Column], lookup: DataFrame, measured: tuple[DataFrame, KeyShape] | None = None
 ) -> DataFrame:
     """Add the fixed-width columns of ``lookup`` to the ``rows`` with the same keys; null equals null.
 
     The leading columns of ``lookup`` are its keys, which must be unique and typed like ``keys``.
-    ``measured_on`` may name a cheaper frame with the same keys, such as ``rows`` before earlier lookups.
+    ``measured`` may give a cheaper frame with the same keys, such as ``rows`` before earlier lookups, and their shape.
 
     Few rows, such as a micro-batch, stay where they are: their keys filter the lookup table during
     its scan and the matches are broadcast back. Otherwise both sides are shuffled, with the rows of
@@ -60,8 +71,8 @@ def left_lookup(
     """
     names = [f"_lookup_key_{i}" for i in range(len(keys))]
     lookup = lookup.toDF(*names, *lookup.columns[len(keys) :])
-    wanted = (rows if measured_on is None else measured_on).select(*keys).toDF(*(f"_wanted{name}" for name in names))
-    shape = measure_keys(wanted)
+    keyed, shape = measured or (rows, *measure_keys(rows, [keys]))
+    wanted = keyed.select(*keys).toDF(*(f"_wanted{name}" for name in names))
     same_key = all_of(F.equal_null(key, F.col(name)) for key, name in zip(keys, names))
 
     if shape.size_in_bytes <= BROADCAST_BYTES:
@@ -80,13 +91,33 @@ def left_lookup(
     return rows.join(lookup, same_key, "left").drop(*names, _SALT, _LOOKUP_SALT)
 
 
+class PreparedSets:
+    """Stored sets that are de-duplicated, partitioned and sorted once, for the many micro-batches of a stream."""
+
+    def __init__(self) -> None:
+        self._sets: list[tuple[DataFrame, DataFrame]] = []
+
+    def matches(self, wanted: DataFrame, members: DataFrame) -> DataFrame:
+        """The distinct ``members`` that are among the rows of ``wanted``. Only ``wanted`` is shuffled."""
+        key = F.struct("*").alias("key")
+        prepared = next((ready for source, ready in self._sets if source.sameSemantics(members)), None)
+        if prepared is None:
+            shared_folder(members.sparkSession)
+            # A checkpoint remembers its partitioning and order only if its plan was not adaptive.
+            with session_settings(members.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+                prepared = members.select(key).distinct().sortWithinPartitions("key").checkpoint()
+            self._sets.append((members, prepared))
+        return prepared.join(wanted.toDF(*members.columns).distinct().select(key), "key", "left_semi").select("key.*")
+
+
 class Lookups:
     """Collects the membership tests that the row rules of one table need, and joins them on."""
 
-    def __init__(self, rows: DataFrame, by: Sequence[str] = ()) -> None:
+    def __init__(self, rows: DataFrame, by: Sequence[str] = (), prepared: PreparedSets | None = None) -> None:
         self.rows = rows
+        self._prepared = prepared
         self.by = list(by)
-        self._tests: list[tuple[Sequence[Column], DataFrame]] = []
+        self._tests: list[tuple[Sequence[Column], DataFrame, bool]] = []
 
     def __len__(self) -> int:
         return len(self._tests)
@@ -94,18 +125,26 @@ class Lookups:
     @property
     def flags(self) -> list[str]:
         """The helper columns that ``joined()`` adds."""
-        return [members.columns[-1] for _, members in self._tests]
+        return [f"_found_{number}" for number in range(len(self._tests))]
+
+    def contains(self, keys: Sequence[Column], members: DataFrame, *, stored: bool = True) -> Column:
+        """Whether a row's ``keys`` are a row of ``members``. The column resolves against ``joined()``.
 
-    def contains(self, keys: Sequence[Column], members: DataFrame) -> Column:
-        """Whether a row's ``keys`` are a row of ``members``. The column resolves against ``joined()``."""
-        flag = f"_found_{len(self._tests)}"
-        self._tests.append((keys, members.distinct().withColumn(flag, F.lit(True))))
-        return F.isnotnull(flag)
+        Members that are not ``stored`` come from the rows themselves, and must be distinct.
+        """
+        self._tests.append((keys, members, stored))
+        return F.isnotnull(self.flags[-1])
 
     def joined(self) -> DataFrame:
-        if self._tests and self.rows.isStreaming:
+        if not self._tests:
+            return self.rows
+        if self.rows.isStreaming:
             raise RuleError("rules about uniqueness or stored sets apply to micro-batches, not to a whole stream")
-        rows = self.rows
-        for keys, members in self._tests:
-            rows = left_lookup(rows, keys, members, measured_on=self.rows)
+        rows, shapes = self.rows, measure_keys(self.rows, [keys for keys, _, _ in self._tests])
+        for (keys, members, stored), flag, shape in zip(self._tests, self.flags, shapes):
+            if stored and self._prepared:
+                members = self._prepared.matches(self.rows.select(*keys), members)
+            elif stored:
+                members = members.distinct()
+            rows = left_lookup(rows, keys, members.withColumn(flag, F.lit(True)), (self.rows, shape))
         return rows

@@ -95,14 +95,14 @@ class Measures:
         value, occurrences = self.values_of(operand)
         return _or_zero(self.over_values(F.count(F.when(F.isnotnull(value), occurrences))))
 
-    def quantile(self, operand: Operand, fraction: float) -> tuple[Column, Column]:
-        """The exact values just at or below, and at or above, a fraction of the way through the sorted column."""
+    def quantile(self, operand: Operand, fraction: float) -> tuple[Column, Column, Column]:
+        """The exact values on either side of a fraction of the way through the sorted column, and how many it has."""
         self._require_stored_rows()
         self._series.setdefault(operand.name, operand.value)
         request = QuantileRequest(list(self._series).index(operand.name), float(fraction))
         name = self._new_name()
         self._quantiles[name] = request
-        return F.col(f"{name}.lower"), F.col(f"{name}.upper")
+        return F.col(f"{name}.lower"), F.col(f"{name}.upper"), _or_zero(F.col(f"{name}.n"))
 
     def trend(self, operand: Operand, order: Operand, rising: bool) -> tuple[Column, Column, Column]:
         """The number of steps along ``order``, how many break the trend, and the order value of the first that does."""

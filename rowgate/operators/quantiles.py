@@ -28,7 +28,7 @@ class QuantileRequest:
 def exact_quantiles(
     rows: DataFrame, numbers: Sequence[Column], requests: Mapping[str, QuantileRequest], by: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per group that has values, with a struct of ``lower`` and ``upper`` under the name of each request.
+    """One row per group that has values, with a struct of ``lower``, ``upper`` and ``n`` for each request.
 
     Of the ``n`` values that are neither null nor NaN, ``lower`` is the one at position
     ``ceil(fraction * n)`` and ``upper`` the one at ``floor(fraction * n) + 1``. The two differ only
@@ -50,8 +50,9 @@ def exact_quantiles(
     answers = []
     for index, name in enumerate(requests):
         value = F.expr(f"if(_request = {index}, _value, NULL)")
-        answers.append(record(lower=F.min(value), upper=F.max(value)).alias(name))
-    return found.select("_group.*", "_request", "_value").groupBy(*columns(by)).agg(*answers)
+        count = F.expr(f"max(_n) FILTER (WHERE _request = {index})")
+        answers.append(record(lower=F.min(value), upper=F.max(value), n=count).alias(name))
+    return found.select("_group.*", "_request", "_value", "_n").groupBy(*columns(by)).agg(*answers)
 
 
 def _with_bands(values: DataFrame) -> DataFrame:
@@ -87,7 +88,7 @@ def _locate_positions(banded: DataFrame, requests: Sequence[QuantileRequest]) ->
         .where("_of = _series")
         .selectExpr("*", f"explode({positions}) AS _overall")
         .where("_overall > _before AND _overall <= _before + count")
-        .selectExpr("_group", "_series", "_band", "_request", "bigint(_overall - _before) AS _position")
+        .selectExpr("_group", "_series", "_band", "_request", "_n", "bigint(_overall - _before) AS _position")
     )
 
 

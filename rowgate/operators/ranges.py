@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
+import sys
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
@@ -44,7 +45,7 @@ def apply_ranges(rows: DataFrame, number: Column, ranges: DataFrame, by: Sequenc
     """Add each row's ``min_value`` and ``max_value`` from the stored ``ranges``, and whether it is ``in_range``."""
     keys = [f"_range_key_{i}" for i in range(len(by))]
     bounds = ranges.select(*columns(by), "min_value", "max_value").toDF(*keys, "min_value", "max_value")
-    if measure_keys(bounds.select(*keys)).size_in_bytes <= BROADCAST_BYTES:
+    if measure_keys(bounds, [columns(keys)])[0].size_in_bytes <= BROADCAST_BYTES:
         same_group = all_of(F.equal_null(column(name), F.col(key)) for name, key in zip(by, keys))
         joined = rows.join(F.broadcast(bounds), same_group, "left").drop(*keys)
     else:
@@ -66,12 +67,12 @@ class ClippedRange:
 
 @dataclass
 class _Interval:
-    """The values still kept, and the point around which their moments are taken."""
+    """The values still kept, and the point around which, and the unit in which, their moments are taken."""
 
     low: float = -math.inf
     high: float = math.inf
     centre: float = 0.0
-    recentred: bool = False
+    unit: float = 1.0
 
 
 def stack_numbers(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -106,11 +107,11 @@ def clip_ranges(
 
 def _moments(counts: DataFrame, intervals: dict[str, _Interval]) -> list[Row]:
     """One row per series: the count, extremes, and first two moments about the centre of its kept values."""
-    entries = (F.lit(part) for name, at in intervals.items() for part in (name, [at.low, at.high, at.centre]))
+    entries = (F.lit(part) for name, at in intervals.items() for part in (name, list(astuple(at))))
     placed = counts.withColumn("at", F.try_element_at(F.create_map(*entries), "series")).where("at IS NOT NULL")
     kept = placed.selectExpr(
-        "series", "count", "if(value BETWEEN at[0] AND at[1], value, NULL) AS value", "at[2] AS centre"
-    )
+        "series", "count", "at", "if(value BETWEEN at[0] AND at[1], value, NULL) AS value"
+    ).withColumn("distance", F.expr("value / at[3] - at[2] / at[3]"))
     return (
         kept.groupBy("series")
         .agg(
@@ -118,8 +119,8 @@ def _moments(counts: DataFrame, intervals: dict[str, _Interval]) -> list[Row]:
             F.expr("sum(nvl2(value, count, 0)) AS kept"),
             F.expr("min(value) AS smallest"),
             F.expr("max(value) AS largest"),
-            F.expr("sum(count * (value - centre)) AS first"),
-            F.expr("sum(count * (value - centre) * (value - centre)) AS second"),
+            F.expr("sum(count * distance) AS first"),
+            F.expr("sum(count * distance * distance) AS second"),
         )
         .collect()
     )
@@ -137,13 +138,16 @@ def _advance(result: ClippedRange, interval: _Interval, moments: Row, deviations
 
     offset = moments.first / moments.kept
     squares = moments.second - moments.first * offset
-    mean = interval.centre = interval.centre + offset
-    # Moments about a point far from the mean lose their digits to cancellation; take them again about the mean.
-    interval.recentred = squares < 1e-4 * moments.second and not interval.recentred
-    if interval.recentred:
+    estimate = (interval.centre / interval.unit + offset) * interval.unit
+    mean = interval.centre = min(moments.largest, max(moments.smallest, estimate))
+    # Squares overflow or vanish in the wrong unit, and cancel about a point far from the mean. Nothing is cut on
+    # such moments. They are taken again, each time about a better mean and in units of the kept values' spread.
+    if not (1e-200 < moments.second < math.inf and squares >= 1e-4 * moments.second):
+        spread = min(moments.largest - moments.smallest, sys.float_info.max)
+        interval.unit = math.ldexp(0.5, math.frexp(spread)[1])
         return True
 
-    deviation = math.sqrt(max(squares, 0.0) / (moments.kept - 1))
+    deviation = math.sqrt(squares / (moments.kept - 1)) * interval.unit
     low, high = mean - deviations * deviation, mean + deviations * deviation
     if result.cuts < max_cuts and (moments.smallest < low or moments.largest > high):
         result.cuts += 1

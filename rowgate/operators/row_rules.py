@@ -19,7 +19,7 @@ from rowgate.functions.predicates import all_different, all_of, any_of, member_o
 from rowgate.functions.text import fits_like, follows_strftime, matches_regex, reads_as
 from rowgate.operators.binding import BoundRule, Operand, Tables, rule_faults, same_family
 from rowgate.operators.lookup import Lookups
-from rowgate.rules import Rule, RuleError, UnknownRuleType
+from rowgate.rules import KNOWN_KINDS, ROW, Rule, RuleError, UnknownRuleType
 
 RowRule = Callable[[BoundRule, Lookups], Column]
 
@@ -53,9 +53,9 @@ def row_rule(name: str, *, negated: str | None = None) -> Callable[[RowRule], Ro
     """Add a rule type to the vocabulary and, under the name ``negated``, its opposite."""
 
     def register(build: RowRule) -> RowRule:
-        ROW_RULES[name] = build
+        ROW_RULES[name], KNOWN_KINDS[name] = build, ROW
         if negated:
-            ROW_RULES[negated] = lambda rule, lookups: ~build(rule, lookups)
+            row_rule(negated)(lambda rule, lookups: ~build(rule, lookups))
         return build
 
     return register
@@ -84,8 +84,12 @@ def _json_parseable(rule: BoundRule, lookups: Lookups) -> Column:
 
 @row_rule("expect_column_values_to_be_between")
 def _between(rule: BoundRule, lookups: Lookups) -> Column:
+    """Text that cannot be read like the bounds is out of bounds, not missing."""
     operand = rule.operand().scalar()
-    return rule.in_bounds(operand.value, operand.type)
+    verdict = rule.in_bounds(operand.value, operand.type)
+    if isinstance(operand.type, T.StringType):
+        return F.coalesce(verdict, unless_null(operand.value, F.lit(False)))
+    return verdict
 
 
 @row_rule("expect_column_values_to_be_in_set", negated="expect_column_values_to_not_be_in_set")
@@ -178,7 +182,7 @@ def _unique(rule: BoundRule, lookups: Lookups) -> Column:
     keys = [*columns(lookups.by), value]
     named = [key.alias(f"key_{i}") for i, key in enumerate(keys)]
     repeated = lookups.rows.groupBy(*named).count().where("count > 1").drop("count")
-    return unless_null(value, ~lookups.contains(keys, repeated))
+    return unless_null(value, ~lookups.contains(keys, repeated, stored=False))
 
 
 def _match_list(rule: BoundRule, key: str, matches: Callable[[Column, str], Column]) -> Column:
@@ -196,6 +200,8 @@ def _has_type(operand: Operand, type_name: str) -> Column:
         target = T.DataType.fromDDL(_TYPE_ALIASES.get(name, name))
     except ParseException:
         raise RuleError(f"unknown type {type_name!r}") from None
+    if isinstance(target, (T.TimeType, T.CharType, T.VarcharType)):
+        raise RuleError(f"values cannot be tested for the type {type_name!r}")
     if isinstance(operand.type, T.StringType) and isinstance(target, T.AtomicType):
         return reads_as(operand.value, target)
     if same_family(operand, Operand(operand.name, operand.value, target)):

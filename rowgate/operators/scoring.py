@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.columns import quoted
 from rowgate.operators.binding import Tables
-from rowgate.operators.lookup import Lookups
+from rowgate.operators.lookup import Lookups, PreparedSets
 from rowgate.operators.row_rules import row_verdict
 from rowgate.rules import RuleError, RuleSet, UnknownRuleType
 
@@ -57,6 +57,7 @@ class Verdicts:
         by: Sequence[str] = (),
         *,
         skip_faulty: bool = False,
+        prepared: PreparedSets | None = None,
     ) -> Verdicts:
         """Uniqueness is judged within groups of ``by``.
 
@@ -65,7 +66,7 @@ class Verdicts:
         With ``skip_faulty``, rules with either kind of fault are warned about and left out.
         """
         require_unused(rows, rules.row_rules.labels)
-        lookups, applied, verdicts = Lookups(rows, by), [], {}
+        lookups, applied, verdicts = Lookups(rows, by, prepared), [], {}
         for rule in rules.row_rules:
             try:
                 verdict = row_verdict(rule, lookups, tables)

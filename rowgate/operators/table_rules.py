@@ -5,7 +5,8 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
-from itertools import pairwise
+from functools import reduce
+from itertools import batched, pairwise
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,14 +17,13 @@ from rowgate.functions.columns import is_number, record
 from rowgate.functions.predicates import all_of, holds, member_of, within
 from rowgate.operators.binding import BoundRule, Operand, Tables, find_operand, rule_faults
 from rowgate.operators.measures import Measures
-from rowgate.rules import Rule, RuleError, UnknownRuleType
+from rowgate.rules import KNOWN_KINDS, TABLE, Rule, RuleError, UnknownRuleType
 
 # Defaults of the rule vocabulary: the column that orders a trend, and the rank error of a quantile.
 DEFAULT_ORDER_COLUMN = "transaction_date"
 DEFAULT_RANK_ERROR = 0.05
 
-# Up to this many expected values get a flag each, which is faster than a set but lengthens the plan.
-_MAX_FLAGGED_VALUES = 32
+_FLAGS_PER_WORD = 63
 
 
 @dataclass(frozen=True)
@@ -71,7 +71,7 @@ def table_rule(name: str) -> Callable[[TableRule], TableRule]:
     """Add a rule type to the vocabulary."""
 
     def register(build: TableRule) -> TableRule:
-        TABLE_RULES[name] = build
+        TABLE_RULES[name], KNOWN_KINDS[name] = build, TABLE
         return build
 
     return register
@@ -176,9 +176,9 @@ def _deviation(rule: BoundRule, table: Table) -> Finding:
 @table_rule("expect_column_median_to_be_between")
 def _median(rule: BoundRule, table: Table) -> Finding:
     operand = rule.operand().number()
-    lower, upper = table.measures.quantile(operand, 0.5)
+    lower, upper, value_count = table.measures.quantile(operand, 0.5)
     median = F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
-    return _bounded(rule, median, value_count=_number_count(operand, table))
+    return _bounded(rule, median, value_count=value_count)
 
 
 @table_rule("expect_column_quantile_values_to_be_between")
@@ -195,20 +195,21 @@ def _quantiles(rule: BoundRule, table: Table) -> Finding:
 
     rank_error = rule.share("relative_error", DEFAULT_RANK_ERROR)
     if rank_error == 0:
-        values = [table.measures.quantile(operand, fraction)[0] for fraction in fractions]
+        values, _, (value_count, *_) = zip(*(table.measures.quantile(operand, fraction) for fraction in fractions))
     else:
         # Merging the sketches of many tasks loosens them, so they are kept much finer than asked.
         accuracy = min(math.ceil(20 / rank_error), 2**31 - 1)
         sketch = F.percentile_approx(statistics.not_nan(operand.value), list(map(float, fractions)), accuracy)
         estimates = table.measures.aggregate(sketch)
         values = [F.get(estimates, index) for index in range(len(fractions))]
+        value_count = table.measures.count(F.count(statistics.not_nan(operand.value)))
 
     verdicts = [holds(within(value, *limit)) for value, limit in zip(values, limits)]
     listed = [
         record(quantile=float(fraction), observed=value, in_range=in_range)
         for fraction, value, in_range in zip(fractions, values, verdicts)
     ]
-    evidence = {"value_count": _number_count(operand, table), "quantiles": F.array(*listed)}
+    evidence = {"value_count": value_count, "quantiles": F.array(*listed)}
     return Finding(all_of(verdicts), values[0] if len(values) == 1 else None, evidence)
 
 
@@ -218,10 +219,6 @@ def _range_literals(pair: object) -> list[Column | None]:
     return [None if end is None else F.lit(float(end)) for end in pair]
 
 
-def _number_count(operand: Operand, table: Table) -> Column:
-    return table.measures.count(F.count(statistics.not_nan(operand.value)))
-
-
 # Completeness and uniqueness
 
 
@@ -323,14 +320,15 @@ def _missing_values(rule: BoundRule, table: Table) -> dict[str, Column]:
     listed = [member for member in rule.items("value_set", []) if member is not None or not rule.flag("ignore_nulls")]
     members = [operand.literal(member) for member in listed]
     expected = F.array(*members)
-    if len(members) <= _MAX_FLAGGED_VALUES:
-        seen = [table.measures.aggregate(F.bool_or(F.equal_null(operand.value, member))) for member in members]
-        flags = F.array(*seen).cast("array<boolean>")
-        found = F.filter(expected, lambda _, index: F.get(flags, index))
-    else:
-        # Each value is wrapped, since a set would drop a bare null.
-        if_expected = F.when(_is_listed(rule, operand, operand.value), F.array(operand.value))
-        found = F.coalesce(F.flatten(table.measures.aggregate(F.collect_set(if_expected))), F.array())
+    # Each expected value has a bit, which is set once a row equals it.
+    words = [
+        reduce(Column.bitwiseOR, (F.equal_null(operand.value, one).cast("bigint") * 2**i for i, one in enumerate(part)))
+        for part in batched(members, _FLAGS_PER_WORD)
+    ]
+    seen = F.array(*(table.measures.aggregate(F.bit_or(word)) for word in words)).cast("array<bigint>")
+    found = F.filter(
+        expected, lambda _, i: F.getbit(F.get(seen, (i / _FLAGS_PER_WORD).cast("int")), i % _FLAGS_PER_WORD) == 1
+    )
     missing = F.sort_array(F.array_except(expected, found))
     return {
         "expected_count": F.size(F.array_distinct(expected)).cast("bigint"),

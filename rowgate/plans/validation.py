@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import column, columns, quoted, record
+from rowgate.functions.text import may_exhaust_stack
 from rowgate.operators.binding import BoundRule, Tables
 from rowgate.operators.lookup import Lookups
 from rowgate.operators.measures import Measures
@@ -26,6 +27,7 @@ _DECLARED_FIELDS = (
     "mostly double, problem string, harmless boolean, joined boolean, met_at int, checked_at int, finding_at int"
 )
 _FINDINGS_TYPE = "array<struct<observed: double, success: boolean, details: string>>"
+_SHOWN_FIGURES = ("rule_no", "rule_type", "column_name", "total", "observed", "outcome", "details", "problem")
 
 
 def validate(
@@ -109,20 +111,55 @@ def judge_table(
 
 
 def find_faults(rows: DataFrame, rules: RuleSet, tables: Tables | None = None) -> dict[str, RuleError]:
-    """The fault of every rule that cannot be applied to ``rows``, by rule label. Reads no data."""
+    """By label, the fault of every rule that cannot be applied to ``rows``, or not as it was meant. Reads no data.
+
+    The latter are rules with keys that have no effect, and patterns that can crash the matcher on long values.
+    """
     faults = {}
     table, tally = Table(Measures(rows), rows.columns), _Tally(Lookups(rows), tables, scored=False)
     for rule in rules:
+        parameters = _WatchedParameters(rule.kwargs)
         try:
             if rule.kind == ROW:
-                tally.add(rule)
+                tally.add(replace(rule, kwargs=parameters))
             else:
-                table_finding(rule, table, rows.schema, tables)
+                table_finding(replace(rule, kwargs=parameters), table, rows.schema, tables)
+            if idle := [*rule.stray_keys, *parameters.unread()]:
+                raise RuleError(f"the key(s) {', '.join(idle)} have no effect")
+            for pattern in filter(None, [parameters.get("regex"), *(parameters.get("regex_list") or [])]):
+                if may_exhaust_stack(pattern):
+                    raise RuleError(f"{pattern!r} can overflow the stack on long values; repeat a class, or use *+")
         except RuleError as error:
             faults[rule.label] = error
     return faults
 
 
+def show_report(report: DataFrame, by: Sequence[str] = (), max_rows: int = 1000) -> None:
+    """Print each rule's outcome with all that it observed. Rules that did not pass come first."""
+    ordered = report.orderBy(F.col("outcome") == "PASSED", *map(F.asc_nulls_last, columns(by)), "rule_no")
+    ordered.select(*columns(by), *_SHOWN_FIGURES).show(max_rows, truncate=False)
+
+
+class _WatchedParameters(dict):
+    """A rule's parameters, which note the ones that are asked for."""
+
+    def __init__(self, parameters: Mapping[str, object]) -> None:
+        nested = {key: _WatchedParameters(value) for key, value in parameters.items() if isinstance(value, Mapping)}
+        super().__init__({**parameters, **nested})
+        self._read: set[str] = set()
+
+    def get(self, key: str, default: object = None) -> object:
+        self._read.add(key)
+        return super().get(key, default)
+
+    def unread(self) -> Iterator[str]:
+        for key, value in self.items():
+            if key not in self._read:
+                yield str(key)
+            elif isinstance(value, _WatchedParameters):
+                yield from (f"{key}.{inner}" for inner in value.unread())
+
+
 @dataclass
 class _Tally:
     """The conditions whose true rows the row rules need counted, apart by whether they take a join."""

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass, field, replace
@@ -12,8 +13,10 @@ from typing import Any
 ROW = "row"
 TABLE = "table"
 
-# Name prefixes of the rule types that judge a table as a whole. Every other name, known or
-# not, is taken for a row rule.
+# The kind of every rule type in the vocabulary, filled in as the types are registered.
+KNOWN_KINDS: dict[str, str] = {}
+
+# An unknown type is taken for a table rule if its name starts like one of these, and else for a row rule.
 TABLE_RULE_PREFIXES = (
     "expect_table_",
     "expect_column_to_exist",
@@ -50,6 +53,7 @@ class Rule:
     ``number`` is the rule's place in its set. ``name`` replaces the default result column
     ``rule_<number>``, so that the column keeps its meaning when the set is edited. ``defect``
     says what was wrong with the declaration; such a rule is reported instead of applied.
+    ``stray_keys`` are the keys of the declaration that mean nothing, which are most often typos.
     """
 
     type: str | None
@@ -58,10 +62,11 @@ class Rule:
     name: str | None = None
     number: int = 0
     defect: str | None = None
+    stray_keys: tuple[str, ...] = ()
 
     @property
     def kind(self) -> str:
-        return TABLE if (self.type or "").startswith(TABLE_RULE_PREFIXES) else ROW
+        return KNOWN_KINDS.get(self.type, TABLE if (self.type or "").startswith(TABLE_RULE_PREFIXES) else ROW)
 
     @property
     def label(self) -> str:
@@ -139,5 +144,13 @@ def expect(expectation: str, column: str | None = None, /, **kwargs: Any) -> Rul
     return Rule(f"expect_{expectation}", column, kwargs)
 
 
+def plain_type_name(name: str) -> str:
+    """A class-style name such as ``ExpectColumnValuesToNotBeNull`` as the vocabulary spells it. Others stay."""
+    if not re.fullmatch("Expect[A-Z][A-Za-z0-9]*", name):
+        return name
+    known = (plain for plain in KNOWN_KINDS if plain.replace("_", "") == name.lower())
+    return next(known, re.sub("(?<=.)(?=[A-Z])", "_", name).lower())
+
+
 def _digest(content: Any) -> str:
     return hashlib.sha256(json.dumps(content, sort_keys=True, default=str).encode()).hexdigest()[:12]

@@ -14,11 +14,13 @@ from typing import Any
 import yaml
 from pyspark.sql import SparkSession
 
-from rowgate.rules import Rule, RuleError, RuleSet
+from rowgate.rules import Rule, RuleError, RuleSet, plain_type_name
 from rowgate.sources import files
 
 PACKAGED = "packaged:"
 
+_ENTRY_KEYS = ("type", "expectation_type", "column", "kwargs", "name", "meta", "description")
+
 
 def load_rules(spark: SparkSession, path: str) -> RuleSet:
     """Read a rule file, which must exist, from any file system that Spark can reach, or ``packaged:<name>``."""
@@ -51,6 +53,8 @@ def parse_rules(text: str) -> RuleSet:
         raise RuleError(f"the rule file is not valid YAML: {error}") from None
     if not isinstance(document, Mapping) or not isinstance(document.get("expectations") or [], list):
         raise RuleError("a rule file must be a mapping whose 'expectations' is a list")
+    if "expectations" not in document and (stray := [str(key) for key in document if key != "meta"]):
+        raise RuleError(f"the rule file has no 'expectations', but the unknown key(s) {', '.join(stray)}")
     meta = document.get("meta")
     name = meta.get("table_name") if isinstance(meta, Mapping) else None
     return RuleSet.of(map(rule_from_entry, document.get("expectations") or []), str(name or "rules"))
@@ -62,10 +66,11 @@ def rule_from_entry(entry: Any) -> Rule:
         return Rule(None, defect="a rule must be a mapping")
     declared = (entry.get("type") or entry.get("expectation_type"), entry.get("column"), entry.get("name"))
     rule_type, column, name = (None if value is None else str(value) for value in declared)
-    kwargs = entry.get("kwargs")
+    rule_type, kwargs = rule_type and plain_type_name(rule_type), entry.get("kwargs")
     if kwargs is not None and not isinstance(kwargs, Mapping):
         return Rule(rule_type, column, name=name, defect="kwargs must be a mapping")
-    return Rule(rule_type, column, dict(kwargs or {}), name)
+    stray_keys = tuple(str(key) for key in entry if key not in _ENTRY_KEYS)
+    return Rule(rule_type, column, dict(kwargs or {}), name, stray_keys=stray_keys)
 
 
 def format_rules(rules: RuleSet) -> str:

@@ -81,10 +81,13 @@ def start_hourly_fail_rates(
 
     A message without the sender's time belongs to the hour it was received in.
     """
+    messages = stream.decoded(spark)
+    if "sent_at" not in messages.columns:
+        messages = messages.withColumn("sent_at", F.col("received_at"))
     sent = F.coalesce("sent_at", "received_at")
     invalid_rows = F.count_if(~is_valid(rules))
     hours = (
-        add_verdicts(stream.decoded(spark), rules)
+        add_verdicts(messages, rules)
         .groupBy(F.to_date(sent).alias("sent_date"), F.hour(sent).alias("sent_hour"))
         .agg(
             F.count("*").alias("total"),

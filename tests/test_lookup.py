@@ -1,6 +1,7 @@
 """Rules that look values up in another table give the same verdicts whichever way they are joined."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -8,7 +9,9 @@ from pyspark.sql import functions as F
 
 from rowgate import RuleSet, add_verdicts, expect
 from rowgate.operators import lookup
+from rowgate.operators.scoring import Verdicts
 from rowgate.session import session_settings
+from tests.test_query_plans import final_plan
 
 NO_AUTOMATIC_BROADCAST = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -34,8 +37,8 @@ def granted(pairs, key, role):
     return None if any(key in (None, first) and role in (None, second) for first, second in pairs) else False
 
 
-@pytest.mark.parametrize("grant_count", [0, 120])
-def test_verdicts_equal_those_of_python_sets(frame, each_join, grant_count):
+@pytest.mark.parametrize("grant_count, prepare", [(0, False), (120, False), (120, True)])
+def test_verdicts_equal_those_of_python_sets(frame, each_join, grant_count, prepare):
     chance = random.Random(1)
 
     def draw(roles):
@@ -50,7 +53,8 @@ def test_verdicts_equal_those_of_python_sets(frame, each_join, grant_count):
         single=expect("column_values_to_be_unique", "id"),
     )
     schema = "id string, role string"
-    judged = add_verdicts(frame(schema, people), rules, {"grants": frame(schema, grants)})
+    prepared = lookup.PreparedSets() if prepare else None
+    judged = Verdicts.on(frame(schema, people), rules, {"grants": frame(schema, grants)}, prepared=prepared).judged()
 
     ids, uses = {key for key, _ in grants}, Counter(key for key, _ in people)
     pairs = {pair for pair in grants if None not in pair}
@@ -75,5 +79,30 @@ def test_a_key_on_a_third_of_the_rows_is_spread_over_the_tasks(spark, hot_key):
 
 
 def test_keys_are_sized_by_their_bytes_and_not_only_their_number(frame):
-    assert lookup.measure_keys(frame("key string", ["x" * 100_000, None])).size_in_bytes > 100_000
-    assert lookup.measure_keys(frame("key string", [])) == lookup.KeyShape(0, ())
+    keys = [[F.col("key")], [F.length("key")]]
+    long, short = lookup.measure_keys(frame("key string", ["x" * 100_000, None]), keys)
+    assert long.size_in_bytes > 100_000 > 100 * short.size_in_bytes
+    assert lookup.measure_keys(frame("key string", []), keys) == [lookup.KeyShape(0, ())] * 2
+
+
+def test_the_keys_of_all_rules_are_measured_in_one_pass(frame, monkeypatch):
+    passes, measure = [], lookup.measure_keys
+    monkeypatch.setattr(lookup, "measure_keys", lambda rows, keys: passes.append(len(keys)) or measure(rows, keys))
+    rules = RuleSet.of(expect("column_values_to_be_unique", name) for name in ("id", "role"))
+    add_verdicts(frame("id string, role string", [("a", "b")]), rules)
+    assert passes == [2]
+
+
+def test_a_prepared_set_is_neither_read_nor_shuffled_again(spark, each_join):
+    allowed = {"allowed": spark.range(1000).selectExpr("id div 2 AS member")}
+    rule = expect("column_values_to_be_in_set", "id", value_set_from={"table": "allowed", "columns": ["member"]})
+    prepared, sources = lookup.PreparedSets(), set()
+    for batch in (spark.range(498, 501), spark.range(499, 502)):
+        judged = Verdicts.on(batch, RuleSet.of([rule]), allowed, prepared=prepared).judged()
+        lines = final_plan(judged).splitlines()
+        assert all(verdict == (key < 500) for key, verdict in judged.collect())
+        (scan,) = (number for number, line in enumerate(lines) if "Scan ExistingRDD" in line)
+        join = max(number for number in range(scan) if "Join" in lines[number])
+        assert not re.search("Exchange|Sort ", "".join(lines[join + 1 : scan]))
+        sources.add(lines[scan].split("ExistingRDD")[1])
+    assert len(sources) == 1

@@ -39,7 +39,9 @@ def test_exact_quantiles_equal_those_of_a_sorted_list(frame):
         if ordered:
             lower, upper = max(math.ceil(position) - 1, 0), min(math.floor(position), len(ordered) - 1)
             expected[name, label] = ordered[lower], ordered[upper]
-    assert {(row.name, label): tuple(row[label]) for row in found.collect() for label in asked} == expected
+    rows = found.collect()
+    assert {(row.name, label): row[label][:2] for row in rows for label in asked} == expected
+    assert {row.name: row.q0.n for row in rows}.items() >= {"spread": 1000, "hot": 700, "odd": 6}.items()
 
 
 def walk(points, rising):
@@ -96,7 +98,12 @@ def test_clipped_ranges_equal_repeated_filtering(frame, max_cuts):
         "constant": [0.1] * 30,
         "single": [4.0],
         "empty": [],
+        "tiny": [chance.gauss(0, 1e-200) for _ in range(100)] + [1.0],
+        "extremes": [chance.gauss(0, 1) for _ in range(100)] + [1.7e308, -1.7e308],
     }
+    usual = [chance.gauss(5000, 1500) for _ in range(300)]
+    outliers = (sign * size for sign in (1, -1) for size in (1e34, 3.4028235e38, 1e100, 1e200))
+    series |= {repr(outlier): [*usual, outlier] for outlier in outliers}
     values = frame("series string, value double", [(name, value) for name in series for value in series[name]])
     results = clip_ranges(values, list(series), max_cuts=max_cuts)
     assert [result.series for result in results] == list(series)
