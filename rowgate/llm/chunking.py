@@ -12,16 +12,15 @@ from typing import NamedTuple
 
 import numpy as np
 
-from rowgate.llm.arrays import GOLDEN, Ragged, count_up, mix, random_words
-from rowgate.llm.words import WHITE_SPACE, Words
+from rowgate.llm.arrays import GOLDEN, Ragged, count_up, mix, offsets_of, random_words
+from rowgate.llm.words import WHITE_SPACE, Words, is_among
 
 HORIZON = 3
 
 _WINDOW = 32
 
-# A random value for each byte. All white space counts alike, so that wrapping a line anew moves no cut.
+# A random value for each byte.
 GEAR = random_words(0, 256).astype(np.uint32)
-GEAR[list(WHITE_SPACE)] = GEAR[ord(" ")]
 
 
 class Chunks(NamedTuple):
@@ -32,14 +31,24 @@ class Chunks(NamedTuple):
     length: np.ndarray
     digest: np.ndarray
 
+    def is_first_in_text(self) -> np.ndarray:
+        order = np.argsort(self.digest, kind="stable")
+        is_first = np.ones(len(order), bool)
+        is_first[order[1:]] = (np.diff(self.digest[order]) != 0) | (np.diff(self.text[order]) != 0)
+        return is_first
+
 
 def gear_hashes(words: Words) -> Ragged:
-    """The gear hash at the end of each word, begun anew for each text."""
-    rolled = GEAR.take(np.frombuffer(b" " + words.data, np.uint8))
+    """The gear hash at the end of each word, begun anew for each text. Any white space counts as one space."""
+    codes, counted = np.frombuffer(words.data, np.uint8).copy(), ~is_among(words.data, WHITE_SPACE)
+    codes[words.ends], counted[words.ends] = ord(" "), True
+    rolled = GEAR.take(np.append(np.uint8(0), codes[counted]))
     for reach in (1, 2, 4, 8, 16):
         rolled[reach:] += rolled[:-reach] << reach
-    text_starts = np.repeat(words.text_offsets[:-1], words.counts)
-    hashes, n_read = rolled[words.ends], words.ends - text_starts
+
+    starts = _spaced_starts(words)
+    ends, text_starts = starts[1:] - 1, np.repeat(starts[words.offsets[:-1]], words.counts)
+    hashes, n_read = rolled[ends], ends - text_starts
     early = np.flatnonzero(n_read < _WINDOW)
     hashes[early] -= rolled[text_starts[early]] << n_read[early].astype(np.uint32)
     return Ragged(hashes, words.offsets)
@@ -61,3 +70,18 @@ def cut_chunks(words: Words) -> Chunks:
     digests = Ragged(mix(words.hashes().values + count_up(lengths).astype(np.uint64) * GOLDEN), cuts).reduce()
     text = np.searchsorted(words.offsets, starts, side="right") - 1
     return Chunks(text, starts - words.offsets[text], lengths, digests)
+
+
+def surroundings(words: Words, chunks: Chunks) -> tuple[np.ndarray, np.ndarray]:
+    """The words that decide each chunk's two cuts, as a range within the batch. Any text with them has the chunk.
+
+    The range of a chunk near either end of its text reaches beyond that text.
+    """
+    starts, first = _spaced_starts(words), words.offsets[chunks.text] + chunks.start
+    first_byte = starts[np.maximum(first - HORIZON, 0)] - 1 - _WINDOW
+    return np.searchsorted(starts, first_byte, side="right") - 1, first + chunks.length + HORIZON
+
+
+def _spaced_starts(words: Words) -> np.ndarray:
+    """Where each word would begin if every word were followed by one space."""
+    return offsets_of(words.ends - words.starts + 1)

@@ -3,6 +3,9 @@
 Texts are cut into content-defined chunks, which are deduplicated by digest: the first occurrence of a chunk
 owns it. The chunks that a document shares with one owner, at one shift, say how the two line up. They are then
 compared word by word along that line, which finds the exact ends of the passage and rules out chance matches.
+
+That finds every later copy of a passage that owns some chunks. The few runs of words that own next to none, such
+as a patchwork of earlier texts or one word over and over, are deduplicated by a digest of their own.
 """
 
 from __future__ import annotations
@@ -14,14 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.llm.arrays import Ragged
-from rowgate.llm.chunking import HORIZON, cut_chunks
+from rowgate.llm.arrays import GOLDEN, Ragged, mix
+from rowgate.llm.chunking import HORIZON, cut_chunks, surroundings
 from rowgate.llm.frames import Store, boxed, filter_by_keys, id_and_text, one_row_per_id, result_table, scratch_tables
 from rowgate.llm.tasks import batch_of, map_texts, struct_of, text_function
 from rowgate.llm.words import Words
 
-# A shorter passage too often lies between two cuts.
-MIN_PASSAGE_WORDS = 40
+# The shortest chunks also repeat by chance, but two of them at one shift do not.
+_MIN_ALIGNED_WORDS = 2 * (HORIZON + 1)
 
 _CODE_BYTES = 4
 _SPAN_TYPE = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
@@ -32,10 +35,7 @@ def find_repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame
 
     Returns ``doc_id``, the remaining ``text``, ``removed_words``, and ``removed_spans``: the ``start`` (from 0)
     and ``length`` of each passage in the code points of the original. Words are split at ASCII white space and
-    compared exactly. The first copy of a passage stays, as do repeats within one document. Only true repeats are
-    removed. A passage is missed if too little of it falls in whole chunks of its own, which is rare unless it
-    cycles through three words or fewer, or is made up entirely of shorter pieces of still earlier documents. For
-    the same reason, a few words next to a passage stay if only a later copy of it has them too.
+    compared exactly. The first copy of a passage stays, as do repeats within one document.
 
     Texts of any length are searched whole. Null and empty texts stay as they are, and a text that is repeated in
     full becomes empty. Rows without an id are left out, and rows that share an id are one document. Other columns
@@ -61,38 +61,52 @@ def drop_repeated_passages(docs: DataFrame, *, min_words: int = 50) -> DataFrame
 
 def _cut(docs: DataFrame, min_words: int) -> DataFrame:
     """Each document as ``row``, beside ``cut``, whose text is null where nothing was removed."""
-    if min_words < MIN_PASSAGE_WORDS:
-        raise ValueError(f"min_words must be at least {MIN_PASSAGE_WORDS}")
+    if min_words < 1:
+        raise ValueError("min_words must be positive")
     docs = one_row_per_id(docs)
-    texts = id_and_text(docs)
     with scratch_tables(docs.sparkSession, "passages") as store:
-        alignments = store(_align(texts, min_words, store))
-        excerpts = result_table(_fetch_excerpts(alignments, texts, store), "passages")
+        runs = _repeated_runs(id_and_text(docs), min_words, store).groupBy("doc_id")
+        runs = result_table(runs.agg(F.collect_list(F.struct("start", "length")).alias("runs")), "passages")
 
-    remove = text_function(
-        partial(_remove_passages, min_words),
-        "text string, removed_words long, removed_spans array<struct<start: long, length: long>>",
-    )
-    suspect_text = F.when(F.isnotnull("excerpts"), F.col("row.text").cast("string"))
-    rows = boxed(docs).join(excerpts.hint("shuffle_hash"), "doc_id", "left")
-    return rows.select("doc_id", "row", remove(suspect_text, "excerpts").alias("cut"))
+    result_type = "text string, removed_words long, removed_spans array<struct<start: long, length: long>>"
+    affected_text = F.when(F.isnotnull("runs"), F.col("row.text").cast("string"))
+    rows = boxed(docs).join(runs.hint("shuffle_hash"), "doc_id", "left")
+    return rows.select("doc_id", "row", text_function(_remove_runs, result_type)(affected_text, "runs").alias("cut"))
+
+
+def _repeated_runs(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
+    """``doc_id``, ``start`` and ``length`` of runs of words that an earlier document has too. They may overlap."""
+    repeats = store(_repeated_chunks(texts, store))
+    excerpts = _fetch_excerpts(store(_align(repeats, min_words)), texts, store)
+    evidence = repeats.groupBy("doc_id").agg(F.collect_list("start").alias("repeats")).join(excerpts, "doc_id", "left")
+    compared = texts.join(evidence.hint("shuffle_hash"), "doc_id", "left")
+    schema = "doc_id long, start long, length long, digest long"
+    found = store(map_texts(compared, partial(_compare, min_words), schema))
 
+    unowned = found.where("digest IS NOT NULL")
+    holders = unowned.groupBy("digest").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"))
+    later = unowned.join(store(holders.where("first < last")).hint("shuffle_hash"), "digest").where("doc_id > first")
+    return found.where("digest IS NULL").drop("digest").union(later.select("doc_id", "start", "length"))
 
-def _align(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
-    """Stretches ``low .. high`` of a document's words that may equal those of ``owner``, ``shift`` words on."""
+
+def _repeated_chunks(texts: DataFrame, store: Store) -> DataFrame:
+    """The chunks whose ``owner`` is an earlier document, in which they stand ``shift`` words further on."""
     chunks = store(map_texts(texts, _chunk, "digest long, doc_id long, start long, length long, is_first boolean"))
     owners = (
         chunks.where("is_first")
         .groupBy("digest")
         .agg(F.min("doc_id").alias("owner"), F.min_by("start", "doc_id").alias("there"), F.count("*").alias("n"))
     )
-    repeats = chunks.join(store(owners.where("n > 1").drop("n")).hint("shuffle_hash"), "digest")
+    shared = chunks.join(store(owners.where("n > 1").drop("n")).hint("shuffle_hash"), "digest")
+    return shared.where("doc_id > owner").selectExpr("doc_id", "start", "length", "owner", "there - start AS shift")
+
+
+def _align(repeats: DataFrame, min_words: int) -> DataFrame:
+    """Stretches ``low .. high`` of a document's words that may equal those of an owner."""
     return (
-        repeats.where("doc_id > owner")
-        .groupBy("doc_id", "owner", F.expr("there - start").alias("shift"))
+        repeats.groupBy("doc_id", "owner", "shift")
         .agg(F.min("start").alias("low"), F.expr("max(start + length)").alias("high"), F.sum("length").alias("n"))
-        # The shortest chunks also repeat by chance, but two of them at one shift do not.
-        .where(F.col("n") >= 2 * (HORIZON + 1))
+        .where(F.col("n") >= _MIN_ALIGNED_WORDS)
         .withColumns({"low": F.expr(f"greatest(low - {min_words}, -shift, 0)"), "high": F.col("high") + min_words})
         .drop("n")
     )
@@ -100,7 +114,7 @@ def _align(texts: DataFrame, min_words: int, store: Store) -> DataFrame:
 
 def _fetch_excerpts(alignments: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
     """For each document, the codes of the owners' words that it lines up with, and from which word on."""
-    encode = text_function(lambda batch: _word_codes(Words.of(batch)).to_binary(), "binary")
+    encode = text_function(lambda batch: _word_codes(Words.of(batch).hashes()).to_binary(), "binary")
     owners = filter_by_keys(texts, alignments.selectExpr("owner AS doc_id"))
     codes = store(owners.select(F.col("doc_id").alias("owner"), encode("text").alias("codes")))
     excerpt = F.expr(f"substring(codes, (low + shift) * {_CODE_BYTES} + 1, (high - low) * {_CODE_BYTES})")
@@ -109,35 +123,84 @@ def _fetch_excerpts(alignments: DataFrame, texts: DataFrame, store: Store) -> Da
 
 
 def _chunk(batch: pa.RecordBatch) -> pa.RecordBatch:
-    text, start, length, digest = cut_chunks(Words.of(batch["text"]))
-    order = np.argsort(digest, kind="stable")
-    is_first = np.ones(len(order), bool)
-    is_first[order[1:]] = (np.diff(digest[order]) != 0) | (np.diff(text[order]) != 0)
-    chunks = batch_of(digest=digest, doc_id=batch["doc_id"].take(text), start=start, length=length, is_first=is_first)
-    return chunks.filter(length > HORIZON)
+    chunks = cut_chunks(Words.of(batch["text"]))
+    return batch_of(
+        digest=chunks.digest,
+        doc_id=batch["doc_id"].take(chunks.text),
+        start=chunks.start,
+        length=chunks.length,
+        is_first=chunks.is_first_in_text(),
+    ).filter(chunks.length > HORIZON)
+
+
+def _word_codes(hashes: Ragged) -> Ragged:
+    return Ragged(hashes.values.astype(np.uint32), hashes.offsets)
+
+
+def _compare(min_words: int, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Runs that equal an owner's, without a digest, and other runs of ``min_words`` that own too little, with one."""
+    words = Words.of(batch["text"])
+    hashes = words.hashes()
+    equal = _equal_runs(_word_codes(hashes), batch["excerpts"], min_words)
+    is_settled = _coverage(equal[:, 0], equal[:, 1] - min_words + 1, len(hashes.values)) > 0
+    fits = _coverage(words.offsets[:-1], words.offsets[1:] - min_words + 1, len(hashes.values)) > 0
+    owns_too_little = _owned_words(words, batch["repeats"], min_words) < _MIN_ALIGNED_WORDS
+    unowned = np.flatnonzero(fits & owns_too_little & ~is_settled)
+
+    digests = np.zeros(len(unowned), np.uint64)
+    for step in range(min_words):
+        digests = digests * GOLDEN + hashes.values[unowned + step]
+    starts = np.append(equal[:, 0], unowned)
+    text = np.searchsorted(words.offsets, starts, side="right") - 1
+    return batch_of(
+        doc_id=batch["doc_id"].take(text),
+        start=starts - words.offsets[text],
+        length=np.append(equal[:, 1] - equal[:, 0], np.full(len(unowned), min_words)),
+        digest=pa.concat_arrays([pa.nulls(len(equal), pa.int64()), pa.array(mix(digests).view(np.int64))]),
+    )
 
 
-def _word_codes(words: Words) -> Ragged:
-    return Ragged(words.hashes().values.astype(np.uint32), words.offsets)
+def _equal_runs(codes: Ragged, excerpts: pa.Array, min_words: int) -> np.ndarray:
+    """The ranges of the batch's words that agree with an excerpt for long enough."""
+    holders = np.repeat(np.arange(len(excerpts)), excerpts.value_lengths().fill_null(0).to_numpy())
+    (lows, other_codes), own_codes = excerpts.flatten().flatten(), codes.rows()
+    runs = [np.zeros((0, 2), np.int64)]
+    for holder, low, other in zip(holders, lows.to_pylist(), Ragged.from_binary(other_codes, np.uint32).rows()):
+        own = own_codes[holder][low : low + len(other)]
+        runs.append(codes.offsets[holder] + low + _runs(own == other[: len(own)], min_words))
+    return np.concatenate(runs)
+
+
+def _owned_words(words: Words, repeats: pa.Array, min_words: int) -> np.ndarray:
+    """For the run that starts at each word, the words in chunks that it owns and that any copy of it must have."""
+    chunks, repeated = cut_chunks(words), Ragged.from_lists(repeats)
+    starts_repeat = np.zeros(len(words.starts), bool)
+    starts_repeat[words.offsets[repeated.owners] + repeated.values] = True
+    is_owned = chunks.is_first_in_text() & ~starts_repeat[words.offsets[chunks.text] + chunks.start]
+    first, end = surroundings(words, chunks)
+    return _coverage(np.maximum(end - min_words, 0), first + 1, len(words.starts), chunks.length * is_owned)
 
 
-def _remove_passages(min_words: int, texts: pa.Array, excerpts: pa.Array) -> pa.Array:
+def _coverage(starts: np.ndarray, ends: np.ndarray, size: int, weights: np.ndarray | int = 1) -> np.ndarray:
+    """For each place, the weight of the ranges that hold it."""
+    filled, steps = starts < ends, np.zeros(size + 1, np.int64)
+    weights = np.broadcast_to(weights, starts.shape)[filled]
+    np.add.at(steps, starts[filled], weights)
+    np.subtract.at(steps, ends[filled], weights)
+    return np.cumsum(steps[:-1])
+
+
+def _remove_runs(texts: pa.Array, runs: pa.Array) -> pa.Array:
     words = Words.of(texts)
-    codes = _word_codes(words)
-    repeated = Ragged(np.zeros(len(codes.values), bool), words.offsets)
-    own_codes, own_marks = codes.rows(), repeated.rows()
-    holders = np.repeat(np.arange(len(texts)), excerpts.value_lengths().fill_null(0).to_numpy())
-    lows, other_codes = excerpts.flatten().flatten()
-    for holder, low, other in zip(holders, lows.to_pylist(), Ragged.from_binary(other_codes, np.uint32).rows()):
-        own = own_codes[holder][low : low + len(other)]
-        for start, end in _runs(own == other[: len(own)], min_words):
-            own_marks[holder][low + start : low + end] = True
+    starts, lengths = (field.to_numpy() for field in runs.flatten().flatten())
+    starts = starts + np.repeat(words.offsets[:-1], runs.value_lengths().fill_null(0).to_numpy())
+    repeated = Ragged(_coverage(starts, starts + lengths, len(words.starts)) > 0, words.offsets)
 
     remaining, spans = [None] * len(texts), [[] for _ in range(len(texts))]
-    removed_words = repeated.reduce(dtype=np.int64)
+    removed_words, marks = repeated.reduce(dtype=np.int64), repeated.rows()
     for row in np.flatnonzero(removed_words):
-        runs, begin = _runs(own_marks[row], min_words) + words.offsets[row], words.text_offsets[row]
-        passages = zip(words.starts[runs[:, 0]] - begin, words.ends[runs[:, 1] - 1] - begin)
+        merged, begin = _runs(marks[row], 1) + words.offsets[row], words.text_offsets[row]
+        passages = zip(words.starts[merged[:, 0]] - begin, words.ends[merged[:, 1] - 1] - begin)
         remaining[row], spans[row] = _without(words.data[begin : words.text_offsets[row + 1] - 1], list(passages))
     return struct_of(
         text=pa.array(remaining, pa.binary()).view(pa.string()),

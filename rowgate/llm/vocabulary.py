@@ -26,7 +26,7 @@ _MEMO_BYTES = 64 << 20
 _MEMO_SLOTS = 1 << 23
 _WORDS_PER_CALL = 256
 _MARK = "~"
-_PROBE = ["The", "quick", "fox's", "'s", "den,", "12", "3.5%", "(naïve)", "\N{COMBINING TILDE}e", "--", "!", "漢字", "end"]
+_PROBE = "The quick fox's 's den, 12 3.5% (naïve) \N{COMBINING TILDE}e -- ! 漢字 end".split()
 
 
 @dataclass(frozen=True)

@@ -36,7 +36,7 @@ def test_held_out_documents_of_both_classes_are_told_apart(spark, larger_sample_
 
 
 @pytest.mark.parametrize(("job", "label", "threshold"), JOBS)
-def test_scores_ignore_held_out_labels_other_columns_and_partitioning(spark, sample_dir, tmp_path, job, label, threshold):
+def test_scores_ignore_held_out_labels_other_columns_and_layout(spark, sample_dir, tmp_path, job, label, threshold):
     docs = read_table(spark, sample_dir, "documents").withColumns({"lang": F.lit("xx"), "source": F.lit("other")})
     docs.repartition(3).write.parquet(str(tmp_path / "documents.parquet"))
     flipped = F.expr(f"if(crc32(string(doc_id)) % 3 = 1, 1 - {label}, {label})")
@@ -73,7 +73,8 @@ def test_the_sample_is_bounded_and_skips_unusable_labels(spark, frame, numbered)
 
 def test_ftrl_equals_the_update_for_one_coordinate_at_a_time():
     chance, ftrl = np.random.default_rng(1), Ftrl(alpha=0.3, beta=1, l1=1, l2=0.1, epochs=1, min_updates=0)
-    examples = [(features, chance.random(3), int(0 in features)) for features in np.argsort(chance.random((200, 30)))[:, :3]]
+    triples = np.argsort(chance.random((200, 30)))[:, :3]
+    examples = [(features, chance.random(3), int(0 in features)) for features in triples]
     pull, squares = [0.0] * 30, [0.0] * 30
 
     def weight(i):
@@ -121,7 +122,7 @@ def test_abuse_features_count_what_they_name():
 def test_the_lexicon_learns_stems_that_no_list_has(frame, numbered):
     # "zorq" is a made-up slur, with another ending in every text.
     def texts(seeds):
-        return [f"{prose(seed, 30)} {f'zorq{prose(seed, 1)} ' * 2 * (seed % 3 == 0)}{prose(-seed, 9)}" for seed in seeds]
+        return [prose(seed, 39) + f" zorq{prose(seed, 1)}" * 2 * (seed % 3 == 0) for seed in seeds]
 
     labels = frame("doc_id long, toxic int", [(one, int(one % 3 == 0)) for one in range(90)])
     model = train_toxicity_model(numbered(texts(range(90))), labels, listed_words=[])

@@ -58,7 +58,8 @@ def test_odd_vectors_link_with_nothing(frame):
 
 def test_a_pair_exactly_at_the_threshold_is_linked(frame):
     table = frame(VECTORS, [(1, [3.0, 4.0], 1), (2, [0.0, 1.0], 2), (3, [1.0, 0.0], 3)])
-    assert tuples(find_embedding_duplicates(table, threshold=0.8)) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
+    found = find_embedding_duplicates(table, threshold=0.8)
+    assert tuples(found) == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True)]
 
 
 def test_an_empty_table_has_no_groups(frame):

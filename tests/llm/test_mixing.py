@@ -64,7 +64,8 @@ def test_blocks_are_equal_and_every_prefix_is_on_target(sized):
     for slot, block in slots.items():
         seen.update({row.source for row in block})
         assert all(abs(seen[name] - weight * (slot + 1)) < 4 for name, weight in weights.items())
-    tokens = [(row.doc_id, row.epoch, row.start + step) for row in sum(slots.values(), []) for step in range(row.length)]
+    rows = [row for block in slots.values() for row in block]
+    tokens = [(row.doc_id, row.epoch, row.start + step) for row in rows for step in range(row.length)]
     assert len(tokens) == len(set(tokens))
 
 

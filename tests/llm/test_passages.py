@@ -1,3 +1,5 @@
+import random
+
 import pyarrow as pa
 import pytest
 
@@ -8,8 +10,8 @@ from rowgate.llm.words import Words
 from tests.llm.plain import DOCUMENTS, ODD_IDS, WORD, invented_words, prose, repeated_spans, stored_texts, tuples
 
 
-def assert_like_windows(found, texts):
-    rows, expected = found.collect(), repeated_spans(texts)
+def assert_like_windows(found, texts, min_words=50):
+    rows, expected = found.collect(), repeated_spans(texts, min_words)
     assert {row.doc_id: row.removed_spans for row in rows} == expected
     for row in rows:
         remaining = texts[row.doc_id]
@@ -69,13 +71,19 @@ def test_the_first_copy_stays_and_the_rest_of_a_text_keeps_its_lines(frame):
 
 
 def test_a_passage_that_most_documents_share_survives_once(numbered):
-    texts = [f"{prose(100 + one, 9)}{one} {prose(1, 70)} {one}{prose(5000 + one, 9)}" for one in range(1000)]
+    texts = [f"{prose(100 + one, 9)} {prose(1, 70)} {prose(5000 + one, 9)}" for one in range(1000)]
     assert_like_windows(find_repeated_passages(numbered(texts)), dict(enumerate(texts)))
 
 
-def test_a_passage_ends_where_its_first_copy_does(numbered):
-    texts = [f"{prose(1, 70)} {ending}" for ending in ("first", "and second", "and third")]
-    assert [row[1] for row in tuples(find_repeated_passages(numbered(texts)))] == [texts[0], "and second", "and third"]
+@pytest.mark.parametrize("min_words", [12, 50])
+def test_patchworks_stutters_tiny_words_and_odd_spacing_are_found_exactly(numbered, min_words):
+    chance = random.Random(1)
+    pieces = [invented_words(seed, chance.randint(5, 45)) for seed in range(8)]
+    pieces += [["ha"] * 40, ["tick", "tock"] * 15, chance.choices("abc", k=60), *([word] for word in "xyz")]
+    mixes = (sum(chance.choices(pieces, k=1 + one // 100), []) for one in range(700))
+    texts = ["".join(word + chance.choice([" ", " ", "\n", " \t "]) for word in words) for words in mixes]
+    found = find_repeated_passages(numbered(texts), min_words=min_words)
+    assert_like_windows(found, dict(enumerate(texts)), min_words)
 
 
 def test_odd_rows_stay_as_they_are(odd_docs):
@@ -89,7 +97,5 @@ def test_odd_rows_stay_as_they_are(odd_docs):
     assert set(kept.collect()) <= set(odd_docs.collect())
 
 
-def test_an_empty_table_has_no_passages_and_short_ones_are_refused(no_docs):
+def test_an_empty_table_has_no_passages(no_docs):
     assert find_repeated_passages(no_docs).count() == 0
-    with pytest.raises(ValueError, match="at least"):
-        find_repeated_passages(no_docs, min_words=10)

@@ -29,7 +29,8 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, sample_dir, libra
     copies = Counter(row.doc_id for row in mixed)
     assert len(copies) < len(cut) and 1 < max(copies.values()) <= 3
     assert sum(sequence_fills(packed, 4096)) == sum(len(library_ids(row.text)) + 1 for row in mixed)
-    assert sorted(row[:5] for row in corpus_pipeline.run(spark, sample_dir).collect()) == sorted(row[:5] for row in packed)
+    at_once = corpus_pipeline.run(spark, sample_dir).collect()
+    assert sorted(row[:5] for row in at_once) == sorted(row[:5] for row in packed)
 
 
 def test_odd_rows_pass_through_with_their_columns(spark, odd_docs, sample_dir):
