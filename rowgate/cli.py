@@ -11,16 +11,16 @@ from collections.abc import Callable, Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.jobs.catalog import all_jobs, purpose
 from rowgate.operators.profiling import estimate_profile, profile_table
 from rowgate.operators.scoring import NullPolicy
-from rowgate.plans.maintenance import MOVEMENT, count_layers, rejudge_layers, rerun_date, show_layer
+from rowgate.plans import maintenance
 from rowgate.plans.routing import REPORT_SCHEMA, Router, route_table
+from rowgate.plans.rule_folder import validate_by_rule_folder
 from rowgate.plans.suggestion import RULE_TYPE_OF_KIND, suggest_rules
-from rowgate.plans.validation import find_faults, validate
+from rowgate.plans.validation import find_faults, show_report, validate
 from rowgate.profiles import profile_schema
 from rowgate.rules import RuleError
 from rowgate.session import build_session, cached, has_rows
@@ -35,7 +35,6 @@ RULES_NOT_MET = 1
 CANNOT_RUN = 2
 
 _SHOWN_ROWS = 1000
-_SHOWN_FIGURES = ("rule_no", "rule_type", "column_name", "total", "observed", "outcome", "problem")
 
 Command = Callable[[SparkSession, Namespace], int | None]
 
@@ -59,19 +58,19 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Decode, score, report on and route a stream of JSON messages."""
-    lake, schema = _lake(args), T.StructType.fromDDL(args.schema) if args.schema else profile_schema()
+    lake = _lake(args)
 
-    def show_report(batch: MicroBatch) -> None:
+    def show_batch(batch: MicroBatch) -> None:
         _show_batch(spark, lake, batch.key)
 
     route_messages(
         spark,
         args.rules,
-        MessageStream(_source(args), schema, args.checkpoint, args.every),
+        MessageStream(_source(args), _schema(args), args.checkpoint, args.every),
         lake,
         tables=_tables(spark, args),
         null_policy=args.null_policy,
-        after_batch=None if args.quiet else show_report,
+        after_batch=None if args.quiet else show_batch,
     ).awaitTermination()
 
 
@@ -90,10 +89,18 @@ def _validate(spark: SparkSession, args: Namespace) -> int:
     with cached(report):
         if args.report:
             BatchTable(args.report).append(report, new_batch_key())
-        _show_report(report, args.by)
+        show_report(report, args.by)
         return RULES_NOT_MET if has_rows(report.where("outcome != 'PASSED'")) else 0
 
 
+def _validate_folder(spark: SparkSession, args: Namespace) -> int:
+    """Report on every table of a folder, each by the rule file of its name."""
+    report = validate_by_rule_folder(spark, args.rules_dir, TableFolder(spark, args.data_dir, args.only))
+    with cached(report):
+        show_report(report, ["table_name"])
+        return RULES_NOT_MET if has_rows(report.where("outcome IN ('FAILED', 'ERROR')")) else 0
+
+
 def _lint(spark: SparkSession, args: Namespace) -> int:
     """Check a rule file against a table's schema, without reading any rows."""
     faults = find_faults(_read(spark, args), load_rules(spark, args.rules), _tables(spark, args))
@@ -119,23 +126,34 @@ def _inspect(spark: SparkSession, args: Namespace) -> None:
     """Show the schema, first rows and row counts of silver and quarantine."""
     layers = _lake(args).layers
     for layer in layers:
-        show_layer(spark, layer)
+        maintenance.show_layer(spark, layer)
     (key,) = T.StructType.fromDDL(args.key)
-    count_layers(spark, layers, key).orderBy("layer", "scope").show(_SHOWN_ROWS)
+    maintenance.count_layers(spark, layers, key).orderBy("layer", "scope").show(_SHOWN_ROWS)
 
 
 def _rerun(spark: SparkSession, args: Namespace) -> None:
     """Route one date of a table again, in place of what both layers hold for that date."""
-    rerun_date(_router(spark, args), _read(spark, args).withColumnRenamed(args.date_column, PROCESS_DATE), args.date)
+    rows = _read(spark, args).withColumnRenamed(args.date_column, PROCESS_DATE)
+    maintenance.rerun_date(_router(spark, args), rows, args.date)
 
 
 def _rejudge(spark: SparkSession, args: Namespace) -> None:
     """Apply edited rules to the rows that are already stored, and move those whose status changes."""
-    rejudged = rejudge_layers(spark, _router(spark, args), args.journal)
-    if rejudged is None:
-        print("nothing changed")
-    else:
-        rejudged.groupBy(MOVEMENT).count().show()
+    _show_changes(maintenance.rejudge_layers(spark, _router(spark, args)), maintenance.MOVEMENT)
+
+
+def _redecode(spark: SparkSession, args: Namespace) -> None:
+    """Decode the quarantined payloads again with corrections, and release the rows that now pass."""
+    other_keys = {field: keys for field, *keys in args.keys}
+    redecoded = maintenance.redecode_quarantine(
+        spark, _router(spark, args), _schema(args), other_keys, quoted_numbers=args.quoted_numbers
+    )
+    _show_changes(redecoded, "status")
+
+
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Merge the small files of closed dates."""
+    print(f"{maintenance.compact_layers(spark, _lake(args), args.first_open, args.file_bytes)} date folders rewritten")
 
 
 def _job(spark: SparkSession, args: Namespace) -> None:
@@ -174,13 +192,20 @@ def _source(args: Namespace) -> MessageSource:
 def _show_batch(spark: SparkSession, lake: Lake, batch_key: str) -> None:
     report = lake.report.read_batch(spark, batch_key, REPORT_SCHEMA)
     if has_rows(report):
-        _show_report(report, [PROCESS_DATE])
+        show_report(report, [PROCESS_DATE])
     counts = (f"{count} rows in {layer}" for layer, count in lake.count_batch(spark, batch_key).items())
     print(f"{batch_key}: {', '.join(counts)}")
 
 
-def _show_report(report: DataFrame, by: Sequence[str]) -> None:
-    report.select(*by, *_SHOWN_FIGURES).orderBy(*map(F.asc_nulls_last, by), "rule_no").show(_SHOWN_ROWS, truncate=False)
+def _show_changes(rows: DataFrame | None, by: str) -> None:
+    if rows is None:
+        print("nothing changed")
+    else:
+        rows.groupBy(by).count().show()
+
+
+def _schema(args: Namespace) -> T.StructType:
+    return T.StructType.fromDDL(args.schema) if args.schema else profile_schema()
 
 
 def _parser() -> ArgumentParser:
@@ -215,6 +240,11 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--by", nargs="+", default=[], help="judge each group of these columns on its own")
     sub.add_argument("--report", help="folder to append the report to")
 
+    sub = command("validate-folder", _validate_folder)
+    sub.add_argument("data_dir", help="the folder that holds the tables as <name>.parquet")
+    sub.add_argument("rules_dir", help="the folder that holds their rules as <name>.yaml")
+    sub.add_argument("--only", nargs="+", help="the tables to validate; by default all")
+
     command("lint", _lint, _table_options, _rule_options)
 
     sub = command("profile", _profile, _table_options)
@@ -232,8 +262,16 @@ def _parser() -> ArgumentParser:
     sub.add_argument("--date", type=dt.date.fromisoformat, required=True)
     sub.add_argument("--date-column", default=PROCESS_DATE, help="the table's column that holds the date")
 
-    sub = command("rejudge", _rejudge, _routing_options)
-    sub.add_argument("--journal", required=True, help="a new folder; give the same one again to finish a broken run")
+    command("rejudge", _rejudge, _routing_options)
+
+    sub = command("redecode", _redecode, _routing_options)
+    sub.add_argument("--schema", help="the payload's fields; by default a profile's")
+    sub.add_argument("--keys", nargs="+", action="append", default=[], help="a field, then other keys to try for it")
+    sub.add_argument("--quoted-numbers", action="store_true", help="accept numbers that were sent as strings")
+
+    sub = command("compact", _compact, _lake_options)
+    sub.add_argument("--first-open", type=dt.date.fromisoformat, required=True, help="earlier dates are compacted")
+    sub.add_argument("--file-bytes", type=int, default=maintenance.TARGET_FILE_BYTES)
 
     sub = command("job", _job)
     sub.add_argument("name", choices=list(all_jobs()), metavar="name", help="as listed by 'rowgate jobs'")

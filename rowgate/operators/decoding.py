@@ -84,7 +84,8 @@ def decode_faults(messages: DataFrame, schema: T.StructType) -> DataFrame:
         return F.when(F.isnull(texts[CORRUPT]), F.array(*(texts[name] for name in typed))).otherwise(spelt)
 
     suspects = suspects.withColumn("_sent", F.when(is_json_object(_text()), json_text.once(as_text, sent)))
-    lost = [F.when(F.isnull(F.col("_parsed")[name]) & F.isnotnull(F.get("_sent", i)), name) for i, name in enumerate(typed)]
+    parsed = F.col("_parsed")
+    lost = [F.when(F.isnull(parsed[name]) & F.isnotnull(F.get("_sent", i)), name) for i, name in enumerate(typed)]
     bad_fields = F.array_compact(F.array(*lost).cast("array<string>"))
     fault = (
         F.when(F.isnull(PAYLOAD), "no_payload")
@@ -104,9 +105,7 @@ def field_kinds(messages: DataFrame, schema: T.StructType) -> DataFrame:
     typed = _with_parsed(messages, json_text.parse_variants(_text(), schema.names)).withColumns(
         {"_odd_kinds": F.when(~_is_clean(), odd_kinds), **{name: stored_type(value) for name, value in values.items()}}
     )
-    kinds = [
-        F.coalesce(F.get("_odd_kinds", i), json_kind(value, F.col(name))) for i, (name, value) in enumerate(values.items())
-    ]
+    kinds = [F.coalesce(F.get("_odd_kinds", i), json_kind(values[name], F.col(name))) for i, name in enumerate(values)]
     # Most messages share one of a few combinations of kinds, so those are counted before they are taken apart.
     # From a plain explode Spark would infer a filter on the scan that parses each message dozens of times.
     counts = (

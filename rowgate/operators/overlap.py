@@ -7,7 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rowgate.functions.columns import columns, record
+from rowgate.functions.columns import column, columns, record
+from rowgate.operators.binding import BoundRule, Tables
+from rowgate.rules import Rule, RuleError
+
+# Which differences break each rule about a column's distinct values.
+_OFFENCES = {
+    "expect_column_distinct_values_to_be_in_set": ["unexpected"],
+    "expect_column_distinct_values_to_contain_set": ["missing"],
+    "expect_column_distinct_values_to_equal_set": ["unexpected", "missing"],
+}
 
 
 def count_overlap(
@@ -33,3 +42,30 @@ def count_overlap(
     common = F.col("actual") & F.col("expected")
     sizes = record(actual=F.count_if("actual"), common=F.count_if(common), expected=F.count_if("expected"))
     return seen.agg(sizes.alias(name)), F.col(f"{name}.expected")
+
+
+def offending_values(rows: DataFrame, rule: Rule, seen_at: str, tables: Tables | None = None) -> DataFrame:
+    """Every ``value`` that breaks a rule about distinct values, of the ``kind`` unexpected or missing.
+
+    ``row_count`` rows hold it, the first at ``first_seen`` and the last at ``last_seen`` by the column ``seen_at``.
+    The two sets meet in one shuffle, before which each task has counted its values.
+    """
+    if rule.type not in _OFFENCES:
+        raise RuleError(f"{rule.type!r} is not a rule about a column's distinct values")
+    bound = BoundRule(rule, rows.schema, tables)
+    operand = bound.operand()
+    if bound.has("value_set_from"):
+        (key,), members = bound.stored_members(operand)
+    else:
+        key, members = operand.value, rows.sparkSession.range(1).select(F.explode(F.array(*bound.members(operand))))
+    actual = rows.select(key.alias("value"), column(seen_at).alias("seen"), F.lit(1).alias("rows"))
+    sides = actual.unionByName(members.toDF("value").withColumn("rows", F.lit(0)), allowMissingColumns=True)
+    if bound.flag("ignore_nulls"):
+        sides = sides.where("value IS NOT NULL")
+    compared = sides.groupBy("value").agg(
+        F.expr("CASE WHEN max(rows) = 0 THEN 'missing' WHEN min(rows) = 1 THEN 'unexpected' END AS kind"),
+        F.sum("rows").alias("row_count"),
+        F.min("seen").alias("first_seen"),
+        F.max("seen").alias("last_seen"),
+    )
+    return compared.where(F.col("kind").isin(_OFFENCES[rule.type]))

@@ -1,9 +1,14 @@
-"""Looking after layers that are already written: inspecting them, redoing a day, applying edited rules."""
+"""Looking after layers that are already written: inspecting, compacting and correcting them.
+
+Each change is one ``Revision``, so both layers and the report change together or not at all. If one is cut
+short, run it again.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
+import itertools
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import replace
 from functools import partial
 
@@ -11,17 +16,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowgate.functions.columns import column
+from rowgate.functions.columns import column, is_comparable
+from rowgate.operators.decoding import PAYLOAD, decode_payloads
 from rowgate.operators.scoring import SCORE, STATUS, VALID
-from rowgate.plans.routing import EVIDENCE, RULES_VERSION, VERDICT, Router, columns_in_role
-from rowgate.session import new_run_folder, run_together
-from rowgate.sources import files
-from rowgate.sources.layers import BATCH_KEY, PROCESS_DATE, Layer, new_batch_key, read_layers
+from rowgate.plans.routing import EVIDENCE, REPORT_SCHEMA, RULES_VERSION, VERDICT, Router, columns_in_role, dates_in
+from rowgate.rules import ROW
+from rowgate.session import run_together
+from rowgate.sources.layers import BATCH_KEY, PROCESS_DATE, Lake, Layer, new_batch_key, read_layers
+from rowgate.sources.revisions import Revision
+from rowgate.sources.rule_history import record_rules
 from rowgate.sources.tables import constant_table
 
 MOVEMENT = "movement"
+TARGET_FILE_BYTES = 128 * 2**20
 
-_ATTEMPT = "rejudged-"
+_COMPACTED = "compacted"
 
 
 def count_layers(spark: SparkSession, layers: Iterable[Layer], key: T.StructField) -> DataFrame:
@@ -53,75 +62,140 @@ def show_layer(spark: SparkSession, layer: Layer, rows: int = 10) -> None:
     stored.show(rows)
 
 
-def rerun_date(router: Router, rows: DataFrame, day: dt.date) -> None:
-    """Route the ``rows`` of one date again, in place of what both layers hold for it. Other dates are not touched.
+def compact_layers(spark: SparkSession, lake: Lake, first_open: dt.date, file_bytes: int = TARGET_FILE_BYTES) -> int:
+    """Rewrite each date before ``first_open`` as files of about ``file_bytes``, where that makes them fewer.
 
-    The date is rebuilt from ``rows`` alone, so a rerun that is cut short is made good by running it again.
+    No value changes, not even a row's ``batch_key``. Returns how many dates of either layer were rewritten.
     """
-    # Replacing one layer and then being refused by the other would lose the rows that change sides.
-    for layer in router.lake.layers:
-        layer.require_only_batches(rows.sparkSession, day)
-    batch_key = f"rerun-{day.isoformat()}"
-    of_the_day = rows.where(F.col(PROCESS_DATE) == day)
-    with router.scoring(of_the_day) as scored:
+
+    def plan(layer: Layer) -> dict[dt.date, int]:
+        needed = F.ceil(F.col("bytes") / file_bytes)
+        untidy = F.exists("revisions", lambda name: ~name.startswith(_COMPACTED)) & (needed < F.col("files"))
+        closed = layer.data_files(spark).where(F.col(PROCESS_DATE) < first_open)
+        return dict(closed.where(untidy).select(PROCESS_DATE, needed).collect())
+
+    def rewrite(layer: Layer, n_files: Mapping[dt.date, int]) -> None:
+        places = zip(n_files, itertools.accumulate(n_files.values(), initial=0), n_files.values())
+        own = F.create_map(*(F.lit(part) for day, *span in places for part in (day, span)))[F.col(PROCESS_DATE)]
+        rows = revision.read(layer).where(F.col(PROCESS_DATE).isin(list(n_files)))
+        # A hash of its values, unlike a counter, sends a row to the same file when a task is run again.
+        values = (column(field.name) for field in rows.schema if is_comparable(field.dataType))
+        file_no = own[0] + F.pmod(F.hash(*values), own[1])
+        revision.replace(layer, rows.repartitionById(sum(n_files.values()), file_no), n_files)
+
+    plans = run_together(spark, *(partial(plan, layer) for layer in lake.layers))
+    if any(plans):
+        revision = Revision(spark, lake, _COMPACTED, set().union(*plans))
+        run_together(spark, *(partial(rewrite, layer, own) for layer, own in zip(lake.layers, plans) if own))
+        revision.commit()
+    return sum(map(len, plans))
+
+
+def rerun_date(router: Router, rows: DataFrame, day: dt.date) -> None:
+    """Route the ``rows`` of one date again, in place of what the layers and the report hold for it."""
+    router.check(rows)
+    spark, batch_key = rows.sparkSession, f"re{new_batch_key()}"
+    revision, of_the_day = Revision(spark, router.lake, "rerun", [day]), rows.where(F.col(PROCESS_DATE) == day)
+    with router.scoring(of_the_day.withColumn(BATCH_KEY, F.lit(batch_key))) as scored:
         run_together(
-            rows.sparkSession,
-            partial(router.lake.silver.replace_date, router.silver_rows(scored), day, batch_key),
-            partial(router.lake.quarantine.replace_date, router.quarantine_rows(scored), day, batch_key),
-            lambda: router.write_report(router.report(scored, rows.columns), batch_key),
+            spark,
+            partial(revision.replace, router.lake.silver, router.silver_rows(scored), {day}),
+            partial(revision.replace, router.lake.quarantine, router.quarantine_rows(scored), {day}),
+            partial(_replace_counts, revision, router, scored, {day}),
+            lambda: router.write_report(router.table_findings(of_the_day), batch_key),
         )
+    revision.commit()
 
 
-def rejudge_layers(spark: SparkSession, router: Router, journal: str | None = None) -> DataFrame | None:
+def rejudge_layers(spark: SparkSession, router: Router) -> DataFrame | None:
     """Judge the stored rows of both layers by the router's rules, and move those whose status has changed.
 
-    Only batches in which a status or a quarantined row's verdicts change are written again. Their
-    rows are returned with ``movement`` (released, withdrawn or kept); ``None`` means that nothing changed.
-
-    The new rows go to the folder ``journal`` before either layer changes. If a run is cut short,
-    calling again with the same journal finishes it from there, and no row is lost between the layers.
+    Only dates on which a status or a quarantined row's verdicts change are written again. Their rows are
+    returned with ``movement`` (released, withdrawn or kept); ``None`` means that no row changed. The report
+    is brought up to date on the other dates as well.
     """
-    journal = journal or new_run_folder(spark, "rejudge")
-    attempts = (f"{journal}/{name}" for name in files.visible_names(spark, journal) if name.startswith(_ATTEMPT))
-    entry = next((path for path in attempts if files.is_complete(spark, path)), None)
-    if entry is None:
-        entry = f"{journal}/{_ATTEMPT}{router.rules.version}-{new_batch_key()}"
-        if not _write_journal(spark, router, entry):
-            return None
-    elif not entry.startswith(f"{journal}/{_ATTEMPT}{router.rules.version}"):
-        raise FileExistsError(f"{journal} is the journal of a run under other rules")
-    rejudged = spark.read.parquet(entry)
-    if not files.exists(spark, f"{entry}/_PUBLISHED"):
-        _publish(replace(router, quarantine_only=columns_in_role(rejudged, EVIDENCE)), rejudged)
-        files.write_text(spark, f"{entry}/_PUBLISHED", "")
-    return rejudged
-
-
-def _write_journal(spark: SparkSession, router: Router, path: str) -> bool:
-    """Store the batches that come out differently now, freshly judged, and return whether there are any."""
-    if not any(layer.is_written(spark) for layer in router.lake.layers):
-        return False
-    silver, quarantine = (layer.read(spark) for layer in router.lake.layers)
-    router = replace(router, quarantine_only=columns_in_role(quarantine, EVIDENCE))
-    old_labels = columns_in_role(quarantine, VERDICT)
+    lake = router.lake
+    if not any(layer.is_written(spark) for layer in lake.layers):
+        return None
+    revision = Revision(spark, lake, "rejudged", lake.dates(spark))
+    judging, rows = _to_judge_again(router, *map(revision.read, lake.layers))
     is_valid, was_valid = F.col(STATUS) == VALID, F.col("_was_valid")
-    history = {"_was_valid": is_valid, "_old_verdicts": _verdict_list(old_labels)}
-    stored = silver.unionByName(quarantine, allowMissingColumns=True)
-    rows = stored.withColumns(history).drop(*old_labels, SCORE, STATUS, RULES_VERSION)
-
-    same_verdicts = F.col("_old_verdicts") == _verdict_list(router.rules.row_rules.labels)
-    movement = F.when(was_valid == is_valid, "kept").when(is_valid, "released").otherwise("withdrawn")
-    with router.scoring(rows, by=[BATCH_KEY]) as scored:
-        # One row per partition folder, of which Spark has just listed all.
-        partitions = scored.groupBy(PROCESS_DATE, BATCH_KEY).agg(
-            F.bool_or((was_valid != is_valid) | ~(is_valid | same_verdicts)).alias("outdated")
+    with judging.scoring(rows, by=[BATCH_KEY]) as scored:
+        same_verdicts = F.col("_old_verdicts") == _verdict_list(router.rules.row_rules.labels)
+        changed = dates_in(scored.where((was_valid != is_valid) | ~(is_valid | same_verdicts)))
+        counts = lake.report.read(spark, REPORT_SCHEMA).where(F.col("kind") == ROW)
+        recounted = changed | dates_in(counts.where(F.col(RULES_VERSION) != router.rules.version))
+        if not recounted:
+            return None
+        movement = F.when(was_valid == is_valid, "kept").when(is_valid, "released").otherwise("withdrawn")
+        moved = scored.withColumn(MOVEMENT, movement).drop("_was_valid", "_old_verdicts")
+        fresh = scored.drop("_was_valid", "_old_verdicts")
+        run_together(
+            spark,
+            partial(revision.replace, lake.silver, judging.silver_rows(fresh), changed),
+            partial(revision.replace, lake.quarantine, judging.quarantine_rows(fresh), changed),
+            partial(_replace_counts, revision, router, fresh, recounted),
         )
-        partition = F.concat_ws("/", PROCESS_DATE, BATCH_KEY)
-        affected = [name for (name,) in partitions.where("outdated").select(partition).collect()]
-        if affected:
-            changed = scored.where(partition.isin(affected)).withColumn(MOVEMENT, movement).drop(*history)
-            router.with_roles(changed).write.parquet(path)
-    return bool(affected)
+    revision.commit()
+    return moved.where(F.col(PROCESS_DATE).isin(list(changed))) if changed else None
+
+
+def redecode_quarantine(
+    spark: SparkSession,
+    router: Router,
+    schema: T.StructType,
+    other_keys: Mapping[str, Sequence[str]] | None = None,
+    *,
+    quoted_numbers: bool = False,
+) -> DataFrame | None:
+    """Decode the payloads in quarantine again, as ``decode_payloads`` does with these corrections, and judge them.
+
+    Rows that now pass are added to silver, whose files are left alone. The others keep their payload and get the
+    fresh values and verdicts. A row without a payload keeps its values. Only dates on which something changes are
+    written; their rows are returned, and ``None`` means that there are none. Fields may be new, but not retyped.
+    """
+    lake = router.lake
+    revision = Revision(spark, lake, "redecoded", lake.dates(spark))
+    stored = revision.read(lake.quarantine)
+    if PAYLOAD not in stored.columns:
+        return None
+    new_fields = (field for field in schema if field.name not in stored.columns)
+    stored = stored.withColumns({field.name: F.lit(None).cast(field.dataType) for field in new_fields})
+    if retyped := [field.name for field in schema if (field.name, field.dataType.simpleString()) not in stored.dtypes]:
+        raise ValueError(f"{', '.join(retyped)} would no longer have the type that the stored rows have")
+
+    judging, rows = _to_judge_again(router, stored.limit(0), stored)
+    values = F.struct(*map(column, schema.names))
+    bare = rows.withColumn("_old_values", values).drop(*schema.names)
+    rows = decode_payloads(bare, schema, other_keys=other_keys, quoted_numbers=quoted_numbers).withColumns(
+        {name: F.when(F.isnull(PAYLOAD), F.col("_old_values")[name]).otherwise(column(name)) for name in schema.names}
+    )
+    with judging.scoring(rows, cache=True, by=[BATCH_KEY]) as scored:
+        same_values = F.to_json("_old_values") == F.to_json(values)
+        same_verdicts = F.col("_old_verdicts") == _verdict_list(router.rules.row_rules.labels)
+        changed = dates_in(scored.where((F.col(STATUS) == VALID) | ~same_values | ~same_verdicts))
+        if not changed:
+            return None
+        fresh = scored.where(F.col(PROCESS_DATE).isin(list(changed))).drop("_was_valid", "_old_verdicts", "_old_values")
+        passing = dict.fromkeys(router.rules.row_rules.labels, F.lit(True))
+        all_rows = fresh.unionByName(revision.read(lake.silver).withColumns(passing), allowMissingColumns=True)
+        run_together(
+            spark,
+            partial(revision.add, lake.silver, judging.silver_rows(fresh), changed),
+            partial(revision.replace, lake.quarantine, judging.quarantine_rows(fresh), changed),
+            partial(_replace_counts, revision, router, all_rows, changed),
+        )
+    revision.commit()
+    return fresh
+
+
+def _to_judge_again(router: Router, silver: DataFrame, quarantine: DataFrame) -> tuple[Router, DataFrame]:
+    """A router that knows the stored evidence, and the rows with a note of their old outcome in place of it."""
+    old_labels = columns_in_role(quarantine, VERDICT)
+    history = {"_was_valid": F.col(STATUS) == VALID, "_old_verdicts": _verdict_list(old_labels)}
+    rows = silver.unionByName(quarantine, allowMissingColumns=True).withColumns(history)
+    judging = replace(router, quarantine_only=columns_in_role(quarantine, EVIDENCE))
+    return judging, rows.drop(*old_labels, SCORE, STATUS, RULES_VERSION)
 
 
 def _verdict_list(labels: Iterable[str]) -> Column:
@@ -130,18 +204,7 @@ def _verdict_list(labels: Iterable[str]) -> Column:
     return F.concat_ws(",", *decided)
 
 
-def _publish(router: Router, rejudged: DataFrame) -> None:
-    is_valid = F.col(STATUS) == VALID
-    has_rows = F.bool_or(is_valid).alias("silver"), F.bool_or(~is_valid).alias("quarantine")
-    one_sided = rejudged.groupBy(PROCESS_DATE, BATCH_KEY).agg(*has_rows).where("NOT (silver AND quarantine)").collect()
-
-    def update(layer: Layer, rows: DataFrame, side: str) -> None:
-        layer.write_partitions(rows)
-        layer.write_empty_partitions(rows, [(row[PROCESS_DATE], row[BATCH_KEY]) for row in one_sided if not row[side]])
-
-    scored = rejudged.drop(MOVEMENT)
-    run_together(
-        rejudged.sparkSession,
-        partial(update, router.lake.silver, router.silver_rows(scored), "silver"),
-        partial(update, router.lake.quarantine, router.quarantine_rows(scored), "quarantine"),
-    )
+def _replace_counts(revision: Revision, router: Router, scored: DataFrame, days: set[dt.date]) -> None:
+    """Count the row rules anew. What table rules found for the batches stays on record."""
+    record_rules(scored.sparkSession, router.lake, router.rules)
+    revision.replace(router.lake.report, router.row_rule_counts(scored, BATCH_KEY), days)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager, nullcontext
 from dataclasses import dataclass
 from functools import partial
@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from rowgate.functions.columns import column, columns, quoted
 from rowgate.operators.binding import Tables
+from rowgate.operators.lookup import PreparedSets
 from rowgate.operators.scoring import SCORE, STATUS, VALID, NullPolicy, Verdicts, require_unused
-from rowgate.plans.validation import validate
+from rowgate.plans.validation import find_faults, validate
 from rowgate.rules import RuleSet
 from rowgate.session import cached, has_rows, run_together
-from rowgate.sources.layers import PROCESS_DATE, Lake, Layer, new_batch_key
+from rowgate.sources.layers import BATCH_KEY, PROCESS_DATE, Lake, Layer, new_batch_key
+from rowgate.sources.revisions import reopen_batch
 from rowgate.sources.rule_files import load_rules
+from rowgate.sources.rule_history import record_rules
+from rowgate.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -45,6 +49,7 @@ class Router:
     rows go to quarantine with them and with the ``quarantine_only`` columns, such as the raw
     payload. Both record the ``rules_version`` that judged them. Table rules are reported and never
     affect routing. ``fields`` are the columns that rules about the table's shape count.
+    With ``prepared``, stored value sets are made ready once and used for all batches.
     """
 
     rules: RuleSet
@@ -53,11 +58,14 @@ class Router:
     tables: Tables | None = None
     null_policy: NullPolicy = NullPolicy.PROPAGATE
     quarantine_only: Sequence[str] = ()
+    prepared: PreparedSets | None = None
 
-    def check(self, rows: DataFrame, by: Sequence[str] = ()) -> Verdicts:
-        """Raise ``RuleError`` unless the row rules fit ``rows``. Reads no data."""
-        require_unused(rows, [RULES_VERSION, SCORE, STATUS])
-        return Verdicts.on(rows, self.rules, self.tables, by)
+    def check(self, rows: DataFrame) -> None:
+        """Raise ``RuleError`` unless the row rules fit ``rows``, and warn of lesser faults. Reads no data."""
+        require_unused(rows, [BATCH_KEY])
+        self._verdicts(rows)
+        for label, fault in find_faults(empty_table(rows.sparkSession, rows.schema), self.rules, self.tables).items():
+            log.warning("%s of %s: %s", label, self.rules.name, fault)
 
     def route(
         self,
@@ -67,6 +75,8 @@ class Router:
         batch_id: int | None = None,
         cache: bool = False,
         first_attempt: bool = False,
+        publish: Callable[[DataFrame, str], object] | None = None,
+        to_silver: bool = True,
     ) -> str:
         """Route one batch and return its key. An empty batch, or an empty layer, writes nothing.
 
@@ -74,7 +84,12 @@ class Router:
         and its rows of the dates that ``rows`` has. ``first_attempt`` promises that the key is new,
         which saves looking for earlier output. ``cache`` suits rows that are costly to produce; a
         stored table is better read again for each layer than copied into executor storage.
+
+        ``publish`` is also given the valid rows, even if there are none, and the key. Unless ``to_silver``
+        is set, it alone stores them. A micro-batch, which has a ``batch_id``, was checked with its stream.
         """
+        if batch_id is None:
+            self.check(rows)
         batch = _Batch(rows, batch_key or new_batch_key(), may_exist=batch_key is not None and not first_attempt)
 
         def write_report(scored: DataFrame) -> None:
@@ -82,12 +97,14 @@ class Router:
                 self.write_report(self.report(scored, rows.columns), batch.key, batch_id)
 
         with self.scoring(rows, cache) as scored:
-            run_together(
-                rows.sparkSession,
-                partial(batch.write_share, self.lake.silver, self.silver_rows(scored)),
-                partial(batch.write_share, self.lake.quarantine, self.quarantine_rows(scored)),
-                partial(write_report, scored),
-            )
+            valid, invalid = self.silver_rows(scored), self.quarantine_rows(scored)
+            writes = [partial(batch.write_share, self.lake.quarantine, invalid), partial(write_report, scored)]
+            if to_silver:
+                writes.append(partial(batch.write_share, self.lake.silver, valid))
+            if publish:
+                writes.append(partial(publish, valid, batch.key))
+            run_together(rows.sparkSession, *writes)
+        batch.supersede_revised_rows(self.lake)
         log.info("batch %s is routed under %s, version %s", batch.key, self.rules.name, self.rules.version)
         return batch.key
 
@@ -97,12 +114,12 @@ class Router:
         The findings are stored before any row is written, and returned. To release a held date, route
         its rows again under the same ``batch_key`` with rules that they meet; both findings stay on record.
         """
+        self.check(rows)
         batch = _Batch(rows, batch_key or new_batch_key(), may_exist=batch_key is not None)
         report_key = f"{batch.key}-gate-{new_batch_key()}"
-        shape = {"fields": self._fields(rows.columns), "tables": self.tables}
-        self.write_report(validate(rows, self.rules.table_rules, by=[PROCESS_DATE], **shape), report_key)
+        self.write_report(self.table_findings(rows, PROCESS_DATE), report_key)
         findings = self.lake.report.read_batch(rows.sparkSession, report_key, REPORT_SCHEMA)
-        is_held = F.col(PROCESS_DATE).isin(_dates_in(findings.where("NOT success")))
+        is_held = F.col(PROCESS_DATE).isin(dates_in(findings.where("NOT success")))
         with self.scoring(rows) as scored:
             valid = self.silver_rows(scored)
             run_together(
@@ -111,12 +128,13 @@ class Router:
                 partial(batch.write_share, holding, valid.where(is_held)),
                 partial(batch.write_share, self.lake.quarantine, self.quarantine_rows(scored)),
             )
+        batch.supersede_revised_rows(self.lake)
         return findings
 
     @contextmanager
     def scoring(self, rows: DataFrame, cache: bool = False, by: Sequence[str] = ()) -> Iterator[DataFrame]:
         """The scored rows, cached for the length of the block if asked for or if the rules need joins."""
-        verdicts = self.check(rows, by)
+        verdicts = self._verdicts(rows, by)
         evidence = {name: F.when(~_is_valid(), column(name)) for name in self.quarantine_only}
         stamps = {**evidence, RULES_VERSION: F.lit(self.rules.version)}
         with ExitStack() as held:
@@ -143,16 +161,26 @@ class Router:
 
     def report(self, scored: DataFrame, input_columns: Sequence[str]) -> DataFrame:
         """Row-rule counts per date, so that they add up to daily totals, and table rules for the batch as a whole."""
-        counts = validate(scored, self.rules.row_rules, by=[PROCESS_DATE], tables=self.tables, scored=True)
+        counts = self.row_rule_counts(scored)
         if not self.rules.table_rules:
             return counts
-        data = scored.select(*columns(input_columns))
-        findings = validate(data, self.rules.table_rules, fields=self._fields(input_columns), tables=self.tables)
-        return counts.unionByName(findings, allowMissingColumns=True)
+        return counts.unionByName(self.table_findings(scored.select(*columns(input_columns))), allowMissingColumns=True)
+
+    def row_rule_counts(self, scored: DataFrame, *by: str) -> DataFrame:
+        counts = validate(scored, self.rules.row_rules, by=[PROCESS_DATE, *by], tables=self.tables, scored=True)
+        return counts.withColumn(RULES_VERSION, F.lit(self.rules.version))
+
+    def table_findings(self, rows: DataFrame, *by: str) -> DataFrame:
+        return validate(rows, self.rules.table_rules, by=by, fields=self._fields(rows.columns), tables=self.tables)
 
     def write_report(self, report: DataFrame, batch_key: str, batch_id: int | None = None) -> None:
+        record_rules(report.sparkSession, self.lake, self.rules)
         origin = F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(self.rules.version).alias(RULES_VERSION)
-        self.lake.report.append(report.select(*origin, "*"), batch_key)
+        self.lake.report.append(report.drop(RULES_VERSION).select(*origin, "*"), batch_key)
+
+    def _verdicts(self, rows: DataFrame, by: Sequence[str] = ()) -> Verdicts:
+        require_unused(rows, [RULES_VERSION, SCORE, STATUS])
+        return Verdicts.on(rows, self.rules, self.tables, by, prepared=self.prepared)
 
     def _fields(self, input_columns: Sequence[str]) -> Sequence[str]:
         added = (PROCESS_DATE, *self.quarantine_only)
@@ -171,15 +199,16 @@ def route_table(
     batch_key: str | None = None,
 ) -> str:
     """Route a stored table as one batch of ``process_date``, by default today in UTC; return its key."""
+    require_unused(rows, [PROCESS_DATE])
     router = Router(load_rules(rows.sparkSession, rule_file), lake, fields, tables, null_policy)
     day = process_date or dt.datetime.now(dt.UTC).date()
     return router.route(rows.withColumn(PROCESS_DATE, F.lit(day)), batch_key)
 
 
 def daily_row_rule_totals(report: DataFrame) -> DataFrame:
-    """Add up the stored row-rule counts of all micro-batches by date and rule."""
+    """Add up the stored row-rule counts of all batches by date and rule."""
     totals = (
-        report.where("batch_id IS NOT NULL AND failed IS NOT NULL")
+        report.where("failed IS NOT NULL")
         .groupBy(PROCESS_DATE, "rule_no", "column_name")
         .agg(F.sum("checked").alias("total"), F.sum("passed").alias("passed"), F.sum("failed").alias("failed"))
     )
@@ -206,14 +235,18 @@ class _Batch:
         earlier = layer.dates_of(share.sparkSession, self.key) if self.may_exist else set()
         if earlier:
             # A date whose rows have all left for other layers would not be overwritten here.
-            left = (earlier & _dates_in(self.rows)) - _dates_in(share)
-            layer.write_empty_partitions(share, [(day, self.key) for day in left])
+            left = (earlier & dates_in(self.rows)) - dates_in(share)
+            layer.write_empty_partitions(share, left, self.key)
         if has_rows(share):
-            layer.append(share, self.key)
+            layer.append(share, self.key, is_new=not self.may_exist)
+
+    def supersede_revised_rows(self, lake: Lake) -> None:
+        if self.may_exist:
+            reopen_batch(self.rows.sparkSession, lake, self.key, partial(dates_in, self.rows))
 
 
-def _dates_in(rows: DataFrame) -> set[dt.date]:
-    return {day for (day,) in rows.select(PROCESS_DATE).distinct().collect()}
+def dates_in(rows: DataFrame) -> set[dt.date]:
+    return {day for (day,) in rows.select(PROCESS_DATE).distinct().collect() if day}
 
 
 def _is_valid() -> Column:

@@ -17,18 +17,16 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return system.exists(location) and system.getFileStatus(location).isDirectory()
 
 
-def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def visible_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted entries of ``folder`` that Spark would read; none if the folder does not exist."""
     system, location = locate(spark, folder)
     if not system.exists(location):
         return []
-    names = (status.getPath().getName() for status in system.listStatus(location))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    # The JVM joins the names, since a call for each would take seconds for a day of micro-batches.
+    paths = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(location))
+    joined = getattr(spark._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+    names = (entry.rpartition("/")[2] for entry in joined.split("\0") if entry)
+    return sorted(name for name in names if not name.startswith(".") and ("=" in name or not name.startswith("_")))
 
 
 def count_data_files(spark: SparkSession, path: str) -> int:

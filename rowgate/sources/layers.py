@@ -1,23 +1,31 @@
-"""Output layers: Parquet folders partitioned by processing date and, below that, by batch."""
+"""Output layers: Parquet folders partitioned by processing date and, below that, by batch.
+
+Stored rows are corrected and compacted by *revisions* (see ``rowgate.sources.revisions``), which write whole
+dates below ``_revisions`` and leave the files that they supersede alone. Reading through these classes gives each
+date as it stands now.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import re
 import uuid
-from collections.abc import Iterable
-from dataclasses import dataclass
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.sources import files
+from rowgate.sources.commits import Commit
 from rowgate.sources.tables import as_schema, empty_table
 
 PROCESS_DATE = "process_date"
 BATCH_KEY = "batch_key"
 
+_REVISION = "_revision"
 _DATE_FOLDER = re.compile(rf"{PROCESS_DATE}=([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})")
 
 
@@ -32,53 +40,124 @@ def checked_batch_key(batch_key: str) -> str:
     return batch_key
 
 
+@dataclass(frozen=True)
+class RevisedDate:
+    """The rows that one ``revision`` holds for one ``day`` of one ``table``.
+
+    If it ``replaces`` the date, it has a list of the batches that it absorbed; otherwise it adds to the date.
+    A batch that has been routed again since is ``reopened``: its own folder counts, and its rows here do not.
+    """
+
+    table: str
+    day: str
+    revision: str
+    replaces: bool
+    reopened: Sequence[str] = ()
+
+
 @dataclass(frozen=True)
 class BatchTable:
-    """A Parquet table in which every batch has partitions of its own.
+    """A Parquet table in which every batch has partitions of its own, such as the report.
 
     Writing a batch again replaces those partitions, so a replay neither loses nor doubles rows.
+    ``commits`` is the folder in which the table's lake records its revisions.
     """
 
     path: str
+    name: str = "report"
+    commits: str | None = field(default=None, kw_only=True)
 
     partition_columns = (BATCH_KEY,)
 
-    def append(self, rows: DataFrame, batch_key: str) -> None:
-        self.write_partitions(rows.withColumn(BATCH_KEY, F.lit(checked_batch_key(batch_key))))
-
-    def write_partitions(self, rows: DataFrame) -> None:
-        """Write the partitions that ``rows`` belong to and leave all others as they are."""
-        writer = rows.write.partitionBy(*self.partition_columns).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.path)
+    def append(self, rows: DataFrame, batch_key: str, *, is_new: bool = False) -> None:
+        """``is_new`` promises that the key is unused, so that the files need no staging before they take its place."""
+        if BATCH_KEY in map(str.lower, rows.columns):
+            raise ValueError(f"the rows already have a column {BATCH_KEY}; rename it first")
+        keyed = self._arranged(rows.withColumn(BATCH_KEY, F.lit(checked_batch_key(batch_key))))
+        writer = keyed.write.partitionBy(*self.partition_columns).option("partitionOverwriteMode", "dynamic")
+        writer.mode("append" if is_new else "overwrite").parquet(self.path)
 
     def is_written(self, spark: SparkSession) -> bool:
-        return bool(files.visible_names(spark, self.path))
+        return bool(files.visible_names(spark, self.path) or self.revised_folders(spark, self.revised_dates(spark)))
 
     def read(self, spark: SparkSession, schema: T.StructType | str | None = None) -> DataFrame:
-        """Read the table; one that was never written is empty.
+        """Read the table as it stands; one that was never written is empty.
 
         With ``schema``, exactly those columns come back, null where a file lacks one. Without it the
         footers of all files are merged, since a rule edit can change the columns between batches.
         """
-        if not self.is_written(spark):
-            return empty_table(spark, schema or f"{PROCESS_DATE} date, {BATCH_KEY} string")
-        if schema is None:
-            return spark.read.option("mergeSchema", True).parquet(self.path)
-        return self._read_folders(spark, [self.path], schema)
+        revised = self.revised_dates(spark)
+        return self.read_folders(spark, self.batch_folders(spark, revised), revised, schema)
 
     def read_batch(self, spark: SparkSession, batch_key: str, schema: T.StructType | str) -> DataFrame:
-        """Read one batch without listing the others; one that was never written is empty."""
-        folders = self._batch_folders(spark, checked_batch_key(batch_key))
-        return self._read_folders(spark, folders, schema) if folders else empty_table(spark, schema)
-
-    def _batch_folders(self, spark: SparkSession, batch_key: str) -> list[str]:
+        """Read one batch as it was routed, without listing the others; one that was never written is empty."""
+        return self.read_folders(spark, self._folders_of(spark, checked_batch_key(batch_key)), [], schema)
+
+    def revised_dates(self, spark: SparkSession) -> list[RevisedDate]:
+        entries = Commit.latest(spark, self.commits).state.get("dates", []) if self.commits else []
+        return [RevisedDate(**entry) for entry in entries if entry["table"] == self.name]
+
+    def revision_folder(self, revision: str) -> str:
+        return f"{self.path.rstrip('/')}/_revisions/{_REVISION}={revision}"
+
+    def absorbed_keys(self, spark: SparkSession, revised: RevisedDate) -> set[str]:
+        """The batches whose own rows of that date no longer count."""
+        if not revised.replaces:
+            return set()
+        lines = files.read_text(spark, f"{self.revision_folder(revised.revision)}/_absorbed/{revised.day}").split()
+        return {line.partition("/")[2] for line in lines} - set(revised.reopened)
+
+    def revised_folders(self, spark: SparkSession, revised: Iterable[RevisedDate]) -> list[str]:
+        """The folders of those revised dates that have rows."""
+        folders = (f"{self.revision_folder(one.revision)}/{PROCESS_DATE}={one.day}" for one in revised)
+        return [folder for folder in folders if files.exists(spark, folder)]
+
+    def batch_folders(self, spark: SparkSession, revised: Sequence[RevisedDate]) -> list[str]:
+        """The folders that hold the routed batches which may still count."""
+        return [self.path] if files.visible_names(spark, self.path) else []
+
+    def read_folders(
+        self,
+        spark: SparkSession,
+        batch_folders: Sequence[str],
+        revised: Sequence[RevisedDate],
+        schema: T.StructType | str | None = None,
+    ) -> DataFrame:
+        revised_folders, revisions = self.revised_folders(spark, revised), f"{self.path.rstrip('/')}/_revisions"
+        placing = as_schema(f"{PROCESS_DATE} date, {BATCH_KEY} string")
+        if schema is None:
+            schema = _merged_schema(spark, {self.path: batch_folders, revisions: revised_folders}) or placing
+        wanted = as_schema(schema).toNullable()
+        fields = T.StructType([*wanted, *(one for one in placing if one.name not in wanted.names)])
+
+        parts = []
+        if batch_folders:
+            parts.append(self._read_batches(spark, batch_folders, fields, revised))
+        if revised_folders:
+            rows = spark.read.schema(fields).option("basePath", revisions).parquet(*revised_folders)
+            reopened = [f"{one.revision}/{one.day}/{key}" for one in revised for key in one.reopened]
+            parts.append(rows.where(~F.concat_ws("/", _REVISION, batch_of_date()).isin(reopened)) if reopened else rows)
+        return reduce(DataFrame.union, (part.to(wanted) for part in parts)) if parts else empty_table(spark, wanted)
+
+    def _read_batches(
+        self, spark: SparkSession, folders: Sequence[str], fields: T.StructType, revised: Sequence[RevisedDate]
+    ) -> DataFrame:
+        """A batch's folder spans dates here, so its absorbed rows are left out one by one."""
+        rows = spark.read.schema(fields).option("basePath", self.path).parquet(*folders)
+        lists = [f"{self.revision_folder(one.revision)}/_absorbed/{one.day}" for one in revised if one.replaces]
+        if not lists:
+            return rows
+        reopened = [f"{one.day}/{key}" for one in revised for key in one.reopened]
+        absorbed = spark.read.text(lists).toDF("_absorbed").where(~F.col("_absorbed").isin(reopened))
+        return rows.join(absorbed, batch_of_date() == F.col("_absorbed"), "left_anti")
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _folders_of(self, spark: SparkSession, batch_key: str) -> list[str]:
         folder = f"{self.path.rstrip('/')}/{BATCH_KEY}={batch_key}"
         return [folder] if files.exists(spark, folder) else []
 
-    def _read_folders(self, spark: SparkSession, folders: list[str], schema: T.StructType | str) -> DataFrame:
-        fields = as_schema(schema)
-        return spark.read.schema(fields).option("basePath", self.path).parquet(*folders).to(fields.toNullable())
-
 
 @dataclass(frozen=True)
 class Layer(BatchTable):
@@ -93,46 +172,77 @@ class Layer(BatchTable):
 
     partition_columns = (PROCESS_DATE, BATCH_KEY)
 
-    def write_partitions(self, rows: DataFrame) -> None:
-        super().write_partitions(rows.hint("rebalance", F.col(PROCESS_DATE)) if self.rebalance else rows)
-
-    def require_only_batches(self, spark: SparkSession, day: dt.date) -> None:
-        """Raise ``FileExistsError`` if the folder of a date holds anything but batches of this layer."""
-        folder = self._date_folder(day)
-        foreign = [name for name in files.visible_names(spark, folder) if not name.startswith(f"{BATCH_KEY}=")]
-        if foreign:
-            raise FileExistsError(f"{folder} holds {foreign[0]!r}, which is not a batch of this layer")
-
-    def replace_date(self, rows: DataFrame, day: dt.date, batch_key: str) -> None:
-        """Make ``rows`` the whole content of one date, even if there are none."""
-        self.require_only_batches(rows.sparkSession, day)
-        keyed = rows.drop(PROCESS_DATE).withColumn(BATCH_KEY, F.lit(checked_batch_key(batch_key)))
-        writer = keyed.write.partitionBy(BATCH_KEY).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self._date_folder(day))
+    def dates(self, spark: SparkSession) -> set[dt.date]:
+        """The dates under which batches were routed."""
+        folders = (_DATE_FOLDER.fullmatch(name) for name in files.visible_names(spark, self.path))
+        return {dt.date.fromisoformat(found[1]) for found in folders if found}
 
     def dates_of(self, spark: SparkSession, batch_key: str) -> set[dt.date]:
         """The dates under which a batch is stored."""
-        folders = (_DATE_FOLDER.fullmatch(name) for name in files.visible_names(spark, self.path))
-        days = (dt.date.fromisoformat(found[1]) for found in folders if found)
-        return {day for day in days if files.exists(spark, self._batch_folder(day, batch_key))}
-
-    def write_empty_partitions(self, template: DataFrame, partitions: Iterable[tuple[dt.date, str]]) -> None:
-        """Store that these batches now have no rows here, which a partitioned write cannot express."""
-        nothing = template.drop(*self.partition_columns).limit(0)
-        for day, batch_key in partitions:
-            folder = self._batch_folder(day, batch_key)
-            if files.exists(template.sparkSession, folder):
-                nothing.write.mode("overwrite").parquet(folder)
-
-    def _batch_folders(self, spark: SparkSession, batch_key: str) -> list[str]:
-        return [self._batch_folder(day, batch_key) for day in sorted(self.dates_of(spark, batch_key))]
+        return {day for day in self.dates(spark) if files.exists(spark, self.batch_folder(day, batch_key))}
 
-    def _date_folder(self, day: dt.date) -> str:
-        return f"{self.path.rstrip('/')}/{PROCESS_DATE}={day.isoformat()}"
+    def batch_keys(self, spark: SparkSession, day: dt.date | str) -> set[str]:
+        """The batches that have a folder under a date, absorbed or not."""
+        names = files.visible_names(spark, self._date_folder(day))
+        return {name.removeprefix(f"{BATCH_KEY}=") for name in names if name.startswith(f"{BATCH_KEY}=")}
 
-    def _batch_folder(self, day: dt.date, batch_key: str) -> str:
+    def batch_folder(self, day: dt.date | str, batch_key: str) -> str:
         return f"{self._date_folder(day)}/{BATCH_KEY}={checked_batch_key(batch_key)}"
 
+    def batch_folders(self, spark: SparkSession, revised: Sequence[RevisedDate]) -> list[str]:
+        replaced = {f"{PROCESS_DATE}={one.day}": one for one in revised if one.replaces}
+        folders = []
+        for name in files.visible_names(spark, self.path):
+            if one := replaced.get(name):
+                later = self.batch_keys(spark, one.day) - self.absorbed_keys(spark, one)
+                folders += [self.batch_folder(one.day, key) for key in sorted(later)]
+            else:
+                folders.append(f"{self.path.rstrip('/')}/{name}")
+        return folders
+
+    def data_files(self, spark: SparkSession) -> DataFrame:
+        """Per date, the number of ``files`` that count now, their ``bytes``, and the ``revisions`` that wrote them."""
+        revised = self.revised_dates(spark)
+        if not (folders := [*self.batch_folders(spark, revised), *self.revised_folders(spark, revised)]):
+            return empty_table(spark, f"{PROCESS_DATE} date, files bigint, bytes bigint, revisions array<string>")
+        listed = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folders)
+        day = F.regexp_extract("path", f".*{_DATE_FOLDER.pattern}", 1).try_cast("date").alias(PROCESS_DATE)
+        revisions = F.collect_set(F.regexp_extract("path", f"/{_REVISION}=([^/]+)", 1)).alias("revisions")
+        return listed.groupBy(day).agg(F.count("*").alias("files"), F.sum("length").alias("bytes"), revisions)
+
+    def superseded_paths(self, spark: SparkSession) -> list[str]:
+        """Folders that are no longer read. A retention policy may expire them while no revision is under way."""
+        revised, root = self.revised_dates(spark), f"{self.path.rstrip('/')}/_revisions"
+        folders = {
+            f"{root}/{revision}/{day}"
+            for revision in files.visible_names(spark, root)
+            for day in files.visible_names(spark, f"{root}/{revision}")
+        }
+        for one in revised:
+            absorbed = self.absorbed_keys(spark, one) & self.batch_keys(spark, one.day)
+            folders.update(self.batch_folder(one.day, key) for key in absorbed)
+        return sorted(folders - set(self.revised_folders(spark, revised)))
+
+    def write_empty_partitions(self, template: DataFrame, days: Iterable[dt.date], batch_key: str) -> None:
+        """Store that a batch now has no rows on these dates, which a partitioned write cannot express."""
+        for day in days:
+            nothing = template.drop(*self.partition_columns).limit(0)
+            nothing.write.mode("overwrite").parquet(self.batch_folder(day, batch_key))
+
+    def _read_batches(
+        self, spark: SparkSession, folders: Sequence[str], fields: T.StructType, revised: Sequence[RevisedDate]
+    ) -> DataFrame:
+        return super()._read_batches(spark, folders, fields, [])
+
+    def _arranged(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", F.col(PROCESS_DATE)) if self.rebalance else rows
+
+    def _folders_of(self, spark: SparkSession, batch_key: str) -> list[str]:
+        return [self.batch_folder(day, batch_key) for day in sorted(self.dates_of(spark, batch_key))]
+
+    def _date_folder(self, day: dt.date | str) -> str:
+        return f"{self.path.rstrip('/')}/{PROCESS_DATE}={day}"
+
 
 @dataclass(frozen=True)
 class Lake:
@@ -144,7 +254,12 @@ class Lake:
 
     @classmethod
     def at(cls, silver: str, quarantine: str, report: str, *, rebalance: bool = False) -> Lake:
-        return cls(Layer(silver, "silver", rebalance), Layer(quarantine, "quarantine", rebalance), BatchTable(report))
+        commits = f"{report.rstrip('/')}/_commits"
+        return cls(
+            Layer(silver, "silver", rebalance, commits=commits),
+            Layer(quarantine, "quarantine", rebalance, commits=commits),
+            BatchTable(report, commits=commits),
+        )
 
     @classmethod
     def under(cls, root: str, *, rebalance: bool = False) -> Lake:
@@ -155,12 +270,17 @@ class Lake:
     def layers(self) -> tuple[Layer, Layer]:
         return self.silver, self.quarantine
 
+    def dates(self, spark: SparkSession) -> set[dt.date]:
+        """The dates that were routed or revised in either layer."""
+        revised = {dt.date.fromisoformat(one.day) for layer in self.layers for one in layer.revised_dates(spark)}
+        return revised.union(*(layer.dates(spark) for layer in self.layers))
+
     def read(self, spark: SparkSession, schema: T.StructType | str | None = None) -> DataFrame:
         """The rows of both layers, with the name of the one they are stored in as ``layer``."""
         return read_layers(spark, self.layers, schema)
 
     def count_batch(self, spark: SparkSession, batch_key: str) -> dict[str, int]:
-        """How many rows of one batch each layer holds. No column is read."""
+        """How many rows of one batch were routed to each layer. No column is read."""
         return {layer.name: layer.read_batch(spark, batch_key, f"{PROCESS_DATE} date").count() for layer in self.layers}
 
 
@@ -169,3 +289,17 @@ def read_layers(spark: SparkSession, layers: Iterable[Layer], schema: T.StructTy
     for other in others:
         first = first.unionByName(other, allowMissingColumns=True)
     return first
+
+
+def batch_of_date() -> Column:
+    """A row's date and batch, as they stand in the lists of absorbed batches."""
+    return F.concat_ws("/", PROCESS_DATE, BATCH_KEY)
+
+
+def _merged_schema(spark: SparkSession, folders_by_root: Mapping[str, Sequence[str]]) -> T.StructType:
+    fields: dict[str, T.StructField] = {}
+    for root, folders in folders_by_root.items():
+        for one in spark.read.options(mergeSchema=True, basePath=root).parquet(*folders).schema if folders else []:
+            fields.setdefault(one.name, one)
+    fields.pop(_REVISION, None)
+    return T.StructType(sorted(fields.values(), key=lambda one: (one.name == BATCH_KEY, one.name == PROCESS_DATE)))

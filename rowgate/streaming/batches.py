@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from rowgate.operators.decoding import decode_payloads
+from rowgate.operators.scoring import require_unused
 from rowgate.sources.layers import PROCESS_DATE
 from rowgate.sources.messages import MessageSource
 
@@ -61,4 +62,5 @@ class MessageStream:
 
 def decode_and_date(messages: DataFrame, schema: T.StructType) -> DataFrame:
     """Decode messages and date them by their arrival, which unlike the clock is the same on a replay."""
+    require_unused(messages, [PROCESS_DATE])
     return decode_payloads(messages.withColumn(PROCESS_DATE, F.to_date("received_at")), schema)

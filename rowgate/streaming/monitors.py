@@ -123,9 +123,4 @@ def start_repeat_watch(
 
 
 def _keep_current(stream: MessageStream, totals: DataFrame, table: KeyedTable) -> StreamingQuery:
-    def merge(batch: MicroBatch) -> None:
-        if not table.merge(batch.rows, batch.key, one_per_key=True):
-            # The table has this replayed batch already, but the state only advances if the batch is run.
-            batch.rows.write.format("noop").mode("append").save()
-
-    return stream.start(totals, merge)
+    return stream.start(totals, lambda batch: table.merge(batch.rows, batch.key, one_per_key=True))

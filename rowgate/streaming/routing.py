@@ -4,16 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import replace
-from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from rowgate.operators.binding import Tables
 from rowgate.operators.decoding import PAYLOAD
+from rowgate.operators.lookup import PreparedSets
 from rowgate.operators.scoring import NullPolicy
 from rowgate.plans.routing import Router
-from rowgate.session import has_rows, run_together
 from rowgate.sources.keyed_table import KeyedTable
 from rowgate.sources.layers import Lake
 from rowgate.sources.rule_files import load_rules
@@ -46,38 +46,42 @@ def start_routing(
     ``after_batch`` runs when a batch is stored but not yet recorded as done. If it raises, the stream
     stops and the batch is replayed at the next start, into the same partitions.
     """
-    messages, router = _prepare(spark, stream, router)
+    return _start(spark, stream, router, after_batch)
 
-    def route(batch: MicroBatch) -> None:
-        router.route(batch.rows, batch.key, batch_id=batch.id, cache=True, first_attempt=not batch.may_be_replay)
-        if after_batch:
-            after_batch(batch)
-
-    return stream.start(messages, route)
-
-
-def start_upserting(spark: SparkSession, stream: MessageStream, router: Router, current: KeyedTable) -> StreamingQuery:
-    """Merge the valid messages into ``current`` in place of silver, and append the others to quarantine."""
-    messages, router = _prepare(spark, stream, router)
 
-    def upsert(batch: MicroBatch) -> None:
-        def store_if_any(store: Callable[[DataFrame, str], object], rows: DataFrame) -> None:
-            if has_rows(rows):
-                store(rows, batch.key)
-
-        with router.scoring(batch.rows, cache=True) as scored:
-            run_together(
-                batch.rows.sparkSession,
-                partial(store_if_any, current.merge, router.silver_rows(scored)),
-                partial(store_if_any, router.lake.quarantine.append, router.quarantine_rows(scored)),
-            )
+def start_upserting(
+    spark: SparkSession,
+    stream: MessageStream,
+    router: Router,
+    current: KeyedTable,
+    after_batch: Callable[[MicroBatch], object] | None = None,
+    *,
+    to_silver: bool = False,
+) -> StreamingQuery:
+    """Like ``start_routing``, but merge the valid messages into ``current``, in place of silver or beside it.
 
-    return stream.start(messages, upsert)
+    A replay replaces the batch's merge as well, so edited rules lose no message and leave none behind.
+    """
+    return _start(spark, stream, router, after_batch, publish=current.merge, to_silver=to_silver)
 
 
-def _prepare(spark: SparkSession, stream: MessageStream, router: Router) -> tuple[DataFrame, Router]:
+def _start(
+    spark: SparkSession,
+    stream: MessageStream,
+    router: Router,
+    after_batch: Callable[[MicroBatch], object] | None,
+    **outputs: Any,
+) -> StreamingQuery:
     """Open the stream, and refuse rules that do not fit it before any message is judged."""
     messages = stream.decoded(spark)
-    router = replace(router, fields=stream.schema.names, quarantine_only=(*router.quarantine_only, PAYLOAD))
+    evidence = (*router.quarantine_only, PAYLOAD)
+    router = replace(router, fields=stream.schema.names, quarantine_only=evidence, prepared=PreparedSets())
     router.check(messages)
-    return messages, router
+
+    def route(batch: MicroBatch) -> None:
+        is_new = not batch.may_be_replay
+        router.route(batch.rows, batch.key, batch_id=batch.id, cache=True, first_attempt=is_new, **outputs)
+        if after_batch:
+            after_batch(batch)
+
+    return stream.start(messages, route)

@@ -35,7 +35,9 @@ def test_route_then_rerun_then_rejudge(spark, records, tmp_path, capsys):
     assert main(["rerun", records, *STANDARD, "--lake", lake, *one_day]) == 0
     assert stored_rows(spark, lake) == spark.read.parquet(records).where("load_date = '2025-02-19'").count()
     save_rules(spark, revised_rules(), revised)
-    assert main(["rejudge", "--rules", revised, "--lake", lake, "--journal", f"{tmp_path}/journal"]) == 0
+    assert main(["rejudge", "--rules", revised, "--lake", lake]) == 0
+    assert main(["compact", "--lake", lake, "--first-open", "2030-01-01"]) == 0
+    assert main(["redecode", "--rules", revised, "--lake", lake, "--keys", "email", "e_mail"]) == 0
     assert "released" in capsys.readouterr().out
 
 

@@ -151,7 +151,8 @@ def test_values_beyond_the_parsers_default_limits_spoil_nothing(frame):
 
 def test_json_of_any_size_is_parseable_unless_it_is_broken(frame):
     whole = [*OVERSIZED.values(), f" {DEEP} and more]", f"['a]', {DEEP}]"]
-    broken = [DEEP[:-1], f"[{DEEP},]", f"[{DEEP} 1]", f'{{"a": {DEEP}', OVERSIZED["key"][:-1], "word " * 500, "}" * 2000]
+    broken = [DEEP[:-1], f"[{DEEP},]", f"[{DEEP} 1]", f'{{"a": {DEEP}', OVERSIZED["key"][:-1]]
+    broken += ["word " * 500, "}" * 2000]
     verdicts = frame("text string", whole + broken).select(is_json_parseable(F.col("text"))).collect()
     assert [verdict for (verdict,) in verdicts] == [True] * len(whole) + [False] * len(broken)
 
@@ -171,5 +172,6 @@ def test_corrections_try_other_keys_in_order_and_only_exact_numerals(frame):
         b'{"age": "2147483648", "salary": "5\\n"}': NOTHING,
         b'{"ID": "b", "age": "7", ': NOTHING,
     }
-    decoded = decode_payloads(frame("payload binary", cases), SCHEMA, other_keys={"id": ["ID", "key"]}, quoted_numbers=True)
+    messages = frame("payload binary", cases)
+    decoded = decode_payloads(messages, SCHEMA, other_keys={"id": ["ID", "key"]}, quoted_numbers=True)
     assert [row[1:] for row in decoded.collect()] == list(cases.values())

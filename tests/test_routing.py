@@ -1,16 +1,22 @@
 """Writing batches to silver and quarantine, and looking after what is written."""
 
 import datetime as dt
+import shutil
+from collections import Counter
 from pathlib import Path
 
 import pytest
 
 from rowgate import Router, RuleError, RuleSet, expect, route_table, save_rules
 from rowgate.plans import maintenance
+from rowgate.plans.routing import REPORT_SCHEMA, daily_row_rule_totals
+from rowgate.session import session_settings
 from rowgate.sources.keyed_table import KeyedTable
 from rowgate.sources.layers import Layer
+from rowgate.sources.revisions import Revision
 
 DAY, NEXT_DAY = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
+NO_SUCCESS_MARKERS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 
 def ages_from(low):
@@ -31,6 +37,20 @@ def placement(spark, lake):
     return sorted((row.age, row.layer) for row in lake.read(spark, "age int").collect())
 
 
+def daily_totals(spark, lake):
+    totals = daily_row_rule_totals(lake.report.read(spark, REPORT_SCHEMA))
+    return sorted((row.process_date, row.total, row.failed) for row in totals.collect())
+
+
+def failing_in(layer, replace=Revision.replace):
+    def replace_or_fail(revision, table, *arguments):
+        if table == layer:
+            raise OSError("storage is down")
+        replace(revision, table, *arguments)
+
+    return replace_or_fail
+
+
 def data_files(layer, below=""):
     return {path: path.stat().st_mtime_ns for path in Path(layer.path, below).rglob("*.parquet")}
 
@@ -114,17 +134,66 @@ def test_a_rerun_replaces_its_day_also_with_nothing_and_touches_no_other(spark,
     assert all(other_day) and other_day == [data_files(layer, f"process_date={NEXT_DAY}") for layer in lake.layers]
 
 
-def test_a_rerun_refuses_a_day_that_holds_foreign_files(spark, people, lake):
-    Router(ages_from(18), lake).route(people)
-    before = [data_files(layer) for layer in lake.layers]
+def test_a_rerun_removes_no_file_and_names_those_it_supersedes(spark, people, lake):
+    Router(ages_from(18), lake).route(people, "load")
     note = Path(lake.silver.path, f"process_date={DAY}", "note.txt")
     note.write_text("kept by hand")
-    with pytest.raises(FileExistsError):
-        maintenance.rerun_date(Router(ages_from(0), lake), people, DAY)
-    assert note.exists() and before == [data_files(layer) for layer in lake.layers]
+    before = data_files(lake.silver)
+    maintenance.rerun_date(Router(ages_from(0), lake), people, DAY)
+    assert note.exists() and before.items() <= data_files(lake.silver).items()
+    assert lake.silver.superseded_paths(spark) == [lake.silver.batch_folder(DAY, "load")]
 
 
-def test_rejudging_moves_rows_once_and_leaves_unaffected_batches_alone(spark, people, lake):
+@pytest.mark.parametrize("name", ["batch_key", "process_date"])
+def test_data_columns_are_not_overwritten_by_partition_columns(spark, people, lake, tmp_path, name):
+    save_rules(spark, ages_from(0), f"{tmp_path}/rules.yaml")
+    with pytest.raises(RuleError, match=name):
+        route_table(people.toDF("age", name), f"{tmp_path}/rules.yaml", lake)
+    assert not Path(lake.silver.path).parent.exists()
+
+
+def test_the_report_follows_reruns_and_rejudging_also_where_no_row_moves(spark, people, lake):
+    Router(ages_from(18), lake).route(people)
+    maintenance.rerun_date(Router(ages_from(0), lake), people, DAY)
+    assert daily_totals(spark, lake) == [(DAY, 2, 0), (NEXT_DAY, 2, 1)]
+    maintenance.rejudge_layers(spark, Router(ages_from(5), lake))
+    assert daily_totals(spark, lake) == [(DAY, 2, 0), (NEXT_DAY, 2, 0)]
+    counts = lake.report.read(spark).where("kind = 'row'")
+    assert {row.rules_version for row in counts.collect()} == {ages_from(5).version}
+
+
+def test_compaction_changes_no_row_and_survives_a_crash_a_replay_and_expiry(spark, people, lake, monkeypatch):
+    for batch_key in ("one", "two"):
+        Router(ages_from(18).row_rules, lake).route(people, batch_key)
+    rows, open_files = Counter(lake.read(spark).collect()), data_files(lake.silver, f"process_date={NEXT_DAY}")
+    with monkeypatch.context() as patched, pytest.raises(OSError, match="storage is down"):
+        patched.setattr(Revision, "replace", failing_in(lake.quarantine))
+        maintenance.compact_layers(spark, lake, NEXT_DAY)
+    assert [maintenance.compact_layers(spark, lake, NEXT_DAY) for _ in range(2)] == [2, 0]
+    assert Counter(lake.read(spark).collect()) == rows
+    assert sorted(row[:2] for row in lake.silver.data_files(spark).collect()) == [(DAY, 1), (NEXT_DAY, 2)]
+    assert data_files(lake.silver, f"process_date={NEXT_DAY}") == open_files
+
+    for path in (path for layer in lake.layers for path in layer.superseded_paths(spark)):
+        shutil.rmtree(path)
+    Router(ages_from(0).row_rules, lake).route(people, "two")
+    assert [layer for _, layer in placement(spark, lake)] == ["quarantine", "silver"] * 2 + ["silver"] * 4
+    assert daily_totals(spark, lake) == [(DAY, 4, 1), (NEXT_DAY, 4, 1)]
+    maintenance.rejudge_layers(spark, Router(ages_from(30), lake))
+    assert daily_totals(spark, lake) == [(DAY, 4, 4), (NEXT_DAY, 4, 2)]
+    Router(ages_from(0).row_rules, lake).route(people, "two")
+    assert daily_totals(spark, lake) == [(DAY, 4, 2), (NEXT_DAY, 4, 1)]
+    assert Counter(layer for _, layer in placement(spark, lake)) == {"quarantine": 3, "silver": 5}
+
+
+def test_a_date_above_the_target_size_is_compacted_into_several_files(spark, lake):
+    lake.silver.append(spark.range(8000, numPartitions=8).selectExpr("id", f"DATE '{DAY}' AS process_date"), "load")
+    size = lake.silver.data_files(spark).first().bytes
+    assert [maintenance.compact_layers(spark, lake, NEXT_DAY, size // 3 + 1) for _ in range(2)] == [1, 0]
+    assert (lake.silver.data_files(spark).first().files, lake.silver.read(spark).distinct().count()) == (3, 8000)
+
+
+def test_rejudging_moves_rows_once_and_leaves_unaffected_dates_alone(spark, people, lake):
     Router(ages_from(18), lake).route(people)
     unaffected = [data_files(layer, f"process_date={DAY}") for layer in lake.layers]
     rejudged = maintenance.rejudge_layers(spark, Router(ages_from(12), lake))
@@ -134,30 +203,22 @@ def test_rejudging_moves_rows_once_and_leaves_unaffected_batches_alone(spark, pe
     assert maintenance.rejudge_layers(spark, Router(ages_from(12), lake)) is None
 
 
-def test_rejudging_that_breaks_off_is_finished_from_its_journal(spark, people, lake, tmp_path, monkeypatch):
+def test_rejudging_that_breaks_off_changes_nothing_and_can_be_run_again(spark, people, lake, monkeypatch):
     Router(ages_from(18), lake).route(people)
-    stricter, journal, write = Router(ages_from(30), lake), f"{tmp_path}/journal", Layer.write_partitions
-
-    def fail_in_quarantine(layer, rows):
-        if layer == lake.quarantine:
-            raise OSError("storage is down")
-        write(layer, rows)
-
+    before, stricter = placement(spark, lake), Router(ages_from(30), lake)
     with monkeypatch.context() as patched, pytest.raises(OSError, match="storage is down"):
-        patched.setattr(Layer, "write_partitions", fail_in_quarantine)
-        maintenance.rejudge_layers(spark, stricter, journal=journal)
-    maintenance.rejudge_layers(spark, stricter, journal=journal)
+        patched.setattr(Revision, "replace", failing_in(lake.quarantine))
+        maintenance.rejudge_layers(spark, stricter)
+    assert placement(spark, lake) == before
+    maintenance.rejudge_layers(spark, stricter)
     assert placement(spark, lake) == [(10, "quarantine"), (15, "quarantine"), (20, "quarantine"), (40, "silver")]
 
 
-def test_a_journal_is_started_anew_if_incomplete_and_refused_under_other_rules(spark, people, lake, tmp_path):
-    Router(ages_from(18), lake).route(people)
-    lenient, journal = Router(ages_from(0), lake), tmp_path / "journal"
-    (journal / f"rejudged-{lenient.rules.version}-run-cut-short").mkdir(parents=True)
-    maintenance.rejudge_layers(spark, lenient, str(journal))
-    assert {layer for _, layer in placement(spark, lake)} == {"silver"}
-    with pytest.raises(FileExistsError, match="other rules"):
-        maintenance.rejudge_layers(spark, Router(ages_from(30), lake), str(journal))
+def test_of_two_revisions_at_once_only_the_first_is_committed(spark, lake):
+    first, second = (Revision(spark, lake, "test", [DAY]) for _ in range(2))
+    first.commit()
+    with pytest.raises(FileExistsError):
+        second.commit()
 
 
 def test_rejudging_tells_old_verdicts_and_evidence_from_data(spark, people, lake):
@@ -188,16 +249,30 @@ def test_a_keyed_table_keeps_the_newest_row_through_replays_and_broken_merges(sp
     schema = "key string, at int, note string"
     table = KeyedTable(str(tmp_path), ("key",), ("at",))
     assert table.read(spark, schema).collect() == []
-    assert table.merge(frame(schema, [("a", 2, "first"), ("a", 1, "older"), ("b", None, "undated")]), "one")
-    assert table.merge(frame(schema, [("a", 1, "late"), ("b", 1, None), (None, 1, "no key")]), "two")
-    assert not table.merge(frame(schema, [("a", 9, "replayed")]), "two")
+    table.merge(frame(schema, [("a", 2, "first"), ("a", 1, "older"), ("b", None, "undated")]), "one")
+    table.merge(frame(schema, [("a", 9, "taken back by the replay")]), "two")
+    table.merge(frame(schema, [("a", 1, "late"), ("b", 1, None), (None, 1, "no key")]), "two")
     current = {("a", 2, "first"), ("b", 1, None), (None, 1, "no key")}
     assert set(map(tuple, table.read(spark, schema).collect())) == current
 
-    # The folder of a merge that did not run to its end.
-    (tmp_path / "0000000002-full-three").mkdir()
+    # The commit of a merge that did not run to its end.
+    (tmp_path / "_commits" / "0000000004.json").write_text('{"batch_key": "thr')
     assert set(map(tuple, table.read(spark, schema).collect())) == current
     for batch_key in ("three", "four"):
-        assert table.merge(frame(schema, [("c", 1, batch_key)]), batch_key)
+        table.merge(frame(schema, [("c", 1, batch_key)]), batch_key)
     assert set(map(tuple, table.read(spark, schema).collect())) == {*current, ("c", 1, "four")}
-    assert f"{tmp_path}/0000000000-full-one" in table.superseded_paths(spark)
+    assert any(Path(path).name.startswith("0000000001") for path in table.superseded_paths(spark))
+
+
+def test_tiny_merges_leave_a_large_base_alone_and_few_folders_to_read(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), ("id",))
+    with session_settings(spark, NO_SUCCESS_MARKERS):
+        table.merge(spark.range(100_000).selectExpr("id", "xxhash64(id) AS value"), "base", one_per_key=True)
+        base = set(table.read(spark, "id long").inputFiles())
+        for number in range(24):
+            change = spark.range(number, number + 1, numPartitions=1).selectExpr("id", "0L AS value")
+            table.merge(change, f"change-{number}", one_per_key=True)
+    merged = table.read(spark, "id long, value long")
+    assert base < set(merged.inputFiles()) and len({Path(name).parent for name in merged.inputFiles()}) <= 6
+    assert (merged.count(), merged.where("value = 0").count()) == (100_000, 24)
+    assert not list(tmp_path.rglob("_SUCCESS"))

@@ -62,7 +62,7 @@ CASES = [
     values("be_between", "double", passing=[-INF], failing=[NAN], undecided=[None]),
     values("be_between", "smallint", max_value=10**30, passing=[2**15 - 1]),
     values("be_between", "decimal(14,2)", max_value="0.30", passing=[Decimal("0.30")], failing=[Decimal("0.31")]),
-    values("be_between", "string", min_value=9, passing=["10"], failing=["8"], undecided=["ten"]),
+    values("be_between", "string", min_value=9, passing=["10"], failing=["8", "ten"], undecided=[None]),
     values("be_between", "string", min_value="9", passing=["ten"], failing=["10"]),
     values("be_between", "date", min_value="2025-01-02", passing=[dt.date(2025, 1, 2)], failing=[dt.date(2025, 1, 1)]),
     values("be_between", "int", min_value=0, ignore_nulls=True, passing=[0, None], failing=[-1]),

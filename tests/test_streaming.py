@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rowgate import FileSource, MessageStream, Router, RuleError, RuleSet, TopicSource, expect
-from rowgate.plans.maintenance import rejudge_layers
+from rowgate.plans.maintenance import redecode_quarantine, rejudge_layers
 from rowgate.profiles import profile_schema
 from rowgate.session import session_settings
 from rowgate.sources.keyed_table import KeyedTable
@@ -20,6 +20,7 @@ from rowgate.sources.messages import MESSAGE_LOG_SCHEMA, topic_records_as_messag
 from rowgate.streaming import monitors
 from rowgate.streaming.replay import replay_in_batches
 from rowgate.streaming.routing import start_routing, start_upserting
+from tests.test_routing import NO_SUCCESS_MARKERS, daily_totals, data_files
 
 NOON = dt.datetime(2025, 3, 1, 12)
 
@@ -185,6 +186,43 @@ def test_no_older_or_invalid_message_replaces_a_profile(spark, stream, send, lak
     assert placement(spark, lake) == [(10, "quarantine")]
 
 
+@pytest.mark.parametrize("limit_after_restart, valid", [(8, [10, 20]), (30, [])])
+def test_an_upsert_replayed_under_edited_rules_accounts_for_every_message(
+    spark, stream, send, lake, tmp_path, limit_after_restart, valid
+):
+    current = KeyedTable(f"{tmp_path}/current", ("message_id",))
+    send(5, 10, 20)
+    with session_settings(spark, NO_SUCCESS_MARKERS):
+        with pytest.raises(StreamingQueryException, match="machine is gone"):
+            start_upserting(spark, stream, Router(ages_from(18), lake), current, crash).awaitTermination()
+        start_upserting(spark, stream, Router(ages_from(limit_after_restart), lake), current).awaitTermination()
+    assert sorted(row.age for row in current.read(spark, "message_id bigint, age int").collect()) == valid
+    assert placement(spark, lake) == [(age, "quarantine") for age in (5, 10, 20) if age not in valid]
+    assert daily_totals(spark, lake) == [(NOON.date(), 3, 3 - len(valid))]
+
+
+def test_decoding_again_releases_what_now_passes_once_and_leaves_silver_alone(spark, stream, send, lake):
+    router = Router(ages_from(18), lake)
+    send("30", "10", "thirty", 20)
+    start_routing(spark, stream, router).awaitTermination()
+    silver_files = data_files(lake.silver)
+    assert redecode_quarantine(spark, router, stream.schema, quoted_numbers=True).count() == 3
+    assert redecode_quarantine(spark, router, stream.schema, quoted_numbers=True) is None
+    assert sorted(row.age for row in lake.silver.read(spark).collect()) == [20, 30]
+    assert silver_files.items() < data_files(lake.silver).items()
+    held = {json.loads(row.payload)["age"]: (row.age, row.rule_0) for row in lake.quarantine.read(spark).collect()}
+    assert held == {"10": (10, False), "thirty": (None, None)}
+    assert daily_totals(spark, lake) == [(NOON.date(), 4, 2)]
+
+
+def test_a_source_without_the_senders_time_counts_by_arrival(spark, stream, send, tmp_path):
+    report = KeyedTable(f"{tmp_path}/report", ("sent_date", "sent_hour"))
+    send(20, sent_at=NOON - dt.timedelta(hours=5))
+    like_a_topic = replace(stream, source=replace(stream.source, schema="received_at timestamp_ntz, payload binary"))
+    monitors.start_hourly_fail_rates(spark, like_a_topic, ages_from(18), report).awaitTermination()
+    assert report.read(spark, "sent_date date, sent_hour int, late_rows bigint").collect() == [(NOON.date(), 12, 0)]
+
+
 @pytest.mark.parametrize("files, messages_per_file", [(1, 4), (4, 1)])
 def test_a_replay_delivers_every_message_once_in_enough_batches(spark, stream, send, files, messages_per_file):
     for _ in range(files):
