@@ -18,6 +18,7 @@ from rowgate.jobs import (
     stream_monitoring,
     stream_routing,
     table_checks,
+    upkeep,
 )
 
 Job = Callable[[SparkSession, str], DataFrame]
@@ -26,6 +27,7 @@ _MODULES = (
     stream_routing,
     stream_monitoring,
     batch_routing,
+    upkeep,
     message_decoding,
     row_checks,
     table_checks,

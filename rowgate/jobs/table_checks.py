@@ -20,6 +20,7 @@ from rowgate.jobs.inputs import (
     for_each_table,
     union_all,
 )
+from rowgate.operators.overlap import offending_values
 from rowgate.plans.validation import judge_table, validate
 from rowgate.profiles import PROFILE_FIELDS, standard_roles
 from rowgate.rules import Rule, RuleSet, expect
@@ -207,6 +208,19 @@ def distinct_large_set_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return paid_records.unionByName(compare("granted_ids", "id", RECORDS, GRANTS))
 
 
+def set_rule_offending_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List every role and id that is unexpected or missing, with how often and since when it occurs."""
+    records, tables = read_table(spark, data_dir, RECORDS), TableFolder(spark, data_dir, [GRANTS])
+    equal_set = "column_distinct_values_to_equal_set"
+    rules = RuleSet.named(
+        known_roles=expect(equal_set, "role", value_set=standard_roles()),
+        granted_ids=expect(equal_set, "id", value_set_from={"table": GRANTS, "columns": ["id"]}),
+    )
+    found = (offending_values(records, rule, "load_date", tables).select(F.lit(rule.label), "*") for rule in rules)
+    names = ("check_name", "set_value", "kind", "row_count", "first_date", "last_date")
+    return union_all(values.toDF(*names) for values in found)
+
+
 def most_common_value_rule(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that the most frequent role, address and metadata of every daily load are expected ones."""
     expected = {"role": ["User", "Dev"], "email": ["", "none"], "extra_metadata": [None, "{}"]}

@@ -229,3 +229,16 @@ SELECT load_date, sum(n)::BIGINT AS value_count, sum(p * ln(p / q)) AS divergenc
        coalesce(divergence < 0.05, false) AS success
 FROM shares GROUP BY load_date
 """
+
+SET_RULE_OFFENDING_VALUES_SQL = union(
+    f"""
+    SELECT '{check}' AS check_name, {name} AS set_value, 'unexpected' AS kind, count(*) AS row_count,
+           min(load_date) AS first_date, max(load_date) AS last_date
+    FROM profile_records WHERE ({name} IN ({expected})) IS NOT TRUE GROUP BY {name}
+    UNION ALL SELECT '{check}', *, 'missing', 0, NULL, NULL FROM ({expected} EXCEPT SELECT {name} FROM profile_records)
+    """
+    for check, name, expected in [
+        ("known_roles", "role", f"SELECT unnest([{ROLES}])"),
+        ("granted_ids", "id", "SELECT id FROM role_grants WHERE id IS NOT NULL"),
+    ]
+)

@@ -7,6 +7,7 @@ from rowgate import RuleSet, add_verdicts, expect
 from rowgate.operators import diagnostics
 from rowgate.operators.reconciliation import offset_coverage, reconcile
 from rowgate.operators.scoring import Verdicts
+from rowgate.plans.quarantine import find_corrections
 
 POSITIVE = RuleSet.of(expect("column_values_to_be_between", name, min_value=1) for name in "ab")
 DAY, NEXT_DAY = dt.date(2025, 3, 1), dt.date(2025, 3, 2)
@@ -88,3 +89,20 @@ def test_a_repeated_offset_does_not_hide_a_gap(frame):
     positions = [(0, 5, "VALID"), (0, 5, "VALID"), (0, 8, "INVALID")]
     stored = frame("log_partition int, log_offset bigint, status string", positions)
     assert by_first_column(offset_coverage(stored)) == {0: (3, 2, 5, 8, 2)}
+
+
+def test_corrections_are_found_across_hours_and_among_ties(frame):
+    def at(hour, second=0.0):
+        return dt.datetime(2025, 3, 1, hour) + dt.timedelta(seconds=second)
+
+    sent = [("a", at(1, 0.9), False), ("a", at(2), False), ("a", at(2), True), ("a", at(2), False), ("a", at(1), True)]
+    sent += [("", at(1), False), (None, at(1), False), (None, at(2), True)]
+    rows = [(number, *message) for number, message in enumerate(sent)]
+    messages = frame("message_id long, id string, received_at timestamp_ntz, ok boolean", rows)
+    assert sorted(map(tuple, find_corrections(messages, "id", messages.ok).collect())) == [
+        (0, "a", "corrected", 2, 3599),
+        (1, "a", "corrected", 2, 0),
+        (3, "a", "stale", None, None),
+        (5, "", "never_valid", None, None),
+        (6, None, "no_id", None, None),
+    ]

@@ -9,10 +9,12 @@ from collections import Counter, defaultdict
 import pyarrow.parquet as pq
 import pytest
 
-from rowgate.jobs import column_profiles, configured_checks, stream_monitoring, table_checks
-from rowgate.jobs.common_sql import DECODED_MESSAGES, NUMBER_COLUMNS, TEXT_COLUMNS
+from rowgate.jobs import column_profiles, configured_checks, stream_monitoring, table_checks, upkeep
+from rowgate.jobs.common_sql import DECODED_MESSAGES, JUDGED_MESSAGES, NUMBER_COLUMNS, TEXT_COLUMNS
 from rowgate.jobs.configured_checks_sql import CONFIGURED_ROW_RULES_REPORT_SQL, CONFIGURED_TABLE_RULES_REPORT_SQL
-from rowgate.sources.rule_files import packaged_rules
+from rowgate.plans.stored_rules import BASIC_DETAIL_FORMS
+from rowgate.profiles import standard_roles
+from rowgate.streaming import monitors
 from tests.comparing import assert_same_rows, run_sql
 
 
@@ -59,11 +61,14 @@ def test_approx_quantile_rule(spark, data_dir):
     by_day = {name: grouped(records["load_date"], records[name]) for name in ("age", "salary")}
     result = table_checks.approx_quantile_rule(spark, data_dir).collect()
     assert len(result) == len(by_day["age"]) * 2 * 3
+    ranges = {"age": [(30, 40), (37, 47), (45, 55)], "salary": [(2500, 3600), (3900, 5000), (5500, 6900)]}
     in_range = grouped([row[:2] for row in result], [row.in_range for row in result])
     for row in result:
         values = sorted(v for v in by_day[row.column_name][row.load_date] if v is not None and not math.isnan(v))
         assert row.value_count == len(values)
         assert_near_quantile(row.observed, values, row.percent_point / 100)
+        low, high = ranges[row.column_name][row.percent_point // 25 - 1]
+        assert row.in_range == (row.observed is not None and low <= row.observed <= high)
         assert row.success == all(in_range[row[:2]])
 
 
@@ -165,19 +170,76 @@ def test_configured_suite_all_rule_types(spark, sample_dir):
     assert tuple(most_common.values()) == Counter(records["role"]).most_common(1)[0]
 
 
-def test_stream_micro_batch_table_rules(spark, odd_dir):
-    result = stream_monitoring.stream_micro_batch_table_rules(spark, odd_dir).collect()
-    batches = grouped([row.batch_id for row in result], [row.rule_no for row in result])
-    assert len(batches) >= 3
-    declared = [rule.number for rule in packaged_rules("micro_batch_health")]
-    assert all(sorted(numbers) == declared for numbers in batches.values())
-    assert not [row.problem for row in result if row.outcome == "ERROR"]
-
-    observed = grouped([row.rule_type for row in result], [row.observed for row in result])
-    (whole,) = run_sql(f"SELECT count(*), min(age), max(age), sum(salary) FROM {DECODED_MESSAGES}", odd_dir)
-    assert [
-        sum(observed["expect_table_row_count_to_be_between"]),
-        min(observed["expect_column_min_to_be_between"]),
-        max(observed["expect_column_max_to_be_between"]),
-        sum(observed["expect_column_sum_to_be_between"]),
-    ] == pytest.approx(list(whole.values()))
+def expected_observations(messages):
+    """What the rules of ``micro_batch_health`` should observe, in their order."""
+    ages, pay = (finite(message[name] for message in messages) for name in ("age", "salary"))
+    roles, n = Counter(message["role"] for message in messages), len(messages)
+    timed = sorted((message["received_at"], message["sent_at"]) for message in messages if message["sent_at"])
+    steps = list(grouped(*zip(*timed)).values())
+    return [
+        *(n, 9, ages[0], ages[-1], statistics.mean(pay), sum(pay), statistics.stdev(ages), statistics.median(pay)),
+        [ages[math.ceil(share * len(ages)) - 1] for share in (0.25, 0.75)],
+        sum(message["email"] is not None for message in messages) / n,
+        count_distinct(message["id"] for message in messages) / n,
+        len({(message["id"], message["transaction_date"]) for message in messages}),
+        len(roles.keys() - {None}),
+        len(roles.keys() & {"User", "Admin"}),
+        len(roles.keys() - {None, *standard_roles()}),
+        max(roles.values()),
+        sum(min(step) < max(before) for before, step in zip(steps, steps[1:])),
+    ]
+
+
+def test_stream_micro_batch_table_rules(spark, odd_dir, monkeypatch):
+    batches, validate = [], monitors.validate
+
+    def noting_messages(rows, *arguments, **options):
+        batches.append([row.message_id for row in rows.select("message_id").collect()])
+        return validate(rows, *arguments, **options)
+
+    monkeypatch.setattr(monitors, "validate", noting_messages)
+    result = stream_monitoring.stream_micro_batch_table_rules(spark, odd_dir).orderBy("batch_id", "rule_no").collect()
+    messages = {row["message_id"]: row for row in run_sql(f"FROM {DECODED_MESSAGES}", odd_dir)}
+    assert len(batches) >= 3 and sorted(sum(batches, [])) == sorted(messages)
+    for ids, report in zip(batches, grouped([row.batch_id for row in result], result).values(), strict=True):
+        for row, expected in zip(report, expected_observations([messages[one] for one in ids]), strict=True):
+            quantiles = [part["observed"] for part in json.loads(row.details or "{}").get("quantiles", [])]
+            assert (quantiles or row.observed) == pytest.approx(expected), row.rule_type
+
+
+def test_table_rule_details_report(spark, sample_dir, capsys):
+    report = {row.rule_id: row for row in configured_checks.table_rule_details_report(spark, sample_dir).collect()}
+    assert '"top_value"' in capsys.readouterr().out
+    rules = pq.read_table(f"{sample_dir}/quality_rules.parquet").to_pylist()
+    rules = [rule for rule in rules if rule["rule_type"] in BASIC_DETAIL_FORMS]
+    assert sorted(report) == sorted(rule["rule_id"] for rule in rules)
+    for rule in rules:
+        row, kwargs = report[rule["rule_id"]], json.loads(rule["kwargs"])
+        if row.outcome == "ERROR":
+            assert rule["rule_set"] in ("records_draft", "retired") and row[1:4] == (None, None, None)
+            continue
+        table = columns_of(sample_dir, rule["table_name"])
+        values = table.get(rule["column_name"] or kwargs.get("column"))
+        if "quantile_ranges" in kwargs:
+            asked = kwargs["quantile_ranges"]
+            for observed, fraction in zip(row.observed_quantiles, asked.get("quantiles", [0.5]), strict=True):
+                assert_near_quantile(observed, finite(values), fraction)
+            ranges = zip(row.observed_quantiles, asked["value_ranges"])
+            passed = all(low <= observed <= high for observed, (low, high) in ranges)
+        elif "value_set" in kwargs:
+            assert row.top_value == statistics.mode(values)
+            passed = row.top_value in kwargs["value_set"]
+        else:
+            assert row.observed_columns == list(table)
+            passed = list(table) == kwargs.get("column_list") or set(table) == set(kwargs.get("column_set", []))
+        assert row.outcome == ("PASSED" if passed else "FAILED") and row[1:4].count(None) == 2
+
+
+def test_compact_closed_dates(spark, odd_dir):
+    result = upkeep.compact_closed_dates(spark, odd_dir).collect()
+    counts = "count(*) AS row_count, count(DISTINCT message_id) AS message_count, count(DISTINCT id) AS distinct_ids"
+    expected = run_sql(f"SELECT layer, process_date, {counts} FROM {JUDGED_MESSAGES} GROUP BY ALL", odd_dir)
+    assert_same_rows([{name: row[name] for name in expected[0]} for row in result], expected)
+    assert all(row.closed == (row.process_date < dt.date(2025, 3, 28)) for row in result)
+    assert all(row.files_after == (1 if row.closed else row.files_before) for row in result)
+    assert any(row.files_after < row.files_before for row in result)

@@ -91,3 +91,8 @@ def test_a_profile_shuffles_the_values_once_for_counts_and_samples(records):
     scans = scanned_columns(final_plan(profile_table(records)))
     # Once for the summary, and once for the values.
     assert sorted(name for scan in scans for name in scan) == sorted(records.columns * 2)
+
+
+def test_exact_quantiles_take_their_count_from_the_bands(records):
+    plan = final_plan(validate(records, RuleSet.of([expect("column_median_to_be_between", "salary")])))
+    assert scanned_columns(plan).count(["salary"]) <= 3 and "count(nanvl" not in plan
