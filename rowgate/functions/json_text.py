@@ -8,7 +8,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from rowgate.functions.columns import record
 from rowgate.functions.predicates import holds, unless_null
 
 CORRUPT = "_corrupt_record"
@@ -22,7 +21,8 @@ KEY_LIMIT = 50_000
 
 # Standard JSON only. In particular, the quoted word "NaN" is text and never a number.
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": CORRUPT}
-_ANY_SIZE = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_ANY = str(2**31 - 1)
+_ANY_SIZE = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], _ANY)
 
 # All repetitions are possessive, so Java's matcher needs neither backtracking nor a deep stack.
 _STRING = r"""(?s:"(?:[^"\\]++|\\.)*+"?|'(?:[^'\\]++|\\.)*+'?)"""
@@ -30,6 +30,27 @@ _TOKEN = rf"""{_STRING}|[\[\]{{}}:,]|[^\[\]{{}}:,"' \t\r\n]++"""
 _KEY_CHARACTER = r"""(?!\1)[^\\\x00-\x1f]|\\(?:\1|["\\/bfnrt]|u[0-9a-fA-F]{4})"""
 _LONG_KEY_OR_STRING = rf"""(["'])(?:{_KEY_CHARACTER}){{{KEY_LIMIT // 2},}}+(\1\s*+:)|({_STRING})"""
 
+# These nested functions are SQL text, since building them from columns takes half a second for every plan.
+# The places, from 1, of the first value's own commas and last token among ``tokens``; null if it is not closed.
+_ENDS = """aggregate(
+    tokens,
+    named_struct('depth', 0, 'place', 0, 'ends', CAST(array() AS array<int>)),
+    (so_far, token) -> if(so_far.place > 0 AND so_far.depth <= 0, so_far, named_struct(
+        'depth', so_far.depth + int(token IN ('{', '[')) - int(token IN ('}', ']')),
+        'place', so_far.place + 1,
+        'ends', if(
+            so_far.depth = 1 AND token IN (',', '}', ']') OR so_far.depth = 0 AND token NOT IN ('{', '['),
+            array_append(so_far.ends, so_far.place + 1),
+            so_far.ends))),
+    so_far -> if(so_far.depth = 0, so_far.ends, NULL))"""
+_FIRST_VALUE = f"array_join(slice(tokens, 1, array_max({_ENDS})), ' ')"
+_MEMBERS = f"""transform(array({_ENDS}), ends -> zip_with(
+    slice(array_prepend(ends, 1), 1, size(ends)),
+    ends,
+    (opening, closing) -> named_struct(
+        'key', get(from_json('[' || get(tokens, opening) || ']', 'array<string>', map('maxStringLen', '{_ANY}')), 0),
+        'value', array_join(slice(tokens, opening + 3, greatest(closing - opening - 3, 0)), ''))))[0]"""
+
 _KIND_OF_TYPE = {"STRING": "string", "VOID": "json_null", "BOOLEAN": "boolean", "ARRAY": "array", "OBJECT": "object"}
 _KIND_OF_START = {'"': "string", "n": "json_null", "t": "boolean", "f": "boolean", "[": "array", "{": "object"}
 
@@ -55,15 +76,14 @@ def is_json_parseable(text: Column) -> Column:
 
     The quick test has the parser's default limits, so what it rejects is read again if it could have hit one.
     """
-    first_value = _with_top_level(text, lambda tokens, ends: F.array_join(F.slice(tokens, 1, F.array_max(ends)), " "))
-    wrapped = F.concat(F.lit('{"value":'), first_value, F.lit("}"))
+    wrapped = F.concat(F.lit('{"value":'), _over_tokens(text, _FIRST_VALUE), F.lit("}"))
     is_large_value = (F.octet_length(text) > DEFAULT_LIMIT) & is_json_object(wrapped, allowSingleQuotes="true")
     return unless_null(text, F.isnotnull(F.get_json_object(text, "$")) | is_large_value)
 
 
 def object_keys(text: Column) -> Column:
     """The top-level keys of a JSON object; null for anything else."""
-    return F.when(is_json_object(text), F.coalesce(F.json_object_keys(text), _sent_members(text)["key"]))
+    return F.when(is_json_object(text), F.coalesce(F.json_object_keys(text), _over_tokens(text, _MEMBERS)["key"]))
 
 
 def sent_values(text: Column, keys: Sequence[str]) -> Column:
@@ -71,14 +91,10 @@ def sent_values(text: Column, keys: Sequence[str]) -> Column:
 
     This is many times slower than the parser, which respells fractions and cannot give back very deep values.
     """
-
-    def pick(members: Column) -> Column:
-        def last_value(key: Column) -> Column:
-            return F.try_element_at(F.filter(members, lambda member: member["key"] == key), F.lit(-1))["value"]
-
-        return F.transform(F.lit(list(keys)), last_value)
-
-    return once(_sent_members(text), pick)
+    wanted = ", ".join(f"string(X'{key.encode().hex()}')" for key in keys)
+    last_value = "try_element_at(filter(members, member -> member.key = wanted), -1).value"
+    values = f"transform(CAST(array({wanted}) AS array<string>), wanted -> {last_value})"
+    return _over_tokens(text, f"transform(array({_MEMBERS}), members -> {values})[0]")
 
 
 def sent_kind(value: Column) -> Column:
@@ -118,32 +134,6 @@ def _with_corrupt(schema: T.StructType) -> T.StructType:
     return T.StructType([*schema.fields, T.StructField(CORRUPT, T.StringType())])
 
 
-def _sent_members(text: Column) -> Column:
-    def members(tokens: Column, ends: Column) -> Column:
-        def member(before: Column, end: Column) -> Column:
-            key = F.concat(F.lit("["), F.get(tokens, before), F.lit("]"))
-            value = F.array_join(F.slice(tokens, before + 3, F.greatest(end - before - 3, F.lit(0))), "")
-            return record(key=F.get(F.from_json(key, "array<string>", _ANY_SIZE), 0), value=value)
-
-        return F.zip_with(F.slice(F.array_prepend(ends, 1), 1, F.size(ends)), ends, member)
-
-    return _with_top_level(text, members)
-
-
-def _with_top_level(text: Column, use: Callable[[Column, Column], Column]) -> Column:
-    """``use`` the tokens of ``text`` and the places, from 1, of its first value's own commas and last token."""
-
-    def step(state: Column, token: Column) -> Column:
-        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
-        place = state["place"] + 1
-        is_end = (depth <= 0) | ((depth == 1) & (token == ","))
-        ends = F.when(is_end, F.array_append(state["ends"], place)).otherwise(state["ends"])
-        is_over = (state["place"] > 0) & (state["depth"] <= 0)
-        return F.when(is_over, state).otherwise(record(depth=depth, place=place, ends=ends))
-
-    def closed_ends(tokens: Column) -> Column:
-        start = record(depth=0, place=0, ends=F.array().cast("array<int>"))
-        return F.aggregate(tokens, start, step, lambda state: F.when(state["depth"] == 0, state["ends"]))
-
-    all_tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
-    return once(all_tokens, lambda tokens: once(closed_ends(tokens), lambda ends: use(tokens, ends)))
+def _over_tokens(text: Column, sql: str) -> Column:
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    return F.call_function("transform", F.array(tokens), F.expr(f"tokens -> {sql}"))[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.functions import json_text
-from rowgate.functions.columns import column, columns, record, unpack_once
+from rowgate.functions.columns import column, columns, quoted, record, unpack_once
 from rowgate.functions.json_text import CORRUPT, is_json_object, json_kind, parse_object, sent_values, stored_type
 from rowgate.functions.predicates import any_of
 from rowgate.functions.text import parse_as
@@ -19,8 +19,11 @@ ORIGINAL = "original"
 
 _NO_VALUE_KINDS = ("unreadable", "absent", "json_null")
 
-# How a text field looks if the parser may have passed a fraction in it through a double.
-_MAY_BE_RESPELT = r'\A(?:-?[0-9]+\.[0-9]|"-?Infinity|[\[{](?s:.*?)(?:[0-9]\.[0-9]|Infinity))'
+# Whether the parser may have passed a fraction in a text field through a double.
+_MAY_BE_RESPELT = (
+    "(contains(FIELD, '.') OR contains(FIELD, 'Infinity')) AND FIELD RLIKE "
+    r"""r'\A(?:-?[0-9]+\.[0-9]|"-?Infinity|[\[{](?s:.*?)(?:[0-9]\.[0-9]|Infinity))'"""
+)
 
 # The JSON kinds that decode into each family of types. A text field takes any kind.
 _FITTING_KINDS = (
@@ -53,21 +56,15 @@ def decode_payloads(
         raise ValueError(f"the messages already have the column(s) {', '.join(sorted(clashes))}")
     if unknown := set(other_keys or {}) - set(schema.names):
         raise ValueError(f"the schema has no field(s) {', '.join(sorted(unknown))}")
-    parsed = _with_parsed(messages, parse_object(_text(), schema))
-    decoded = parsed.select(*columns(messages.columns), unpack_once(_checked(F.col("_parsed"), schema))).drop(CORRUPT)
+    decoded = _with_object(messages, schema).select(*columns(messages.columns), unpack_once(F.col("_object")))
 
-    corrected = {}
     for field in schema:
-        readings = []
         for key in (field.name, *(other_keys or {}).get(field.name, ())):
-            readings.append(column(key) if key == field.name else _read_key(key, field.dataType))
+            if key != field.name:
+                decoded = _fill_from_key(decoded, field, key, quoted_number=False)
             if quoted_numbers and isinstance(field.dataType, T.NumericType):
-                shape = json_text.INTEGER if isinstance(field.dataType, T.IntegralType) else json_text.NUMBER
-                numeral = F.regexp_extract(_read_key(key, T.StringType()), rf"\A{shape}\z", 0)
-                readings.append(numeral.try_cast(field.dataType))
-        if len(readings) > 1:
-            corrected[field.name] = F.coalesce(*readings)
-    return decoded.withColumns(corrected) if corrected else decoded
+                decoded = _fill_from_key(decoded, field, key, quoted_number=True)
+    return decoded
 
 
 def decode_faults(messages: DataFrame, schema: T.StructType) -> DataFrame:
@@ -170,30 +167,30 @@ def _is_clean() -> Column:
     return F.expr(f"_parsed IS NOT NULL AND _parsed.{CORRUPT} IS NULL")
 
 
-def _checked(parsed: Column, schema: T.StructType) -> Column:
-    """What the parser gave, or null unless the payload is a JSON object, with text fields as they were sent."""
+def _with_object(messages: DataFrame, schema: T.StructType, text: Column | None = None) -> DataFrame:
+    """Add ``_object``, a struct of the payload's fields, which is null unless the payload is a JSON object."""
+    parsed = messages.withColumn("_parsed", parse_object(_text() if text is None else text, schema))
+    fields = {name: f"_parsed.{quoted(name)}" for name in schema.names}
+    if texts := [field.name for field in schema if isinstance(field.dataType, T.StringType)]:
+        doubts = [
+            *(_MAY_BE_RESPELT.replace("FIELD", fields[name]) for name in texts),
+            f"octet_length({PAYLOAD}) > nvl2(_parsed.{CORRUPT}, {json_text.DEFAULT_LIMIT}, {json_text.KEY_LIMIT})",
+        ]
+        parsed = parsed.withColumn("_sent", F.when(F.expr(" OR ".join(doubts)), sent_values(_text(), texts)))
+        for i, name in enumerate(texts):
+            fields[name] = f"""if(left(_sent[{i}], 1) NOT IN ('"', 'n'), _sent[{i}], {fields[name]})"""
+    values = F.expr(f"struct({', '.join(f'{value} AS {quoted(name)}' for name, value in fields.items())})")
     # Spark keeps the fields before a syntax error as well as those around a wrong-typed value.
     # Only the few flagged messages are read again to tell the two apart.
-    flagged = F.isnotnull(parsed[CORRUPT])
-    is_object = F.isnotnull(parsed) & (~flagged | is_json_object(_text()))
-    texts = [field.name for field in schema if isinstance(field.dataType, T.StringType)]
-    if not texts:
-        return F.when(is_object, parsed)
-
-    def as_sent(values: Column) -> Column:
-        fields = {name: parsed[name] for name in [*schema.names, CORRUPT]}
-        return record(**{**fields, **{name: F.coalesce(values[i], fields[name]) for i, name in enumerate(texts)}})
-
-    size = F.octet_length(_text())
-    doubtful = (
-        any_of(parsed[name].rlike(_MAY_BE_RESPELT) for name in texts)
-        | (flagged & (size > json_text.DEFAULT_LIMIT))
-        | (size > json_text.KEY_LIMIT)
-    )
-    not_strings = F.transform(sent_values(_text(), texts), lambda value: F.when(~value.rlike('^["n]'), value))
-    return F.when(is_object, F.when(doubtful, json_text.once(not_strings, as_sent)).otherwise(parsed))
-
-
-def _read_key(key: str, data_type: T.DataType) -> Column:
-    schema = T.StructType([T.StructField(key, data_type)])
-    return json_text.once(parse_object(_text(), schema), lambda parsed: _checked(parsed, schema)[key])
+    return parsed.withColumn("_object", F.when(F.isnull(f"_parsed.{CORRUPT}") | is_json_object(_text()), values))
+
+
+def _fill_from_key(decoded: DataFrame, field: T.StructField, key: str, quoted_number: bool) -> DataFrame:
+    """Where ``field`` is null, read it from ``key``: as its own type, or from a string that holds just a number."""
+    schema = T.StructType([T.StructField(key, T.StringType() if quoted_number else field.dataType)])
+    value = F.col("_object")[key]
+    if quoted_number:
+        shape = json_text.INTEGER if isinstance(field.dataType, T.IntegralType) else json_text.NUMBER
+        value = F.regexp_extract(value, rf"\A{shape}\z", 0).try_cast(field.dataType)
+    read = _with_object(decoded, schema, F.when(F.isnull(column(field.name)), _text()))
+    return read.withColumn(field.name, F.coalesce(column(field.name), value)).select(*columns(decoded.columns))

@@ -62,10 +62,8 @@ class Router:
 
     def check(self, rows: DataFrame) -> None:
         """Raise ``RuleError`` unless the row rules fit ``rows``, and warn of lesser faults. Reads no data."""
-        require_unused(rows, [BATCH_KEY])
         self._verdicts(rows)
-        for label, fault in find_faults(empty_table(rows.sparkSession, rows.schema), self.rules, self.tables).items():
-            log.warning("%s of %s: %s", label, self.rules.name, fault)
+        self._admit(rows)
 
     def route(
         self,
@@ -89,7 +87,7 @@ class Router:
         is set, it alone stores them. A micro-batch, which has a ``batch_id``, was checked with its stream.
         """
         if batch_id is None:
-            self.check(rows)
+            self._admit(rows)
         batch = _Batch(rows, batch_key or new_batch_key(), may_exist=batch_key is not None and not first_attempt)
 
         def write_report(scored: DataFrame) -> None:
@@ -114,7 +112,7 @@ class Router:
         The findings are stored before any row is written, and returned. To release a held date, route
         its rows again under the same ``batch_key`` with rules that they meet; both findings stay on record.
         """
-        self.check(rows)
+        self._admit(rows)
         batch = _Batch(rows, batch_key or new_batch_key(), may_exist=batch_key is not None)
         report_key = f"{batch.key}-gate-{new_batch_key()}"
         self.write_report(self.table_findings(rows, PROCESS_DATE), report_key)
@@ -178,6 +176,12 @@ class Router:
         origin = F.lit(batch_id).cast("bigint").alias("batch_id"), F.lit(self.rules.version).alias(RULES_VERSION)
         self.lake.report.append(report.drop(RULES_VERSION).select(*origin, "*"), batch_key)
 
+    def _admit(self, rows: DataFrame) -> None:
+        require_unused(rows, [BATCH_KEY])
+        stand_in = empty_table(rows.sparkSession, rows.schema) if rows.isStreaming else rows
+        for label, fault in find_faults(stand_in, self.rules, self.tables).items():
+            log.warning("%s of %s: %s", label, self.rules.name, fault)
+
     def _verdicts(self, rows: DataFrame, by: Sequence[str] = ()) -> Verdicts:
         require_unused(rows, [RULES_VERSION, SCORE, STATUS])
         return Verdicts.on(rows, self.rules, self.tables, by, prepared=self.prepared)
