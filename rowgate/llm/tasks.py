@@ -38,7 +38,9 @@ def text_function(
 
     def in_portions(texts: pa.Array, *others: pa.Array) -> pa.Array:
         parts = _portions(texts, portion_bytes)
-        return pa.concat_arrays([compute(texts[part], *(other[part] for other in others)) for part in parts])
+        result = pa.concat_arrays([compute(texts[part], *(other[part] for other in others)) for part in parts])
+        _release_memory()
+        return result
 
     return column_function(in_portions, result_type)
 
@@ -78,6 +80,7 @@ def map_groups(
 def text_batches(batches: Iterable[pa.RecordBatch], portion_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch[part] for part in _portions(batch["text"], portion_bytes))
+        _release_memory()
 
 
 def whole_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
@@ -110,6 +113,11 @@ def _portions(texts: pa.Array, portion_bytes: int) -> list[slice]:
     return [slice(start, end) for start, end in zip(bounds, bounds[1:])]
 
 
+def _release_memory() -> None:
+    """Arrow keeps freed memory for later, and an idle worker would hold on to it while others need room."""
+    pa.default_memory_pool().release_unused()
+
+
 def _send_modules(spark: SparkSession) -> None:
     """Make this package importable on the executors, once per application."""
     package = Path(rowgate.__file__).parent
