@@ -1,25 +1,32 @@
 """Cross-polytope hashing: rotate a vector at random, and name the signed axis that lies nearest to it.
 
 Three Hadamard transforms with random signs between them stand in for the rotation. See Andoni et al.,
-"Practical and Optimal LSH for Angular Distance" (2015).
+"Practical and Optimal LSH for Angular Distance" (2015). The signs of a rotated vector also make a short sketch
+of its direction; see Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
 """
 
 from __future__ import annotations
 
 import dataclasses
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
 from rowgate.llm.arrays import random_words
 
+SKETCH_BITS = 128
+
 _MIN_WIDTH = 64
 _TRANSFORMS = 3
 _ROWS_PER_CELL = 16
 _TRIAL_PAIRS = 4000
 _CELLS_AT_ONCE = 1 << 16
 
+# Rounding decides the sign of a rotated component that should be zero, so even parallel vectors can differ in some.
+_ROUNDED_BITS = SKETCH_BITS // 8
+
 
 @dataclass(frozen=True)
 class CrossPolytopeHasher:
@@ -54,30 +61,53 @@ class CrossPolytopeHasher:
 
     def buckets(self, vectors: np.ndarray) -> np.ndarray:
         """For each vector, its ``n_tables * n_probes`` buckets in ascending order."""
-        step = max(1, _CELLS_AT_ONCE // self.width)
-        return np.vstack([self._buckets(vectors[start : start + step]) for start in range(0, len(vectors), step)])
-
-    def _buckets(self, vectors: np.ndarray) -> np.ndarray:
-        padded = np.zeros((self.width, len(vectors)), np.float32)
-        padded[: vectors.shape[1]] = vectors.T
-        bits = random_words(self.seed, self.n_tables * self.n_hashes * _TRANSFORMS * self.width) >> 63
-        signs = (1 - 2 * bits.astype(np.float32)).reshape(self.n_tables, self.n_hashes, _TRANSFORMS, self.width, 1)
-
+        return np.vstack([self._buckets(columns) for columns in self._as_columns(vectors)])
+
+    def sketches(self, vectors: np.ndarray) -> np.ndarray:
+        """For each vector, ``SKETCH_BITS`` signs as 64-bit words. They come from other rotations than the buckets."""
+        rotations, packed = self._rotations(~self.seed, -(-SKETCH_BITS // self.width)), []
+        for columns in self._as_columns(vectors):
+            rotated = np.vstack([_rotate(columns, rotation) for rotation in rotations])
+            packed.append(np.packbits(rotated[:SKETCH_BITS].T > 0, axis=1))
+        return np.ascontiguousarray(np.vstack(packed)).view("<u8")
+
+    def _buckets(self, columns: np.ndarray) -> np.ndarray:
+        all_rotations, n_vectors = self._rotations(self.seed, self.n_tables * self.n_hashes), columns.shape[1]
         tables = []
-        for table, rotations in enumerate(signs):
-            cells, closeness = np.full((len(vectors), 1), table), np.zeros((len(vectors), 1), np.float32)
+        for table, rotations in enumerate(np.split(all_rotations, self.n_tables)):
+            cells, closeness = np.full((n_vectors, 1), table), np.zeros((n_vectors, 1), np.float32)
             for rotation in rotations:
-                rotated = padded
-                for flips in rotation:
-                    rotated = hadamard(rotated * flips)
+                rotated = _rotate(columns, rotation)
                 axes, reach = _largest(np.vstack([rotated, -rotated]).T, self.n_probes)
-                cells = (cells[:, :, None] * 2 * self.width + axes[:, None, :]).reshape(len(vectors), -1)
-                combined = (closeness[:, :, None] + reach[:, None, :]).reshape(len(vectors), -1)
+                cells = (cells[:, :, None] * 2 * self.width + axes[:, None, :]).reshape(n_vectors, -1)
+                combined = (closeness[:, :, None] + reach[:, None, :]).reshape(n_vectors, -1)
                 nearest, closeness = _largest(combined, self.n_probes)
                 cells = np.take_along_axis(cells, nearest, axis=1)
             tables.append(cells)
         return np.sort(np.hstack(tables), axis=1)
 
+    def _as_columns(self, vectors: np.ndarray) -> Iterator[np.ndarray]:
+        """The vectors, padded to ``width``, as the columns of matrices that fit a processor's cache."""
+        step = max(1, _CELLS_AT_ONCE // self.width)
+        for part in np.split(vectors, range(step, len(vectors), step)):
+            columns = np.zeros((self.width, len(part)), np.float32)
+            columns[: part.shape[1]] = part.T
+            yield columns
+
+    def _rotations(self, seed: int, count: int) -> np.ndarray:
+        bits = random_words(seed, count * _TRANSFORMS * self.width) >> 63
+        return (1 - 2 * bits.astype(np.float32)).reshape(count, _TRANSFORMS, self.width, 1)
+
+
+def max_sketch_distance(threshold: float, miss: float) -> int:
+    """In how many bits the sketches of all but ``miss`` of the pairs with a cosine of ``threshold`` differ at most."""
+    flip, covered = math.acos(threshold) / math.pi, 0.0
+    for distance in range(SKETCH_BITS):
+        covered += math.comb(SKETCH_BITS, distance) * flip**distance * (1 - flip) ** (SKETCH_BITS - distance)
+        if covered >= 1 - miss and distance >= _ROUNDED_BITS:
+            return distance
+    return SKETCH_BITS
+
 
 def hadamard(columns: np.ndarray) -> np.ndarray:
     """The unscaled fast Walsh-Hadamard transform of each column, whose length must be a power of two."""
@@ -89,6 +119,12 @@ def hadamard(columns: np.ndarray) -> np.ndarray:
     return result
 
 
+def _rotate(columns: np.ndarray, rotation: np.ndarray) -> np.ndarray:
+    for flips in rotation:
+        columns = hadamard(columns * flips)
+    return columns
+
+
 def _largest(values: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
     """The places and values of the largest entries of each row. Ties go to the first, on every machine."""
     left, rows = values.copy(), np.arange(len(values))

@@ -1,7 +1,11 @@
 """Near-duplicate embeddings: cross-polytope buckets propose, and cosines in double precision decide.
 
-Equal vectors are collapsed first. A pair that shares several buckets belongs to the lowest of them, so it is
-counted once without ever being written out: a tile returns a count and one link for each of its vectors.
+Equal vectors are collapsed first. A vector has dozens of buckets, so only a 16-byte sketch of it goes to them.
+Members with close sketches form clusters, and the vectors themselves travel just to the distinct clusters. A crowded
+bucket counts as one cluster and is cut into tiles.
+
+A pair that shares several clusters belongs to the largest of them, so it is counted once without ever being written
+out: a tile returns a count and one link for each of its vectors.
 """
 
 from __future__ import annotations
@@ -17,12 +21,17 @@ from pyspark.sql import functions as F
 
 from rowgate.llm.arrays import Ragged, join_roots, shared_counts
 from rowgate.llm.components import connected_components
-from rowgate.llm.cross_polytope import CrossPolytopeHasher
-from rowgate.llm.frames import Store, one_row_per_id, result_table, scratch_tables
+from rowgate.llm.cross_polytope import SKETCH_BITS, CrossPolytopeHasher, max_sketch_distance
+from rowgate.llm.frames import Store, filter_by_keys, join_by_key, one_row_per_id, result_table, scratch_tables
 from rowgate.llm.tasks import batch_of, column_function, map_groups, struct_of
-from rowgate.llm.tiles import TILE, deal_to_tiles, random_block
+from rowgate.llm.tiles import TILE, cluster_tiles, deal_to_tiles
 
 _SCOPE = ("scope", "dimensions")
+_SKETCH = tuple(f"signs_{word}" for word in range(SKETCH_BITS // 64))
+_SIGNATURE = ", ".join(["digest binary", "buckets array<long>", *(f"{word} long" for word in _SKETCH)])
+
+# Bucket sizes are estimated from so many members per block. They decide how work is split, not which pairs meet.
+_COUNTED_PER_BLOCK = 32
 
 
 def find_embedding_duplicates(
@@ -59,7 +68,7 @@ def find_embedding_duplicates(
     largest_scopes = comparable.groupBy(*_SCOPE).count().groupBy("dimensions").max("count").collect()
     design = partial(CrossPolytopeHasher.design, threshold=threshold, miss=miss, n_probes=n_probes, seed=seed)
     hashers = {dimensions: design(dimensions, n_rows) for dimensions, n_rows in largest_scopes}
-    sign = column_function(partial(_sign, hashers), "digest binary, buckets array<long>")
+    sign = column_function(partial(_sign, hashers), _SIGNATURE)
 
     with scratch_tables(vectors.sparkSession, "embedding-duplicates") as store:
         signed = comparable.withColumn("signature", sign("embedding")).select(*rows.columns, "signature.*")
@@ -67,7 +76,8 @@ def find_embedding_duplicates(
         equal = store(signed.groupBy("scope", "digest").agg(F.min("node").alias("first"), F.count("*").alias("copies")))
         distinct = signed.join(equal.selectExpr("first AS node", "copies"), "node")
 
-        tiles = _tiles(distinct, block_rows, store)
+        clusters = _clusters(distinct, max_sketch_distance(threshold, miss / 100), block_rows, store)
+        tiles = _tiles(clusters, distinct, block_rows, store)
         found = store(map_groups(tiles, [*_SCOPE, *TILE], partial(_link, threshold), "node long, target long, n long"))
         components = connected_components(found.where("target < node").select("node", "target"), store)
         degrees = found.groupBy("node").agg(F.sum("n").alias("n"))
@@ -84,15 +94,41 @@ def find_embedding_duplicates(
         return result_table(groups.withColumn("kept", F.expr("vec_id = component_id")), "embedding-duplicates")
 
 
-def _tiles(distinct: DataFrame, block_rows: int, store: Store) -> DataFrame:
-    """Deal each vector to the tiles of those of its buckets that hold another vector too."""
-    members = distinct.select("node", *_SCOPE, F.explode("buckets").alias("bucket"))
-    shared = store(members.groupBy(*_SCOPE, "bucket").count().where("count > 1"))
-    members = members.join(shared, [*_SCOPE, "bucket"])
-    members = members.join(distinct.select("node", "copies", "embedding", "buckets"), "node")
-    members = members.withColumn("earlier", F.expr("slice(buckets, 1, array_position(buckets, bucket) - 1)"))
-    n_blocks = F.ceil(F.col("count") / block_rows)
-    tiles = deal_to_tiles(members, random_block(n_blocks), n_blocks)
+def _clusters(distinct: DataFrame, max_distance: int, block_rows: int, store: Store) -> DataFrame:
+    """``cluster``, ``size`` and ``node`` for the members of each cluster, once for every bucket that finds it."""
+    members = distinct.select("node", *_SCOPE, *_SKETCH, F.explode("buckets").alias("bucket"))
+    members = members.select(F.xxhash64(*_SCOPE).bitwiseXOR(F.col("bucket")).alias("bucket"), "node", *_SKETCH)
+    stride = max(1, block_rows // _COUNTED_PER_BLOCK)
+    counted = members.where(F.pmod(F.hash("node"), F.lit(stride)) == 0).groupBy("bucket")
+    crowded = store(counted.agg((stride * F.count("*")).alias("size")).where(F.col("size") > block_rows))
+
+    sparse = filter_by_keys(members, crowded.select("bucket"), "left_anti")
+    screened = map_groups(sparse, ["bucket"], partial(_screen, max_distance), "cluster long, size long, node long")
+    return screened.union(join_by_key(members, crowded, "bucket").select("bucket", "size", "node"))
+
+
+def _tiles(clusters: DataFrame, distinct: DataFrame, block_rows: int, store: Store) -> DataFrame:
+    """Deal each vector to the tiles of its clusters, with the list of its ``earlier`` ones, which are larger.
+
+    A vector's largest cluster is its home. Vectors with the same home have met there, so elsewhere the largest such
+    party is compared only with the rest, and a cluster that holds nothing else is skipped.
+    """
+    own = F.sort_array(F.collect_set(F.struct("size", "cluster")), asc=False)["cluster"]
+    members = (
+        store(clusters.groupBy("node").agg(own.alias("own")))
+        .select("*", F.posexplode("own").alias("place", "bucket"))
+        .selectExpr("node", "bucket", "slice(own, 1, place) AS earlier", "if(place > 0, own[0], NULL) AS home")
+    )
+    parties = members.groupBy("bucket", "home").agg(F.count("*").alias("n"), F.count("home").alias("n_met"))
+    unsettled = parties.groupBy("bucket").agg(
+        F.max_by("home", "n_met").alias("main"),
+        (F.sum("n") <= block_rows).alias("whole"),
+        F.ceil(F.max("n_met") / block_rows).alias("n_main"),
+        F.ceil((F.sum("n") - F.max("n_met")) / block_rows).alias("n_other"),
+    )
+    members = members.join(store(unsettled.where("n_other > 0")), "bucket")
+    members = members.join(distinct.select("node", *_SCOPE, "copies", "embedding"), "node")
+    tiles = deal_to_tiles(members, whole=F.col("whole"), in_main=F.col("home") == F.col("main"))
     return tiles.select(*_SCOPE, *TILE, "block", "node", "copies", "embedding", "earlier")
 
 
@@ -105,17 +141,29 @@ def _scaled(embeddings: pa.Array) -> Ragged:
 
 
 def _sign(hashers: Mapping[int, CrossPolytopeHasher], embeddings: pa.Array) -> pa.Array:
-    """The digest and buckets of each vector that has a direction, and nulls for the others."""
+    """The digest, buckets and sketch of each vector that has a direction. The others get a null digest."""
     vectors = _scaled(embeddings)
     digests, buckets = [None] * len(embeddings), [None] * len(embeddings)
+    sketches = np.zeros((len(_SKETCH), len(embeddings)), np.uint64)
     for dimensions in set(vectors.sizes.tolist()) & hashers.keys():
         rows = np.flatnonzero(vectors.sizes == dimensions)
         matrix = vectors.values[vectors.offsets[rows, None] + np.arange(dimensions)]
         usable = np.isfinite(matrix).all(axis=1) & matrix.any(axis=1)
         if usable.any():
+            sketches[:, rows[usable]] = hashers[dimensions].sketches(matrix[usable]).T
             for row, vector, own in zip(rows[usable], matrix[usable], hashers[dimensions].buckets(matrix[usable])):
                 digests[row], buckets[row] = xxhash.xxh3_128_digest(vector), own
-    return struct_of(digest=pa.array(digests, pa.binary()), buckets=pa.array(buckets, pa.list_(pa.int64())))
+    words = dict(zip(_SKETCH, sketches))
+    return struct_of(digest=pa.array(digests, pa.binary()), buckets=pa.array(buckets, pa.list_(pa.int64())), **words)
+
+
+def _screen(max_distance: int, buckets: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
+    words = [buckets[word].to_numpy().view(np.uint64) for word in _SKETCH]
+
+    def keep_close(rows: np.ndarray, step: int) -> np.ndarray:
+        return rows[sum(np.bitwise_count(word[rows] ^ word[rows + step]) for word in words) <= max_distance]
+
+    return cluster_tiles(buckets["node"].to_numpy(), offsets, keep_close)
 
 
 def _link(threshold: float, tiles: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from rowgate.llm.arrays import GOLDEN, Ragged, count_up, join_roots, matrix_rows, mix, shared_counts
+from rowgate.llm.arrays import Ragged, count_up, join_roots, matrix_rows, shared_counts
 from rowgate.llm.components import connected_components
 from rowgate.llm.frames import (
     Store,
@@ -34,7 +34,7 @@ from rowgate.llm.frames import (
 )
 from rowgate.llm.odd_sketches import OddSketcher, sketch_distance
 from rowgate.llm.tasks import batch_of, map_groups, struct_of, text_function
-from rowgate.llm.tiles import TILE, deal_to_tiles, random_block
+from rowgate.llm.tiles import TILE, cluster_tiles, deal_to_tiles, random_block
 from rowgate.llm.words import shingle_sets
 
 _MAX_BLOCK_DOCUMENTS = 512
@@ -137,13 +137,8 @@ class _Search:
         members = members.join(store(unsettled.where("n_other > 0")), "bucket")
         members = members.join(distinct.select("node", "sketch", "bands"), "node")
 
-        whole, in_main = F.col("n_blocks") == 1, F.col("component") == F.col("main")
-        n_main, n_other = F.col("n_main"), F.col("n_other")
-        tiles = deal_to_tiles(
-            members.withColumn("earlier", F.slice("bands", 1, "band")),
-            block=F.when(whole, 0).when(in_main, n_other + random_block(n_main)).otherwise(random_block(n_other)),
-            n_partners=F.when(whole, 1).when(in_main, n_other).otherwise(n_other + n_main),
-        )
+        members = members.withColumn("earlier", F.slice("bands", 1, "band"))
+        tiles = deal_to_tiles(members, whole=F.col("n_blocks") == 1, in_main=F.col("component") == F.col("main"))
         return self._clusters(tiles).select("cluster", "node").distinct()
 
     def _clusters(self, tiles: DataFrame) -> DataFrame:
@@ -165,26 +160,17 @@ class _Search:
         )
 
     def _cluster_by_sketch(self, tiles: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
-        """Compare each row with the next one of its tile, then the one after, and so on, in all tiles at once.
-
-        A cluster is named by its members, so one that several bands find is confirmed once.
-        """
+        """Clusters of documents from different components whose sketches are close."""
         nodes, components = tiles["node"].to_numpy(), tiles["component"].to_numpy()
         sketches = Ragged.from_binary(tiles["sketch"], np.uint64).values.reshape(len(nodes), -1)
         earlier = Ragged.from_lists(tiles["earlier"])
-        tile_ends = np.repeat(offsets[1:], np.diff(offsets))
-        roots, rows = np.arange(len(nodes)), np.arange(len(nodes))
-        for step in range(1, np.diff(offsets).max()):
-            rows = rows[rows + step < tile_ends[rows]]
-            left = rows[(roots[rows] != roots[rows + step]) & (components[rows] != components[rows + step])]
-            left = left[sketch_distance(sketches[left], sketches[left + step]) <= self.sketcher.max_distance]
-            if len(left):
-                left = left[~_met_before(earlier, left, left + step)]
-                roots = join_roots(roots, left, left + step)
-
-        names, sizes = np.zeros(len(nodes), np.uint64), np.bincount(roots)[roots]
-        np.add.at(names, roots, mix(nodes.view(np.uint64) + GOLDEN))
-        return batch_of(cluster=names[roots], size=sizes, node=nodes).filter(sizes > 1)
+
+        def keep_close(rows: np.ndarray, step: int) -> np.ndarray:
+            rows = rows[components[rows] != components[rows + step]]
+            rows = rows[sketch_distance(sketches[rows], sketches[rows + step]) <= self.sketcher.max_distance]
+            return rows[~_met_before(earlier, rows, rows + step)] if len(rows) else rows
+
+        return cluster_tiles(nodes, offsets, keep_close)
 
     def _link_exactly(self, clusters: pa.RecordBatch, offsets: np.ndarray) -> pa.RecordBatch:
         nodes, sets = clusters["node"].to_numpy(), shingle_sets(clusters["text"], self.shingle_words)

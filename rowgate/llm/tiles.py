@@ -6,9 +6,16 @@ two members of the bucket have one tile that is theirs. No bucket is ever capped
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowgate.llm.arrays import GOLDEN, join_roots, mix
+from rowgate.llm.tasks import batch_of
+
 TILE = ("bucket", "low", "high")
 
 
@@ -17,11 +24,40 @@ def random_block(n_blocks: Column) -> Column:
     return F.pmod(F.xxhash64("node", "bucket"), n_blocks)
 
 
-def deal_to_tiles(members: DataFrame, block: Column, n_partners: Column) -> DataFrame:
-    """Repeat each member for the tiles that its ``block`` forms with the blocks numbered below ``n_partners``."""
+def deal_to_tiles(members: DataFrame, *, whole: Column, in_main: Column) -> DataFrame:
+    """Give each member a ``block``, and repeat it for the tiles of that block.
+
+    A bucket that may stay ``whole`` is one tile. In any other, the members ``in_main`` need not meet each other:
+    they fill ``n_main`` blocks, which form tiles only with the ``n_other`` blocks of the rest.
+    """
+    n_main, n_other = F.col("n_main"), F.col("n_other")
+    block = F.when(whole, 0).when(in_main, n_other + random_block(n_main)).otherwise(random_block(n_other))
+    n_partners = F.when(whole, 1).when(in_main, n_other).otherwise(n_other + n_main)
     return (
         members.withColumn("block", block)
         .withColumn("partner", F.explode(F.sequence(F.lit(0), n_partners - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .drop("partner")
     )
+
+
+def cluster_tiles(
+    nodes: np.ndarray, offsets: np.ndarray, keep_close: Callable[[np.ndarray, int], np.ndarray]
+) -> pa.RecordBatch:
+    """Join close rows of each tile into clusters: a row of ``cluster``, ``size`` and ``node`` for each member.
+
+    Each row is compared with the next one of its tile, then the one after, and so on, in all tiles at once.
+    ``keep_close(rows, step)`` returns those of ``rows`` that are close to the row ``step`` further on. A cluster is
+    named by its members, so one that several buckets find has one name. Rows that stay alone are left out.
+    """
+    tile_ends = np.repeat(offsets[1:], np.diff(offsets))
+    roots, rows = np.arange(len(nodes)), np.arange(len(nodes))
+    for step in range(1, np.diff(offsets).max()):
+        rows = rows[rows + step < tile_ends[rows]]
+        left = keep_close(rows[roots[rows] != roots[rows + step]], step)
+        if len(left):
+            roots = join_roots(roots, left, left + step)
+
+    names, sizes = np.zeros(len(nodes), np.uint64), np.bincount(roots)[roots]
+    np.add.at(names, roots, mix(nodes.view(np.uint64) + GOLDEN))
+    return batch_of(cluster=names[roots], size=sizes, node=nodes).filter(sizes > 1)

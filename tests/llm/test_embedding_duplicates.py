@@ -6,8 +6,8 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from rowgate.llm import jobs
-from rowgate.llm.cross_polytope import CrossPolytopeHasher, hadamard
+from rowgate.llm import embedding_duplicates, jobs
+from rowgate.llm.cross_polytope import CrossPolytopeHasher, hadamard, max_sketch_distance
 from rowgate.llm.embedding_duplicates import find_embedding_duplicates
 from tests.llm.plain import embedding_rows, tuples
 
@@ -27,6 +27,36 @@ def test_recall_at_the_threshold_holds_for_any_size_of_table(dimensions, n_rows)
     assert (one[:, :, None] == far[:, None, :]).any(axis=(1, 2)).mean() < 0.02
 
 
+@pytest.mark.parametrize("dimensions", [2, 3, 64, 300])
+@pytest.mark.parametrize("threshold", [0.8, 0.93, 0.999])
+def test_sketches_keep_pairs_at_the_threshold_and_drop_unrelated_ones(dimensions, threshold):
+    hasher = CrossPolytopeHasher.design(dimensions, 100, threshold, miss=1e-4, n_probes=4, seed=0)
+    planes = np.linalg.qr(np.random.default_rng(1).standard_normal((5000, dimensions, 2))).Q
+    one, near, far = (hasher.sketches(planes @ [cosine, math.sqrt(1 - cosine**2)]) for cosine in (1, threshold, 0))
+    limit = max_sketch_distance(threshold, 1e-6)
+    assert np.bitwise_count(one ^ near).sum(axis=1).max() <= limit
+    assert (np.bitwise_count(one ^ far).sum(axis=1) <= limit).mean() < 0.02
+
+
+def test_vectors_travel_only_to_clusters_with_pairs_that_have_not_met(frame, monkeypatch):
+    chance, trips, deal = np.random.default_rng(3), [], embedding_duplicates._tiles
+
+    def counted_tiles(*arguments):
+        tiles = deal(*arguments)
+        trips.append(tiles.count())
+        return tiles
+
+    monkeypatch.setattr(embedding_duplicates, "_tiles", counted_tiles)
+    centres = np.repeat(chance.standard_normal((1001, 64)), [200] + [1] * 1000, axis=0)
+    vectors = centres + 0.02 * chance.standard_normal(centres.shape)
+    ids, labels = list(range(len(vectors))), [0] * len(vectors)
+    table = frame(VECTORS, list(zip(ids, vectors.tolist(), labels)))
+    found = find_embedding_duplicates(table, threshold=0.93, block_rows=64)
+    assert tuples(found) == embedding_rows(ids, vectors, labels, 0.93)
+    # The near copies fill four blocks, so each of their twenty buckets would take 800 trips.
+    assert trips[0] < 1600
+
+
 def test_the_job_equals_comparing_all_pairs(spark, sample_dir):
     table = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pydict()
     expected = embedding_rows(table["vec_id"], np.array(table["embedding"]), table["label"], 0.93)
