@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from rowgate.functions.columns import columns, record
+from rowgate.operators.bands import band_edges, with_band
 
 ROW_COUNT = "_row_count"
 
@@ -43,8 +45,8 @@ def check_trends(rows: DataFrame, order: Column, trends: Sequence[Trend], by: Se
     summary row, and the seams between segments are then checked from those summaries.
     """
     keys = columns(by)
-    segments = _summarize_segments(_in_segments(_steps(rows, order, trends, keys), keys), trends, keys)
-    # A group has at most one summary per shuffle partition, so this window is small even without keys.
+    segments = _summarize_segments(_in_segments(_steps(rows, order, trends, keys), rows, order, keys), trends, keys)
+    # A group has at most one summary per band or shuffle partition, so this window is small even without keys.
     across = Window.partitionBy(*keys).orderBy(_SEGMENT)
     seams = {
         trend.part("seam"): trend.broken_by(F.col(trend.part("start")), _previous(trend.part("end"), across))
@@ -72,13 +74,25 @@ def _steps(rows: DataFrame, order: Column, trends: Sequence[Trend], keys: list[C
     return rows.groupBy(*keys, order.alias(_ORDER)).agg(*extremes)
 
 
-def _in_segments(steps: DataFrame, keys: list[Column]) -> DataFrame:
-    if isinstance(steps.schema[_ORDER].dataType, T.DateType):
+def _in_segments(steps: DataFrame, rows: DataFrame, order: Column, keys: list[Column]) -> DataFrame:
+    order_type = steps.schema[_ORDER].dataType
+    if isinstance(order_type, T.DateType):
         # The calendar bounds the steps of a group, so one segment holds them all.
         return steps.withColumn(_SEGMENT, F.lit(0))
+    if isinstance(order_type, (T.TimestampType, T.TimestampNTZType)):
+        # Bands of time take a scan of one column, where range partitions would take another shuffle of all steps.
+        placed = steps.withColumn("_moment", F.coalesce(_microseconds(F.col(_ORDER), order_type), F.lit(-math.inf)))
+        return with_band(placed, _SEGMENT, "_moment", band_edges(rows, _microseconds(order, order_type)))
     return steps.repartitionByRange(*keys, _ORDER).withColumn(_SEGMENT, F.spark_partition_id())
 
 
+def _microseconds(moment: Column, data_type: T.DataType) -> Column:
+    """A double that never falls as time goes on, whatever the session's time zone."""
+    if isinstance(data_type, T.TimestampType):
+        return F.unix_micros(moment).cast("double")
+    return (moment - F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")).cast("decimal(20, 6)").cast("double") * 1e6
+
+
 def _summarize_segments(steps: DataFrame, trends: Sequence[Trend], keys: list[Column]) -> DataFrame:
     inside = Window.partitionBy(*keys, _SEGMENT).orderBy(_ORDER)
     linked = steps.withColumns({trend.part("before"): _previous(trend.part("end"), inside) for trend in trends})

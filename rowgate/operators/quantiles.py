@@ -2,19 +2,16 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowgate.functions.columns import columns, record
-from rowgate.functions.statistics import finite, not_nan
-
-MIN_BANDS = 128
+from rowgate.functions.statistics import not_nan
+from rowgate.operators.bands import band_edges, with_band
 
 
 @dataclass(frozen=True)
@@ -39,7 +36,8 @@ def exact_quantiles(
     """
     group = F.struct(*columns(by), F.col("_series")).alias("_group")
     stacked = rows.select(*columns(by), F.posexplode(F.array(*map(not_nan, numbers))).alias("_series", "_value"))
-    banded = _with_bands(stacked.where("_value IS NOT NULL").select(group, "_series", "_value"))
+    values = stacked.where("_value IS NOT NULL").select(group, "_series", "_value")
+    banded = with_band(values, "_band", "_value", band_edges(values, F.col("_value")))
 
     targets = _locate_positions(banded, list(requests.values()))
     # At most one row per column and band, however large the table is.
@@ -55,19 +53,6 @@ def exact_quantiles(
     return found.select("_group.*", "_request", "_value", "_n").groupBy(*columns(by)).agg(*answers)
 
 
-def _with_bands(values: DataFrame) -> DataFrame:
-    """Add ``_band``, which numbers ascending ranges of ``_value`` that hold similar row counts.
-
-    The edges come from a sketch and are fixed here, so every later pass and retry agrees on them.
-    """
-    band_count = max(MIN_BANDS, int(values.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shares = [edge / band_count for edge in range(1, band_count)]
-    edges = values.select(finite(F.col("_value")).alias("_value")).approxQuantile("_value", shares, 0.25 / band_count)
-    splits = [-math.inf, *(sorted(set(edges)) or [0.0]), math.inf]
-    banded = Bucketizer(splits=splits, inputCol="_value", outputCol="_band").transform(values)
-    return banded.withColumn("_band", F.col("_band").cast("int"))
-
-
 def _locate_positions(banded: DataFrame, requests: Sequence[QuantileRequest]) -> DataFrame:
     """The band in which each requested position falls, and the position within that band."""
     sizes = banded.groupBy("_group", "_series", "_band").count()

@@ -77,6 +77,17 @@ def test_trends_equal_a_sequential_walk_also_across_segments(spark, frame, by):
         assert tuple(group[f"{name}_{rising}"]) == walk(points, rising)
 
 
+@pytest.mark.parametrize("kind", ["timestamp", "timestamp_ntz"])
+def test_trends_along_time_equal_a_sequential_walk_when_the_clocks_go_back(spark, frame, kind):
+    chance = random.Random(4)
+    points = [(minute, (minute or 0) + chance.randrange(3)) for minute in [None, None, *range(400), *[77] * 200]]
+    moment = F.expr(f"CAST('2025-10-26 00:00:00' AS {kind}) + make_dt_interval(0, 0, minute)")
+    with session_settings(spark, {"spark.sql.session.timeZone": "Europe/Berlin"}):
+        table, trends = frame("minute int, value int", points), [Trend("found", F.col("value"), rising=True)]
+        assert check_trends(table, moment, trends).first().found[:2] == walk(points, rising=True)[:2]
+        assert check_trends(table.where("minute IS NULL"), moment, trends).first().found[:2] == (1, 0)
+
+
 def clip(values, max_cuts):
     cuts = 0
     while len(values) > 1:
