@@ -17,7 +17,7 @@ from rowgate.operators.binding import Tables
 from rowgate.operators.lookup import PreparedSets
 from rowgate.operators.scoring import SCORE, STATUS, VALID, NullPolicy, Verdicts, require_unused
 from rowgate.plans.validation import find_faults, validate
-from rowgate.rules import RuleSet
+from rowgate.rules import ROW, RuleSet
 from rowgate.session import cached, has_rows, run_together
 from rowgate.sources.layers import BATCH_KEY, PROCESS_DATE, Lake, Layer, new_batch_key
 from rowgate.sources.revisions import reopen_batch
@@ -75,6 +75,7 @@ class Router:
         first_attempt: bool = False,
         publish: Callable[[DataFrame, str], object] | None = None,
         to_silver: bool = True,
+        only_date: dt.date | None = None,
     ) -> str:
         """Route one batch and return its key. An empty batch, or an empty layer, writes nothing.
 
@@ -85,6 +86,7 @@ class Router:
 
         ``publish`` is also given the valid rows, even if there are none, and the key. Unless ``to_silver``
         is set, it alone stores them. A micro-batch, which has a ``batch_id``, was checked with its stream.
+        ``only_date`` promises that all rows have that date, so that the report takes one scan for all rules.
         """
         if batch_id is None:
             self._admit(rows)
@@ -92,7 +94,7 @@ class Router:
 
         def write_report(scored: DataFrame) -> None:
             if self.rules and has_rows(scored):
-                self.write_report(self.report(scored, rows.columns), batch.key, batch_id)
+                self.write_report(self.report(scored, rows.columns, only_date), batch.key, batch_id)
 
         with self.scoring(rows, cache) as scored:
             valid, invalid = self.silver_rows(scored), self.quarantine_rows(scored)
@@ -157,8 +159,12 @@ class Router:
         marked = {name: column(name).alias(name, metadata={_ROLE: role}) for name, role in roles.items()}
         return scored.select(*(marked.get(name, quoted(name)) for name in scored.columns))
 
-    def report(self, scored: DataFrame, input_columns: Sequence[str]) -> DataFrame:
+    def report(self, scored: DataFrame, input_columns: Sequence[str], only_date: dt.date | None = None) -> DataFrame:
         """Row-rule counts per date, so that they add up to daily totals, and table rules for the batch as a whole."""
+        if only_date:
+            report = validate(scored, self.rules, fields=self._fields(input_columns), tables=self.tables, scored=True)
+            stamps = {PROCESS_DATE: only_date, RULES_VERSION: self.rules.version}
+            return report.withColumns({name: F.when(F.col("kind") == ROW, value) for name, value in stamps.items()})
         counts = self.row_rule_counts(scored)
         if not self.rules.table_rules:
             return counts
@@ -206,7 +212,7 @@ def route_table(
     require_unused(rows, [PROCESS_DATE])
     router = Router(load_rules(rows.sparkSession, rule_file), lake, fields, tables, null_policy)
     day = process_date or dt.datetime.now(dt.UTC).date()
-    return router.route(rows.withColumn(PROCESS_DATE, F.lit(day)), batch_key)
+    return router.route(rows.withColumn(PROCESS_DATE, F.lit(day)), batch_key, only_date=day)
 
 
 def daily_row_rule_totals(report: DataFrame) -> DataFrame:

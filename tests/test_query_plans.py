@@ -1,12 +1,14 @@
 """Properties of the physical plans that decide how the jobs fare on large tables."""
 
 import contextlib
+import datetime as dt
 import io
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from rowgate import RuleSet, expect, profile_table, validate
+from rowgate import Router, RuleSet, expect, profile_table, validate
 from rowgate.jobs import (
     column_profiles,
     configured_checks,
@@ -96,3 +98,24 @@ def test_a_profile_shuffles_the_values_once_for_counts_and_samples(records):
 def test_exact_quantiles_take_their_count_from_the_bands(records):
     plan = final_plan(validate(records, RuleSet.of([expect("column_median_to_be_between", "salary")])))
     assert scanned_columns(plan).count(["salary"]) <= 3 and "count(nanvl" not in plan
+
+
+def test_steps_in_time_are_shuffled_twice_and_their_summaries_once(spark, sample_dir):
+    rules = RuleSet.of([expect("column_values_to_be_increasing", "gross", order_by="booked_at")])
+    plan = final_plan(validate(read_table(spark, sample_dir, "salary_payments"), rules))
+    assert plan.count("Exchange hashpartitioning") == 2 and "rangepartitioning" not in plan
+
+
+def test_the_statistics_bundle_shuffles_only_a_count_with_each_value(spark, sample_dir):
+    plan = final_plan(column_profiles.batch_statistics_bundle(spark, sample_dir))
+    by_value = re.findall(r"keys=\[[^]]*_slot_0[^]]*\], functions=\[(.*?)\]", plan)
+    assert sorted(by_value) == ["count(1)", "partial_count(1)"]
+
+
+def test_the_report_on_a_batch_of_one_date_is_the_same_from_one_scan(records, lake):
+    day, router = dt.date(2025, 3, 1), Router(standard_rules(), lake)
+    rows = records.withColumn("process_date", F.lit(day))
+    with router.scoring(rows) as scored:
+        general, dated = router.report(scored, rows.columns), router.report(scored, rows.columns, day)
+        assert len(scanned_columns(final_plan(dated))) == 1
+        assert set(dated.select(general.columns).collect()) == set(general.collect())
