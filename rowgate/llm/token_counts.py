@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowgate.llm.frames import filter_by_keys, id_and_text, result_table, scratch_tables
+from rowgate.llm.frames import Store, filter_by_keys, id_and_text, result_table, scratch_tables
 from rowgate.llm.tasks import text_function
 from rowgate.llm.vocabulary import ENCODING_PORTION_BYTES, Vocabulary
 from rowgate.sources import files
@@ -55,7 +55,8 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: CountCache) ->
 
         misses = contents.where("n_tokens IS NULL").select("row_key")
         if not misses.isEmpty():
-            fresh = store(filter_by_keys(texts, misses).select(digest, count("text").alias("n_tokens")).distinct())
+            missed = _one_text_per_key(texts, misses, rows.select("row_key"), store)
+            fresh = store(missed.select(digest, count("text").alias("n_tokens")).distinct())
             cache.append(fresh, vocabulary)
             counts = counts.union(fresh.withColumn("from_cache", F.lit(False)))
 
@@ -63,6 +64,15 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, cache: CountCache) ->
         return result_table(counted, "token-counts")
 
 
+def _one_text_per_key(texts: DataFrame, wanted: DataFrame, all_keys: DataFrame, store: Store) -> DataFrame:
+    """The text of each ``wanted`` key. Rows that are repeated whole share a key, and only their texts are grouped."""
+    repeated = store(all_keys.groupBy("row_key").count().where("count > 1").join(wanted, "row_key").drop("count"))
+    if repeated.isEmpty():
+        return filter_by_keys(texts, wanted).select("text")
+    single = filter_by_keys(texts, store(wanted.join(repeated, "row_key", "left_anti")))
+    return single.select("text").union(filter_by_keys(texts, repeated).select("text").distinct())
+
+
 def _content_digest(text: Column, vocabulary: Vocabulary) -> Column:
     """SHA-256 of the text, normalised only in ways that cannot change its count."""
     if vocabulary.by_word:

@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from rowgate.llm import jobs
+from rowgate.llm import jobs, token_counts
 from rowgate.llm import vocabulary as vocabularies
 from rowgate.llm.token_counts import CountCache, count_tokens
 from rowgate.llm.vocabulary import Vocabulary
@@ -50,6 +50,19 @@ def test_only_distinct_new_contents_are_encoded_and_appended(spark, numbered, vo
     assert spark.read.parquet(cache.path).count() == 3
 
 
+def test_rows_that_are_repeated_whole_are_encoded_once(spark, frame, vocabulary, tmp_path, monkeypatch):
+    encoded, text_function = spark.sparkContext.accumulator(0), token_counts.text_function
+
+    def counting(compute, *arguments):
+        return text_function(lambda texts: encoded.add(len(texts)) or compute(texts), *arguments)
+
+    monkeypatch.setattr(token_counts, "text_function", counting)
+    docs = frame("doc_id long, text string", [(1, "a b")] * 400 + [(None, "c")] * 400 + [(2, "d e f")])
+    counted = count_tokens(docs, vocabulary, CountCache(str(tmp_path / "cache"))).select("doc_id", "n_tokens")
+    assert Counter(map(tuple, counted.collect())) == {(1, 2): 400, (None, 1): 400, (2, 3): 1}
+    assert encoded.value == 3
+
+
 def test_a_digest_stored_twice_doubles_no_row(spark, numbered, vocabulary, tmp_path):
     cache = CountCache(str(tmp_path / "cache"))
     count_tokens(numbered(["a b"]), vocabulary, cache)
