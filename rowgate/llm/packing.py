@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 
 from rowgate.llm.arrays import Ragged, count_up
 from rowgate.llm.frames import id_and_text, result_table
-from rowgate.llm.tasks import batch_of, map_partitions, map_texts
+from rowgate.llm.tasks import batch_of, map_parts, map_texts
 from rowgate.llm.vocabulary import ENCODING_PORTION_BYTES, Vocabulary
 
 
@@ -108,18 +108,15 @@ def pack_pieces(pieces: DataFrame, *, capacity: int, lot_size: int = 20_000) ->
     stored = result_table(numbered, "pieces")
     n_lots = max(1, -(-stored.count() // lot_size))
     draw = F.xxhash64("number")
-    lots = (
-        stored.withColumn("lot", F.pmod(draw, F.lit(n_lots)).cast("int"))
-        .repartitionById(n_lots, "lot")
-        .sortWithinPartitions(F.desc("row.length"), draw)
-        .select("row", "lot", F.coalesce(F.col("row.length").cast("long"), F.lit(0)).alias("length"))
-    )
+    length = F.coalesce(F.col("row.length").cast("long"), F.lit(0))
+    lots = stored.withColumns({"part": F.pmod(draw, F.lit(n_lots)), "length": length})
     schema = T.StructType([lots.schema["row"]]).add("sequence_id", "long").add("offset", "long")
-    return map_partitions(lots, partial(_pack_lot, capacity, n_lots), schema).select("row.*", "sequence_id", "offset")
+    placed = map_parts(lots, range(n_lots), [F.desc("length"), draw], partial(_pack_lot, capacity, n_lots), schema)
+    return placed.select("row.*", "sequence_id", "offset")
 
 
-def _pack_lot(capacity: int, n_lots: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pack_lot(capacity: int, n_lots: int, lot: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     bins = OpenBins(capacity)
     for batch in batches:
         numbers, offsets = np.array([bins.place(length) for length in batch["length"].to_pylist()]).T
-        yield batch_of(row=batch["row"], sequence_id=numbers * n_lots + batch["lot"].to_numpy(), offset=offsets)
+        yield batch_of(row=batch["row"], sequence_id=numbers * n_lots + lot, offset=offsets)

@@ -8,7 +8,6 @@ from front to back, and resumes at any step with a single seek.
 from __future__ import annotations
 
 import dataclasses
-import itertools
 import json
 import re
 import zlib
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from rowgate.llm.arrays import Ragged, count_up, offsets_of
 from rowgate.llm.feistel import FeistelPermutation
 from rowgate.llm.frames import id_and_text, scratch_tables, write_table
-from rowgate.llm.tasks import batch_of, map_partitions, text_batches, whole_groups
+from rowgate.llm.tasks import batch_of, map_partitions, map_parts, text_batches, whole_groups
 from rowgate.llm.vocabulary import ENCODING_PORTION_BYTES, Vocabulary
 from rowgate.sources import files
 from rowgate.sources.tables import empty_table
@@ -135,9 +134,8 @@ def write_token_shards(
             wave = range(first, min(first + per_wave, shards.n_shards))
             cut = partial(_cut_fragments, shards, part_starts, wave)
             fragments = map_partitions(tokens, cut, "slot long, offset long, doc_id long, ids binary")
-            by_shard = fragments.repartitionById(len(wave), F.expr(f"int(slot div {shard_sequences} - {first})"))
-            in_order = by_shard.sortWithinPartitions("slot", "offset")
-            index = map_partitions(in_order, partial(_write_shard, shards), _INDEX_SCHEMA)
+            by_shard = fragments.withColumn("part", F.expr(f"slot div {shard_sequences}"))
+            index = map_parts(by_shard, wave, ["slot", "offset"], partial(_write_shard, shards), _INDEX_SCHEMA)
             write_table(index, f"{shards.path}/index", "append")
 
     manifest = {name: value for name, value in dataclasses.asdict(shards).items() if name != "path"}
@@ -184,17 +182,14 @@ def _cut_fragments(
         yield fragments.filter((shard >= wave.start) & (shard < wave.stop))
 
 
-def _write_shard(shards: TokenShards, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _write_shard(shards: TokenShards, shard: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Stream one shard's sorted fragments to its file, which gets its name only when it is whole."""
-    groups = whole_groups(batches, ["slot"])
-    first = next(groups)
-    shard = first[0]["slot"][0].as_py() // shards.shard_sequences
     system, folder = _file_system(shards.path)
     system.create_dir(folder)
     draft = f"{folder}/.{_shard_name(shard)}.{TaskContext.get().taskAttemptId()}"
 
     with system.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
-        for fragments, offsets in itertools.chain([first], groups):
+        for fragments, offsets in whole_groups(batches, ["slot"]):
             ids = Ragged.from_binary(fragments["ids"], shards.dtype)
             sizes = np.diff(ids.offsets[offsets])
             sequences = np.full((len(sizes), shards.sequence_length), shards.end_id, shards.dtype)

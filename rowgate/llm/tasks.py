@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import itertools
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
@@ -22,6 +23,9 @@ from rowgate.sources import files
 # The arrays made from this much text fit a processor's cache.
 TEXT_PORTION_BYTES = 1 << 19
 
+# A shuffle has a block for each pair of a map and a reduce task, so parts beyond this number share tasks.
+MAX_TASKS = 50_000
+
 _ARCHIVE = "rowgate-modules.zip"
 
 
@@ -77,6 +81,30 @@ def map_groups(
     )
 
 
+def map_parts(
+    rows: DataFrame,
+    parts: range,
+    order: Sequence[Column | str],
+    compute: Callable[[int, Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: T.StructType | str,
+) -> DataFrame:
+    """Shuffle by the column ``part``, and stream each part through ``compute`` with its number, sorted by ``order``.
+
+    Each of ``parts`` gets a task of its own. Where they are more than ``MAX_TASKS``, a task takes a range of them,
+    one after the other. A part without rows is skipped.
+    """
+    per_task = -(-len(parts) // MAX_TASKS)
+    task = F.expr(f"int((part - {parts.start}) div {per_task})")
+    dealt = rows.repartitionById(-(-len(parts) // per_task), task).sortWithinPartitions("part", *order)
+
+    def part_by_part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch[run] for batch in batches for run in _equal_runs(batch["part"].to_numpy()))
+        for part, own in itertools.groupby(pieces, lambda piece: piece["part"][0].as_py()):
+            yield from compute(part, own)
+
+    return map_partitions(dealt, part_by_part, schema)
+
+
 def text_batches(batches: Iterable[pa.RecordBatch], portion_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from (batch[part] for part in _portions(batch["text"], portion_bytes))
@@ -108,8 +136,11 @@ def struct_of(**fields: np.ndarray | pa.Array) -> pa.StructArray:
 
 def _portions(texts: pa.Array, portion_bytes: int) -> list[slice]:
     """Runs of whole texts of about ``portion_bytes``. A longer text is never cut."""
-    portion = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // portion_bytes
-    bounds = [0, *(np.flatnonzero(np.diff(portion)) + 1).tolist(), len(texts)]
+    return _equal_runs(np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64) // portion_bytes)
+
+
+def _equal_runs(values: np.ndarray) -> list[slice]:
+    bounds = [0, *(np.flatnonzero(np.diff(values)) + 1).tolist(), len(values)]
     return [slice(start, end) for start, end in zip(bounds, bounds[1:])]
 
 

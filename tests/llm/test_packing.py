@@ -7,9 +7,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rowgate.llm import jobs
+from rowgate.llm import jobs, tasks
 from rowgate.llm.packing import OpenBins, pack_documents, pack_pieces
-from tests.llm.plain import ODD_ROWS, best_fit_rooms, sequence_fills, stored_texts
+from tests.llm.plain import ODD_ROWS, best_fit_rooms, sequence_fills, stored_texts, tuples
 
 
 def plain_pieces(doc_id, ids, capacity):
@@ -54,6 +54,15 @@ def test_lots_cost_a_sequence_each_at_most_and_other_columns_are_carried(frame):
     assert len(sequence_fills(rows, 128)) <= sum(piece[0] for piece in pieces) / 128 + 5
 
 
+def test_lots_that_share_a_task_are_packed_as_if_alone(frame, monkeypatch):
+    pieces = frame("part int, length int", [(number, 1 + number * 37 % 100) for number in range(3000)])
+    alone = pack_pieces(pieces, capacity=128, lot_size=450)
+    monkeypatch.setattr(tasks, "MAX_TASKS", 2)
+    together = pack_pieces(pieces, capacity=128, lot_size=450)
+    assert (alone.rdd.getNumPartitions(), together.rdd.getNumPartitions()) == (7, 2)
+    assert tuples(together) == tuples(alone)
+
+
 def test_only_documents_above_the_capacity_are_cut(numbered, vocabulary):
     rows = pack_documents(numbered(["a " * 7, "a " * 8]), vocabulary, capacity=8, end_id=1).collect()
     assert sorted(row[:4] for row in rows) == [(0, 0, 0, 8), (1, 0, 0, 8), (1, 1, 8, 1)]

@@ -5,10 +5,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from rowgate.llm import jobs
+from rowgate.llm import jobs, tasks
 from rowgate.llm.feistel import FeistelPermutation
 from rowgate.llm.shards import TokenShards, write_token_shards
-from tests.llm.plain import ODD_ROWS, prose, stored_texts
+from tests.llm.plain import ODD_ROWS, prose, stored_texts, tuples
 
 
 def corpus_ids(shards: TokenShards) -> list[int]:
@@ -69,6 +69,19 @@ def test_files_follow_the_key_alone_and_reading_resumes_anywhere(numbered, vocab
         write("one", docs)
 
 
+def test_shards_that_share_a_task_are_written_as_if_alone(spark, numbered, vocabulary, tmp_path, monkeypatch):
+    docs = numbered([prose(seed, 5 + seed % 40) for seed in range(100)])
+
+    def write(name):
+        layout = {"end_id": 0, "sequence_length": 8, "shard_sequences": 100}
+        shards = write_token_shards(docs, vocabulary, str(tmp_path / name), **layout)
+        return {path.name: path.read_bytes() for path in (tmp_path / name).glob("*shard*")}, tuples(shards.index(spark))
+
+    contents, index = write("alone")
+    monkeypatch.setattr(tasks, "MAX_TASKS", 2)
+    assert len(contents) > 6 and write("together") == (contents, index)
+
+
 def test_every_odd_row_is_written_and_large_ids_get_four_bytes(odd_docs, vocabulary, library_ids, tmp_path):
     shards = write_token_shards(odd_docs, vocabulary, str(tmp_path / "odd"), end_id=70_000)
     assert shards.dtype == "<u4"
