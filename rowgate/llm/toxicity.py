@@ -7,14 +7,15 @@ of the other folds, and its margin for the calibration from their trees, just as
 
 from __future__ import annotations
 
+import json
 from collections import Counter
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowgate.llm.abuse_features import FEATURES, INSULTS, Lexicon, Tier, abuse_features, split_words, word_terms
@@ -23,6 +24,7 @@ from rowgate.llm.boosting import Booster, Calibration, Forest
 from rowgate.llm.examples import sample_examples
 from rowgate.llm.frames import scratch_tables
 from rowgate.llm.tasks import batch_of, map_texts, text_function
+from rowgate.sources import files
 
 _N_FOLDS = 5
 
@@ -43,6 +45,18 @@ class ToxicityModel:
     forest: Forest
     calibration: Calibration
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """Read what :meth:`save` wrote. A model whose trees were grown on other features is refused."""
+        stored = json.loads(files.read_text(spark, path), object_hook=_array_from_json)
+        if tuple(stored["features"]) != FEATURES:
+            raise ValueError(f"the model in {path} was trained on other features; train it again")
+        return cls(Lexicon(**stored["lexicon"]), Forest(**stored["forest"]), Calibration(**stored["calibration"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new file ``path``, so that later runs give the same scores without the labels."""
+        files.write_text(spark, path, json.dumps({"features": FEATURES, **asdict(self)}, default=_array_to_json))
+
     def score(self, text: Column | str) -> Column:
         """The probability that a text is toxic, from all of it. A null text scores as the empty one."""
         return text_function(self._score, "double")(text)
@@ -88,6 +102,14 @@ def train_toxicity_model(
     return ToxicityModel(lexicon, booster.fit(rows, marks), Calibration.fit(margins, marks))
 
 
+def _array_to_json(array: np.ndarray) -> dict:
+    return {"dtype": array.dtype.name, "values": array.tolist()}
+
+
+def _array_from_json(fields: dict) -> np.ndarray | dict:
+    return np.array(fields["values"], fields["dtype"]) if "dtype" in fields else fields
+
+
 def _learn_lexicons(examples: DataFrame, listed: Lexicon, max_terms: int) -> list[Lexicon]:
     """For each fold the lexicon that the other folds give, and last that of all folds."""
     uses = map_texts(examples, _count_terms, "term long, fold long, label int, uses long")

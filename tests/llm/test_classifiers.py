@@ -13,7 +13,7 @@ from rowgate.llm.boosting import Booster, Calibration
 from rowgate.llm.examples import sample_examples
 from rowgate.llm.frames import scratch_tables
 from rowgate.llm.quality import Ftrl, QualityModel, hashed_ngrams, train_quality_model
-from rowgate.llm.toxicity import train_toxicity_model
+from rowgate.llm.toxicity import ToxicityModel, train_toxicity_model
 from rowgate.sources.tables import read_table
 from tests.llm.plain import ODD_ROWS, prose, tuples
 
@@ -129,6 +129,22 @@ def test_the_lexicon_learns_stems_that_no_list_has(frame, numbered):
     assert tuples(model.drop_toxic(numbered(texts(range(300, 306)))).select("doc_id")) == [(1,), (2,), (4,), (5,)]
 
 
+def test_a_saved_toxicity_model_gives_the_same_scores(spark, frame, numbered, odd_docs, tmp_path):
+    # "zorq" is a made-up slur.
+    docs = numbered([prose(seed, 39) + " you zorq" * 2 * (seed % 3 == 0) for seed in range(60)])
+    labels = frame("doc_id long, toxic int", [(one, int(one % 3 == 0)) for one in range(60)])
+    model, path = train_toxicity_model(docs, labels), tmp_path / "toxicity.json"
+    model.save(spark, str(path))
+    loaded = ToxicityModel.load(spark, str(path))
+    texts = docs.select("text").union(odd_docs.select("text"))
+    before, after = zip(*texts.select(model.score("text"), loaded.score("text")).collect())
+    assert before == after and min(after) < 0.3 and max(after) > 0.7
+
+    path.write_text(path.read_text().replace(FEATURES[0], "retired_feature"))
+    with pytest.raises(ValueError, match="other features"):
+        ToxicityModel.load(spark, str(path))
+
+
 def test_boosting_learns_an_interaction():
     rows = np.random.default_rng(1).random((3000, 4))
     labels = ((rows[:, 0] > 0.3) != (rows[:, 1] > 0.6)).astype(int)
