@@ -3,10 +3,11 @@ import random
 import pyarrow as pa
 import pytest
 
-from rowgate.llm import jobs
+from rowgate.llm import frames, jobs
 from rowgate.llm.chunking import GEAR, cut_chunks, gear_hashes
 from rowgate.llm.passages import drop_repeated_passages, find_repeated_passages
 from rowgate.llm.words import Words
+from rowgate.session import session_settings
 from tests.llm.plain import DOCUMENTS, ODD_IDS, WORD, invented_words, prose, repeated_spans, stored_texts, tuples
 
 
@@ -52,6 +53,13 @@ def test_passages_go_from_fifty_words_on_wherever_they_stand(numbered):
     assert_like_windows(find_repeated_passages(numbered(texts)), dict(enumerate(texts)))
 
 
+def test_a_passage_in_a_third_of_the_texts_is_found_without_any_broadcast(spark, numbered, monkeypatch):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_KEYS", 0)
+    texts = [f"{prose(seed, 20)} {prose(9000 + seed * (seed % 3), 60)} {prose(1000 + seed, 5)}" for seed in range(900)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_like_windows(find_repeated_passages(numbered(texts)), dict(enumerate(texts)))
+
+
 def test_the_first_copy_stays_and_the_rest_of_a_text_keeps_its_lines(frame):
     passage, other = prose(1, 60), prose(2, 55)
     texts = [
